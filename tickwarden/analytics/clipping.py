@@ -1,0 +1,108 @@
+"""Each code's spike-free volume level: robust outliers are removed again and again until none is left.
+
+Taking every median with its own pass over the ticks would cost dozens of passes. The volumes are
+ranked once instead. What is kept is always a range of ranks, and a removal is decided by a handful
+of them: the middle ranks, those that bound the MAD, and those beside the two cut-offs. A task works
+on a bounded sketch of a code's ranks, interpolating the rest, and reports the deciding ranks that
+it had to interpolate. Those are fetched and it runs again, until it needs none: the result is exact.
+"""
+
+from bisect import bisect_left
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickwarden.detector.rules import Limits
+from tickwarden.functions.numbers import ROBUST_SCALE, ceil_div, sum_of
+from tickwarden.operators.blocks import Grouping, with_running
+from tickwarden.operators.lookup import with_key_aggregates
+from tickwarden.sources.ticks import usable_ticks
+from tickwarden.storage.scratch import stage
+
+# Around a missing rank, this many ranks are fetched to either side at each of the spacings 1, 16, 256 ...
+_NEIGHBOURS = 256
+_SPACING_FACTOR = 16
+_RESULT_FIELDS = (
+    "code string, ticks bigint, kept bigint, rounds int, median_volume double, mad_volume double, max_kept double, "
+    "missing_ranks array<bigint>"
+)
+
+VolumeAt = Callable[[int], float]
+
+
+def clipped_baselines(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Per code: the volumes kept, the `rounds` that removed some, and the median, MAD and maximum of those kept."""
+
+    def clip_code(sketch: pd.DataFrame) -> pd.DataFrame:
+        sketch = sketch.drop_duplicates("rank").sort_values("rank")
+        ranks, volumes = sketch["rank"].to_numpy(float), sketch["trade_volume"].to_numpy()
+        ticks = int(sketch["ticks"].iloc[0])
+        volume_at = volumes.item if len(ranks) == ticks else lambda rank: float(np.interp(rank, ranks, volumes))
+        result, deciding = _clip(volume_at, ticks, limits.z_limit)
+        return pd.DataFrame([(sketch["code"].iloc[0], ticks, *result, np.setdiff1d(deciding, sketch["rank"]))])
+
+    ticks = usable_ticks(archive).select("seq", "code", "trade_volume")
+    by_code = Grouping.measure(ticks, "code")
+    ranked = with_running(ticks, by_code, ["trade_volume", "seq"], {"rank": sum_of(F.lit(1))}).fillna({"rank": 0}).drop("seq")
+    ranked = with_key_aggregates(ranked, by_code, {"ticks": F.count("*")}, spread_by="rank")
+    spacing = ceil_div("ticks", by_code.max_group_rows)
+    sketches = ranked.where((F.col("rank") % spacing == 0) | (F.col("rank") == F.col("ticks") - 1))
+    while True:
+        sketches = by_code.rereadable(sketches)
+        results = by_code.rereadable(sketches.groupBy("code").applyInPandas(clip_code, _RESULT_FIELDS))
+        missing = results.select("code", F.explode("missing_ranks").alias("rank"))
+        if not by_code.needs_split or missing.isEmpty():
+            return results.drop("missing_ranks")
+        wanted = missing.select("code", F.explode(_ranks_around(F.col("rank"), by_code)).alias("rank"))
+        sketches = sketches.unionByName(ranked.join(stage(wanted.distinct(), "wanted-ranks"), ["code", "rank"], "left_semi"))
+
+
+def _ranks_around(rank: Column, by_code: Grouping) -> Column:
+    """Ranks that lie densely near this one and ever more sparsely further off."""
+    spacings = [1]
+    while spacings[-1] * _SPACING_FACTOR < by_code.largest_group / by_code.max_group_rows:
+        spacings.append(spacings[-1] * _SPACING_FACTOR)
+    return F.concat(*(F.sequence(rank - step * _NEIGHBOURS, rank + step * _NEIGHBOURS, F.lit(step)) for step in spacings))
+
+
+def _clip(volume_at: VolumeAt, ticks: int, z_limit: float) -> tuple[tuple, list[int]]:
+    """Clip sorted volumes. Returns (kept, rounds, median, MAD, maximum) and the ranks that decided them."""
+    kept, rounds, deciding = range(ticks), 0, []
+    while True:
+        middle = [(len(kept) - 1) // 2, len(kept) // 2]
+        median = sum(volume_at(kept[place]) / 2 for place in middle)
+        radii = [_radius(volume_at, kept, median, place + 1) for place in middle]
+        mad = sum(radius / 2 for radius, _ in radii)
+        deciding += [kept[-1], *(kept[place] for place in middle), *(rank for _, ranks in radii for rank in ranks)]
+        inliers = _inliers(volume_at, kept, median, mad, z_limit) if mad else kept
+        deciding += [rank for edge in (inliers.start, inliers.stop) for rank in (edge - 1, edge) if rank in kept]
+        if len(inliers) in (0, len(kept)):
+            return (len(kept), rounds, median, mad, volume_at(kept[-1])), deciding
+        kept, rounds = inliers, rounds + 1
+
+
+def _radius(volume_at: VolumeAt, kept: range, centre: float, count: int) -> tuple[float, list[int]]:
+    """The distance from the centre within which `count` volumes lie, and the ranks that prove it.
+
+    Those volumes have consecutive ranks, and are where the run stops leaning left and starts leaning right.
+    """
+
+    def reaches(first: int) -> tuple[float, float]:
+        return centre - volume_at(first), volume_at(first + count - 1) - centre
+
+    firsts = kept[: len(kept) - count + 1]
+    turn = bisect_left(firsts, True, key=lambda first: np.less_equal(*reaches(first)))
+    candidates = firsts[max(turn - 1, 0) : turn + 1]
+    ends = [rank for first in candidates for rank in (first, first + count - 1)]
+    return min(max(reaches(first)) for first in candidates), ends
+
+
+def _inliers(volume_at: VolumeAt, kept: range, median: float, mad: float, z_limit: float) -> range:
+    def score(rank: int) -> float:
+        return ROBUST_SCALE * (volume_at(rank) - median) / mad
+
+    too_low = bisect_left(kept, True, key=lambda rank: score(rank) > -z_limit)
+    return kept[too_low : bisect_left(kept, True, key=lambda rank: score(rank) >= z_limit)]

@@ -1,0 +1,74 @@
+"""Exact order statistics per key, without sorting or gathering a busy key."""
+
+import functools
+import operator
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickwarden.functions.numbers import ceil_div, floor_div
+from tickwarden.operators.blocks import BLOCK, Grouping, split_into_blocks
+from tickwarden.operators.lookup import join_lookup
+from tickwarden.storage.scratch import stage
+
+GROUP_ROWS = "group_rows"
+
+# From the size of a group to the rank wanted, where 1 is the least value.
+Rank = Callable[[Column], Column]
+
+
+def values_at_ranks(
+    rows: DataFrame,
+    grouping: Grouping,
+    value: str,
+    ranks: Mapping[str, Rank],
+    counts: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Per key: `GROUP_ROWS`, the rows that meet each condition in `counts`, and the `value` at each rank.
+
+    Values must not be null; equal ones count separately. Busy keys are cut into value ranges.
+    Counting the ranges shows which of them hold the wanted ranks, and only those are shuffled and sorted.
+    """
+    keys = list(grouping.keys)
+    rows = rows.select(*keys, value)
+    wanted = {name: rank(F.col(GROUP_ROWS)) for name, rank in ranks.items()}
+    tallies = {GROUP_ROWS: F.count("*"), **{name: F.count_if(holds) for name, holds in (counts or {}).items()}}
+    if grouping.needs_split:
+        ranked = _rank_wanted_blocks(rows, grouping, value, list(wanted.values()), tallies)
+    else:
+        ordered = Window.partitionBy(*keys).orderBy(value)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = rows.withColumns({"_rank": F.row_number().over(ordered), **{n: t.over(whole) for n, t in tallies.items()}})
+    picks = [F.min(F.when(F.col("_rank") >= rank, F.col(value))).alias(name) for name, rank in wanted.items()]
+    return ranked.groupBy(*keys, *tallies).agg(*picks)
+
+
+def _rank_wanted_blocks(
+    rows: DataFrame, grouping: Grouping, value: str, ranks: list[Column], tallies: Mapping[str, Column]
+) -> DataFrame:
+    """The distinct values of the blocks that hold the ranks, with the `_rank` of their last copy and the key's tallies."""
+    block_keys = [*grouping.keys, BLOCK]
+    blocks = split_into_blocks(rows, grouping, [value])
+    whole_key = Window.partitionBy(*grouping.keys)
+    through = F.sum(GROUP_ROWS).over(whole_key.orderBy(BLOCK))
+    extents = (
+        blocks.groupBy(*block_keys)
+        .agg(*(tally.alias(name) for name, tally in tallies.items()))
+        .withColumns({"_below": through - F.col(GROUP_ROWS), "_through": through})
+        .withColumns({name: F.sum(name).over(whole_key) for name in tallies})
+    )
+    holds_rank = functools.reduce(operator.or_, (rank.between(F.col("_below") + 1, F.col("_through")) for rank in ranks))
+    opened = join_lookup(blocks, stage(extents.where(holds_rank), "wanted-blocks"), block_keys, spread_by=value)
+    rank = F.col("_below") + F.sum("count").over(Window.partitionBy(*block_keys).orderBy(value))
+    return opened.groupBy(*block_keys, *tallies, "_below", value).count().withColumn("_rank", rank)
+
+
+def with_median(rows: DataFrame, grouping: Grouping, value: Column, name: str, row_id: str) -> DataFrame:
+    """Add the exact median of `value` over the row's key: the mean of the middle two for an even count."""
+    if not grouping.needs_split:
+        return rows.withColumn(name, F.median(value).over(Window.partitionBy(*grouping.keys)))
+    middle = {"lower": lambda size: ceil_div(size, 2), "upper": lambda size: floor_div(size, 2) + 1}
+    values = values_at_ranks(rows.withColumn("_value", value), grouping, "_value", middle)
+    medians = values.select(*grouping.keys, (F.col("lower") / 2 + F.col("upper") / 2).alias(name))
+    return join_lookup(rows, stage(medians, "medians"), grouping.keys, spread_by=row_id)
