@@ -18,12 +18,11 @@ _SILENCE_FIELDS = "code string, from_ms bigint, until_ms bigint, resumed_seq big
 def silence_job(archive: DataFrame, output: str, silence_ms: int = SILENCE_MS) -> StreamJob:
     """Follow a stream of archive rows in `seq` order, and write each silence when a row ends it."""
 
-    def keep_edges(slab: pd.DataFrame) -> pd.DataFrame:
-        # Only the slab's ends and the rows on either side of a gap within it can bound a silence.
+    def keep_openers(slab: pd.DataFrame) -> pd.DataFrame:
+        # Only a slab's first row and those after a gap within it can end a silence. Each stands for the rows up to the next.
         times = slab["raw_timestamp"].to_numpy()
-        opens = lies_beyond(times, newest_before(times, None), silence_ms)
-        opens[0] = True
-        return slab.assign(newest_ms=np.maximum.accumulate(times))[opens | np.append(opens[1:], True)]
+        openers = [0, *np.flatnonzero(lies_beyond(times, newest_before(times, None), silence_ms))]
+        return slab.take(openers).assign(newest_ms=np.maximum.reduceat(times, openers))
 
     def update(state: tuple | None, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
         earlier = newest_before(rows["newest_ms"].to_numpy(), state[0] if state else None)
@@ -32,8 +31,8 @@ def silence_job(archive: DataFrame, output: str, silence_ms: int = SILENCE_MS) -
         return (newest_ms,), silences[lies_beyond(rows["raw_timestamp"].to_numpy(), earlier, silence_ms)]
 
     heard = archive.select("seq", "code", "raw_timestamp").dropna()
-    edges = condense_slabs(heard, ["code"], ["seq"], keep_edges, "newest_ms bigint")
-    silences = fold_with_state(edges, ["code"], ["seq"], update, _SILENCE_FIELDS, "newest_ms bigint")
+    openers = condense_slabs(heard, ["code"], ["seq"], keep_openers, "newest_ms bigint")
+    silences = fold_with_state(openers, ["code"], ["seq"], update, _SILENCE_FIELDS, "newest_ms bigint")
     return StreamJob(archive.sparkSession, [Stage(_STAGE, to_parquet(silences, f"{output}/silences"))])
 
 
