@@ -2,15 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.functions.numbers import ceil_div, finite_or_null, is_finite
+from tickwarden.functions.json_values import INTEGER, STRING
+from tickwarden.functions.numbers import finite_or_null, is_finite
 from tickwarden.functions.times import utc_date
-from tickwarden.operators.blocks import Grouping
-from tickwarden.operators.json_payloads import INTEGER, STRING, with_members
-from tickwarden.operators.quantiles import GROUP_ROWS, Rank, values_at_ranks
-from tickwarden.sources.alerts import ALERT_IDENTITY, ALERT_TYPES, decode_identified_alerts, distinct_alerts, timed_alerts
+from tickwarden.operators.grouping import Grouping
+from tickwarden.operators.json_payloads import with_members
+from tickwarden.operators.order_statistics import Histogram, order_statistics
+from tickwarden.sources.alerts import (
+    ALERT_IDENTITY,
+    ALERT_TYPES,
+    decode_identified_alerts,
+    distinct_alerts,
+    timed_alerts,
+)
 from tickwarden.sources.ticks import accepted
 from tickwarden.sources.topics import ALERT_TOPICS, EPOCH_ALERT_TOPIC, ISO_ALERT_TOPIC
 
@@ -83,11 +90,9 @@ def parity(records: DataFrame) -> DataFrame:
 def latency(records: DataFrame, percentiles: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Exact percentiles of the time from trade to published alert, per topic, UTC day and alert type."""
 
-    def at_percentile(percentile: int) -> Rank:
-        return lambda size: ceil_div(size * percentile, 100)
-
-    def first(size: Column) -> Column:
-        return F.lit(1)
+    def summarise(delays: Histogram) -> list[int]:
+        ranks = [1, *((delays.size * percentile + 99) // 100 for percentile in percentiles), delays.size]
+        return [delays.size, *map(delays.at_rank, ranks)]
 
     sent_ms = F.unix_millis("record_ts")
     dated = records.withColumn("record_date", utc_date(sent_ms))
@@ -98,5 +103,6 @@ def latency(records: DataFrame, percentiles: Sequence[int] = (50, 95, 99)) -> Da
     )
     # The undecoded records bound the groups' sizes, which saves parsing them just to count.
     groups = Grouping.measure(dated, "topic", "record_date").refined("alert_type")
-    ranks = {"min_ms": first, **{f"p{p}_ms": at_percentile(p) for p in percentiles}, "max_ms": at_percentile(100)}
-    return values_at_ranks(groups.rereadable(delays), groups, "latency_ms", ranks).withColumnRenamed(GROUP_ROWS, "records")
+    names = ["records", "min_ms", *(f"p{percentile}_ms" for percentile in percentiles), "max_ms"]
+    fields = ", ".join(f"{name} bigint" for name in names)
+    return order_statistics(groups.rereadable(delays), groups, "latency_ms", summarise, fields)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tickwarden.detector.rules import Limits
 from tickwarden.functions.numbers import is_finite, max_of
 from tickwarden.functions.times import MINUTE_MS, utc_date, whole_second
-from tickwarden.operators.blocks import Grouping, with_running
+from tickwarden.operators.blocks import with_running
+from tickwarden.operators.grouping import Grouping
 from tickwarden.sources.ticks import TICK_IDENTITY, is_tick, timed_ticks, usable_ticks, with_listing
 
 
@@ -56,7 +57,7 @@ def daily_quality(archive: DataFrame, markets: DataFrame) -> DataFrame:
         "usable": is_tick(),
     }
     return (
-        with_listing(archive, markets, row_id="seq")
+        with_listing(archive, markets)
         .groupBy(utc_date(time).alias("trade_date"))
         .agg(F.count("*").alias("row_count"), *(F.count_if(holds).alias(name) for name, holds in checks.items()))
     )

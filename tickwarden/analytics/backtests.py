@@ -6,23 +6,23 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.analytics.archive_health import without_resends
 from tickwarden.analytics.market import bars
 from tickwarden.analytics.price_rule import judged_prices
 from tickwarden.analytics.volume_rule import scan_volumes
-from tickwarden.detector.batch import LIMIT_COLUMNS, detect_alerts, judge_ticks, one_row_per_alert
-from tickwarden.detector.rules import Limits, latest, settle_spikes, trailing_means
-from tickwarden.functions.numbers import ceil_div, is_finite, percent_change
+from tickwarden.detector.batch import LIMIT_COLUMNS, judge_ticks, one_row_per_alert
+from tickwarden.detector.rules import Limits, latest, percent_deviations, settle_spikes, trailing_means
+from tickwarden.functions.numbers import is_finite
 from tickwarden.functions.times import MINUTE_MS, utc_date
-from tickwarden.operators.blocks import Grouping, over_preceding
+from tickwarden.operators.grouping import Grouping
 from tickwarden.operators.lookup import join_lookup
-from tickwarden.operators.quantiles import GROUP_ROWS, values_at_ranks
-from tickwarden.operators.scan import State
-from tickwarden.operators.trailing import with_trailing_mean
+from tickwarden.operators.order_statistics import Histogram, order_statistics
+from tickwarden.operators.scan import State, trailing_scan
 from tickwarden.sources.ticks import timed_ticks, usable_ticks
+from tickwarden.storage.scratch import stage
 
 _TICK_COLUMNS = ("seq", "code", "trade_price", "trade_volume")
 
@@ -30,30 +30,36 @@ _TICK_COLUMNS = ("seq", "code", "trade_price", "trade_volume")
 def price_sweep(
     archive: DataFrame, buffer_sizes: Sequence[int] = (20, 50, 200), pct_limits: Sequence[float] = (0.5, 1.5, 2.5, 5.0)
 ) -> DataFrame:
-    """How noisy the price rule is under each buffer size and limit. All settings share one pass and one sort."""
-
-    def add_means(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
-        for size in buffer_sizes:
-            rows = with_trailing_mean(rows, in_order, "trade_price", size, f"mean_{size}")
-        return rows
-
-    per_code, per_setting = [], []
-    for setting, (size, limit) in enumerate(product(buffer_sizes, pct_limits)):
-        rate = percent_change("trade_price", f"mean_{size}")
-        judged, up, down = (f"{name}_{setting}" for name in ("judged", "up", "down"))
-        per_code += [F.count(f"mean_{size}").alias(judged), F.count_if(rate >= limit).alias(up), F.count_if(rate <= -limit).alias(down)]
-        totals = {"judged": F.sum(judged), "alerts_up": F.sum(up), "alerts_down": F.sum(down)}
-        per_setting.append(
-            F.struct(
-                F.lit(size).alias("buffer_size"),
-                F.lit(float(limit)).alias("pct_limit"),
-                *(F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()),
-                F.count_if(F.col(up) + F.col(down) > 0).alias("alerting_codes"),
-            )
-        )
+    """How noisy the price rule is under each buffer size and limit. All settings share one pass and one sort.
+
+    A window frame is summed anew for every row, which makes long buffers slow; the scan hands back only counts.
+    """
+    grid, depth = list(product(buffer_sizes, map(float, pct_limits))), max(buffer_sizes)
+    setting, counts = ("buffer_size", "pct_limit"), ("judged", "alerts_up", "alerts_down")
+
+    def step(state: State | None, batch: pa.RecordBatch):
+        earlier, prices = state[0] if state else (), batch["trade_price"].to_numpy()
+        means = {size: trailing_means(earlier[-size:], prices, size) for size in buffer_sizes}
+        rates = {size: percent_deviations(prices, means[size]) for size in buffer_sizes}
+        subtotals = [
+            (size, limit, *map(np.count_nonzero, (~np.isnan(means[size]), rates[size] >= limit, rates[size] <= -limit)))
+            for size, limit in grid
+        ]
+        return [latest(earlier, prices, depth)], np.zeros(len(grid), int), dict(zip(setting + counts, zip(*subtotals)))
+
     ticks = usable_ticks(archive).select("seq", "code", "trade_price")
-    means = over_preceding(ticks, Grouping.measure(ticks, "code"), ["seq"], max(buffer_sizes), add_means)
-    return means.groupBy("code").agg(*per_code).agg(F.array(*per_setting).alias("settings")).select(F.inline("settings"))
+    fields = "buffer_size int, pct_limit double, judged bigint, alerts_up bigint, alerts_down bigint"
+    subtotals = trailing_scan(ticks, Grouping.measure(ticks, "code"), ["seq"], step, fields, depth=depth)
+    every_setting = archive.sparkSession.tvf.inline(F.array(*(F.struct(*map(F.lit, pair)) for pair in grid)))
+    has_alerts = F.col("alerts_up") + F.col("alerts_down") > 0
+    return (
+        subtotals.unionByName(every_setting.toDF(*setting), allowMissingColumns=True)
+        .groupBy(*setting)
+        .agg(
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+            F.count_distinct(F.when(has_alerts, F.col("code"))).alias("alerting_codes"),
+        )
+    )
 
 
 def volume_sweep(
@@ -79,27 +85,33 @@ def volume_sweep(
         }
         return [latest(history, volumes, limits.buffer_size), *baselines], np.zeros(len(grid), int), subtotals
 
-    subtotals = scan_volumes(archive, step, "z_limit double, ratio_limit double, alerts bigint, max_z double", limits)
-    return subtotals.groupBy("code", "z_limit", "ratio_limit").agg(F.sum("alerts").alias("alerts"), F.max("max_z").alias("max_z"))
+    return (
+        scan_volumes(archive, step, "z_limit double, ratio_limit double, alerts bigint, max_z double", limits)
+        .groupBy("code", "z_limit", "ratio_limit")
+        .agg(F.sum("alerts").alias("alerts"), F.max("max_z").alias("max_z"))
+    )
 
 
 def calibrate_price_limit(archive: DataFrame, one_alert_in: int = 100, limits: Limits = Limits()) -> DataFrame:
-    """Per code, the exact price limit that one tick in `one_alert_in` reaches, beside the alerts of the present limit."""
+    """Per code, the exact price limit that one tick in `one_alert_in` reaches, beside the present limit's alerts."""
+
+    def calibrate(deviations: Histogram) -> tuple:
+        judged = deviations.size
+        alerting = deviations.without_lowest(lambda sizes: sizes < limits.pct_limit)
+        suggested = deviations.at_rank(judged - (judged - 1) // one_alert_in)
+        return judged, alerting.size, suggested, deviations.at_rank(judged)
+
     ticks = usable_ticks(archive).select("seq", "code", "trade_price")
     by_code = Grouping.measure(ticks, "code")
-    judged = judged_prices(ticks, by_code, limits).where(F.col("rate").isNotNull())
-    deviations = by_code.rereadable(judged.select("code", F.abs("rate").alias("deviation")))
-    ranks = {"suggested_limit": lambda size: size - ceil_div(size, one_alert_in) + 1, "max_deviation": lambda size: size}
-    alerting = {"current_alerts": F.col("deviation") >= limits.pct_limit}
-    return values_at_ranks(deviations, by_code, "deviation", ranks, counts=alerting).select(
-        "code", F.col(GROUP_ROWS).alias("judged"), "current_alerts", *ranks
-    )
+    sizes = judged_prices(ticks, by_code, limits).select("code", F.abs("rate").alias("deviation")).dropna()
+    fields = "judged bigint, current_alerts bigint, suggested_limit double, max_deviation double"
+    return order_statistics(by_code.rereadable(sizes), by_code, "deviation", calibrate, fields)
 
 
 def alerts_under_market_settings(archive: DataFrame, markets: DataFrame, defaults: Limits = Limits()) -> DataFrame:
     """Both rules with each code's own settings from `markets`. Missing or unusable settings take the defaults."""
     ticks = usable_ticks(archive).select(*_TICK_COLUMNS)
-    listed = join_lookup(ticks, markets.select("code", *LIMIT_COLUMNS), ["code"], spread_by="seq", how="left")
+    listed = join_lookup(ticks, markets.select("code", *LIMIT_COLUMNS), ["code"], "left")
     settings = {
         name: F.when(is_finite(name) & (F.col(name) > 0), F.col(name)).otherwise(default)
         for name, default in asdict(defaults).items()
@@ -110,9 +122,9 @@ def alerts_under_market_settings(archive: DataFrame, markets: DataFrame, default
 
 def resend_impact(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The alerts with and without resent ticks, side by side: a null rate means that run does not raise the alert."""
-    ticks, originals = timed_ticks(archive).select(*_TICK_COLUMNS), without_resends(archive).select(*_TICK_COLUMNS)
+    ticks = timed_ticks(archive).select(*_TICK_COLUMNS)
     by_code = Grouping.measure(ticks, "code")
-    originals = by_code.rereadable(originals)
+    originals = stage(without_resends(archive).select(*_TICK_COLUMNS), "originals")
     both_runs = ticks.withColumn("deduped", F.lit(False)).unionByName(originals.withColumn("deduped", F.lit(True)))
     by_run = replace(by_code, keys=("code", "deduped"), total_rows=2 * by_code.total_rows)
     return (
@@ -123,7 +135,7 @@ def resend_impact(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
             F.max(F.when(F.col("deduped"), F.col("rate"))).alias("rate_deduped"),
         )
         .join(originals.select("seq", F.lit(True).alias("is_original")), "seq", "left")
-        .select("seq", "alert_type", "code", F.col("is_original").isNull().alias("is_resend"), "rate_all", "rate_deduped")
+        .select("seq", "alert_type", "code", F.isnull("is_original").alias("is_resend"), "rate_all", "rate_deduped")
     )
 
 

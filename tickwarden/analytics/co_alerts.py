@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import floor_div
 from tickwarden.functions.times import MINUTE_MS
-from tickwarden.operators.lookup import join_lookup
 from tickwarden.operators.series_products import span_products
 from tickwarden.sources.alerts import timed_alerts
 from tickwarden.storage.scratch import stage

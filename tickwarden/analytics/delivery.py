@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.numbers import ceil_div, sum_of
+from tickwarden.functions.numbers import ceil_div
 from tickwarden.functions.times import HOUR_MS, truncate_instant
-from tickwarden.operators.blocks import Grouping, with_running
+from tickwarden.operators.blocks import with_row_number
+from tickwarden.operators.grouping import Grouping
 
 
 def progress_reports(reports: DataFrame, every: int = 1_000) -> DataFrame:
     """Per sender run and topic, the running count at `every`-th delivery and at the last, with that delivery."""
-    deliveries = reports.where(F.col("error_text").isNull()).select("report_id", "run_id", "topic", "code", "reported_at")
+    shown = ("report_id", "code", "reported_at")
+    deliveries = reports.where(F.isnull("error_text")).select("run_id", "topic", *shown)
     by_run = Grouping.measure(deliveries, "run_id", "topic")
-    numbered = with_running(by_run.rereadable(deliveries.distinct()), by_run, ["report_id"], {"earlier": sum_of(F.lit(1))})
-    number = F.coalesce("earlier", F.lit(0)) + 1
+    is_complete = F.col("delivered") % every == 0
     return (
-        numbered.groupBy("run_id", "topic", ceil_div(number, every).alias("block_no"))
-        .agg(F.max(number).alias("delivered"), F.max(F.struct("report_id", "code", "reported_at")).alias("last"))
-        .select("run_id", "topic", "block_no", "delivered", (F.col("delivered") % every == 0).alias("complete"), "last.*")
+        with_row_number(by_run.rereadable(deliveries.distinct()), by_run, ["report_id"], "number")
+        .groupBy("run_id", "topic", ceil_div("number", every).alias("block_no"))
+        .agg(F.max("number").alias("delivered"), F.max_by(F.struct(*shown), "number").alias("last"))
+        .select("run_id", "topic", "block_no", "delivered", is_complete.alias("complete"), "last.*")
     )
 
 

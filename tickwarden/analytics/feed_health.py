@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.functions.json_values import json_type
+from tickwarden.functions.json_values import STRING, json_type
 from tickwarden.functions.numbers import ceil_div, floor_div
 from tickwarden.functions.times import MINUTE_MS, from_file_stamp, truncate_instant
-from tickwarden.operators.json_payloads import STRING, is_object_text, with_document, with_members
+from tickwarden.operators.json_payloads import with_document, with_members
 from tickwarden.sources.ticks import TICK_IDENTITY, accepted, decode_messages, decode_narrow, is_snapshot, with_listing
 from tickwarden.storage.scratch import stage
 
@@ -18,7 +18,7 @@ _CELLS_PER_PERIOD = 2**20
 
 def classify_frames(frames: DataFrame, markets: DataFrame) -> DataFrame:
     """The decoded frames with `frame_class`, the first of `FRAME_CLASSES` that applies."""
-    decoded = with_listing(decode_messages(frames, "payload", stream_type=STRING), markets, row_id="frame_id")
+    decoded = with_listing(decode_messages(frames, "payload", stream_type=STRING), markets)
     return decoded.withColumn(
         "frame_class",
         F.when(~F.col("is_object"), "unreadable")
@@ -105,14 +105,12 @@ def file_inventory(lines: DataFrame) -> DataFrame:
 
 def field_profile(records: DataFrame) -> DataFrame:
     """The undeclared shape of the messages: per member and JSON type, how often and from when to when it occurs."""
-    objects = with_document(records, "record_value").where(
-        F.col("document").isNotNull() & is_object_text(F.col("record_value").cast("string"))
-    )
+    objects = with_document(records, "record_value").where("is_object")
     members = objects.select("record_ts", "document").lateralJoin(
         records.sparkSession.tvf.variant_explode_outer(F.col("document").outer())
     )
     # Each object has exactly one first member, or one null row if it is empty, so one pass counts the objects too.
-    profile = members.groupBy(F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type")).agg(
+    profile = members.groupBy(F.col("key").alias("field_name"), json_type("value").alias("json_type")).agg(
         F.count("*").alias("records"),
         F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("objects"),
         F.min("record_ts").alias("first_seen"),
@@ -142,7 +140,7 @@ def reconcile_topics(raw: DataFrame, narrow: DataFrame) -> DataFrame:
 
 def placement_audit(records: DataFrame, markets: DataFrame) -> DataFrame:
     """Per partition of the narrow topic, the records that have or lack their code's partition and key."""
-    coded = with_listing(with_members(records, "record_value", {"code": STRING}), markets, row_id="record_offset")
+    coded = with_listing(with_members(records, "record_value", {"code": STRING}), markets)
     finding = (
         F.when(F.col("code").isNull(), "unreadable")
         .when(~F.col("is_listed"), "unlisted")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import floor_div, percent_change
 from tickwarden.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, utc_date
-from tickwarden.operators.blocks import Grouping
+from tickwarden.operators.grouping import Grouping
 from tickwarden.operators.series_products import span_products
 from tickwarden.operators.trailing import log_returns
 from tickwarden.sources.ticks import real_trades

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tickwarden.detector.rules import Limits
 from tickwarden.functions.numbers import max_of, min_of, percent_change, sum_of
 from tickwarden.functions.times import MINUTE_MS
-from tickwarden.operators.blocks import Grouping, over_preceding, with_running
+from tickwarden.operators.blocks import over_preceding, with_running
+from tickwarden.operators.grouping import Grouping
 from tickwarden.operators.scan import State, ordered_scan
 from tickwarden.operators.time_ranges import AFTER, BEFORE, totals_around
 from tickwarden.operators.trailing import with_trailing_mean
@@ -55,10 +56,11 @@ def alert_runs(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     ticks = usable_ticks(archive).select("seq", "code", "trade_price")
     by_code = Grouping.measure(ticks, "code")
-    alerts = over_preceding(ticks, by_code, ["seq"], limits.buffer_size + 1, mark_runs).where(F.col("rises").isNotNull())
+    marked = over_preceding(ticks, by_code, ["seq"], limits.buffer_size + 1, mark_runs)
+    alerts = by_code.rereadable(marked.where(F.isnotnull("rises")))
     opening_seq = F.when(F.col("opens_run"), F.col("seq"))
     return (
-        with_running(by_code.rereadable(alerts), by_code, ["seq"], {"opened_at": max_of(opening_seq)})
+        with_running(alerts, by_code.thinned_to(alerts), ["seq"], {"opened_at": max_of(opening_seq)})
         .groupBy("code", F.coalesce(opening_seq, "opened_at").alias("first_seq"), "rises")
         .agg(
             F.max("seq").alias("last_seq"),

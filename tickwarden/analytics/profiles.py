@@ -1,19 +1,25 @@
 """Each code's usual price and volume over its whole history, computed exactly."""
 
+from collections.abc import Callable, Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.detector.rules import Limits
-from tickwarden.functions.numbers import robust_score
-from tickwarden.operators.blocks import Grouping
-from tickwarden.operators.quantiles import with_median
+from tickwarden.functions.numbers import ROBUST_SCALE, robust_score
+from tickwarden.operators.grouping import Grouping
+from tickwarden.operators.lookup import join_lookup
+from tickwarden.operators.order_statistics import Histogram, order_statistics
 from tickwarden.sources.ticks import usable_ticks
 
+_SPREAD_FIELDS = "median_volume double, mad_volume double"
+
 
 def code_profiles(archive: DataFrame) -> DataFrame:
     """Per code: its ticks, the mean and range of its price, and the mean, median and MAD of its volume."""
     return (
-        _with_volume_spread(archive)
+        usable_ticks(archive)
         .groupBy("code")
         .agg(
             F.count("*").alias("ticks"),
@@ -21,21 +27,47 @@ def code_profiles(archive: DataFrame) -> DataFrame:
             F.min("trade_price").alias("min_price"),
             F.max("trade_price").alias("max_price"),
             F.avg("trade_volume").alias("mean_volume"),
-            F.first("median_volume").alias("median_volume"),
-            F.first("mad_volume").alias("mad_volume"),
         )
+        .join(_of_volumes(archive, Histogram.median_and_mad, _SPREAD_FIELDS), "code")
     )
 
 
 def hindsight_scores(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Every volume's robust score against all volumes of its code, which finds the trades extreme in hindsight."""
-    score = robust_score("trade_volume", "median_volume", "mad_volume")
-    scored = _with_volume_spread(archive).select("seq", "code", "trade_volume", score.alias("z"))
-    return scored.withColumn("is_outlier", F.abs("z") >= limits.z_limit)
+    spreads = _of_volumes(archive, Histogram.median_and_mad, _SPREAD_FIELDS)
+    return (
+        join_lookup(usable_ticks(archive), spreads, ["code"])
+        .select("seq", "code", "trade_volume", robust_score("trade_volume", "median_volume", "mad_volume").alias("z"))
+        .withColumn("is_outlier", F.abs("z") >= limits.z_limit)
+    )
+
+
+def clipped_baselines(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Each code's spike-free volume level: robust outliers are removed again and again until none is left.
+
+    Gives the volumes `kept`, the `rounds` that removed some, and the median, MAD and maximum of those
+    kept. All removals are worked out on one histogram, so they do not each cost a scan of the ticks.
+    """
+
+    def without_outliers(volumes: Histogram, median: float, mad: float) -> Histogram:
+        def score(values: np.ndarray) -> np.ndarray:
+            return ROBUST_SCALE * (values - median) / mad
+
+        high_enough = volumes.without_lowest(lambda values: score(values) <= -limits.z_limit)
+        return high_enough.without_highest(lambda values: score(values) >= limits.z_limit)
+
+    def clip(volumes: Histogram) -> tuple:
+        kept, removals = volumes, 0
+        while True:
+            median, mad = kept.median_and_mad()
+            inliers = without_outliers(kept, median, mad) if mad else kept
+            if inliers.size in (0, kept.size):
+                return volumes.size, kept.size, removals, median, mad, kept.at_rank(kept.size)
+            kept, removals = inliers, removals + 1
+
+    return _of_volumes(archive, clip, f"ticks bigint, kept bigint, rounds int, {_SPREAD_FIELDS}, max_kept double")
 
 
-def _with_volume_spread(archive: DataFrame) -> DataFrame:
-    ticks, volume = usable_ticks(archive), F.col("trade_volume")
-    by_code = Grouping.measure(ticks, "code")
-    centred = with_median(ticks, by_code, volume, "median_volume", row_id="seq")
-    return with_median(centred, by_code, F.abs(volume - F.col("median_volume")), "mad_volume", row_id="seq")
+def _of_volumes(archive: DataFrame, solve: Callable[[Histogram], Sequence], fields: str) -> DataFrame:
+    ticks = usable_ticks(archive)
+    return order_statistics(ticks, Grouping.measure(ticks, "code"), "trade_volume", solve, fields)

@@ -9,7 +9,6 @@ from tickwarden.detector.rules import Limits
 from tickwarden.functions.times import utc_date
 from tickwarden.operators.lookup import join_lookup
 from tickwarden.sources.ticks import timed_ticks, usable_ticks
-from tickwarden.storage.scratch import stage
 from tickwarden.storage.tables import VersionedTable
 
 # A KLL sketch of this size errs by under 0.15% of the ranks at 99% confidence.
@@ -52,7 +51,7 @@ def estimated_volume_spread(archive: DataFrame) -> DataFrame:
     medians = ticks.groupBy("code").agg(F.percentile_approx("trade_volume", 0.5, _MEDIAN_ACCURACY).alias("median_volume"))
     deviation = F.abs(F.col("trade_volume") - F.col("median_volume"))
     return (
-        join_lookup(ticks, stage(medians, "medians"), ["code"], spread_by="seq")
+        join_lookup(ticks, medians, ["code"])
         .groupBy("code")
         .agg(
             F.count("*").alias("ticks"),

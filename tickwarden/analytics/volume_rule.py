@@ -10,8 +10,9 @@ from tickwarden.detector.batch import detect_alerts
 from tickwarden.detector.rules import Limits, latest, robust_scores, settle_spikes, trailing_means
 from tickwarden.functions.numbers import max_of, min_of, sum_of
 from tickwarden.functions.times import MINUTE_MS
-from tickwarden.operators.blocks import Grouping, over_preceding
-from tickwarden.operators.scan import State, Step, ordered_scan
+from tickwarden.operators.blocks import over_preceding
+from tickwarden.operators.grouping import Grouping
+from tickwarden.operators.scan import State, Step, ordered_scan, trailing_scan
 from tickwarden.operators.time_ranges import AFTER, BEFORE, totals_around
 from tickwarden.operators.trailing import with_trailing_mean
 from tickwarden.sources.ticks import timed_ticks, usable_ticks
@@ -52,7 +53,9 @@ def trailing_scores(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
         scores = dict(zip(("median_volume", "mad_volume", "z"), robust_scores(baselines, judged)))
         return [series[-size:]], np.arange(len(batch) - len(judged), len(batch)), scores
 
-    scored = scan_volumes(archive, step, "median_volume double, mad_volume double, z double", limits)
+    ticks = usable_ticks(archive).select("seq", "code", "trade_volume")
+    fields = "median_volume double, mad_volume double, z double"
+    scored = trailing_scan(ticks, Grouping.measure(ticks, "code"), ["seq"], step, fields, depth=size)
     return scored.drop("trade_volume").withColumn("over_limit", F.abs("z") >= limits.z_limit)
 
 

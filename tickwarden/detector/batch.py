@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.detector.rules import Buffers, Limits, judge
-from tickwarden.operators.blocks import Grouping
+from tickwarden.operators.grouping import Grouping
 from tickwarden.operators.scan import STATE, Scan, State, ordered_scan
 
 RATE_FIELDS = "volume_rate double, price_rate double"

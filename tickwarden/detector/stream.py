@@ -11,9 +11,10 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType
 
 from tickwarden.detector.batch import BUFFER_FIELDS, RATE_FIELDS, one_row_per_alert
 from tickwarden.detector.rules import Buffers, Limits, judge, spike_positions, trailing_means
@@ -23,10 +24,11 @@ from tickwarden.operators.keyed_state import condense_slabs, fold_with_state
 PREJUDGED_FIELDS = f"{RATE_FIELDS}, is_judged boolean, ticks bigint, handover array<double>"
 
 
-def prejudge(slab: pd.DataFrame, limits: Limits, breaks: Sequence[int] = ()) -> pd.DataFrame:
+def prejudge(slab: pa.RecordBatch, limits: Limits, breaks: Sequence[int] = ()) -> tuple[np.ndarray, dict]:
     """Judge those of a code's consecutive ticks that no earlier tick can affect, and drop the quiet ones.
 
-    `breaks` are the places at which the buffers may yet turn out to be emptied.
+    Returns the positions of the ticks kept and their `PREJUDGED_FIELDS`. `breaks` are the places at
+    which the buffers may yet turn out to be emptied.
     """
     count = len(slab)
     prices, volumes = slab["trade_price"].to_numpy(), slab["trade_volume"].to_numpy()
@@ -40,13 +42,13 @@ def prejudge(slab: pd.DataFrame, limits: Limits, breaks: Sequence[int] = ()) ->
             after, volume_rates[rest], price_rates[rest] = judge(known, prices[rest], volumes[rest], limits)
             is_judged[rest], is_last[end - 1], handovers[end - 1] = True, True, np.concatenate(after)
     kept = np.flatnonzero(~is_judged | is_last | ~np.isnan(volume_rates) | ~np.isnan(price_rates))
-    return slab.take(kept).assign(
-        volume_rate=volume_rates[kept],
-        price_rate=price_rates[kept],
-        is_judged=is_judged[kept],
-        ticks=np.diff(kept, prepend=-1),
-        handover=handovers[kept],
-    )
+    return kept, {
+        "volume_rate": volume_rates[kept],
+        "price_rate": price_rates[kept],
+        "is_judged": is_judged[kept],
+        "ticks": np.diff(kept, prepend=-1),
+        "handover": handovers[kept],
+    }
 
 
 def _end_of_first_calm(volumes: np.ndarray, limits: Limits) -> int:
@@ -67,14 +69,14 @@ def judge_rest(
 
     Returns the final buffers, as lists, and the rows with all their rates.
     """
-    prices, volumes, is_open = rows["trade_price"].to_numpy(), rows["trade_volume"].to_numpy(), ~rows["is_judged"].to_numpy()
+    prices, volumes, is_judged = (rows[name].to_numpy() for name in ("trade_price", "trade_volume", "is_judged"))
     volume_rates, price_rates = (rows[name].to_numpy(copy=True) for name in ("volume_rate", "price_rate"))
     buffers_at = {0: buffers}
     for place, handover in rows["handover"].dropna().items():
         buffers_at[place + 1] = Buffers(*np.split(np.asarray(handover), len(Buffers._fields)))
     buffers_at |= dict.fromkeys(restarts, Buffers())
     for begin, end in pairwise([*sorted(buffers_at), len(rows)]):
-        buffers, run = buffers_at[begin], begin + np.flatnonzero(is_open[begin:end])
+        buffers, run = buffers_at[begin], begin + np.flatnonzero(~is_judged[begin:end])
         if len(run):
             buffers, volume_rates[run], price_rates[run] = judge(buffers, prices[run], volumes[run], limits)
     as_lists = Buffers(*(np.asarray(values).tolist() for values in buffers))
@@ -89,27 +91,28 @@ def has_alert(rows: pd.DataFrame) -> pd.Series:
 def detect_in_stream(
     ticks: DataFrame, order: Sequence[str], limits: Limits = Limits(), starting_buffers: DataFrame | None = None
 ) -> DataFrame:
-    """One row per alert: the tick's columns, `alert_type` and `rate`.
+    """One row per alert: the tick's columns, `alert_type` and `rate`. A code's alerts come out of one task.
 
     Micro-batches must follow each other in `order`, whose first column is an id or offset; the result
     is then that of `detect_alerts`. `starting_buffers` is a stream of `code` and the three buffers
     whose rows all come in the first micro-batch.
     """
-    # pandas turns integer columns with nulls into floats, so nulls travel as flags beside them.
-    integers = [field.name for field in ticks.schema if isinstance(field.dataType, IntegralType)]
-    flagged = ticks.withColumns({f"_has_{name}": F.col(name).isNotNull() for name in integers}).fillna(0, integers)
-
-    rows = condense_slabs(flagged, ["code"], order, lambda slab: prejudge(slab, limits), PREJUDGED_FIELDS)
-    if starting_buffers is not None:
-        seeds = starting_buffers.select("code", F.lit(True).alias("is_judged"), F.concat(*Buffers._fields).alias("handover"))
-        rows = rows.unionByName(seeds, allowMissingColumns=True).fillna(0, [*integers, "ticks"])
 
     def update(state: tuple | None, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
         buffers, judged = judge_rest(Buffers(*(state or ())), rows, limits)
         return tuple(buffers), judged[has_alert(judged)]
 
-    output_fields = StructType([*flagged.schema, *StructType.fromDDL(RATE_FIELDS)]).toNullable()
-    seeds_first = rows.withColumn("_is_tick", F.col("ticks") > 0)
-    judged = fold_with_state(seeds_first, ["code"], ["_is_tick", *order], update, output_fields, BUFFER_FIELDS)
-    restored = judged.withColumns({name: F.when(F.col(f"_has_{name}"), F.col(name)) for name in integers})
-    return one_row_per_alert(restored.select(*ticks.columns, "volume_rate", "price_rate"))
+    rows = condense_slabs(ticks, ["code"], order, lambda slab: prejudge(slab, limits), PREJUDGED_FIELDS)
+    sequence = list(order)
+    if starting_buffers is not None:
+        seeds = starting_buffers.select("code", F.concat(*Buffers._fields).alias("handover"))
+        rows = rows.unionByName(seeds, allowMissingColumns=True).withColumn("is_tick", F.isnotnull("ticks"))
+        rows, sequence = rows.fillna({"is_judged": True, **dict.fromkeys(order, 0)}), ["is_tick", *order]
+
+    # pandas turns integer columns with nulls into floats, so those that are only carried along travel as text.
+    carried = [f for f in ticks.schema if isinstance(f.dataType, IntegralType) and f.name not in order]
+    rows = rows.withColumns({field.name: F.col(field.name).cast("string") for field in carried})
+    output_fields = rows.select(*ticks.columns, "volume_rate", "price_rate").schema.toNullable()
+    judged = fold_with_state(rows, ["code"], sequence, update, output_fields, BUFFER_FIELDS)
+    restored = judged.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in carried})
+    return one_row_per_alert(restored)

@@ -1,6 +1,6 @@
 """Expressions on single JSON values, read strictly: a quoted number is a string, 1.0 is no integer."""
 
-import math
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,36 +13,42 @@ _ESCAPED_NON_ASCII = r"\\u(?!00[0-7]|[dD][89a-fA-F])\p{XDigit}{4}"
 _PIECES = rf"(?:{_ESCAPED_PAIR}|{_ESCAPED_NON_ASCII}){{1,64}}|\\.|[^\\]+"
 
 
-def _is_number(kind: Column) -> Column:
-    return F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+class Kind(NamedTuple):
+    """What a JSON value must be: the column type it is read as, and a pattern for the variant types allowed."""
 
+    column_type: str
+    variant_types: str
 
-def as_string(value: Column) -> Column:
-    """A variant's text if it is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    def sql(self, variant: str) -> str:
+        """SQL that reads a variant, itself given as SQL; null if the variant is of another kind."""
+        is_allowed = f"schema_of_variant({variant}) RLIKE '^({self.variant_types})'"
+        return f"if({is_allowed}, try_cast({variant} AS {self.column_type}), NULL)"
 
+    def read(self, name: str) -> Column:
+        """The value of the named variant column if it is of this kind."""
+        return F.expr(self.sql(f"`{name}`"))
 
-def as_number(value: Column) -> Column:
-    """A variant as a double if it is a JSON number."""
-    return F.when(_is_number(F.schema_of_variant(value)), value.try_cast("double"))
 
+STRING = Kind("string", "STRING")
+NUMBER = Kind("double", "BIGINT|DECIMAL|DOUBLE")
+# A number without fraction or exponent that fits 64 bits.
+INTEGER = Kind("bigint", "BIGINT")
+ANY = Kind("variant", ".")
 
-def as_integer(value: Column) -> Column:
-    """A variant as a bigint if it is a JSON number without fraction or exponent that fits 64 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
 
+def json_type(name: str) -> Column:
+    """The JSON name of a variant column's type: string, number, boolean, null, object or array."""
+    return F.expr(
+        f"""CASE left(schema_of_variant(`{name}`), 4)
+            WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null'
+            WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array' ELSE 'number' END"""
+    )
 
-def json_type(value: Column) -> Column:
-    """The JSON name of a variant's type: string, number, boolean, null, object or array."""
-    names = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
-    by_prefix = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))
-    return F.coalesce(by_prefix[F.substring(F.schema_of_variant(value), 1, 3)], F.lit("number"))
 
-
-def json_text(value: Column) -> Column:
-    """A variant as JSON. A number too large for a double stays a number, which `to_json` would quote."""
-    number = as_number(value)
-    return F.when(number == math.inf, "1e999").when(number == -math.inf, "-1e999").otherwise(F.to_json(value))
+def json_text(name: str) -> Column:
+    """A variant column as JSON. A number too large for a double stays a number, which `to_json` would quote."""
+    digits = NUMBER._replace(column_type="string").read(name)
+    return F.coalesce(F.replace(digits, F.lit("Infinity"), F.lit("1e999")), F.to_json(name))
 
 
 def single_line(text: Column | str) -> Column:

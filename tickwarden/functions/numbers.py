@@ -1,6 +1,5 @@
 """Numeric expressions shared by the rules and the reports."""
 
-import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -16,15 +15,15 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def is_finite(value: Column | str) -> Column:
-    """True unless the value is null, NaN or infinite. Never null, and Parquet can evaluate it."""
-    value = as_column(value)
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+def is_finite(*names: str) -> Column:
+    """True unless one of the columns is null, NaN or infinite. Never null, and Parquet can evaluate it."""
+    tests = (f"`{name}` IS NOT NULL AND `{name}` > double('-inf') AND `{name}` < double('inf')" for name in names)
+    return F.expr(" AND ".join(tests))
 
 
-def finite_or_null(value: Column | str) -> Column:
-    """The value if it is finite."""
-    return F.when(is_finite(value), as_column(value))
+def finite_or_null(name: str) -> Column:
+    """The column's value if it is finite."""
+    return F.when(is_finite(name), F.col(name))
 
 
 def floor_div(value: Column | str, divisor: int) -> Column:

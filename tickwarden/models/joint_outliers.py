@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.operators.blocks import Grouping
+from tickwarden.operators.grouping import Grouping
 from tickwarden.operators.lookup import with_key_aggregates
 from tickwarden.operators.trailing import log_returns
 from tickwarden.sources.ticks import usable_ticks
@@ -34,7 +34,7 @@ def joint_outliers(archive: DataFrame, min_distance: float = 5.0, min_points: in
     has_spread = F.least("variance_return", "variance_volume") >= _MIN_VARIANCE
     squared = F.try_divide(move * move - 2 * correlation * move * size + size * size, 1 - correlation * correlation)
     return (
-        with_key_aggregates(points, by_code, fit, spread_by="seq")
+        with_key_aggregates(by_code.rereadable(points), by_code, fit)
         .where((F.col("points") >= min_points) & has_spread & (F.abs(correlation) <= _MAX_CORRELATION))
         .select("seq", "code", "log_return", "log_volume", F.sqrt(squared).alias("distance"))
         .where(F.col("distance") >= min_distance)

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import finite_or_null
-from tickwarden.operators.blocks import Grouping
-from tickwarden.operators.quantiles import values_at_ranks
+from tickwarden.operators.grouping import Grouping
+from tickwarden.operators.order_statistics import order_statistics
 from tickwarden.sources.alerts import ALERT_TYPES, distinct_alerts
 from tickwarden.storage.scratch import stage
 from tickwarden.storage.tables import cached
@@ -57,7 +57,7 @@ def _training_share(alerts: DataFrame) -> tuple[int, Column]:
     count = together.total_rows * TRAIN_PERCENT // 100
     if not count:
         return 0, F.lit(False)
-    last = values_at_ranks(labelled, together, "alert_id", {"last_id": lambda _: F.lit(count)}).first()
+    last = order_statistics(labelled, together, "alert_id", lambda ids: [ids.at_rank(count)], "last_id bigint").first()
     return count, F.col("alert_id") <= last["last_id"]
 
 
@@ -65,7 +65,7 @@ def _measures() -> dict[str, Column]:
     """Numeric features, never null: logarithms of sizes that span many magnitudes, and flags for their absence."""
     sizes = {
         "rate": F.log(F.abs(finite_or_null("rate"))),
-        "turnover": F.log(finite_or_null(F.col("trade_price") * F.col("trade_volume"))),
+        "turnover": F.log(finite_or_null("trade_price")) + F.log(finite_or_null("trade_volume")),
     }
     measures = {"constant": F.lit(10.0)}
     for kind in ALERT_TYPES:

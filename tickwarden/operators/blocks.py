@@ -4,87 +4,57 @@ A key with too many rows is cut into consecutive blocks. The cuts are rows of th
 hash, so blocks are even whatever the gaps in the ordering columns, and a recomputed task puts each
 row in the same block again. Windows then run per block, with either an overlap (`over_preceding`)
 or the earlier blocks' totals (`with_running`) supplying what lies before the block.
+
+Throughout, the ordering columns must be unique within a key.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwarden import settings
-from tickwarden.functions.numbers import Total, floor_div, sum_of
-from tickwarden.storage.scratch import stage
+from tickwarden.functions.numbers import Total, sum_of
+from tickwarden.operators.grouping import Grouping
+from tickwarden.operators.lookup import join_lookup
 
 BLOCK = "_block"
 IS_OVERLAP = "_is_overlap"
 
-# Blocks grow once there would be more than this many, which bounds the broadcast table of cuts.
-MAX_BLOCKS = 100_000
+# Blocks are well below the size of a busy key, so that hashing them to tasks evens out.
+_BLOCKS_PER_BUSY_KEY = 8
+# Blocks grow once there would be more than this many, which bounds the table of cuts.
+_MAX_BLOCKS = 100_000
 # A block repeats about one part in this many of the block before it.
 _ROWS_PER_OVERLAP_ROW = 16
 _MIN_SAMPLES_PER_BLOCK = 64
-_SEARCH_FAN_OUT = 16
-
-
-@dataclass(frozen=True)
-class Grouping:
-    """Key columns (never null) and the measured sizes of their groups.
-
-    One measurement serves every frame that holds the same rows or fewer.
-    """
-
-    keys: tuple[str, ...]
-    total_rows: int
-    largest_group: int
-    max_group_rows: int
 
-    @classmethod
-    def measure(cls, rows: DataFrame, *keys: str) -> "Grouping":
-        """Count the groups' rows. This runs one small aggregation job."""
-        total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        return cls(keys, total or 0, largest or 0, settings.max_group_rows(rows.sparkSession))
 
-    @property
-    def needs_split(self) -> bool:
-        return self.largest_group > self.max_group_rows
+def split_into_blocks(rows: DataFrame, grouping: Grouping, order: Sequence[str], overlap: int) -> DataFrame:
+    """Add `BLOCK`, which counts up from 0 along `order` within each key.
 
-    def refined(self, *more_keys: str) -> "Grouping":
-        """The same rows in finer groups, for which the measured sizes are upper bounds."""
-        return replace(self, keys=(*self.keys, *more_keys))
-
-    def rereadable(self, rows: DataFrame) -> DataFrame:
-        """Stage costly rows if splitting is going to read them several times."""
-        return stage(rows, "split-input") if self.needs_split else rows
-
-
-def split_into_blocks(rows: DataFrame, grouping: Grouping, order: Sequence[str], overlap: int = 0) -> DataFrame:
-    """Add `BLOCK`, which counts up from 0 along `order` within each key. Equal rows share a block.
-
-    With `overlap`, each block also gets copies of at least that many rows directly before it,
-    marked by `IS_OVERLAP`.
+    Each block also gets copies of at least `overlap` rows directly before it, marked by `IS_OVERLAP`.
     """
-    block_rows = max(grouping.max_group_rows // 2, grouping.total_rows // MAX_BLOCKS, 1)
+    block_rows = max(grouping.busy_rows // _BLOCKS_PER_BUSY_KEY, grouping.total_rows // _MAX_BLOCKS, 2 * overlap)
     stride = max(1, block_rows // max(_ROWS_PER_OVERLAP_ROW * overlap, _MIN_SAMPLES_PER_BLOCK))
-    samples_per_block = max(block_rows // stride, overlap + 1)
+    samples_per_block = block_rows // stride
+    # Twice the blocks that the largest key should need. Were there more, the last block would take the rest.
+    most_blocks = 2 * (grouping.largest_group // (samples_per_block * stride) + 1)
 
+    # Cuts alternate: one where the rows to be repeated begin, one where the block ends. Samples are
+    # rows, so the `overlap` samples between the two prove that at least as many rows are repeated.
     placed = rows.withColumn("_place", F.struct(*order) if len(order) > 1 else F.col(order[0]))
-    sample = _ranked_sample(placed, grouping, stride)
-    block, within = floor_div("_rank", samples_per_block), F.col("_rank") % samples_per_block
-    if overlap:
-        # Samples are rows, so a zone that spans `overlap` samples holds at least that many rows.
-        zone = F.when(within == 0, 2 * block).when(within == samples_per_block - overlap, 2 * block + 1)
-    else:
-        zone = F.when(within == 0, block)
-    cuts = stage(sample.select(*grouping.keys, "_place", zone.alias("_cut")).where(F.col("_cut") > 0), "cuts")
-    zoned = _with_zone(placed, cuts, grouping.keys)
-    if not overlap:
-        return zoned.select(*rows.columns, F.col("_zone").alias(BLOCK))
-
-    roles = F.when(F.col("_zone") % 2 == 1, F.lit([False, True])).otherwise(F.lit([False]))
-    copies = zoned.withColumn(IS_OVERLAP, F.explode(roles))
-    home = F.shiftright("_zone", 1) + F.col(IS_OVERLAP).cast("long")
-    return copies.select(*rows.columns, home.alias(BLOCK), IS_OVERLAP)
+    rank = F.col("_rank")
+    cuts = (
+        _ranked_sample(placed, grouping, stride)
+        .where((rank % samples_per_block).isin(samples_per_block - overlap, 0))
+        .where(rank <= most_blocks * samples_per_block)
+        .groupBy(*grouping.keys)
+        .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+    )
+    located = _count_cuts_passed(join_lookup(placed, cuts, grouping.keys, "left"), 2 * most_blocks)
+    own_and_next = F.posexplode(F.expr("sequence(_passed DIV 2, (_passed + 1) DIV 2)")).alias(IS_OVERLAP, BLOCK)
+    return located.select(*rows.columns, own_and_next).withColumn(IS_OVERLAP, F.col(IS_OVERLAP) == 1)
 
 
 def over_preceding(
@@ -94,7 +64,7 @@ def over_preceding(
     depth: int,
     compute: Callable[[DataFrame, WindowSpec], DataFrame],
 ) -> DataFrame:
-    """Let `compute` add window columns that look at most `depth` rows back. `order` must be unique per key."""
+    """Let `compute` add window columns that look at most `depth` rows back."""
     if not grouping.needs_split:
         return compute(rows, Window.partitionBy(*grouping.keys).orderBy(*order))
     blocks = split_into_blocks(rows, grouping, order, overlap=depth)
@@ -104,61 +74,50 @@ def over_preceding(
 
 def with_running(rows: DataFrame, grouping: Grouping, order: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
     """Add totals over all the key's earlier rows; they are null on its first row."""
+    aggregates = {name: total.aggregate(total.value) for name, total in totals.items()}
     if not grouping.needs_split:
         earlier = _earlier_rows(grouping.keys, order)
-        return rows.withColumns({name: total.aggregate(total.value).over(earlier) for name, total in totals.items()})
+        return rows.withColumns({name: aggregate.over(earlier) for name, aggregate in aggregates.items()})
 
     block_keys = [*grouping.keys, BLOCK]
-    blocks = split_into_blocks(rows, grouping, order)
+    blocks = split_into_blocks(rows, grouping, order, overlap=1).where(~F.col(IS_OVERLAP))
     earlier_blocks, earlier_in_block = _earlier_rows(grouping.keys, [BLOCK]), _earlier_rows(block_keys, order)
-    per_block = blocks.groupBy(*block_keys).agg(*(t.aggregate(t.value).alias(name) for name, t in totals.items()))
-    carried = F.struct(*(t.aggregate(name).over(earlier_blocks).alias(name) for name, t in totals.items()))
+    per_block = blocks.groupBy(*block_keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    carried = F.struct(*(total.aggregate(name).over(earlier_blocks).alias(name) for name, total in totals.items()))
     running = {
-        name: total.combine(F.col("_carried")[name], total.aggregate(total.value).over(earlier_in_block))
+        name: total.combine(F.col("_carried")[name], aggregates[name].over(earlier_in_block))
         for name, total in totals.items()
     }
     joined = blocks.join(per_block.select(*block_keys, carried.alias("_carried")), block_keys)
     return joined.withColumns(running).select(*rows.columns, *totals)
 
 
+def with_row_number(rows: DataFrame, grouping: Grouping, order: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 1, in 64 bits."""
+    counted = with_running(rows, grouping, order, {name: sum_of(F.lit(1))})
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
+
+
 def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _ranked_sample(placed: DataFrame, grouping: Grouping, stride: int) -> DataFrame:
-    """About every `stride`-th distinct place of each key, with `_rank` counting from 0."""
-    keys = grouping.keys
-    sample = placed.where(F.xxhash64(F.lit(grouping.total_rows), *keys, "_place") % stride == 0)
-    sample = sample.select(*keys, "_place").distinct()
+    """About every `stride`-th place of each key, with `_rank` counting from 1."""
+    is_sampled = F.xxhash64(F.lit(grouping.total_rows), "_place") % stride == 0
+    sample = placed.where(is_sampled).select(*grouping.keys, "_place")
     # A sample that is itself too large for one task is ranked block by block.
     largest = grouping.largest_group // stride if stride > 1 else 0
     sizes = replace(grouping, total_rows=grouping.total_rows // stride, largest_group=largest)
-    return with_running(sizes.rereadable(sample), sizes, ["_place"], {"_rank": sum_of(F.lit(1))}).fillna({"_rank": 0})
+    return with_row_number(sizes.rereadable(sample), sizes, ["_place"], "_rank")
 
 
-def _with_zone(placed: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `_zone`, the number of the key's cuts before the row.
+def _count_cuts_passed(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Add `_passed`, the number of the sorted `_cuts` before the row's `_place`, by binary search.
 
-    The cuts are searched like a B-tree, one map-side join per level, so that a row meets only a
-    few cuts however many its key has.
+    The steps are plain projections rather than a lambda, so generated code reads the array in place.
     """
-    cut_count, last_cut = cuts.agg(F.count("*"), F.max("_cut")).first()
-    step = 1
-    while step * _SEARCH_FAN_OUT <= (last_cut or 0):
-        step *= _SEARCH_FAN_OUT
-    cuts_passed = F.array_position(F.sort_array(F.concat("_node", F.array("_place"))), F.col("_place")) - 1
-    zoned = placed.withColumn("_zone", F.lit(0).cast("long"))
-    while step:
-        span = step * _SEARCH_FAN_OUT
-        nodes = (
-            cuts.where((F.col("_cut") % step == 0) & (F.col("_cut") % span != 0))
-            .groupBy(*keys, floor_div("_cut", span).alias("_zone"))
-            .agg(F.sort_array(F.collect_list("_place")).alias("_node"))
-        )
-        zoned = (
-            zoned.join(F.broadcast(nodes) if cut_count <= 4 * MAX_BLOCKS else nodes, [*keys, "_zone"], "left")
-            .withColumn("_zone", F.col("_zone") * _SEARCH_FAN_OUT + F.coalesce(cuts_passed, F.lit(0)))
-            .drop("_node")
-        )
-        step //= _SEARCH_FAN_OUT
-    return zoned
+    rows = rows.withColumn("_passed", F.lit(0))
+    for step in (1 << level for level in reversed(range(most_cuts.bit_length()))):
+        rows = rows.withColumn("_passed", F.expr(f"_passed + if(get(_cuts, _passed + {step - 1}) < _place, {step}, 0)"))
+    return rows

@@ -4,89 +4,70 @@ Spark's parsers stop at the end of the first value and ignore what follows it. B
 append a seal, the text's own hash, and accept the text only if the parser arrives at that seal.
 """
 
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.json_values import as_integer, as_number, as_string
+from tickwarden.functions.json_values import STRING, Kind
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
 
-
-class Kind(NamedTuple):
-    """What a member must be: its type for `from_json`, and how to read it from that or from a variant."""
-
-    parsed_as: str
-    from_parsed: Callable[[Column], Column]
-    from_variant: Callable[[Column], Column]
-
-
-def _unchanged(value: Column) -> Column:
-    return value
-
-
-STRING = Kind("variant", as_string, as_string)
-NUMBER = Kind("double", _unchanged, as_number)
-INTEGER = Kind("bigint", _unchanged, as_integer)
-ANY = Kind("variant", _unchanged, _unchanged)
+# Any value is sealed as `[value,seal]`; an object can also take the seal as its last member.
+_SEALED_VALUE = "try_parse_json(concat('[', _text, ',', xxhash64(_text), ']'))"
+_UNSEALED_VALUE = "if(try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(_text), variant_get(_sealed, '$[0]'), NULL)"
+_SEALED_OBJECT = """if(
+    endswith(_text, '}'),
+    concat(string(substr(binary(_text), 1, octet_length(_text) - 1)), ',"_seal":', xxhash64(_text), '}'),
+    NULL)"""
+_OPENS_OBJECT = r"_text RLIKE r'\A\s*\{'"
+# `from_json` hands any value to a string field as text. Only text that starts like another kind may be one.
+_STARTS_OF_OTHER_KINDS = "-0123456789[{tf"
 
 
 def with_document(rows: DataFrame, payload: str) -> DataFrame:
-    """Add `document`: the payload as a variant, or null unless it is exactly one UTF-8 JSON value."""
-    text = F.col("_text")
-    parsed = _with_text(rows, payload).withColumn("_sealed", _parse_sealed(text))
-    return _append_once(parsed, rows.columns, {"document": _unseal(F.col("_sealed"), text)})
+    """Add `document` and `is_object`: the payload as a variant, null unless it is exactly one UTF-8 JSON value."""
+    parsed = (
+        _with_text(rows, payload)
+        .withColumn("_sealed", F.expr(_SEALED_VALUE))
+        .withColumn("_document", F.expr(_UNSEALED_VALUE))
+    )
+    columns = {"document": "_document", "is_object": f"_document IS NOT NULL AND {_OPENS_OBJECT}"}
+    return _append_once(parsed, rows.columns, columns)
 
 
 def with_members(rows: DataFrame, payload: str, members: Mapping[str, Kind]) -> DataFrame:
     """Add `is_object` and one column per named member of the JSON payload (text or bytes).
 
     A member is null if it is missing or of another kind; of a repeated member the last counts.
-    Well-formed messages take `from_json`. Only those it finds fault with are parsed again as a
-    variant, which tells a broken message from a mistyped member but costs three times as much.
+    Well-formed messages take `from_json`. Only those it leaves in doubt are parsed again as a
+    variant, which tells a broken message from a mistyped member but costs several times as much.
     """
-    text, quick, document = F.col("_text"), F.col("_quick"), F.col("_document")
-    fields = [f"`{name}` {kind.parsed_as}" for name, kind in members.items()]
-    schema = ", ".join([*fields, "_seal bigint", "_fault string"])
-    reopened = F.substring(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
-    sealed_object = F.concat(reopened, F.lit(',"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
-    is_clean = quick["_fault"].isNull() & quick["_seal"].eqNullSafe(F.xxhash64(text))
+    fields = [*(f"`{name}` {kind.column_type}" for name, kind in members.items()), "_seal bigint", "_fault string"]
+    is_sure = ["_quick._fault IS NULL", "_quick._seal <=> xxhash64(_text)"]
+    columns = {"is_object": f"_is_sure OR _document IS NOT NULL AND {_OPENS_OBJECT}"}
+    for name, kind in members.items():
+        careful = kind.sql(f"variant_get(_document, '$.{name}')")
+        columns[name] = f"if(_is_sure, _quick.`{name}`, {careful})"
+        if kind == STRING:
+            is_sure.append(f"contains('{_STARTS_OF_OTHER_KINDS}', left(_quick.`{name}`, 1)) IS NOT TRUE")
     parsed = (
         _with_text(rows, payload)
-        .withColumn("_quick", F.when(text.endswith("}"), F.from_json(sealed_object, schema, _STRICT)))
-        .withColumn("_clean", is_clean)
-        .withColumn("_sealed", F.when(~F.col("_clean"), _parse_sealed(text)))
-        .withColumn("_document", _unseal(F.col("_sealed"), text))
+        .withColumn("_quick", F.from_json(F.expr(_SEALED_OBJECT), ", ".join(fields), _STRICT))
+        .withColumn("_is_sure", F.expr(" AND ".join(is_sure)))
+        .withColumn("_sealed", F.expr(f"if(_is_sure, NULL, {_SEALED_VALUE})"))
+        .withColumn("_document", F.expr(_UNSEALED_VALUE))
     )
-    columns = {"is_object": F.col("_clean") | (document.isNotNull() & is_object_text(text))}
-    for name, kind in members.items():
-        careful = kind.from_variant(F.variant_get(document, f"$.{name}", "variant"))
-        columns[name] = F.when(F.col("_clean"), kind.from_parsed(quick[name])).otherwise(careful)
     return _append_once(parsed, rows.columns, columns)
 
 
-def is_object_text(valid_json: Column) -> Column:
-    """Whether text that is known to be JSON holds an object."""
-    return valid_json.rlike(r"\A\s*\{")
-
-
 def _with_text(rows: DataFrame, payload: str) -> DataFrame:
     # Without this setting Spark refuses objects that repeat a member; there is no per-call option.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn("_text", F.try_validate_utf8(F.col(payload).cast("string")))
-
-
-def _parse_sealed(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
-
-
-def _unseal(sealed: Column, text: Column) -> Column:
-    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(is_whole, F.variant_get(sealed, "$[0]", "variant"))
+    return rows.withColumn("_text", F.expr(f"try_validate_utf8(string(`{payload}`))"))
 
 
-def _append_once(rows: DataFrame, kept: list[str], columns: Mapping[str, Column]) -> DataFrame:
+def _append_once(rows: DataFrame, kept: list[str], columns: Mapping[str, str]) -> DataFrame:
     """Append columns through a generator, so that later filters cannot copy the parse into themselves."""
-    return rows.select(*kept, F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    fields = ", ".join(f"{sql} AS `{name}`" for name, sql in columns.items())
+    return rows.select(*kept, F.expr(f"inline(array(struct({fields})))"))

@@ -4,39 +4,53 @@ State belongs to one task per key. `condense_slabs` runs first, in parallel over
 rows, and does all that needs no state; `fold_with_state` then sees only what is left.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import warnings
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tickwarden import settings
 from tickwarden.functions.numbers import floor_div
+from tickwarden.operators.arrow_batches import equal_runs, extended
 
+# Consecutive rows of one key -> (positions of the rows to keep, their new columns)
+Condense = Callable[[pa.RecordBatch], tuple[np.ndarray, Mapping[str, Sequence]]]
 # (the key's state or None, its next rows in order) -> (new state, rows to emit)
 Update = Callable[[tuple | None, pd.DataFrame], tuple[tuple, pd.DataFrame]]
 
+# Keys travel to Python in this many lanes per slab, since a call per key costs more than a quiet key's rows.
+_LANES = 32
+
 
 def condense_slabs(
-    stream: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    condense: Callable[[pd.DataFrame], pd.DataFrame],
-    added_fields: str,
+    stream: DataFrame, keys: Sequence[str], order: Sequence[str], condense: Condense, added_fields: str
 ) -> DataFrame:
     """Replace each slab of a key's consecutive rows by what `condense` keeps of it, with `added_fields`.
 
     A slab is a fixed range of the first `order` column, an id or offset, which bounds its size.
     """
+    columns, added = stream.columns, StructType.fromDDL(added_fields)
+    added_types, sort_keys = to_arrow_schema(added), [(name, "ascending") for name in (*keys, *order)]
 
-    def condense_sorted(slab: pd.DataFrame) -> pd.DataFrame:
-        return condense(slab.sort_values(list(order), ignore_index=True))
+    def condense_lane(lane: pa.Table) -> pa.Table:
+        condensed = []
+        for batch in lane.select(columns).combine_chunks().sort_by(sort_keys).to_batches():
+            for slab in equal_runs(batch, keys):
+                kept, values = condense(slab)
+                condensed.append(extended(slab.take(kept), added_types, values))
+        return pa.Table.from_batches(condensed).combine_chunks()
 
-    slabs = stream.withColumn("_slab", floor_div(order[0], settings.max_group_rows(stream.sparkSession)))
-    schema = StructType([*slabs.schema, *StructType.fromDDL(added_fields)]).toNullable()
-    return slabs.groupBy(*keys, "_slab").applyInPandas(condense_sorted, schema).drop("_slab")
+    slab = floor_div(order[0], settings.slab_rows(stream.sparkSession))
+    lanes = stream.withColumns({"_slab": slab, "_lane": F.pmod(F.xxhash64(*keys), F.lit(_LANES))})
+    schema = StructType([*stream.schema, *added]).toNullable()
+    return lanes.groupBy("_lane", "_slab").applyInArrow(condense_lane, schema)
 
 
 def fold_with_state(
@@ -52,11 +66,17 @@ def fold_with_state(
     names = schema.names
 
     def fold(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        carried, output = update(state.getOption, pd.concat(parts).sort_values(list(order), ignore_index=True))
+        # Spark pads the output with all-null frames, and pandas would warn of that in every task.
+        warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
+        rows = pd.concat(parts, ignore_index=True)
+        in_order = rows.take(np.lexsort([rows[name] for name in reversed(order)])).reset_index(drop=True)
+        carried, output = update(state.getOption, in_order)
         state.update(carried)
-        yield output[names]
+        if len(output):
+            yield output[names]
 
-    return stream.groupBy(*keys).applyInPandasWithState(fold, schema, state_fields, "append", GroupStateTimeout.NoTimeout)
+    by_key = stream.groupBy(*keys)
+    return by_key.applyInPandasWithState(fold, schema, state_fields, "append", GroupStateTimeout.NoTimeout)
 
 
 def newest_before(times: np.ndarray, carried: int | None) -> np.ndarray:

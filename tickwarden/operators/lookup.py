@@ -1,4 +1,4 @@
-"""Joining one row per key onto many rows per key."""
+"""Joining a few rows per key onto many rows per key."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,32 +6,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden import settings
-from tickwarden.operators.blocks import Grouping
-from tickwarden.storage.scratch import stage
+from tickwarden.operators.grouping import Grouping
+from tickwarden.storage.scratch import stage_and_measure
 
 _SALTS = 64
-_ROW_OVERHEAD_BYTES = 32
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join that never gathers a busy key in one task.
 
-    The lookup is measured, so it should be a stored table. A small one is broadcast. A large one is
-    repeated per salt, and each key's rows are spread over the salts by their `spread_by` column.
+    The lookup is computed once and measured. A small one is broadcast. A large one is repeated per
+    salt, and the input partitions take turns in using the salts.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct(*lookup.columns))) + _ROW_OVERHEAD_BYTES
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= settings.max_broadcast_bytes(rows.sparkSession):
+    lookup, size = stage_and_measure(lookup, "lookup")
+    if size <= settings.max_broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def with_key_aggregates(rows: DataFrame, grouping: Grouping, aggregates: Mapping[str, Column], spread_by: str) -> DataFrame:
-    """Add to each row aggregates over all rows of its key: by a window if the keys are small, else by a lookup."""
+def with_key_aggregates(rows: DataFrame, grouping: Grouping, aggregates: Mapping[str, Column]) -> DataFrame:
+    """Add to each row aggregates over all rows of its key: by a window if the keys are small, else by a lookup.
+
+    The lookup reads the rows twice; see `Grouping.rereadable`.
+    """
     if not grouping.needs_split:
         whole_key = Window.partitionBy(*grouping.keys)
         return rows.withColumns({name: aggregate.over(whole_key) for name, aggregate in aggregates.items()})
-    rows = stage(rows, "aggregate-input")
     per_key = rows.groupBy(*grouping.keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return join_lookup(rows, stage(per_key, "key-aggregates"), grouping.keys, spread_by)
+    return join_lookup(rows, per_key, grouping.keys)

@@ -9,29 +9,32 @@ all agree. The result is the same as that of one pass over the key.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby, pairwise
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickwarden.operators.blocks import BLOCK, IS_OVERLAP, Grouping, split_into_blocks
+from tickwarden.operators.arrow_batches import equal_runs, extended
+from tickwarden.operators.blocks import BLOCK, IS_OVERLAP, split_into_blocks
+from tickwarden.operators.grouping import Grouping
 from tickwarden.storage.scratch import stage
 
 State = Sequence[np.ndarray]
 # (state or None, the key's next rows) -> (new state, positions of the rows to emit, their new columns)
-Step = Callable[[State | None, pa.RecordBatch], tuple[State, np.ndarray, Mapping[str, np.ndarray]]]
+Step = Callable[[State | None, pa.RecordBatch], tuple[State, np.ndarray, Mapping[str, Sequence]]]
 
 STATE = "state"
 SCANNED_ROWS = "scanned_rows"
 _ENTRY = "_entry_state"
+_SUMMARY_FIELDS = f"{SCANNED_ROWS} bigint, {_ENTRY} array<array<double>>, {STATE} array<array<double>>"
+
+# What a row is to its block: a given starting state, a row to guess that state from, or a row of its own.
 _ROLE = "_role"
 _SEED, _OVERLAP, _OWN = range(3)
-_SUMMARY_FIELDS = f"{SCANNED_ROWS} bigint, {_ENTRY} array<array<double>>, {STATE} array<array<double>>"
 
 
 @dataclass(frozen=True)
@@ -45,17 +48,18 @@ class Scan:
     @property
     def rows(self) -> DataFrame:
         """The emitted rows: the input's columns and the added ones."""
-        return self.output.where(F.col(SCANNED_ROWS).isNull()).drop(BLOCK, SCANNED_ROWS, _ENTRY, STATE)
+        return _emitted(self.output)
 
     @property
     def final_states(self) -> DataFrame:
         """Per key: its last input row (nulls if it had only a starting state), `STATE` and `SCANNED_ROWS`."""
-        keys = self.grouping.keys
-        last = F.struct(*(name for name in self.input_columns if name not in keys), STATE)
+        keys, summaries = self.grouping.keys, _summaries(self.output)
+        last = [*(name for name in self.input_columns if name not in keys), STATE]
+        if not self.grouping.needs_split:
+            return summaries.select(*keys, *last, SCANNED_ROWS)
         return (
-            _summaries(self.output)
-            .groupBy(*keys)
-            .agg(F.max_by(last, BLOCK).alias("last"), F.sum(SCANNED_ROWS).alias(SCANNED_ROWS))
+            summaries.groupBy(*keys)
+            .agg(F.max_by(F.struct(*last), BLOCK).alias("last"), F.sum(SCANNED_ROWS).alias(SCANNED_ROWS))
             .select(*keys, "last.*", SCANNED_ROWS)
         )
 
@@ -81,102 +85,108 @@ def ordered_scan(
     begin in. `run_up` is the least number of rows from which a block guesses its state, and
     `tolerance` the relative error up to which a guess counts as right.
     """
-    keys = grouping.keys
-    added = StructType.fromDDL(f"{added_fields}, {_SUMMARY_FIELDS}")
-    first_block = F.lit(0).cast("long")
-    seeds = None if start is None else start.select(*keys, first_block.alias(BLOCK), STATE)
+    fold = _Fold(grouping.keys, order, step, added_fields)
+    blocks = _blocks(rows, grouping, order, run_up)
+    seeds = None if start is None else start.selectExpr(*grouping.keys, f"0L AS {BLOCK}", STATE)
+    output = fold.run(blocks, seeds)
+    if grouping.needs_split:
+        output = _repair(stage(output, "scan"), blocks.where(F.col(_ROLE) == _OWN), fold, tolerance)
+    return Scan(output, grouping, rows.columns)
 
-    def run(blocks: DataFrame, seeds: DataFrame | None) -> DataFrame:
-        return _run_blocks(blocks, seeds, keys, order, step, added)
 
-    if not grouping.needs_split:
-        return Scan(run(rows.withColumns({BLOCK: first_block, _ROLE: F.lit(_OWN)}), seeds), grouping, rows.columns)
+def trailing_scan(
+    rows: DataFrame, grouping: Grouping, order: Sequence[str], step: Step, added_fields: str, *, depth: int
+) -> DataFrame:
+    """The rows of an `ordered_scan` whose step remembers only the last `depth` rows, so that no guess can fail."""
+    return _emitted(_Fold(grouping.keys, order, step, added_fields).run(_blocks(rows, grouping, order, depth), None))
+
+
+@dataclass(frozen=True)
+class _Fold:
+    keys: Sequence[str]
+    order: Sequence[str]
+    step: Step
+    added_fields: str
+
+    def run(self, blocks: DataFrame, seeds: DataFrame | None) -> DataFrame:
+        """Sort each block and step through it. A task holds one Arrow batch at a time."""
+        block_keys, step = [*self.keys, BLOCK], self.step
+        carried = StructType([field for field in blocks.schema if field.name != _ROLE]).toNullable()
+        added = StructType.fromDDL(f"{self.added_fields}, {_SUMMARY_FIELDS}")
+        carried_names, added_types = carried.names, to_arrow_schema(added)
+
+        def scan_block(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            entry, state, scanned = None, None, 0
+            for piece in pieces:
+                role = piece[_ROLE][0].as_py()
+                if role == _SEED:
+                    entry = state = [np.array(part, dtype=float) for part in piece[STATE][0].as_py()]
+                elif role == _OVERLAP:
+                    entry = state = step(state, piece)[0]
+                else:
+                    state, picked, values = step(state, piece)
+                    scanned += len(piece)
+                    if len(picked):
+                        yield extended(piece.select(carried_names).take(picked), added_types, values)
+            # An overlap that no rows follow lies at the end of its key and is no block.
+            if role != _OVERLAP:
+                summary = {SCANNED_ROWS: [scanned], _ENTRY: [entry and list(entry)], STATE: [list(state)]}
+                yield extended(piece.select(carried_names).take([len(piece) - 1]), added_types, summary)
+
+        def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            pieces = (piece for batch in batches for piece in equal_runs(batch, [*block_keys, _ROLE]))
+            for _, block in groupby(pieces, key=lambda piece: [piece[name][0] for name in block_keys]):
+                yield from scan_block(block)
+
+        if seeds is not None:
+            blocks = blocks.unionByName(seeds.withColumn(_ROLE, F.lit(_SEED)), allowMissingColumns=True)
+        # A seed has nulls in the ordering columns, which sort first.
+        ordered = blocks.repartition(*block_keys).sortWithinPartitions(*block_keys, *self.order)
+        return ordered.mapInArrow(scan_partition, StructType([*carried, *added]))
 
+
+def _blocks(rows: DataFrame, grouping: Grouping, order: Sequence[str], overlap: int) -> DataFrame:
+    if not grouping.needs_split:
+        return rows.selectExpr("*", f"0L AS {BLOCK}", f"{_OWN} AS {_ROLE}")
     role = F.when(F.col(IS_OVERLAP), _OVERLAP).otherwise(_OWN)
-    blocks = split_into_blocks(rows, grouping, order, overlap=run_up).withColumn(_ROLE, role).drop(IS_OVERLAP)
-    guessed = stage(run(blocks, seeds), "scan")
-    return Scan(_repair(guessed, blocks.where(F.col(_ROLE) == _OWN), keys, run, tolerance), grouping, rows.columns)
+    return split_into_blocks(rows, grouping, order, overlap).withColumn(_ROLE, role).drop(IS_OVERLAP)
+
+
+def _emitted(output: DataFrame) -> DataFrame:
+    return output.where(F.isnull(SCANNED_ROWS)).drop(BLOCK, SCANNED_ROWS, _ENTRY, STATE)
 
 
 def _summaries(output: DataFrame) -> DataFrame:
-    return output.where(F.col(SCANNED_ROWS).isNotNull())
+    return output.where(F.isnotnull(SCANNED_ROWS))
 
 
-def _repair(
-    guessed: DataFrame,
-    blocks: DataFrame,
-    keys: Sequence[str],
-    run: Callable[[DataFrame, DataFrame], DataFrame],
-    tolerance: float,
-) -> DataFrame:
+def _repair(guessed: DataFrame, blocks: DataFrame, fold: _Fold, tolerance: float) -> DataFrame:
     """Rerun blocks until each starts where its predecessor ends. Every pass settles each key's first wrong block."""
-    block_keys = [*keys, BLOCK]
+    block_keys = [*fold.keys, BLOCK]
 
     def overlaid(older: DataFrame, newer: DataFrame) -> DataFrame:
         untouched = older.join(_summaries(newer).select(*block_keys), block_keys, "left_anti")
         return newer.unionByName(untouched)
 
-    handed_over = F.lag(STATE).over(Window.partitionBy(*keys).orderBy(BLOCK))
+    handed_over = F.lag(STATE).over(Window.partitionBy(*fold.keys).orderBy(BLOCK))
+    guessed_wrong = (F.col(BLOCK) > 0) & ~_agree(F.col(_ENTRY), F.col(STATE), tolerance)
     output, repairs = guessed, None
     while True:
         seams = _summaries(output).select(*block_keys, _ENTRY, handed_over.alias(STATE))
-        wrong = seams.where((F.col(BLOCK) > 0) & ~_agree(F.col(_ENTRY), F.col(STATE), tolerance)).drop(_ENTRY)
+        wrong = seams.where(guessed_wrong).drop(_ENTRY)
         if wrong.isEmpty():
             return output
         wrong = stage(wrong, "wrong-guesses")
-        redone = run(blocks.join(wrong.select(*block_keys), block_keys, "left_semi"), wrong)
-        repairs = stage(redone, "repairs") if repairs is None else stage(overlaid(repairs, stage(redone, "redone")), "repairs")
-        output = overlaid(guessed, repairs)
+        redone = stage(fold.run(blocks.join(wrong.select(*block_keys), block_keys, "left_semi"), wrong), "redone")
+        repairs = redone if repairs is None else stage(overlaid(repairs, redone), "repairs")
+        output = overlaid(guessed, repairs).select(*guessed.columns)
 
 
 def _agree(one: Column, other: Column, tolerance: float) -> Column:
     if not tolerance:
         return one.eqNullSafe(other)
-    close = F.zip_with(F.flatten(one), F.flatten(other), lambda a, b: (a == b) | (F.abs(a - b) <= tolerance * F.abs(b)))
-    return F.forall(close, lambda is_close: is_close).eqNullSafe(True)
-
-
-def _run_blocks(
-    blocks: DataFrame, seeds: DataFrame | None, keys: Sequence[str], order: Sequence[str], step: Step, added: StructType
-) -> DataFrame:
-    block_keys = [*keys, BLOCK]
-    carried = blocks.drop(_ROLE).schema.toNullable()
-    carried_names, added_types = carried.names, to_arrow_schema(added)
-    if seeds is not None:
-        blocks = blocks.unionByName(seeds.withColumn(_ROLE, F.lit(_SEED)), allowMissingColumns=True)
-
-    def emit(rows: pa.RecordBatch, values: Mapping) -> pa.RecordBatch:
-        new = [pa.array(values[f.name], f.type) if f.name in values else pa.nulls(len(rows), f.type) for f in added_types]
-        return pa.record_batch([*rows.select(carried_names).columns, *new], names=[*carried_names, *added_types.names])
-
-    def scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in _uniform_pieces(batch, [*block_keys, _ROLE]))
-        for _, block in groupby(pieces, key=lambda piece: [piece[name][0].as_py() for name in block_keys]):
-            entry, state, scanned = None, None, 0
-            for piece in block:
-                role = piece[_ROLE][0].as_py()
-                if role == _SEED:
-                    entry = state = [np.array(part, dtype=float) for part in piece[STATE][0].as_py()]
-                elif role == _OVERLAP:
-                    entry = state = step(state, piece)[0]
-                else:
-                    state, picked, values = step(state, piece)
-                    scanned += len(piece)
-                    if len(picked):
-                        yield emit(piece.take(picked), values)
-            # An overlap that no rows follow lies at the end of its key and is no block.
-            if role != _OVERLAP:
-                summary = {SCANNED_ROWS: [scanned], _ENTRY: [entry and list(entry)], STATE: [list(state)]}
-                yield emit(piece.take([len(piece) - 1]), summary)
-
-    ordered = blocks.repartition(*block_keys).sortWithinPartitions(*block_keys, _ROLE, *order)
-    return ordered.mapInArrow(scan_partition, StructType([*carried, *added]))
 
+    def is_close(a: Column, b: Column) -> Column:
+        return (a == b) | (F.abs(a - b) <= tolerance * F.abs(b))
 
-def _uniform_pieces(batch: pa.RecordBatch, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Slice a sorted batch wherever one of the columns changes."""
-    changes = np.zeros(len(batch) - 1, dtype=bool)
-    for name in columns:
-        changes |= pc.not_equal(batch[name][1:], batch[name][:-1]).to_numpy(zero_copy_only=False)
-    for begin, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
-        yield batch.slice(begin, end - begin)
+    return F.forall(F.zip_with(F.flatten(one), F.flatten(other), is_close), lambda close: close).eqNullSafe(True)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwarden.functions.exact_mean import halves, mean_of_halves
-from tickwarden.operators.blocks import Grouping, over_preceding
+from tickwarden.operators.blocks import over_preceding
+from tickwarden.operators.grouping import Grouping
 
 
 def with_trailing_mean(rows: DataFrame, in_order: WindowSpec, value: str, size: int, name: str) -> DataFrame:

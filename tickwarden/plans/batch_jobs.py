@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwarden.functions.json_values import ANY, NUMBER, STRING
 from tickwarden.jobs import archive, landed, publishing
-from tickwarden.operators.json_payloads import ANY, NUMBER, STRING, with_members
+from tickwarden.operators.json_payloads import with_members
 from tickwarden.sources.landed import restore_landed
-from tickwarden.sources.tables import read_table, table_path
+from tickwarden.sources.tables import read_payloads, read_table, table_path
 from tickwarden.sources.topics import ALERT_TOPICS, FolderTopics
 from tickwarden.storage.scratch import scratch_folder
 
@@ -45,7 +46,7 @@ def history_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrow records that the detector must not see, with the reason and their bytes."""
-    return publishing.quarantine_records(read_table(spark, data_dir, "narrow_topic"), scratch_folder(spark, "quarantine"))
+    return publishing.quarantine_records(read_payloads(spark, data_dir, "narrow_topic"), scratch_folder(spark, "quarantine"))
 
 
 def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +72,5 @@ def alert_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed_files(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "landed")
-    restore_landed(read_table(spark, data_dir, "landed_lines"), folder)
+    restore_landed(read_payloads(spark, data_dir, "landed_lines"), folder)
     return folder

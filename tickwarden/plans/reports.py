@@ -7,7 +7,6 @@ from tickwarden.analytics import (
     alert_reports,
     archive_health,
     backtests,
-    clipping,
     co_alerts,
     delivery,
     feed_health,
@@ -21,7 +20,7 @@ from tickwarden.detector.batch import detect_alerts, final_buffers
 from tickwarden.functions.times import from_epoch_seconds, whole_second
 from tickwarden.models import clusters, forecast, joint_outliers, regimes, triage
 from tickwarden.sources.alerts import ALERT_COLUMNS, decode_alerts
-from tickwarden.sources.tables import read_table
+from tickwarden.sources.tables import read_payloads, read_table
 from tickwarden.sources.ticks import accepted, decode_narrow, usable_ticks
 from tickwarden.storage.scratch import scratch_folder
 
@@ -35,14 +34,14 @@ def detector_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subscribed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The realtime ticks of subscribed codes in the recorded feed, narrowed to the detector's five fields."""
-    frames = feed_health.classify_frames(read_table(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "markets"))
+    frames = feed_health.classify_frames(read_payloads(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "markets"))
     ticks = frames.where(F.col("frame_class") == "ticks")
     return ticks.select("frame_id", *_TRADE_COLUMNS, whole_second("raw_timestamp").alias("tick_ts"))
 
 
 def tick_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrow topic's readable records as typed ticks."""
-    ticks = accepted(decode_narrow(read_table(spark, data_dir, "narrow_topic")))
+    ticks = accepted(decode_narrow(read_payloads(spark, data_dir, "narrow_topic")))
     tick_ts = from_epoch_seconds("timestamp").alias("tick_ts")
     return ticks.select("partition_no", "record_offset", "record_ts", *_TRADE_COLUMNS, tick_ts)
 
@@ -60,7 +59,7 @@ def detector_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both detectors' alert topics as one typed table."""
-    return decode_alerts(read_table(spark, data_dir, "alert_topics"))
+    return decode_alerts(read_payloads(spark, data_dir, "alert_topics"))
 
 
 def tick_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +96,7 @@ def global_volume_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's volume level once all robust outliers are removed."""
-    return clipping.clipped_baselines(read_table(spark, data_dir, "tick_history"))
+    return profiles.clipped_baselines(read_table(spark, data_dir, "tick_history"))
 
 
 def approx_volume_mad(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +217,7 @@ def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_session_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every frame of each feed connection."""
-    frames, markets = read_table(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "markets")
+    frames, markets = read_payloads(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "markets")
     return feed_health.session_audit(frames, markets)
 
 
@@ -234,23 +233,23 @@ def landing_minute_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """An index of the landed files."""
-    return feed_health.file_inventory(read_table(spark, data_dir, "landed_lines"))
+    return feed_health.file_inventory(read_payloads(spark, data_dir, "landed_lines"))
 
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of the raw messages, their types, and when they occur."""
-    return feed_health.field_profile(read_table(spark, data_dir, "raw_topic"))
+    return feed_health.field_profile(read_payloads(spark, data_dir, "raw_topic"))
 
 
 def topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks that the fan-out lost or doubled."""
-    raw, narrow = read_table(spark, data_dir, "raw_topic"), read_table(spark, data_dir, "narrow_topic")
+    raw, narrow = read_payloads(spark, data_dir, "raw_topic"), read_payloads(spark, data_dir, "narrow_topic")
     return feed_health.reconcile_topics(raw, narrow)
 
 
 def partition_placement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the narrow records have their code's key and partition."""
-    narrow, markets = read_table(spark, data_dir, "narrow_topic"), read_table(spark, data_dir, "markets")
+    narrow, markets = read_payloads(spark, data_dir, "narrow_topic"), read_table(spark, data_dir, "markets")
     return feed_health.placement_audit(narrow, markets)
 
 
@@ -276,12 +275,12 @@ def top_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two detectors' topics agree and disagree."""
-    return alert_reports.parity(read_table(spark, data_dir, "alert_topics"))
+    return alert_reports.parity(read_payloads(spark, data_dir, "alert_topics"))
 
 
 def detector_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each detector takes from trade to published alert."""
-    return alert_reports.latency(read_table(spark, data_dir, "alert_topics"))
+    return alert_reports.latency(read_payloads(spark, data_dir, "alert_topics"))
 
 
 def co_alert_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

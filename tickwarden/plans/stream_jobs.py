@@ -5,14 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwarden.functions.json_values import INTEGER, NUMBER, STRING
 from tickwarden.functions.times import utc_text
-from tickwarden.operators.json_payloads import INTEGER, NUMBER, STRING, with_members
+from tickwarden.operators.json_payloads import with_members
 from tickwarden.sources.alerts import ALERT_COLUMNS, decode_alerts
 from tickwarden.sources.landed import read_landed
 from tickwarden.sources.replay import replay
 from tickwarden.sources.tables import read_table, stream_table
 from tickwarden.sources.ticks import decode_messages
-from tickwarden.sources.topics import EPOCH_ALERT_TOPIC, ISO_ALERT_TOPIC, NARROW_TOPIC, RAW_TOPIC, RECORD_ORDER, FolderTopics
+from tickwarden.sources.topics import (
+    EPOCH_ALERT_TOPIC,
+    ISO_ALERT_TOPIC,
+    NARROW_TOPIC,
+    RAW_TOPIC,
+    RECORD_ORDER,
+    FolderTopics,
+)
 from tickwarden.storage.scratch import scratch_folder
 from tickwarden.streaming import (
     alert_store,

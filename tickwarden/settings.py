@@ -9,18 +9,34 @@ MAX_GROUP_ROWS = "spark.tickwarden.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.tickwarden.maxBroadcastBytes"
 MICRO_BATCH_ROWS = "spark.tickwarden.microBatchRows"
 
+# One task gets through this many rows in less time than it takes to plan a split.
+_NEVER_WORTH_SPLITTING = 50_000
+# A key may exceed one core's even share of the rows by this factor before it counts as busy.
+_TOLERATED_IMBALANCE = 1.5
+_SLAB_ROWS = 100_000
 # What one record takes in compressed Parquet, for sources that are throttled by bytes.
 _STORED_BYTES_PER_ROW = 24
 
 
 def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task may take before the key is split."""
-    return int(spark.conf.get(MAX_GROUP_ROWS, "200000"))
+    """The most rows of one key that a single task may ever take."""
+    return int(spark.conf.get(MAX_GROUP_ROWS, "1000000"))
+
+
+def busy_key_rows(spark: SparkSession, total_rows: int) -> int:
+    """The size beyond which a key is split: it is too large for a task, or would leave other cores idle."""
+    even_share = total_rows / spark.sparkContext.defaultParallelism
+    return min(max_group_rows(spark), max(_NEVER_WORTH_SPLITTING, int(_TOLERATED_IMBALANCE * even_share)))
+
+
+def slab_rows(spark: SparkSession) -> int:
+    """The range of ids or offsets that one task takes from a key's share of a micro-batch."""
+    return min(max_group_rows(spark), _SLAB_ROWS)
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The largest lookup table that is sent to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 << 20)))
+    """The largest lookup table, uncompressed, that is sent to every executor."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(16 << 20)))
 
 
 def micro_batch_rows(spark: SparkSession) -> int:
@@ -49,5 +65,10 @@ def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A UTC session without the web page. Master and sizing are left to `spark-submit`."""
-    common = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    common = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python line behind every column makes planning a micro-batch several times slower.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return SparkSession.builder.appName(app_name).config(map={**common, **(settings or {})}).getOrCreate()

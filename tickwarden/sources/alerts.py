@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.functions.json_values import as_integer, as_string
+from tickwarden.functions.json_values import ANY, INTEGER, NUMBER, STRING
 from tickwarden.functions.numbers import is_finite
 from tickwarden.functions.times import from_epoch_seconds, from_iso_text
-from tickwarden.operators.json_payloads import ANY, INTEGER, NUMBER, STRING
 from tickwarden.sources.ticks import also_require, decode_trades
 
 ALERT_TYPES = ("volume", "price")
@@ -23,10 +22,10 @@ def decode_alerts(records: DataFrame) -> DataFrame:
     An alert needs a code, a known type and a finite rate. Its other fields are null where unusable.
     """
     decoded = decode_trades(records, "record_value", timestamp=ANY, **_ALERT_MEMBERS)
-    time = F.col("timestamp")
+    tick_ts = F.coalesce(from_epoch_seconds(INTEGER.read("timestamp")), from_iso_text(STRING.read("timestamp")))
     return (
         decoded.where(F.col("code").isNotNull() & F.col("alert_type").isin(*ALERT_TYPES) & is_finite("rate"))
-        .withColumn("tick_ts", F.coalesce(from_epoch_seconds(as_integer(time)), from_iso_text(as_string(time))))
+        .withColumn("tick_ts", tick_ts)
         .select("topic", "partition_no", "record_offset", *ALERT_COLUMNS)
     )
 

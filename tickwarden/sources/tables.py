@@ -11,6 +11,10 @@ _TOPIC_RECORDS = (
     "record_key binary, record_value binary"
 )
 
+# Spark gives a task some megabytes of a file at least, and far fewer of compressed JSON keep it busy.
+_BYTES_OF_A_SPLIT = 3 << 20
+_BYTES_WORTH_A_PARSING_TASK = 128 << 10
+
 SCHEMAS = {
     "markets": "code string, partition_no int, buffer_size int, z_limit double, ratio_limit double, pct_limit double",
     "feed_frames": "frame_id bigint, session_id bigint, received_at timestamp, payload string",
@@ -42,6 +46,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_payloads(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table whose JSON is about to be parsed, spread over the cores however well it compresses."""
+    return _spread_for_parsing(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
 def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Parquet files as a stream, oldest file first, in micro-batches of bounded size."""
     if Location(spark, path).is_file():
@@ -52,7 +61,16 @@ def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream in stored order, for jobs to which order is all the same. Others use `replay`."""
-    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name])
+    path = table_path(data_dir, name)
+    return _spread_for_parsing(stream_files(spark, path, SCHEMAS[name]), path)
+
+
+def _spread_for_parsing(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of a table that is too small to give each core a split. Large ones are left alone."""
+    spark = rows.sparkSession
+    size, cores = Location(spark, path).size(), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_PARSING_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_OF_A_SPLIT else rows
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:

@@ -7,8 +7,9 @@ The decoders keep every row and add `reason`: null for a good row, else the firs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.functions.json_values import INTEGER, NUMBER, STRING, Kind
 from tickwarden.functions.numbers import is_finite
-from tickwarden.operators.json_payloads import INTEGER, NUMBER, STRING, Kind, with_members
+from tickwarden.operators.json_payloads import with_members
 from tickwarden.operators.lookup import join_lookup
 
 # Rows equal in these values are the same trade sent again.
@@ -19,7 +20,7 @@ _TRADE_MEMBERS = {"code": STRING, "trade_price": NUMBER, "trade_volume": NUMBER}
 
 def is_tick() -> Column:
     """True for rows that the rules can judge: a code, and a finite price and volume."""
-    return F.col("code").isNotNull() & is_finite("trade_price") & is_finite("trade_volume")
+    return F.isnotnull("code") & is_finite("trade_price", "trade_volume")
 
 
 def usable_ticks(archive: DataFrame) -> DataFrame:
@@ -94,8 +95,8 @@ def is_snapshot() -> Column:
     return F.col("stream_type").eqNullSafe("SNAPSHOT")
 
 
-def with_listing(rows: DataFrame, markets: DataFrame, row_id: str) -> DataFrame:
+def with_listing(rows: DataFrame, markets: DataFrame) -> DataFrame:
     """Add `is_listed` and `listed_partition`: whether the exact code is subscribed, and its partition."""
     listing = markets.select("code", F.col("partition_no").alias("listed_partition"))
-    joined = join_lookup(rows, listing, ["code"], spread_by=row_id, how="left")
+    joined = join_lookup(rows, listing, ["code"], "left")
     return joined.withColumn("is_listed", F.col("listed_partition").isNotNull())

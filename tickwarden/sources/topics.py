@@ -30,8 +30,13 @@ _KAFKA_SCHEME = "kafka://"
 
 
 class Topics(Protocol):
-    def publish(self, records: DataFrame, batch_id: int) -> None:
-        """Send one batch of records, each key's in order."""
+    """Where jobs publish records and read them."""
+
+    def publish(self, records: DataFrame, batch_id: int, *, keys_together: bool = False) -> bool:
+        """Send one batch of records, each key's in order; False if it is known to have been sent before.
+
+        `keys_together` says that each key's records lie in one partition already, which saves a shuffle.
+        """
 
     def stream(self, topic: str) -> DataFrame:
         """A topic as a stream from its earliest record, in micro-batches of bounded size."""
@@ -47,17 +52,18 @@ class FolderTopics:
     spark: SparkSession
     path: str
 
-    def publish(self, records: DataFrame, batch_id: int) -> None:
-        # Ranges of offsets rather than keys go to the tasks, so a busy code is written by many.
-        ordered = records.repartitionByRange("topic", *_SEND_ORDER).sortWithinPartitions("topic", *_SEND_ORDER)
-        stored = ordered.select(
+    def publish(self, records: DataFrame, batch_id: int, *, keys_together: bool = False) -> bool:
+        if not keys_together:
+            # Ranges of offsets rather than keys go to the tasks, so a busy code is written by many.
+            records = records.repartitionByRange(*_SEND_ORDER)
+        stored = records.sortWithinPartitions("topic", *_SEND_ORDER).select(
             "topic",
             *_SEND_ORDER,
             F.current_timestamp().alias("record_ts"),
             F.col("record_key").cast("binary"),
             F.col("record_value").cast("binary"),
         )
-        AppendTable(self.spark, self.path, partition_by="topic").append(stored, batch_id, ordered=True)
+        return AppendTable(self.spark, self.path, partition_by="topic").append(stored, batch_id, ordered=True)
 
     def stream(self, topic: str) -> DataFrame:
         files = f"{self.path}/{AppendTable.label}=*/topic={topic}"
@@ -79,8 +85,12 @@ class KafkaTopics:
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, records: DataFrame, batch_id: int) -> None:
+    def publish(self, records: DataFrame, batch_id: int, *, keys_together: bool = False) -> bool:
+        if not keys_together:
+            # A broker keeps order only per sender, so each key's share of a batch is sent by one task.
+            records = records.repartition("topic", "record_key")
         to_kafka_rows(records).write.format("kafka").options(**self.connection_options()).save()
+        return True
 
     def stream(self, topic: str) -> DataFrame:
         return from_kafka_rows(self.spark.readStream.format("kafka").options(**self.stream_options(topic)).load())
@@ -90,21 +100,23 @@ class KafkaTopics:
         return from_kafka_rows(reader.load())
 
     def connection_options(self) -> dict[str, str]:
+        """The connector's options for any read or write."""
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def stream_options(self, topic: str) -> dict[str, str]:
-        throttle = str(settings.micro_batch_rows(self.spark))
-        reading = {"subscribe": topic, "startingOffsets": "earliest", "maxOffsetsPerTrigger": throttle}
+        """The connector's options for a stream. A topic has few partitions, so they are read in pieces."""
+        reading = {
+            "subscribe": topic,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(settings.micro_batch_rows(self.spark)),
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
         return reading | self.connection_options()
 
 
 def to_kafka_rows(records: DataFrame) -> DataFrame:
-    """Records as the Kafka sink takes them. Only narrow ticks name their partition; the others go by key.
-
-    A broker keeps order only per sender, so each key's share of a batch is sent by one task.
-    """
-    ordered = records.repartition("topic", "record_key").sortWithinPartitions(*_SEND_ORDER)
-    return ordered.select(
+    """Records as the Kafka sink takes them. Only narrow ticks name their partition; the others go by key."""
+    return records.sortWithinPartitions(*_SEND_ORDER).select(
         "topic",
         F.when(F.col("topic") == NARROW_TOPIC, F.col("partition_no")).alias("partition"),
         F.col("record_key").alias("key"),

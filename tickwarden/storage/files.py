@@ -18,11 +18,21 @@ class Location:
         return Location(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether this is a file rather than a folder."""
         return self._files.isFile(self._path)
 
+    def is_local(self) -> bool:
+        """Whether this lies on the machine's own or a mounted disk."""
+        return self._files.getUri().getScheme() == "file"
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern, in path order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -33,6 +43,7 @@ class Location:
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -48,6 +59,7 @@ class Location:
             stream.close()
 
     def rename_to(self, target: "Location") -> None:
+        """Give this folder its final name; it is an error if that name is taken."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.path} to {target.path}; is a second writer running?")
 

@@ -23,6 +23,13 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_and_measure(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like `stage`, and also return the rows' size in bytes. They are stored plainly, so that the size is true."""
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession, label)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="none")
+    return spark.read.schema(rows.schema).parquet(path), Location(spark, path).size()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if folder:

@@ -92,14 +92,15 @@ class AppendTable(_NumberedFolders):
 
     label = "batch"
 
-    def append(self, rows: DataFrame, batch_id: int, *, notes: dict | None = None, ordered: bool = False) -> None:
-        """Add a batch unless the table has it. With `ordered`, streams read its files in partition order."""
+    def append(self, rows: DataFrame, batch_id: int, *, notes: dict | None = None, ordered: bool = False) -> bool:
+        """Add a batch; False if the table had it. With `ordered`, streams read its files in partition order."""
         if (self.root / self._name(batch_id)).exists():
-            return
+            return False
         hidden = self._write_hidden(rows)
         if ordered:
             hidden.stamp_in_order("*/part-*" if self.partition_by else "part-*")
         self._commit(hidden, batch_id, rows.schema, notes=notes or {})
+        return True
 
     def read(self, *, buckets: Collection[int] | None = None, if_new: StructType | str | None = None) -> DataFrame:
         """All rows, or those of some partitions. A new table reads as empty if `if_new` gives its schema."""
@@ -128,6 +129,9 @@ class VersionedTable(_NumberedFolders):
         """Fold changes into the table: `merge` gets them with the stored rows of the buckets they touch."""
         if version <= self.latest():
             return
+        if self.latest() < 0:
+            self.replace(merge(changes), version=version, notes=notes)
+            return
         with cached(changes):
             buckets = buckets_of(changes, self.partition_by) if self.partition_by else None
             stored = self.read(buckets=buckets, if_new=changes.schema)

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.functions.times import MINUTE_MS
-from tickwarden.operators.keyed_state import fold_with_state
+from tickwarden.operators.keyed_state import condense_slabs, fold_with_state, newest_before
 from tickwarden.streaming.job import Stage, StreamJob, to_parquet
 
 PAUSE_MS = 5 * MINUTE_MS
@@ -19,29 +20,39 @@ def cooldown_job(alerts: DataFrame, output: str, pause_ms: int = PAUSE_MS) -> St
 
     The pause runs in exchange time from the last alert passed; held alerts do not extend it.
     """
+    if pause_ms <= 0:
+        raise ValueError(f"pause_ms must be positive, not {pause_ms}")
 
-    def update(state: tuple | None, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
+    def update(state: tuple | None, leaders: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
         last_id, last_sent_ms, held = state or (None, None, 0)
-        rows = rows.drop_duplicates("alert_id")
-        if state:
-            rows = rows[rows["alert_id"] > last_id]
-        # The next alert to pass is the first whose time reaches the end of the pause: a search in the running maximum.
-        newest = np.maximum.accumulate(rows["raw_timestamp"].to_numpy())
-        sent = []
-        while len(rows) and (last_sent_ms is None or last_sent_ms + pause_ms <= int(newest[-1])):
+        # The next alert to pass is the first to reach the end of the pause: a search in the running maximum.
+        newest, sent = np.maximum.accumulate(leaders["raw_timestamp"].to_numpy()), []
+        while last_sent_ms is None or last_sent_ms + pause_ms <= int(newest[-1]):
             sent.append(0 if last_sent_ms is None else int(np.searchsorted(newest, last_sent_ms + pause_ms)))
             last_sent_ms = int(newest[sent[-1]])
-        between = np.diff([-1 - held, *sent, len(rows)]) - 1
-        last_id = int(rows["alert_id"].iloc[-1]) if len(rows) else last_id
-        return (last_id, last_sent_ms, int(between[-1])), rows.take(sent).assign(held_before=between[:-1])
-
-    if pause_ms <= 0:
-        raise ValueError(f"pause_ms must be positive, not {pause_ms}")
-    complete = alerts.select("alert_id", "code", "alert_type", "raw_timestamp").dropna()
-    sent = fold_with_state(complete, ["code", "alert_type"], ["alert_id"], update, _SENT_FIELDS, _STATE_FIELDS)
+        # The copies of one alert may straddle two micro-batches, and then it has been counted already.
+        counted_twice = int(leaders["alert_id"].iloc[0] == last_id)
+        places = np.append(0, leaders["alerts"].cumsum())
+        between = np.diff([counted_twice - 1 - held, *places[sent], places[-1]]) - 1
+        state = int(leaders["through_id"].iloc[-1]), last_sent_ms, int(between[-1])
+        return state, leaders.take(sent).assign(held_before=between[:-1])
+
+    keys = ["code", "alert_type"]
+    complete = alerts.select("alert_id", *keys, "raw_timestamp").dropna()
+    leaders = condense_slabs(complete, keys, ["alert_id"], _keep_leaders, "alerts bigint, through_id bigint")
+    sent = fold_with_state(leaders, keys, ["alert_id"], update, _SENT_FIELDS, _STATE_FIELDS)
     return StreamJob(alerts.sparkSession, [Stage("cooldown", to_parquet(sent, f"{output}/sent"))])
 
 
+def _keep_leaders(slab: pa.RecordBatch) -> tuple[np.ndarray, dict]:
+    """Only an alert newer than all before it can pass. Each stands for the distinct alerts up to the next such."""
+    ids, first_copies = np.unique(slab["alert_id"].to_numpy(), return_index=True)
+    times = slab["raw_timestamp"].to_numpy()[first_copies]
+    leaders = np.append(0, np.flatnonzero(times > newest_before(times, None)))
+    ends = np.append(leaders[1:], len(ids))
+    return first_copies[leaders], {"alerts": ends - leaders, "through_id": ids[ends - 1]}
+
+
 def read_sent(spark: SparkSession, output: str) -> DataFrame:
     """The alerts passed so far, each with the number held back since the one before it."""
     return spark.read.schema(_SENT_FIELDS).parquet(f"{output}/sent")

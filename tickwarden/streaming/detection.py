@@ -22,7 +22,7 @@ from tickwarden.sources.topics import (
 )
 from tickwarden.storage.tables import AppendTable
 from tickwarden.streaming.fanout import fanout_stage
-from tickwarden.streaming.job import Stage, StreamJob, each_batch, quarantine_stage
+from tickwarden.streaming.job import Stage, StreamJob, quarantine_stage
 from tickwarden.streaming.landing import landing_stages
 from tickwarden.streaming.notifications import Courier, notifier_stage
 
@@ -35,10 +35,16 @@ def detector_stage(
     starting_buffers: DataFrame | None = None,
 ) -> Stage:
     """Judge the good records of a decoded narrow topic and publish each alert to the named topics."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if not topics.publish(batch, batch_id, keys_together=True):
+            # The batch went out just before a stop, but the buffers must still take it in.
+            batch.write.format("noop").mode("append").save()
+
     ticks = accepted(decoded).select(*RECORD_ORDER, "code", "trade_price", "trade_volume", "raw_timestamp", "timestamp")
     alerts = detect_in_stream(ticks, RECORD_ORDER, limits, starting_buffers)
     records = alert_records(alerts.withColumn("tick_ts", from_epoch_seconds("timestamp")), alert_topics)
-    return Stage("detector", each_batch(records, topics.publish))
+    return Stage("detector", records.writeStream.foreachBatch(publish))
 
 
 def detector_job(
@@ -71,7 +77,7 @@ def notifying_detector_job(
     Notifications are sent by a stage of their own that reads the alert topic, so a slow chat service
     never delays detection.
     """
-    listed = with_listing(decode_narrow(records), markets, row_id="record_offset")
+    listed = with_listing(decode_narrow(records), markets)
     decoded = also_require(listed, unlisted=F.col("is_listed"), bad_time=F.col("timestamp").isNotNull())
     return StreamJob(
         records.sparkSession,

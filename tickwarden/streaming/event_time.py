@@ -12,7 +12,8 @@ from tickwarden.detector.batch import BUFFER_FIELDS, buffer_columns, judge_ticks
 from tickwarden.detector.rules import Limits
 from tickwarden.functions.numbers import max_of
 from tickwarden.functions.times import MINUTE_MS
-from tickwarden.operators.blocks import Grouping, with_running
+from tickwarden.operators.blocks import with_running
+from tickwarden.operators.grouping import Grouping
 from tickwarden.operators.lookup import with_key_aggregates
 from tickwarden.sources.ticks import timed_ticks
 from tickwarden.storage.scratch import stage
@@ -60,12 +61,15 @@ class EventTimeDetector:
         # A code's newest tick is always among the waiting ones, so they carry its clock into this batch.
         ticks = waiting.unionByName(batch)
         by_code = Grouping.measure(ticks, "code")
-        clocked = with_running(ticks, by_code, ["seq"], {"newest_earlier": max_of("raw_timestamp")})
-        clocked = with_key_aggregates(clocked, by_code, {"newest": F.max("raw_timestamp")}, spread_by="seq")
+        clocked = with_key_aggregates(ticks, by_code, {"newest": F.max("raw_timestamp")})
+        clocked = with_running(clocked, by_code, ["seq"], {"newest_earlier": max_of("raw_timestamp")})
         deadline = F.try_add("raw_timestamp", F.lit(self.wait_ms))
-        status = F.when(deadline < F.col("newest_earlier"), "late").when(deadline < F.col("newest"), "due").otherwise("waiting")
+        is_late, is_due = deadline < F.col("newest_earlier"), deadline < F.col("newest")
+        status = F.when(is_late, "late").when(is_due, "due").otherwise("waiting")
         sorted_out = stage(clocked.select(*_TICK_COLUMNS, status.alias("status")), "event-time")
-        late, due, waiting = (sorted_out.where(F.col("status") == name).drop("status") for name in ("late", "due", "waiting"))
+        late, due, waiting = (
+            sorted_out.where(F.col("status") == name).drop("status") for name in ("late", "due", "waiting")
+        )
 
         scan = judge_ticks(due, _TRADE_ORDER, self.limits, grouping=by_code, buffers=buffers).computed_once()
         self._late.append(late, batch_id)

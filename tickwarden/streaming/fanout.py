@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.json_values import json_text
+from tickwarden.functions.json_values import ANY, INTEGER, STRING, json_text
 from tickwarden.functions.numbers import floor_div
 from tickwarden.functions.times import SECOND_MS
-from tickwarden.operators.json_payloads import ANY, INTEGER, STRING, with_members
+from tickwarden.operators.json_payloads import with_members
 from tickwarden.sources.ticks import is_snapshot, payload_fault, rejected, with_listing
 from tickwarden.sources.topics import NARROW_TOPIC, RAW_TOPIC, Topics
-from tickwarden.storage.tables import AppendTable
-from tickwarden.streaming.job import Stage, StreamJob, each_batch
+from tickwarden.storage.tables import AppendTable, cached
+from tickwarden.streaming.job import Stage, StreamJob
 
 
 def route_frames(frames: DataFrame, markets: DataFrame) -> DataFrame:
@@ -22,9 +22,11 @@ def route_frames(frames: DataFrame, markets: DataFrame) -> DataFrame:
     members = {"code": STRING, "stream_type": STRING, "trade_price": ANY, "trade_volume": ANY, "timestamp": INTEGER}
     decoded = with_members(frames, "payload", members).where(F.col("code").isNull() | ~is_snapshot())
     is_incomplete = F.col("trade_price").isNull() | F.col("trade_volume").isNull() | F.col("timestamp").isNull()
-    refusal = F.when(F.col("code").isNull(), "bad_code").when(~F.col("is_listed"), "unlisted").when(is_incomplete, "incomplete")
+    refusal = (
+        F.when(F.isnull("code"), "bad_code").when(~F.col("is_listed"), "unlisted").when(is_incomplete, "incomplete")
+    )
     return (
-        with_listing(decoded, markets, row_id="frame_id")
+        with_listing(decoded, markets)
         .withColumn("reason", F.coalesce(payload_fault("payload"), refusal))
         .withColumn("narrow_value", F.when(F.col("reason").isNull(), _narrow_json()))
         .select(*frames.columns, "code", "listed_partition", "reason", "narrow_value")
@@ -34,8 +36,8 @@ def route_frames(frames: DataFrame, markets: DataFrame) -> DataFrame:
 def _narrow_json() -> Column:
     members = {
         "code": F.to_json(F.col("code").cast("variant")),
-        "trade_price": json_text(F.col("trade_price")),
-        "trade_volume": json_text(F.col("trade_volume")),
+        "trade_price": json_text("trade_price"),
+        "trade_volume": json_text("trade_volume"),
         "raw_timestamp": F.col("timestamp").cast("string"),
         "timestamp": floor_div("timestamp", SECOND_MS).cast("string"),
     }
@@ -67,15 +69,16 @@ def fanout_stage(frames: DataFrame, markets: DataFrame, topics: Topics, output:
     """Publish both topics; keep refused frames in `<output>/quarantine` and counts in `<output>/delivered`."""
     quarantine = AppendTable(frames.sparkSession, f"{output}/quarantine")
     delivered = AppendTable(frames.sparkSession, f"{output}/delivered")
+    counts = F.count("*").alias("records"), F.max("record_offset").alias("last_frame_id")
 
     def publish(routed: DataFrame, batch_id: int) -> None:
-        records = feed_records(routed)
-        topics.publish(records, batch_id)
-        quarantine.append(rejected(routed, *frames.columns, "reason"), batch_id)
-        counts = records.groupBy("topic").agg(F.count("*").alias("records"), F.max("record_offset").alias("last_frame_id"))
-        delivered.append(counts, batch_id)
+        with cached(routed):
+            records = feed_records(routed)
+            topics.publish(records, batch_id)
+            quarantine.append(rejected(routed, *frames.columns, "reason"), batch_id)
+            delivered.append(records.groupBy("topic").agg(*counts), batch_id)
 
-    return Stage("fanout", each_batch(route_frames(frames, markets), publish))
+    return Stage("fanout", route_frames(frames, markets).writeStream.foreachBatch(publish))
 
 
 def fanout_job(frames: DataFrame, markets: DataFrame, topics: Topics, output: str) -> StreamJob:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +32,12 @@ def idle_reset_job(archive: DataFrame, output: str, limits: Limits = Limits(), i
     A tick more than `idle_ms` after its code's newest earlier one starts a stretch with empty buffers.
     """
 
-    def condense(slab: pd.DataFrame) -> pd.DataFrame:
+    def condense(slab: pa.RecordBatch) -> tuple[np.ndarray, dict]:
         # A true gap is also a gap within its slab, so cutting at those keeps every possible start open.
         times = slab["raw_timestamp"].to_numpy()
-        slab = slab.assign(newest_ms=np.maximum.accumulate(times))
         gaps = np.flatnonzero(lies_beyond(times, newest_before(times, None), idle_ms))
-        return prejudge(slab, limits, gaps)
+        kept, prejudged = prejudge(slab, limits, gaps)
+        return kept, prejudged | {"newest_ms": np.maximum.accumulate(times)[kept]}
 
     def update(state: tuple | None, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
         newest_ms, first_seq, ticks, *buffers = state or (None, int(rows["seq"][0]), 0)

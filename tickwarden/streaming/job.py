@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickwarden import settings
-from tickwarden.storage.tables import cached
+from tickwarden.storage.files import Location
 
 AT_ONCE = "0 seconds"
 EVERY_MINUTE = "60 seconds"
 _POLL_SECONDS = 1
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PLAIN_CHECKPOINT_WRITER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
 
 @dataclass(frozen=True)
@@ -60,10 +62,11 @@ class StreamJob:
                     stage.watch(query)
 
         try:
-            with settings.defaults_applied(self.spark, self._defaults()):
+            with settings.defaults_applied(self.spark, self._defaults(progress)):
                 for stage in stages:
                     trigger = {"processingTime": stage.interval} if stop else {"availableNow": True}
-                    queries.append(stage.writer.trigger(**trigger).start(checkpointLocation=f"{progress}/{stage.name}"))
+                    checkpoint = f"{progress}/{stage.name}"
+                    queries.append(stage.writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             while (active := [query for query in queries if query.isActive]) and not (stop and stop.is_set()):
                 active[0].awaitTermination(_POLL_SECONDS)
                 show_to_watchers()
@@ -72,29 +75,17 @@ class StreamJob:
                 query.stop()
         show_to_watchers()
 
-    def _defaults(self) -> dict[str, str]:
-        return {
-            "spark.sql.streaming.stateStore.providerClass": (
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-            ),
+    def _defaults(self, progress: str) -> dict[str, str]:
+        defaults = {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             # Every state partition is committed in every micro-batch, so there should be about one per core.
             "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
         }
-
-
-def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """Hand over each micro-batch, computed once however often `handle` uses it.
-
-    It is computed even if `handle` skips it as already written, since stateful operators must see it.
-    """
-
-    def compute_and_handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            batch.write.format("noop").mode("append").save()
-            handle(batch, batch_id)
-
-    return stream.writeStream.foreachBatch(compute_and_handle)
+        if Location(self.spark, progress).is_local():
+            # On a plain disk the standard writer starts shell commands for every file that it renames.
+            defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_WRITER
+        return defaults
 
 
 def to_parquet(stream: DataFrame, path: str) -> DataStreamWriter:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwarden.functions.json_values import STRING
 from tickwarden.functions.times import MINUTE_MS, floor_to
-from tickwarden.operators.json_payloads import STRING
 from tickwarden.sources.ticks import accepted, decode_messages, decode_narrow, real_trades
 from tickwarden.sources.topics import RECORD_ORDER
 from tickwarden.streaming.job import StreamJob

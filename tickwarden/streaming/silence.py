@@ -2,11 +2,13 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.functions.times import MINUTE_MS
 from tickwarden.operators.keyed_state import condense_slabs, fold_with_state, lies_beyond, newest_before
+from tickwarden.storage.files import Location
 from tickwarden.streaming.job import Stage, StreamJob, to_parquet
 
 SILENCE_MS = 10 * MINUTE_MS
@@ -18,11 +20,11 @@ _SILENCE_FIELDS = "code string, from_ms bigint, until_ms bigint, resumed_seq big
 def silence_job(archive: DataFrame, output: str, silence_ms: int = SILENCE_MS) -> StreamJob:
     """Follow a stream of archive rows in `seq` order, and write each silence when a row ends it."""
 
-    def keep_openers(slab: pd.DataFrame) -> pd.DataFrame:
-        # Only a slab's first row and those after a gap within it can end a silence. Each stands for the rows up to the next.
+    def keep_openers(slab: pa.RecordBatch) -> tuple[np.ndarray, dict]:
+        """Only a slab's first row and those after a gap can end a silence. Each stands for the rows up to the next."""
         times = slab["raw_timestamp"].to_numpy()
-        openers = [0, *np.flatnonzero(lies_beyond(times, newest_before(times, None), silence_ms))]
-        return slab.take(openers).assign(newest_ms=np.maximum.reduceat(times, openers))
+        openers = np.append(0, np.flatnonzero(lies_beyond(times, newest_before(times, None), silence_ms)))
+        return openers, {"newest_ms": np.maximum.reduceat(times, openers)}
 
     def update(state: tuple | None, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
         earlier = newest_before(rows["newest_ms"].to_numpy(), state[0] if state else None)
@@ -39,6 +41,8 @@ def silence_job(archive: DataFrame, output: str, silence_ms: int = SILENCE_MS) -
 def read_silences(spark: SparkSession, output: str, progress: str, silence_ms: int = SILENCE_MS) -> DataFrame:
     """The silences that have ended and, from the job's state, those that last; these have a null `until_ms`."""
     ended = spark.read.schema(_SILENCE_FIELDS).parquet(f"{output}/silences")
+    if not Location(spark, f"{progress}/{_STAGE}/commits").last_name("[0-9]*"):
+        return ended
     state = spark.read.format("statestore").load(f"{progress}/{_STAGE}")
     last_heard = state.select("key.code", F.col("value.groupState.newest_ms").alias("from_ms"))
     now = last_heard.agg(F.max("from_ms")).scalar()
