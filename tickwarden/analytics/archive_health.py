@@ -22,9 +22,9 @@ def without_resends(archive: DataFrame) -> DataFrame:
 
 
 def lateness(archive: DataFrame) -> DataFrame:
-    """Per code, how far arrival order departs from trade order. A row's delay is its lag behind the newest before it."""
+    """Per code, how far arrival order departs from trade order. A row's delay is its lag behind the newest so far."""
     rows = archive.select("seq", "code", "raw_timestamp").dropna()
-    clocked = with_running(rows, Grouping.measure(rows, "code"), ["seq"], {"newest": max_of("raw_timestamp")})
+    clocked = with_running(rows, Grouping.measure(archive, "code"), ["seq"], {"newest": max_of("raw_timestamp")})
     time, newest = F.col("raw_timestamp"), F.col("newest")
     # The complement reverses the order of ids, so the greatest pair has the worst delay and then the least id.
     worst = F.struct(F.try_subtract(newest, time).alias("delay"), F.bitwise_not("seq").alias("reversed_seq"))

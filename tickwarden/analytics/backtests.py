@@ -49,7 +49,7 @@ def price_sweep(
 
     ticks = usable_ticks(archive).select("seq", "code", "trade_price")
     fields = "buffer_size int, pct_limit double, judged bigint, alerts_up bigint, alerts_down bigint"
-    subtotals = trailing_scan(ticks, Grouping.measure(ticks, "code"), ["seq"], step, fields, depth=depth)
+    subtotals = trailing_scan(ticks, Grouping.measure(archive, "code"), ["seq"], step, fields, depth=depth)
     every_setting = archive.sparkSession.tvf.inline(F.array(*(F.struct(*map(F.lit, pair)) for pair in grid)))
     has_alerts = F.col("alerts_up") + F.col("alerts_down") > 0
     return (
@@ -102,7 +102,7 @@ def calibrate_price_limit(archive: DataFrame, one_alert_in: int = 100, limits: L
         return judged, alerting.size, suggested, deviations.at_rank(judged)
 
     ticks = usable_ticks(archive).select("seq", "code", "trade_price")
-    by_code = Grouping.measure(ticks, "code")
+    by_code = Grouping.measure(archive, "code")
     sizes = judged_prices(ticks, by_code, limits).select("code", F.abs("rate").alias("deviation")).dropna()
     fields = "judged bigint, current_alerts bigint, suggested_limit double, max_deviation double"
     return order_statistics(by_code.rereadable(sizes), by_code, "deviation", calibrate, fields)
@@ -116,14 +116,14 @@ def alerts_under_market_settings(archive: DataFrame, markets: DataFrame, default
         name: F.when(is_finite(name) & (F.col(name) > 0), F.col(name)).otherwise(default)
         for name, default in asdict(defaults).items()
     }
-    scan = judge_ticks(listed.withColumns(settings), limits=None, grouping=Grouping.measure(ticks, "code"))
+    scan = judge_ticks(listed.withColumns(settings), limits=None, grouping=Grouping.measure(archive, "code"))
     return one_row_per_alert(scan.rows).select("seq", "code", "alert_type", "rate", "buffer_size")
 
 
 def resend_impact(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The alerts with and without resent ticks, side by side: a null rate means that run does not raise the alert."""
     ticks = timed_ticks(archive).select(*_TICK_COLUMNS)
-    by_code = Grouping.measure(ticks, "code")
+    by_code = Grouping.measure(archive, "code")
     originals = stage(without_resends(archive).select(*_TICK_COLUMNS), "originals")
     both_runs = ticks.withColumn("deduped", F.lit(False)).unionByName(originals.withColumn("deduped", F.lit(True)))
     by_run = replace(by_code, keys=("code", "deduped"), total_rows=2 * by_code.total_rows)

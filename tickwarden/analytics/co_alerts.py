@@ -84,8 +84,9 @@ def _with_roots(partners: DataFrame) -> DataFrame:
 
     code, root, beyond = F.col("code"), F.col("root"), F.col("beyond")
     pointers = partners.withColumn("root", F.coalesce("partner", code))
+    jumped = F.when(beyond == code, F.least(code, root)).otherwise(beyond)
     while True:
-        jumped = F.when(beyond == code, F.least(code, root)).otherwise(beyond)
-        pointers = stage(follow(pointers).select("code", "partner", jumped.alias("root"), (jumped != root).alias("moved")), "roots")
+        pointers = follow(pointers).select("code", "partner", jumped.alias("root"), (jumped != root).alias("moved"))
+        pointers = stage(pointers, "roots")
         if pointers.where("moved").isEmpty():
             return pointers.drop("moved")

@@ -35,7 +35,8 @@ def hourly_failures(reports: DataFrame) -> DataFrame:
     ).distinct()
     # Counting by error and by code side by side keeps both to one row per value, in a single pass.
     hour = ["topic", "hour_start"]
-    counted = once.groupingSets([[*hour, "error_text"], [*hour, "failed_code"]], *hour, "error_text", "failed_code").agg(
+    by_error, by_code = [*hour, "error_text"], [*hour, "failed_code"]
+    counted = once.groupingSets([by_error, by_code], *hour, "error_text", "failed_code").agg(
         F.when(F.grouping("error_text") == 0, F.count("*")).alias("reports")
     )
     failed = F.sum(F.when(error.isNotNull(), F.col("reports")).otherwise(0))

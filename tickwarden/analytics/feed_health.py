@@ -54,7 +54,8 @@ def outages(records: DataFrame, min_gap_ms: int = MINUTE_MS) -> DataFrame:
     """
     width_us = min_gap_ms * 1000
     instant = F.unix_micros("record_ts")
-    spans = records.groupBy(floor_div(instant, width_us).alias("cell")).agg(F.min(instant).alias("first"), F.max(instant).alias("last"))
+    cells = records.groupBy(floor_div(instant, width_us).alias("cell"))
+    spans = cells.agg(F.min(instant).alias("first"), F.max(instant).alias("last"))
     neighbours, cells_in_all_time = None, 2**64 // width_us
     while cells_in_all_time > 1:
         # Centring the periods on the epoch lets the last one hold all of time.
@@ -128,13 +129,14 @@ def reconcile_topics(raw: DataFrame, narrow: DataFrame) -> DataFrame:
     from_raw = accepted(decode_messages(raw, "record_value")).select(*TICK_IDENTITY, F.lit(True).alias("is_raw"))
     from_narrow = accepted(decode_narrow(narrow)).select(*TICK_IDENTITY, F.lit(False).alias("is_raw"))
     raw_copies, narrow_copies = F.col("raw_copies"), F.col("narrow_copies")
+    status = F.when(raw_copies == 0, "missing_raw").when(narrow_copies == 0, "missing_narrow").otherwise("repeated")
     return (
         from_raw.unionByName(from_narrow)
         .where(F.col("raw_timestamp") >= ceil_div(F.greatest(*starts), 1000))
         .groupBy(*TICK_IDENTITY)
         .agg(F.count_if("is_raw").alias("raw_copies"), F.count_if(~F.col("is_raw")).alias("narrow_copies"))
         .where((raw_copies != 1) | (narrow_copies != 1))
-        .withColumn("status", F.when(raw_copies == 0, "missing_raw").when(narrow_copies == 0, "missing_narrow").otherwise("repeated"))
+        .withColumn("status", status)
     )
 
 

@@ -106,8 +106,10 @@ def return_correlations(archive: DataFrame, min_shared_hours: int = 12) -> DataF
     It is null if either code's returns in those hours are all equal.
     """
     hourly_return = F.log(F.col("close_price") / of_previous_bar("close_price", HOUR_MS))
-    returns = bars(archive, HOUR_MS).select("code", floor_div("start_ms", HOUR_MS).alias("slot"), hourly_return.alias("value"))
-    merges = dict.fromkeys(("a", "b", "aa", "bb", "ab"), F.sum) | {"low_a": F.min, "low_b": F.min, "high_a": F.max, "high_b": F.max}
+    hour = floor_div("start_ms", HOUR_MS)
+    returns = bars(archive, HOUR_MS).select("code", hour.alias("slot"), hourly_return.alias("value"))
+    extremes = {"low_a": F.min, "low_b": F.min, "high_a": F.max, "high_b": F.max}
+    merges = dict.fromkeys(("a", "b", "aa", "bb", "ab"), F.sum) | extremes
 
     def centred(one: str, other: str) -> Column:
         return F.col(one + other) - F.col(one) * F.col(other) / F.col("shared_hours")

@@ -40,7 +40,7 @@ def judged_prices(ticks: DataFrame, by_code: Grouping, limits: Limits = Limits()
 def price_deviations(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Every judged tick's deviation from the mean of the prices before it, alerting or not."""
     ticks = usable_ticks(archive).select("seq", "code", "trade_price")
-    return judged_prices(ticks, Grouping.measure(ticks, "code"), limits)
+    return judged_prices(ticks, Grouping.measure(archive, "code"), limits)
 
 
 def alert_runs(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -55,7 +55,7 @@ def alert_runs(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
         )
 
     ticks = usable_ticks(archive).select("seq", "code", "trade_price")
-    by_code = Grouping.measure(ticks, "code")
+    by_code = Grouping.measure(archive, "code")
     marked = over_preceding(ticks, by_code, ["seq"], limits.buffer_size + 1, mark_runs)
     alerts = by_code.rereadable(marked.where(F.isnotnull("rises")))
     opening_seq = F.when(F.col("opens_run"), F.col("seq"))
@@ -77,7 +77,7 @@ def alert_runs(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
 def follow_through(archive: DataFrame, limits: Limits = Limits(), horizon_ms: int = 5 * MINUTE_MS) -> DataFrame:
     """Per price alert, the code's last tick within the horizon after it, and whether the move `held` until then."""
     ticks = timed_ticks(archive).select("seq", "code", "raw_timestamp", "trade_price")
-    alerts = judged_prices(ticks, Grouping.measure(ticks, "code"), limits).where("is_alert")
+    alerts = judged_prices(ticks, Grouping.measure(archive, "code"), limits).where("is_alert")
     last_tick = {"last": max_of(F.struct("raw_timestamp", "seq", "trade_price"))}
     later = totals_around(ticks, ["code"], "raw_timestamp", horizon_ms, last_tick, [AFTER], at=alerts)
     later_rate = percent_change("last_after.trade_price", "mean_price")
@@ -95,11 +95,12 @@ def follow_through(archive: DataFrame, limits: Limits = Limits(), horizon_ms: in
 def time_window_alerts(archive: DataFrame, limits: Limits = Limits(), window_ms: int = 5 * MINUTE_MS) -> DataFrame:
     """The price rule over a span of time instead of a number of ticks, so that busy and quiet codes compare."""
 
-    def alerts(price: str) -> Column:
-        return F.abs(percent_change(price, "mean_price")) >= limits.pct_limit
+    def alerts(column: str) -> Column:
+        return F.abs(percent_change(column, "mean_price")) >= limits.pct_limit
 
     trades = real_trades(archive).select("seq", "code", "raw_timestamp", "trade_price")
-    totals = {"ticks": sum_of(F.lit(1)), "prices": sum_of("trade_price"), "low": min_of("trade_price"), "high": max_of("trade_price")}
+    price = F.col("trade_price")
+    totals = {"ticks": sum_of(F.lit(1)), "prices": sum_of(price), "low": min_of(price), "high": max_of(price)}
     # Few instants have an alerting price at either extreme, and only those are joined back to the ticks.
     suspects = (
         totals_around(trades, ["code"], "raw_timestamp", window_ms, totals, [BEFORE])
@@ -110,7 +111,8 @@ def time_window_alerts(archive: DataFrame, limits: Limits = Limits(), window_ms:
     return (
         trades.join(suspects, ["code", "raw_timestamp"])
         .where(alerts("trade_price"))
-        .select("seq", "code", "raw_timestamp", "window_ticks", "mean_price", percent_change("trade_price", "mean_price").alias("rate"))
+        .withColumn("rate", percent_change(price, "mean_price"))
+        .select("seq", "code", "raw_timestamp", "window_ticks", "mean_price", "rate")
     )
 
 
@@ -128,5 +130,5 @@ def smoothed_alerts(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
         return [after], picked, {"smoothed_price": levels[picked], "rate": rates[picked]}
 
     ticks = usable_ticks(archive).where(F.col("trade_price") > 0).select("seq", "code", "trade_price")
-    by_code, added = Grouping.measure(ticks, "code"), "smoothed_price double, rate double"
+    by_code, added = Grouping.measure(archive, "code"), "smoothed_price double, rate double"
     return ordered_scan(ticks, by_code, ["seq"], step, added, run_up=20 * size, tolerance=_LEVEL_TOLERANCE).rows

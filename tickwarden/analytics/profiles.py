@@ -69,5 +69,4 @@ def clipped_baselines(archive: DataFrame, limits: Limits = Limits()) -> DataFram
 
 
 def _of_volumes(archive: DataFrame, solve: Callable[[Histogram], Sequence], fields: str) -> DataFrame:
-    ticks = usable_ticks(archive)
-    return order_statistics(ticks, Grouping.measure(ticks, "code"), "trade_volume", solve, fields)
+    return order_statistics(usable_ticks(archive), Grouping.measure(archive, "code"), "trade_volume", solve, fields)

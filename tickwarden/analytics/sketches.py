@@ -37,7 +37,8 @@ def volume_quantiles(daily_sketches: DataFrame, quantiles: Sequence[float] = (0.
     """Estimated quantiles per code and day, and per code over all days (null `trade_date`), without the ticks."""
     overall = daily_sketches.groupBy("code").agg(F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
     wanted = F.lit(list(quantiles))
-    estimates = F.arrays_zip(wanted.alias("quantile"), F.kll_sketch_get_quantile_double("sketch", wanted).alias("volume"))
+    volumes = F.kll_sketch_get_quantile_double("sketch", wanted)
+    estimates = F.arrays_zip(wanted.alias("quantile"), volumes.alias("volume"))
     return (
         daily_sketches.unionByName(overall, allowMissingColumns=True)
         .select("code", "trade_date", F.kll_sketch_get_n_double("sketch").alias("ticks"), F.inline(estimates))
@@ -48,7 +49,8 @@ def volume_quantiles(daily_sketches: DataFrame, quantiles: Sequence[float] = (0.
 def estimated_volume_spread(archive: DataFrame) -> DataFrame:
     """Per code, estimates of the median volume and of the median absolute deviation from that estimate."""
     ticks = usable_ticks(archive)
-    medians = ticks.groupBy("code").agg(F.percentile_approx("trade_volume", 0.5, _MEDIAN_ACCURACY).alias("median_volume"))
+    median = F.percentile_approx("trade_volume", 0.5, _MEDIAN_ACCURACY)
+    medians = ticks.groupBy("code").agg(median.alias("median_volume"))
     deviation = F.abs(F.col("trade_volume") - F.col("median_volume"))
     return (
         join_lookup(ticks, medians, ["code"])

@@ -21,7 +21,8 @@ from tickwarden.sources.ticks import timed_ticks, usable_ticks
 def scan_volumes(archive: DataFrame, step: Step, added_fields: str, limits: Limits) -> DataFrame:
     """Run a step over each code's `seq` and `trade_volume` in order of arrival; see `ordered_scan`."""
     ticks = usable_ticks(archive).select("seq", "code", "trade_volume")
-    return ordered_scan(ticks, Grouping.measure(ticks, "code"), ["seq"], step, added_fields, run_up=limits.run_up).rows
+    by_code = Grouping.measure(archive, "code")
+    return ordered_scan(ticks, by_code, ["seq"], step, added_fields, run_up=limits.run_up).rows
 
 
 def mean_ratios(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -33,7 +34,7 @@ def mean_ratios(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
     ticks = usable_ticks(archive).select("seq", "code", "trade_volume")
     volume, mean = F.col("trade_volume"), F.col("mean_volume")
     return (
-        over_preceding(ticks, Grouping.measure(ticks, "code"), ["seq"], limits.buffer_size, add_mean)
+        over_preceding(ticks, Grouping.measure(archive, "code"), ["seq"], limits.buffer_size, add_mean)
         .where(mean.isNotNull())
         .withColumns({"ratio": F.try_divide(volume, mean), "is_candidate": volume >= limits.ratio_limit * mean})
     )
@@ -55,7 +56,7 @@ def trailing_scores(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     ticks = usable_ticks(archive).select("seq", "code", "trade_volume")
     fields = "median_volume double, mad_volume double, z double"
-    scored = trailing_scan(ticks, Grouping.measure(ticks, "code"), ["seq"], step, fields, depth=size)
+    scored = trailing_scan(ticks, Grouping.measure(archive, "code"), ["seq"], step, fields, depth=size)
     return scored.drop("trade_volume").withColumn("over_limit", F.abs("z") >= limits.z_limit)
 
 
@@ -74,7 +75,8 @@ def spike_verdicts(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
         }
         return [latest(history, volumes, limits.buffer_size), baseline], spikes.positions, found
 
-    spikes = scan_volumes(archive, step, "mean_volume double, baseline_median double, baseline_mad double, z double", limits)
+    fields = "mean_volume double, baseline_median double, baseline_mad double, z double"
+    spikes = scan_volumes(archive, step, fields, limits)
     verdict = F.when(F.col("baseline_mad") == 0, "flat_baseline").when(F.abs("z") >= limits.z_limit, "alert")
     return spikes.withColumn("verdict", verdict.otherwise("low_score"))
 
@@ -83,7 +85,8 @@ def alert_context(archive: DataFrame, limits: Limits = Limits(), reach_ms: int =
     """Per volume alert, the code's trading just before and just after it, and the price range over both."""
     ticks = timed_ticks(archive).drop("tick_ts")
     alerts = detect_alerts(ticks, limits=limits).where(F.col("alert_type") == "volume")
-    totals = {"ticks": sum_of(F.lit(1)), "volume": sum_of("trade_volume"), "low": min_of("trade_price"), "high": max_of("trade_price")}
+    price = F.col("trade_price")
+    totals = {"ticks": sum_of(F.lit(1)), "volume": sum_of("trade_volume"), "low": min_of(price), "high": max_of(price)}
     around = totals_around(ticks, ["code"], "raw_timestamp", reach_ms, totals, [BEFORE, AFTER], at=alerts)
     sums = ["ticks_before", "volume_before", "ticks_after", "volume_after"]
     return around.select(

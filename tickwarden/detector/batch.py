@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickwarden.detector.rules import Buffers, Limits, judge
 from tickwarden.operators.grouping import Grouping
 from tickwarden.operators.scan import STATE, Scan, State, ordered_scan
+from tickwarden.sources.ticks import usable_ticks
 
 RATE_FIELDS = "volume_rate double, price_rate double"
 BUFFER_FIELDS = ", ".join(f"{name} array<double>" for name in Buffers._fields)
@@ -26,7 +27,7 @@ def judge_ticks(
     buffers: DataFrame | None = None,
     keep_warm_up: bool = False,
 ) -> Scan:
-    """Run both rules over ticks with a `code` and a finite `trade_price` and `trade_volume`.
+    """Run both rules over the rows that have a `code` and a finite `trade_price` and `trade_volume`.
 
     The scan's rows are the alerting ticks, with `volume_rate` and `price_rate` (null where that rule
     is quiet); with `keep_warm_up` also the ticks too early to be judged, marked by `is_warm_up`.
@@ -48,7 +49,8 @@ def judge_ticks(
 
     added_fields = f"{RATE_FIELDS}, is_warm_up boolean" if keep_warm_up else RATE_FIELDS
     start = None if buffers is None else buffers.withColumn(STATE, F.array(*Buffers._fields))
-    return ordered_scan(ticks, grouping, order, step, added_fields, run_up=(limits or Limits()).run_up, start=start)
+    run_up = (limits or Limits()).run_up
+    return ordered_scan(usable_ticks(ticks), grouping, order, step, added_fields, run_up=run_up, start=start)
 
 
 def buffer_columns() -> list[Column]:
@@ -58,8 +60,8 @@ def buffer_columns() -> list[Column]:
 
 def one_row_per_alert(judged: DataFrame) -> DataFrame:
     """Turn `volume_rate` and `price_rate` into rows of `alert_type` and `rate`, a tick's volume alert first."""
-    alerts = [F.struct(F.lit(kind).alias("alert_type"), F.col(f"{kind}_rate").alias("rate")) for kind in ("volume", "price")]
-    return judged.select("*", F.inline(F.array(*alerts))).where(F.col("rate").isNotNull()).drop("volume_rate", "price_rate")
+    alerts = judged.selectExpr("*", "stack(2, 'volume', volume_rate, 'price', price_rate) AS (alert_type, rate)")
+    return alerts.where(F.isnotnull("rate")).drop("volume_rate", "price_rate")
 
 
 def detect_alerts(ticks: DataFrame, order: Sequence[str] = ("seq",), limits: Limits | None = Limits()) -> DataFrame:
@@ -68,7 +70,7 @@ def detect_alerts(ticks: DataFrame, order: Sequence[str] = ("seq",), limits: Lim
 
 
 def final_buffers(ticks: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Per code, as things stand after its last tick by `seq`: `last_seq`, the three buffers, and `ready` if they are full."""
+    """Per code, after its last tick by `seq`: `last_seq`, the three buffers, and `ready` if they are full."""
     states = judge_ticks(ticks.select("seq", "code", "trade_price", "trade_volume"), limits=limits).final_states
     buffers = states.select("code", F.col("seq").alias("last_seq"), *buffer_columns())
     return buffers.withColumn("ready", F.least(*map(F.size, Buffers._fields)) == limits.buffer_size)

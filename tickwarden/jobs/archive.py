@@ -9,11 +9,13 @@ from tickwarden.functions.times import utc_date
 from tickwarden.operators.scan import SCANNED_ROWS, Scan
 from tickwarden.sources.alerts import ALERT_COLUMNS
 from tickwarden.sources.tables import conform
-from tickwarden.sources.ticks import is_tick, trade_fault, usable_ticks
+from tickwarden.sources.ticks import is_tick, trade_fault
 from tickwarden.storage.tables import AppendTable, VersionedTable
 
 _COUNTS = ("ticks", "price_alerts", "volume_alerts")
-_STATE_FIELDS = f"code string, ticks bigint, price_alerts bigint, volume_alerts bigint, last_seq bigint, {BUFFER_FIELDS}"
+_STATE_FIELDS = (
+    f"code string, ticks bigint, price_alerts bigint, volume_alerts bigint, last_seq bigint, {BUFFER_FIELDS}"
+)
 _THROUGH = "through_seq"
 
 
@@ -29,7 +31,7 @@ def detect_archive(archive: DataFrame, output: str, limits: Limits = Limits()) -
     """
     spark, archive = archive.sparkSession, conform(archive, "tick_history")
     VersionedTable(spark, f"{output}/quarantine").replace(archive.where(~is_tick()).withColumn("reason", trade_fault()))
-    alerts, table = detect_alerts(usable_ticks(archive), limits=limits), alert_table(spark, output)
+    alerts, table = detect_alerts(archive, limits=limits), alert_table(spark, output)
     table.replace(alerts.select("seq", *ALERT_COLUMNS, utc_date("raw_timestamp").alias("trade_date")))
     return table.read()
 
@@ -68,8 +70,8 @@ class IncrementalDetector:
                 return
             archive = archive.where(F.col("seq") > done)
         before = self.state.read(if_new=_STATE_FIELDS)
-        ticks = usable_ticks(archive).where(F.col("seq") <= through_seq)
-        scan = judge_ticks(ticks, limits=self.limits, buffers=before).computed_once()
+        load = archive.where(F.col("seq") <= through_seq)
+        scan = judge_ticks(load, limits=self.limits, buffers=before).computed_once()
         self.alerts.append(one_row_per_alert(scan.rows), load_no, notes={_THROUGH: through_seq})
         self.state.replace(_state_after(before, scan), version=load_no, notes={_THROUGH: through_seq})
 

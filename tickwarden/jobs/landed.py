@@ -31,7 +31,8 @@ def compact_landed(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Write the landed ticks, once each, as a typed table by day and return it. A rerun replaces the days it covers."""
     ticks = _distinct_ticks(spark, folder, output, F.min("line_text").alias("message"))
     table = VersionedTable(spark, f"{output}/ticks", partition_by="trade_date")
-    table.replace_partitions(ticks.select(*TICK_IDENTITY, utc_date("raw_timestamp").alias("trade_date"), "copies", "message"))
+    trade_date = utc_date("raw_timestamp").alias("trade_date")
+    table.replace_partitions(ticks.select(*TICK_IDENTITY, trade_date, "copies", "message"))
     return table.read()
 
 

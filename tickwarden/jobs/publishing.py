@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.detector.records import alert_records
 from tickwarden.functions.messages import notification_columns
-from tickwarden.sources.ticks import decode_narrow, rejected_records
+from tickwarden.sources.ticks import decode_narrow, doubtful_narrow, rejected_records
 from tickwarden.sources.topics import ALERT_TOPICS, Topics
 from tickwarden.storage.tables import VersionedTable
 from tickwarden.streaming.notifications import can_be_announced
@@ -14,7 +14,7 @@ from tickwarden.streaming.notifications import can_be_announced
 def quarantine_records(records: DataFrame, output: str) -> DataFrame:
     """Write the narrow records that are no ticks, with the reason and their bytes, and return that table."""
     table = VersionedTable(records.sparkSession, f"{output}/quarantine")
-    table.replace(rejected_records(decode_narrow(records)))
+    table.replace(rejected_records(decode_narrow(doubtful_narrow(records))))
     return table.read()
 
 

@@ -35,7 +35,8 @@ def cluster_markets(archive: DataFrame, clusters: int = 4, limits: Limits = Limi
         .withColumn("log_ticks", F.log("ticks"))
     )
     markets = stage(described.select("code", *FEATURES), "market-features")
-    codes, *moments = markets.agg(F.count("*"), *(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    mean_and_spread = [F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES]
+    codes, *moments = markets.agg(F.count("*"), *mean_and_spread).first()
     standardised = [
         F.round((F.col(name) - mean) / spread, 9)
         for name, (mean, spread) in zip(FEATURES, moments)

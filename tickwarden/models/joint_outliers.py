@@ -17,8 +17,9 @@ def joint_outliers(archive: DataFrame, min_distance: float = 5.0, min_points: in
     """The ticks whose log return and log volume lie far from their code's mean, by Mahalanobis distance."""
     is_positive = (F.col("trade_price") > 0) & (F.col("trade_volume") > 0)
     trades = usable_ticks(archive).where(is_positive).select("seq", "code", "trade_price", "trade_volume")
-    by_code = Grouping.measure(trades, "code")
-    points = log_returns(trades, by_code, ["seq"]).select("seq", "code", "log_return", F.log("trade_volume").alias("log_volume"))
+    by_code = Grouping.measure(archive, "code")
+    log_volume = F.log("trade_volume").alias("log_volume")
+    points = log_returns(trades, by_code, ["seq"]).select("seq", "code", "log_return", log_volume)
     fit = {
         "points": F.count("*"),
         "mean_return": F.avg("log_return"),
@@ -27,9 +28,8 @@ def joint_outliers(archive: DataFrame, min_distance: float = 5.0, min_points: in
         "variance_volume": F.var_pop("log_volume"),
         "covariance": F.covar_pop("log_return", "log_volume"),
     }
-    move, size = (
-        F.try_divide(F.col(f"log_{name}") - F.col(f"mean_{name}"), F.sqrt(f"variance_{name}")) for name in ("return", "volume")
-    )
+    move = F.try_divide(F.col("log_return") - F.col("mean_return"), F.sqrt("variance_return"))
+    size = F.try_divide(F.col("log_volume") - F.col("mean_volume"), F.sqrt("variance_volume"))
     correlation = F.try_divide("covariance", F.sqrt("variance_return") * F.sqrt("variance_volume"))
     has_spread = F.least("variance_return", "variance_volume") >= _MIN_VARIANCE
     squared = F.try_divide(move * move - 2 * correlation * move * size + size * size, 1 - correlation * correlation)

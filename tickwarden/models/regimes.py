@@ -28,11 +28,11 @@ def find_regimes(
         .withColumn("weight", F.when(level.isNotNull(), F.col("return_count").cast("double")))
     )
     lower_weight, lower_sum = F.sum(weight).over(up_to_here), F.sum(weight * level).over(up_to_here)
-    upper_weight, upper_sum = F.sum(weight).over(whole_code) - lower_weight, F.sum(weight * level).over(whole_code) - lower_sum
+    upper_weight = F.sum(weight).over(whole_code) - lower_weight
+    upper_sum = F.sum(weight * level).over(whole_code) - lower_sum
     step = F.try_divide(upper_sum, upper_weight) - lower_sum / lower_weight
-    cut_here = F.struct(
-        (lower_weight * upper_weight * step * step).alias("separation"), level.alias("level"), F.exp(step).alias("contrast")
-    )
+    separation = lower_weight * upper_weight * step * step
+    cut_here = F.struct(separation.alias("separation"), level.alias("level"), F.exp(step).alias("contrast"))
     is_turbulent = (level > F.col("cut.level")) & (F.col("cut.contrast") >= min_contrast)
     return (
         periods.withColumn("cut", F.when((upper_weight > 0) & (upper_weight <= lower_weight), cut_here))

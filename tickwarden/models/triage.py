@@ -1,11 +1,12 @@
 """Scoring alerts by how likely people are to find them useful, so that noise can be muted.
 
 The model is a ridge-penalised logistic regression. Per alert type it weighs the size of the rate
-and of the trade, and each code gets an offset of its own.
+and the money that the trade moved. It knows nothing of single codes, so it suits new markets too.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from collections.abc import Sequence
+
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +20,8 @@ from tickwarden.storage.tables import cached
 
 TRAIN_PERCENT = 70
 
-_CODE_BUCKETS = 256
-# Partial sums meet in no fixed order, so scores repeat only to about twelve digits; far fewer are kept.
-_SCORE_DIGITS = 4
+# Partial sums meet in no fixed order, so a fit repeats only to about twelve digits; far fewer are kept.
+_WEIGHT_DIGITS = 5
 
 
 def score_alerts(archive: DataFrame) -> DataFrame:
@@ -30,47 +30,50 @@ def score_alerts(archive: DataFrame) -> DataFrame:
     The earliest `TRAIN_PERCENT` of the alerts with a verdict are "train", and only their verdicts are
     learnt from. The later ones are "test", and those without a verdict "unreviewed".
     """
-    alerts = distinct_alerts(archive, "code", "alert_type", "rate", "trade_price", "trade_volume", "useful")
-    measures = _measures()
-    described = alerts.select("alert_id", "code", F.col("useful").cast("double").alias("label"), *measures.values())
-    described = stage(described.toDF("alert_id", "code", "label", *measures), "triage")
-    train_count, is_train = _training_share(described)
-    subset = F.when(F.col("label").isNull(), "unreviewed").when(is_train, "train").otherwise("test")
-    described = described.withColumn("subset", subset)
-    if not train_count:
-        return described.select("alert_id", "subset", F.lit(0.5).alias("score"))
-
-    hasher = FeatureHasher(numFeatures=_CODE_BUCKETS, inputCols=["code"], outputCol="code_features")
-    assembler = VectorAssembler(inputCols=[*measures, "code_features"], outputCol="features")
-    featured = PipelineModel([hasher, assembler]).transform(described)
-    # The constant is a penalised feature, which keeps the fit finite even if all verdicts are the same.
-    regression = GeneralizedLinearRegression(family="binomial", fitIntercept=False, regParam=1 / train_count, tol=1e-4)
-    with cached(featured.where(F.col("subset") == "train").select("features", "label")) as train:
-        model = regression.fit(train)
-    return model.transform(featured).select("alert_id", "subset", F.round("prediction", _SCORE_DIGITS).alias("score"))
+    features = _features()
+    alerts = distinct_alerts(archive, "alert_type", "rate", "trade_price", "trade_volume", "useful")
+    described = alerts.withColumns({**features, "label": F.col("useful").cast("double")})
+    described = stage(described.select("alert_id", "label", *features), "triage")
+    subset = F.when(F.isnull("label"), "unreviewed").when(_is_early(described), "train").otherwise("test")
+    log_odds = _fit_log_odds(described.where(subset == "train"), list(features))
+    return described.select("alert_id", subset.alias("subset"), (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
-def _training_share(alerts: DataFrame) -> tuple[int, Column]:
-    """How many alerts are to be learnt from, and the condition that picks them from those with a verdict."""
-    labelled = alerts.where(F.col("label").isNotNull()).withColumn("has_verdict", F.col("label").isNotNull())
+def _is_early(alerts: DataFrame) -> Column:
+    """The condition that picks the earliest `TRAIN_PERCENT` from the alerts with a verdict."""
+    labelled = alerts.withColumn("has_verdict", F.isnotnull("label")).where("has_verdict")
     together = Grouping.measure(labelled, "has_verdict")
     count = together.total_rows * TRAIN_PERCENT // 100
     if not count:
-        return 0, F.lit(False)
+        return F.lit(False)
     last = order_statistics(labelled, together, "alert_id", lambda ids: [ids.at_rank(count)], "last_id bigint").first()
-    return count, F.col("alert_id") <= last["last_id"]
+    return F.col("alert_id") <= last["last_id"]
+
+
+def _fit_log_odds(train: DataFrame, features: Sequence[str]) -> Column:
+    """The fitted model as an expression. With nothing to tell alerts apart by, it is the smoothed base rate."""
+    varies = [(F.min(name) < F.max(name)).alias(name) for name in ("label", *features)]
+    seen = train.agg(F.count("*").alias("alerts"), F.count_if(F.col("label") == 1).alias("useful"), *varies).first()
+    telling = [name for name in features if seen[name]]
+    if not (seen["label"] and telling):
+        return F.log(F.lit((seen["useful"] + 1) / (seen["alerts"] - seen["useful"] + 1)))
+    examples = VectorAssembler(inputCols=telling, outputCol="features").transform(train)
+    with cached(examples.select("features", "label")) as examples:
+        model = GeneralizedLinearRegression(family="binomial", regParam=1 / seen["alerts"], tol=1e-4).fit(examples)
+    weights = [round(float(weight), _WEIGHT_DIGITS) for weight in (model.intercept, *model.coefficients)]
+    return sum((F.col(name) * weight for name, weight in zip(telling, weights[1:])), F.lit(weights[0]))
 
 
-def _measures() -> dict[str, Column]:
-    """Numeric features, never null: logarithms of sizes that span many magnitudes, and flags for their absence."""
+def _features() -> dict[str, Column]:
+    """Numeric features, never null: logarithms of sizes that span many magnitudes, and flags for their presence."""
     sizes = {
         "rate": F.log(F.abs(finite_or_null("rate"))),
         "turnover": F.log(finite_or_null("trade_price")) + F.log(finite_or_null("trade_volume")),
     }
-    measures = {"constant": F.lit(10.0)}
+    features = {}
     for kind in ALERT_TYPES:
         is_kind = F.lower(F.trim("alert_type")) == kind
         for name, size in sizes.items():
-            measures[f"{kind}_{name}"] = F.coalesce(F.when(is_kind, size), F.lit(0.0))
-            measures[f"{kind}_has_{name}"] = F.when(is_kind & size.isNotNull(), 10.0).otherwise(0.0)
-    return measures
+            features[f"{kind}_{name}"] = F.coalesce(F.when(is_kind, size), F.lit(0.0))
+            features[f"{kind}_has_{name}"] = F.when(is_kind & size.isNotNull(), 1.0).otherwise(0.0)
+    return features

@@ -27,34 +27,41 @@ _BLOCKS_PER_BUSY_KEY = 8
 _MAX_BLOCKS = 100_000
 # A block repeats about one part in this many of the block before it.
 _ROWS_PER_OVERLAP_ROW = 16
-_MIN_SAMPLES_PER_BLOCK = 64
+# Enough samples for an overlap of about the right length, and so for blocks of about the same size.
+_ROUGH_OVERLAP_SAMPLES = 32
 
 
-def split_into_blocks(rows: DataFrame, grouping: Grouping, order: Sequence[str], overlap: int) -> DataFrame:
+def split_into_blocks(
+    rows: DataFrame, grouping: Grouping, order: Sequence[str], overlap: int, *, roughly: bool = False
+) -> DataFrame:
     """Add `BLOCK`, which counts up from 0 along `order` within each key.
 
     Each block also gets copies of at least `overlap` rows directly before it, marked by `IS_OVERLAP`.
+    With `roughly` that number is only likely, which takes a smaller sample.
     """
     block_rows = max(grouping.busy_rows // _BLOCKS_PER_BUSY_KEY, grouping.total_rows // _MAX_BLOCKS, 2 * overlap)
-    stride = max(1, block_rows // max(_ROWS_PER_OVERLAP_ROW * overlap, _MIN_SAMPLES_PER_BLOCK))
+    # Samples are rows, so an overlap that spans this many samples holds at least this many rows.
+    overlap_samples = min(overlap, _ROUGH_OVERLAP_SAMPLES) if roughly else overlap
+    stride = max(block_rows // _ROWS_PER_OVERLAP_ROW, overlap) // overlap_samples
     samples_per_block = block_rows // stride
     # Twice the blocks that the largest key should need. Were there more, the last block would take the rest.
     most_blocks = 2 * (grouping.largest_group // (samples_per_block * stride) + 1)
 
-    # Cuts alternate: one where the rows to be repeated begin, one where the block ends. Samples are
-    # rows, so the `overlap` samples between the two prove that at least as many rows are repeated.
+    # Cuts alternate: one where the rows to be repeated begin, one where the block ends.
     placed = rows.withColumn("_place", F.struct(*order) if len(order) > 1 else F.col(order[0]))
     rank = F.col("_rank")
+    is_cut = (rank % samples_per_block).isin(samples_per_block - overlap_samples, 0)
     cuts = (
         _ranked_sample(placed, grouping, stride)
-        .where((rank % samples_per_block).isin(samples_per_block - overlap, 0))
-        .where(rank <= most_blocks * samples_per_block)
+        .where(is_cut & (rank <= most_blocks * samples_per_block))
         .groupBy(*grouping.keys)
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
     )
-    located = _count_cuts_passed(join_lookup(placed, cuts, grouping.keys, "left"), 2 * most_blocks)
-    own_and_next = F.posexplode(F.expr("sequence(_passed DIV 2, (_passed + 1) DIV 2)")).alias(IS_OVERLAP, BLOCK)
-    return located.select(*rows.columns, own_and_next).withColumn(IS_OVERLAP, F.col(IS_OVERLAP) == 1)
+    return (
+        _count_cuts_passed(join_lookup(placed, cuts, grouping.keys, "left"), 2 * most_blocks)
+        .withColumn(IS_OVERLAP, F.expr("explode(if(_passed % 2 = 1, array(false, true), array(false)))"))
+        .select(*rows.columns, F.expr(f"_passed DIV 2 + int({IS_OVERLAP}) AS {BLOCK}"), IS_OVERLAP)
+    )
 
 
 def over_preceding(

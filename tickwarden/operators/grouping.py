@@ -11,9 +11,10 @@ from tickwarden.storage.scratch import stage
 
 @dataclass(frozen=True)
 class Grouping:
-    """Key columns (never null), the measured sizes of their groups, and the size at which a key is split.
+    """Key columns, the measured sizes of their groups, and the size at which a key is split.
 
-    One measurement serves every frame that holds the same rows or fewer.
+    One measurement serves every frame that holds the same rows or fewer, and no null keys. Measuring a
+    table before filtering it is cheapest, since that reads nothing but the keys.
     """
 
     keys: tuple[str, ...]
@@ -24,7 +25,7 @@ class Grouping:
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str) -> "Grouping":
         """Count the groups' rows. This runs one aggregation, which shuffles only counts."""
-        total, largest = rows.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
+        total, largest = rows.groupBy(*keys).count().dropna().agg(F.sum("count"), F.max("count")).first()
         return cls(keys, total or 0, largest or 0, settings.busy_key_rows(rows.sparkSession, total or 0))
 
     @property

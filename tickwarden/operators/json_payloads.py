@@ -21,8 +21,9 @@ _SEALED_OBJECT = """if(
     concat(string(substr(binary(_text), 1, octet_length(_text) - 1)), ',"_seal":', xxhash64(_text), '}'),
     NULL)"""
 _OPENS_OBJECT = r"_text RLIKE r'\A\s*\{'"
-# `from_json` hands any value to a string field as text. Only text that starts like another kind may be one.
-_STARTS_OF_OTHER_KINDS = "-0123456789[{tf"
+# `from_json` hands any value to a string field as text. Only text that starts like another kind may be one;
+# the quote is for numbers too large for a double, which it spells "Infinity".
+_STARTS_OF_OTHER_KINDS = '-0123456789[{tf"'
 
 
 def with_document(rows: DataFrame, payload: str) -> DataFrame:

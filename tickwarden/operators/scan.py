@@ -82,11 +82,11 @@ def ordered_scan(
     """Run `step` over each key's rows in `order`, one Arrow batch at a time.
 
     `added_fields` declares the columns that `step` adds. `start` holds keys and the `STATE` they
-    begin in. `run_up` is the least number of rows from which a block guesses its state, and
+    begin in. `run_up` is about how many rows a block needs to guess its state, and
     `tolerance` the relative error up to which a guess counts as right.
     """
     fold = _Fold(grouping.keys, order, step, added_fields)
-    blocks = _blocks(rows, grouping, order, run_up)
+    blocks = _blocks(rows, grouping, order, run_up, roughly=True)
     seeds = None if start is None else start.selectExpr(*grouping.keys, f"0L AS {BLOCK}", STATE)
     output = fold.run(blocks, seeds)
     if grouping.needs_split:
@@ -98,7 +98,8 @@ def trailing_scan(
     rows: DataFrame, grouping: Grouping, order: Sequence[str], step: Step, added_fields: str, *, depth: int
 ) -> DataFrame:
     """The rows of an `ordered_scan` whose step remembers only the last `depth` rows, so that no guess can fail."""
-    return _emitted(_Fold(grouping.keys, order, step, added_fields).run(_blocks(rows, grouping, order, depth), None))
+    blocks = _blocks(rows, grouping, order, depth, roughly=False)
+    return _emitted(_Fold(grouping.keys, order, step, added_fields).run(blocks, None))
 
 
 @dataclass(frozen=True)
@@ -145,11 +146,11 @@ class _Fold:
         return ordered.mapInArrow(scan_partition, StructType([*carried, *added]))
 
 
-def _blocks(rows: DataFrame, grouping: Grouping, order: Sequence[str], overlap: int) -> DataFrame:
+def _blocks(rows: DataFrame, grouping: Grouping, order: Sequence[str], overlap: int, *, roughly: bool) -> DataFrame:
     if not grouping.needs_split:
         return rows.selectExpr("*", f"0L AS {BLOCK}", f"{_OWN} AS {_ROLE}")
     role = F.when(F.col(IS_OVERLAP), _OVERLAP).otherwise(_OWN)
-    return split_into_blocks(rows, grouping, order, overlap).withColumn(_ROLE, role).drop(IS_OVERLAP)
+    return split_into_blocks(rows, grouping, order, overlap, roughly=roughly).withColumn(_ROLE, role).drop(IS_OVERLAP)
 
 
 def _emitted(output: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import Total, floor_div
+from tickwarden.operators.lookup import join_lookup
+from tickwarden.storage.scratch import stage
 
 BEFORE = "before"
 AFTER = "after"
@@ -26,16 +28,23 @@ def totals_around(
     """One row per key and distinct integer `time`, with each total at that instant and beside it.
 
     For a total `x`, `x_before` covers [time - width, time) and `x_after` covers (time, time + width];
-    they are null where the range is empty.
+    they are null where the range is empty. With `at`, some of the rows, the totals are added to just
+    those, and rows far from all of them are dropped before any shuffle.
 
     A range frame would add up the whole range again for every row, in one task per key. Here time
     is cut into cells of `width`, so that each range is the end of one cell and the start of the next:
     two running totals. Rows of one instant are merged first, so a cell holds at most `width` rows.
     """
-    instants = rows.groupBy(*keys, time).agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
-    shift = F.col("_shift")
-    copies = instants.withColumn("_shift", F.explode(F.lit([0, *(_CELL_SHIFT[side] for side in sides)])))
-    copies = copies.withColumns({"_cell": floor_div(time, width) + shift, "_phase": F.pmod(time, F.lit(width))})
+    merged = [total.aggregate(total.value).alias(name) for name, total in totals.items()]
+    shift, every_shift = F.col("_shift"), F.explode(F.lit([0, *(_CELL_SHIFT[side] for side in sides)]))
+    own_cell = floor_div(time, width)
+    if at is None:
+        copies = rows.groupBy(*keys, time).agg(*merged).withColumn("_shift", every_shift)
+    else:
+        at = stage(at, "instants")
+        needed = at.withColumn("_shift", every_shift).select(*keys, (own_cell - shift).alias("_cell"), shift)
+        nearby = join_lookup(rows.withColumn("_cell", own_cell), needed.distinct(), [*keys, "_cell"])
+        copies = nearby.groupBy(*keys, time, "_shift").agg(*merged)
 
     cell = Window.partitionBy(*keys, "_cell").rowsBetween(Window.unboundedPreceding, -1)
     up_to_phase = cell.orderBy("_phase", "_shift")
@@ -50,5 +59,10 @@ def totals_around(
         own, neighbour = own_and_neighbour[side]
         for name, total in totals.items():
             beside[f"{name}_{side}"] = total.combine(running(name, 0, own), running(name, _CELL_SHIFT[side], neighbour))
-    around = copies.withColumns(beside).where(shift == 0).drop("_shift", "_cell", "_phase")
+    around = (
+        copies.withColumns({"_cell": own_cell + shift, "_phase": F.pmod(time, F.lit(width))})
+        .withColumns(beside)
+        .where(shift == 0)
+        .drop("_shift", "_cell", "_phase")
+    )
     return around if at is None else at.join(around, [*keys, time])

@@ -14,7 +14,11 @@ def with_trailing_mean(rows: DataFrame, in_order: WindowSpec, value: str, size:
     """Add the mean of the `size` values before the row, null where there are fewer. Use within `over_preceding`."""
     frame = in_order.rowsBetween(-size, -1)
     upper, lower = halves(F.col(value))
-    sums = {"_upper": F.sum(upper).over(frame), "_lower": F.sum(lower).over(frame), "_place": F.row_number().over(in_order)}
+    sums = {
+        "_upper": F.sum(upper).over(frame),
+        "_lower": F.sum(lower).over(frame),
+        "_place": F.row_number().over(in_order),
+    }
     mean = F.when(F.col("_place") > size, mean_of_halves(F.col("_upper"), F.col("_lower"), size))
     return rows.withColumns(sums).withColumn(name, mean).drop(*sums)
 

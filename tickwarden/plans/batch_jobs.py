@@ -16,7 +16,8 @@ _LOADS = 3
 
 def batch_detector_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table of the whole tick archive."""
-    return archive.detect_archive(spark.read.parquet(table_path(data_dir, "tick_history")), scratch_folder(spark, "detect"))
+    ticks = spark.read.parquet(table_path(data_dir, "tick_history"))
+    return archive.detect_archive(ticks, scratch_folder(spark, "detect"))
 
 
 def incremental_detector_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +47,14 @@ def history_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The narrow records that the detector must not see, with the reason and their bytes."""
-    return publishing.quarantine_records(read_payloads(spark, data_dir, "narrow_topic"), scratch_folder(spark, "quarantine"))
+    records = read_payloads(spark, data_dir, "narrow_topic")
+    return publishing.quarantine_records(records, scratch_folder(spark, "quarantine"))
 
 
 def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored alert as the chat message that people read."""
-    return publishing.render_notifications(read_table(spark, data_dir, "alert_history"), scratch_folder(spark, "messages"))
+    alerts = read_table(spark, data_dir, "alert_history")
+    return publishing.render_notifications(alerts, scratch_folder(spark, "messages"))
 
 
 def alert_republish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tickwarden.functions.times import from_epoch_seconds, whole_second
 from tickwarden.models import clusters, forecast, joint_outliers, regimes, triage
 from tickwarden.sources.alerts import ALERT_COLUMNS, decode_alerts
 from tickwarden.sources.tables import read_payloads, read_table
-from tickwarden.sources.ticks import accepted, decode_narrow, usable_ticks
+from tickwarden.sources.ticks import accepted, decode_narrow
 from tickwarden.storage.scratch import scratch_folder
 
 _TRADE_COLUMNS = ("code", "trade_price", "trade_volume", "raw_timestamp")
@@ -29,13 +29,13 @@ _TRADE_COLUMNS = ("code", "trade_price", "trade_volume", "raw_timestamp")
 
 def detector_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every alert that the two rules raise on the tick archive, without writing a table."""
-    return detect_alerts(usable_ticks(read_table(spark, data_dir, "tick_history"))).select("seq", *ALERT_COLUMNS)
+    return detect_alerts(read_table(spark, data_dir, "tick_history")).select("seq", *ALERT_COLUMNS)
 
 
 def subscribed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The realtime ticks of subscribed codes in the recorded feed, narrowed to the detector's five fields."""
-    frames = feed_health.classify_frames(read_payloads(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "markets"))
-    ticks = frames.where(F.col("frame_class") == "ticks")
+    frames, markets = read_payloads(spark, data_dir, "feed_frames"), read_table(spark, data_dir, "markets")
+    ticks = feed_health.classify_frames(frames, markets).where(F.col("frame_class") == "ticks")
     return ticks.select("frame_id", *_TRADE_COLUMNS, whole_second("raw_timestamp").alias("tick_ts"))
 
 
@@ -54,7 +54,7 @@ def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's three buffers after the last tick of the archive."""
-    return final_buffers(usable_ticks(read_table(spark, data_dir, "tick_history")))
+    return final_buffers(read_table(spark, data_dir, "tick_history"))
 
 
 def alert_decode(spark: SparkSession, data_dir: str) -> DataFrame:

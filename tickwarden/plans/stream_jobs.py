@@ -1,7 +1,5 @@
 """The streaming jobs, run over the stored tables until they have caught up; each returns what it wrote."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,17 +8,10 @@ from tickwarden.functions.times import utc_text
 from tickwarden.operators.json_payloads import with_members
 from tickwarden.sources.alerts import ALERT_COLUMNS, decode_alerts
 from tickwarden.sources.landed import read_landed
-from tickwarden.sources.replay import replay
+from tickwarden.sources.replay import ARRIVAL_ORDER, replay
 from tickwarden.sources.tables import read_table, stream_table
 from tickwarden.sources.ticks import decode_messages
-from tickwarden.sources.topics import (
-    EPOCH_ALERT_TOPIC,
-    ISO_ALERT_TOPIC,
-    NARROW_TOPIC,
-    RAW_TOPIC,
-    RECORD_ORDER,
-    FolderTopics,
-)
+from tickwarden.sources.topics import EPOCH_ALERT_TOPIC, ISO_ALERT_TOPIC, NARROW_TOPIC, RAW_TOPIC, FolderTopics
 from tickwarden.storage.scratch import scratch_folder
 from tickwarden.streaming import (
     alert_store,
@@ -40,14 +31,6 @@ from tickwarden.streaming import (
     silence,
 )
 
-# The order in which each table's rows first arrived.
-ARRIVAL_ORDER: dict[str, Sequence[str]] = {
-    "feed_frames": ["frame_id"],
-    "narrow_topic": RECORD_ORDER,
-    "tick_history": ["seq"],
-    "alert_history": ["alert_id"],
-}
-
 # A replay of the past must not reach the chat.
 _DRY_RUN = notifications.Courier(notifications.dry_run_sender)
 
@@ -74,7 +57,8 @@ class _Run:
 def feed_fanout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the recorded feed gives in the raw and the narrow topic."""
     run = _Run(spark, data_dir)
-    fanout.fanout_job(run.in_arrival_order("feed_frames"), run.table("markets"), run.topics, run.output).catch_up(run.progress)
+    frames, markets = run.in_arrival_order("feed_frames"), run.table("markets")
+    fanout.fanout_job(frames, markets, run.topics, run.output).catch_up(run.progress)
     members = {"trade_price": NUMBER, "trade_volume": NUMBER, "timestamp": INTEGER}
     return with_members(run.topics.read(RAW_TOPIC, NARROW_TOPIC), "record_value", members).select(
         F.col("record_offset").alias("frame_id"),
@@ -109,7 +93,8 @@ def stream_warm_start_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _Run(spark, data_dir)
     records, archive = run.in_arrival_order("narrow_topic"), run.table("tick_history")
     detection.detector_job(records, run.topics, run.output, archive=archive).catch_up(run.progress)
-    return decode_alerts(run.topics.read(ISO_ALERT_TOPIC)).select("partition_no", "record_offset", "code", "alert_type", "rate")
+    alerts = decode_alerts(run.topics.read(ISO_ALERT_TOPIC))
+    return alerts.select("partition_no", "record_offset", "code", "alert_type", "rate")
 
 
 def notifying_detector_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,14 +121,16 @@ def feed_to_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     frames, alert_topics = run.in_arrival_order("feed_frames"), FolderTopics(spark, f"{run.folder}/alert_topics")
     job = detection.feed_to_alerts_job(frames, run.table("markets"), run.topics, alert_topics, run.output, _DRY_RUN)
     job.catch_up(run.progress)
-    return decode_alerts(alert_topics.read(EPOCH_ALERT_TOPIC)).select(F.col("record_offset").alias("frame_id"), *ALERT_COLUMNS)
+    alerts = decode_alerts(alert_topics.read(EPOCH_ALERT_TOPIC))
+    return alerts.select(F.col("record_offset").alias("frame_id"), *ALERT_COLUMNS)
 
 
 def live_backlog_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's throughput and backlog per micro-batch and partition while it works off the narrow topic."""
     run = _Run(spark, data_dir)
     monitor = backlog.BacklogMonitor(spark, run.output, lambda: run.table("narrow_topic"))
-    backlog.monitored_detector_job(run.in_arrival_order("narrow_topic"), run.topics, run.output, monitor).catch_up(run.progress)
+    records = run.in_arrival_order("narrow_topic")
+    backlog.monitored_detector_job(records, run.topics, run.output, monitor).catch_up(run.progress)
     return monitor.readings()
 
 
@@ -152,7 +139,8 @@ def notification_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _Run(spark, data_dir)
     notifications.delivery_job(run.in_arrival_order("alert_history"), run.output, _DRY_RUN).catch_up(run.progress)
     log = notifications.read_deliveries(spark, run.output).withColumn("delivered", F.col("error_text").isNull())
-    return log.select(F.col("position").alias("alert_id"), "code", "alert_type", "message", "delivered", "attempts", "error_text")
+    alert_id = F.col("position").alias("alert_id")
+    return log.select(alert_id, "code", "alert_type", "message", "delivered", "attempts", "error_text")
 
 
 def stream_idle_reset_detector(spark: SparkSession, data_dir: str) -> DataFrame:

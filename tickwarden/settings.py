@@ -10,7 +10,7 @@ MAX_BROADCAST_BYTES = "spark.tickwarden.maxBroadcastBytes"
 MICRO_BATCH_ROWS = "spark.tickwarden.microBatchRows"
 
 # One task gets through this many rows in less time than it takes to plan a split.
-_NEVER_WORTH_SPLITTING = 50_000
+_NEVER_WORTH_SPLITTING = 100_000
 # A key may exceed one core's even share of the rows by this factor before it counts as busy.
 _TOLERATED_IMBALANCE = 1.5
 _SLAB_ROWS = 100_000

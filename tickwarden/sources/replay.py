@@ -4,12 +4,26 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickwarden import settings
+from tickwarden.sources.topics import RECORD_ORDER
 from tickwarden.storage.tables import AppendTable
 
+# The order in which each table's rows first arrived.
+ARRIVAL_ORDER = {
+    "feed_frames": ("frame_id",),
+    "raw_topic": RECORD_ORDER,
+    "narrow_topic": RECORD_ORDER,
+    "alert_topics": RECORD_ORDER,
+    "tick_history": ("seq",),
+    "alert_history": ("alert_id",),
+}
+
 _MIN_BATCHES = 2
 _MIN_ROWS_PER_FILE = 10_000
+# A file stream remembers every file that it has read, so files grow rather than exceed this number.
+_MAX_FILES = 200_000
 
 
 def replay(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
@@ -21,10 +35,12 @@ def replay(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
     spark = rows.sparkSession
     laid_out = AppendTable(spark, folder)
     if laid_out.latest() < 0:
-        total = rows.count()
+        total, cores = rows.count(), spark.sparkContext.defaultParallelism
         batches = max(_MIN_BATCHES, math.ceil(total / settings.micro_batch_rows(spark)))
-        files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, total // batches // _MIN_ROWS_PER_FILE))
-        ranges = rows.repartitionByRange(batches * files_per_batch, *order)
+        files_per_batch = max(1, min(cores, total // _MIN_ROWS_PER_FILE // batches, _MAX_FILES // batches))
+        # The input partition breaks ties, so that the copies of a much repeated row are written by many tasks.
+        ranges = rows.withColumn("_tie", F.spark_partition_id())
+        ranges = ranges.repartitionByRange(batches * files_per_batch, *order, "_tie").drop("_tie")
         laid_out.append(ranges, 0, notes={"files_per_batch": files_per_batch}, ordered=True)
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", laid_out.notes()["files_per_batch"])
     return reader.parquet(f"{folder}/{laid_out.label}=*")

@@ -17,6 +17,14 @@ TICK_IDENTITY = ("code", "raw_timestamp", "trade_price", "trade_volume")
 
 _TRADE_MEMBERS = {"code": STRING, "trade_price": NUMBER, "trade_volume": NUMBER}
 
+# A narrow record as the fan-out writes it, with numbers too short to overflow. Such a record needs no second look.
+_WHOLE = r"(?:0|[1-9]\d{0,17}+)"
+_DECIMAL = rf"{_WHOLE}(?:\.\d{{1,40}}+)?+"
+_PLAIN_NARROW_RECORD = (
+    rf'\A\{{"code": ?"([\w-]{{1,64}}+)", ?"trade_price": ?{_DECIMAL}, ?"trade_volume": ?{_DECIMAL}, ?'
+    rf'"raw_timestamp": ?{_WHOLE}, ?"timestamp": ?{_WHOLE}\}}\z'
+)
+
 
 def is_tick() -> Column:
     """True for rows that the rules can judge: a code, and a finite price and volume."""
@@ -84,10 +92,20 @@ def decode_narrow(records: DataFrame) -> DataFrame:
     return decode_trades(records, "record_value", raw_timestamp=INTEGER, timestamp=INTEGER)
 
 
+def doubtful_narrow(records: DataFrame, markets: DataFrame | None = None) -> DataFrame:
+    """The narrow records that a quarantine has to decode: all but the plainly good ones, of listed codes if given."""
+    text = F.coalesce(F.col("record_value").cast("string"), F.lit(""))
+    code = F.regexp_extract(text, _PLAIN_NARROW_RECORD, 1)
+    if markets is None:
+        return records.where(code == "")
+    listed = with_listing(records.withColumn("code", code), markets.where(F.col("code") != ""))
+    return listed.where(~F.col("is_listed")).select(*records.columns)
+
+
 def decode_messages(rows: DataFrame, payload: str, **more_members: Kind) -> DataFrame:
     """Decode whole ticker messages, whose member `timestamp` is required and becomes `raw_timestamp`."""
     decoded = decode_trades(rows, payload, timestamp=INTEGER, **more_members)
-    return also_require(decoded, bad_time=F.col("timestamp").isNotNull()).withColumnRenamed("timestamp", "raw_timestamp")
+    return also_require(decoded, bad_time=F.isnotnull("timestamp")).withColumnRenamed("timestamp", "raw_timestamp")
 
 
 def is_snapshot() -> Column:

@@ -5,6 +5,7 @@ and `record_rank` giving their order: the place of the input that a record was m
 place among the records made from that input. They read rows of `RECORD_FIELDS` and `topic`.
 """
 
+import functools
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -38,8 +39,8 @@ class Topics(Protocol):
         `keys_together` says that each key's records lie in one partition already, which saves a shuffle.
         """
 
-    def stream(self, topic: str) -> DataFrame:
-        """A topic as a stream from its earliest record, in micro-batches of bounded size."""
+    def stream(self, *topics: str) -> DataFrame:
+        """The topics as one stream from their earliest records, in micro-batches of bounded size."""
 
     def read(self, *topics: str) -> DataFrame:
         """All that the topics hold now."""
@@ -65,9 +66,12 @@ class FolderTopics:
         )
         return AppendTable(self.spark, self.path, partition_by="topic").append(stored, batch_id, ordered=True)
 
-    def stream(self, topic: str) -> DataFrame:
-        files = f"{self.path}/{AppendTable.label}=*/topic={topic}"
-        return stream_files(self.spark, files, RECORD_FIELDS).withColumn("topic", F.lit(topic))
+    def stream(self, *topics: str) -> DataFrame:
+        def stream_one(topic: str) -> DataFrame:
+            files = f"{self.path}/{AppendTable.label}=*/topic={topic}"
+            return stream_files(self.spark, files, RECORD_FIELDS).withColumn("topic", F.lit(topic))
+
+        return functools.reduce(lambda one, other: one.unionByName(other), map(stream_one, topics))
 
     def read(self, *topics: str) -> DataFrame:
         records = AppendTable(self.spark, self.path).read(if_new=f"{RECORD_FIELDS}, topic string")
@@ -92,8 +96,8 @@ class KafkaTopics:
         to_kafka_rows(records).write.format("kafka").options(**self.connection_options()).save()
         return True
 
-    def stream(self, topic: str) -> DataFrame:
-        return from_kafka_rows(self.spark.readStream.format("kafka").options(**self.stream_options(topic)).load())
+    def stream(self, *topics: str) -> DataFrame:
+        return from_kafka_rows(self.spark.readStream.format("kafka").options(**self.stream_options(*topics)).load())
 
     def read(self, *topics: str) -> DataFrame:
         reader = self.spark.read.format("kafka").options(subscribe=",".join(topics), **self.connection_options())
@@ -103,10 +107,10 @@ class KafkaTopics:
         """The connector's options for any read or write."""
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def stream_options(self, topic: str) -> dict[str, str]:
+    def stream_options(self, *topics: str) -> dict[str, str]:
         """The connector's options for a stream. A topic has few partitions, so they are read in pieces."""
         reading = {
-            "subscribe": topic,
+            "subscribe": ",".join(topics),
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": str(settings.micro_batch_rows(self.spark)),
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 from tickwarden.storage.files import Location
 
 _MANIFEST = "_manifest.json"
+# Spark sets this within `foreachBatch`. It stays the same for as long as the query keeps its checkpoint.
+_QUERY_ID = "sql.streaming.queryId"
 
 
 @contextmanager
@@ -63,8 +65,16 @@ class _NumberedFolders:
     def _name(self, number: int) -> str:
         return f"{self.label}={number:012d}"
 
-    def _manifest(self) -> dict:
-        number = self.latest()
+    def _check_writer(self, number: int) -> None:
+        """A change is skipped only if it repeats this very writer's; another stream's numbers mean other rows."""
+        if self._manifest(number)["writer"] != self._writer():
+            raise ValueError(f"{self.root.path} was written by another job, or with another progress folder")
+
+    def _writer(self) -> str | None:
+        return self.spark.sparkContext.getLocalProperty(_QUERY_ID)
+
+    def _manifest(self, number: int | None = None) -> dict:
+        number = self.latest() if number is None else number
         return {} if number < 0 else json.loads((self.root / f"{self._name(number)}/{_MANIFEST}").read_text())
 
     def _write_hidden(self, rows: DataFrame) -> Location:
@@ -74,7 +84,7 @@ class _NumberedFolders:
         return hidden
 
     def _commit(self, hidden: Location, number: int, schema: StructType, **entries) -> None:
-        (hidden / _MANIFEST).write_text(json.dumps({"schema": schema.jsonValue(), **entries}))
+        (hidden / _MANIFEST).write_text(json.dumps({"schema": schema.jsonValue(), "writer": self._writer(), **entries}))
         hidden.rename_to(self.root / self._name(number))
 
     def _read(self, manifest: dict, folders: list[str], if_new: StructType | str | None) -> DataFrame:
@@ -95,6 +105,7 @@ class AppendTable(_NumberedFolders):
     def append(self, rows: DataFrame, batch_id: int, *, notes: dict | None = None, ordered: bool = False) -> bool:
         """Add a batch; False if the table had it. With `ordered`, streams read its files in partition order."""
         if (self.root / self._name(batch_id)).exists():
+            self._check_writer(batch_id)
             return False
         hidden = self._write_hidden(rows)
         if ordered:
@@ -115,6 +126,13 @@ class VersionedTable(_NumberedFolders):
 
     label = "version"
 
+    def has(self, version: int) -> bool:
+        """Whether that version has been written already."""
+        latest = self.latest()
+        if 0 <= version <= latest:
+            self._check_writer(latest)
+        return version <= latest
+
     def replace(self, rows: DataFrame, *, version: int | None = None, notes: dict | None = None) -> None:
         """Make these rows the whole table, unless `version` has been written already."""
         self._write_version(rows, version, notes, kept={})
@@ -127,7 +145,7 @@ class VersionedTable(_NumberedFolders):
         self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], version: int, *, notes: dict | None = None
     ) -> None:
         """Fold changes into the table: `merge` gets them with the stored rows of the buckets they touch."""
-        if version <= self.latest():
+        if self.has(version):
             return
         if self.latest() < 0:
             self.replace(merge(changes), version=version, notes=notes)
@@ -152,9 +170,9 @@ class VersionedTable(_NumberedFolders):
         return [f"{self.root.path}/{name}" for name in versions if name not in current]
 
     def _write_version(self, rows: DataFrame, version: int | None, notes: dict | None, kept: dict[str, str]) -> None:
-        latest = self.latest()
-        version = latest + 1 if version is None else version
-        if version <= latest:
+        if version is None:
+            version = self.latest() + 1
+        elif self.has(version):
             return
         if self.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.

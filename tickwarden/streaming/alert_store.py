@@ -38,7 +38,8 @@ def alert_store_job(records: DataFrame, output: str) -> StreamJob:
         F.lit(1).alias("records"),
     )
     refused = rejected(decoded, "topic", "partition_no", "record_offset", "record_ts", "reason", "record_value")
-    return StreamJob(records.sparkSession, [_ALERTS.stage(sightings, output), quarantine_stage("alerts", refused, output)])
+    stages = [_ALERTS.stage(sightings, output), quarantine_stage("alerts", refused, output)]
+    return StreamJob(records.sparkSession, stages)
 
 
 def read_alert_store(spark: SparkSession, output: str) -> DataFrame:

@@ -19,7 +19,9 @@ from tickwarden.streaming.job import StreamJob
 logger = logging.getLogger(__name__)
 
 _POSITION = "position"
-_COUNT_FIELDS = "partition_no int, batch_id bigint, started_at string, duration_ms bigint, consumed bigint, backlog bigint"
+_COUNT_FIELDS = (
+    "partition_no int, batch_id bigint, started_at string, duration_ms bigint, consumed bigint, backlog bigint"
+)
 _READING_FIELDS = (
     "batch_id bigint, partition_no int, started_at timestamp, consumed bigint, backlog bigint, "
     "records_per_second double, catch_up_seconds double, is_behind boolean"
@@ -93,7 +95,8 @@ class BacklogMonitor:
     def _count_stored(self, reports: Sequence[dict]) -> DataFrame:
         positions = [self._table.notes().get(_POSITION), *(report["observedMetrics"][_POSITION] for report in reports)]
         left_after = F.array(*(F.count_if(_is_beyond(position)) for position in positions))
-        waiting = self.stored_records().where(_is_beyond(positions[0])).groupBy("partition_no").agg(left_after.alias("left"))
+        unread = self.stored_records().where(_is_beyond(positions[0]))
+        waiting = unread.groupBy("partition_no").agg(left_after.alias("left"))
         per_batch = [
             F.struct(
                 F.lit(report["batchId"]).cast("long").alias("batch_id"),
@@ -122,8 +125,8 @@ class BacklogMonitor:
 def _is_beyond(position: dict | None) -> Column:
     if position is None:
         return F.lit(True)
-    offset, partition = (position[name] for name in RECORD_ORDER)
-    return (F.col("record_offset") > offset) | ((F.col("record_offset") == offset) & (F.col("partition_no") > partition))
+    offset, reached = F.col("record_offset"), position["record_offset"]
+    return (offset > reached) | ((offset == reached) & (F.col("partition_no") > position["partition_no"]))
 
 
 def monitored_detector_job(

@@ -19,7 +19,8 @@ def _filed_by_day(alerts: DataFrame) -> DataFrame:
     """File each alert under its day, and a volume alert also under the next if it can back an alert there."""
     reach = F.when(F.col("alert_type") == "volume", F.try_add("raw_timestamp", F.lit(LEAD_MS)))
     days = F.array(floor_to("raw_timestamp", DAY_MS), floor_to(F.coalesce(reach, "raw_timestamp"), DAY_MS))
-    return distinct_alerts(alerts, "code", "raw_timestamp", "alert_type").withColumn("day_ms", F.explode(F.array_distinct(days)))
+    once = distinct_alerts(alerts, "code", "raw_timestamp", "alert_type")
+    return once.withColumn("day_ms", F.explode(F.array_distinct(days)))
 
 
 def _with_backers(alerts: DataFrame) -> DataFrame:

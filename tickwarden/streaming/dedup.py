@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.functions.times import day_bucket
-from tickwarden.sources.ticks import TICK_IDENTITY, accepted, decode_narrow
+from tickwarden.sources.ticks import TICK_IDENTITY, decode_narrow, timed_ticks
 from tickwarden.sources.topics import RECORD_ORDER
 from tickwarden.storage.tables import AppendTable, buckets_of, cached
 from tickwarden.streaming.job import EVERY_MINUTE, Stage, StreamJob
@@ -34,8 +34,9 @@ def dedup_job(records: DataFrame, output: str) -> StreamJob:
             new = firsts.join(known, list(TICK_IDENTITY), "left_anti").select(*known.columns)
             passed.append(new.hint("rebalance", "day_bucket"), batch_id)
 
-    ticks = accepted(decode_narrow(records)).where(F.col("raw_timestamp").isNotNull()).select(*RECORD_ORDER, *TICK_IDENTITY)
-    return StreamJob(records.sparkSession, [Stage("dedup", ticks.writeStream.foreachBatch(pass_new_ticks), EVERY_MINUTE)])
+    ticks = timed_ticks(decode_narrow(records)).select(*RECORD_ORDER, *TICK_IDENTITY)
+    stage = Stage("dedup", ticks.writeStream.foreachBatch(pass_new_ticks), EVERY_MINUTE)
+    return StreamJob(records.sparkSession, [stage])
 
 
 def read_passed(spark: SparkSession, output: str) -> DataFrame:

@@ -10,7 +10,15 @@ from tickwarden.detector.records import alert_records
 from tickwarden.detector.rules import Limits
 from tickwarden.detector.stream import detect_in_stream
 from tickwarden.functions.times import from_epoch_seconds
-from tickwarden.sources.ticks import accepted, also_require, decode_narrow, rejected_records, usable_ticks, with_listing
+from tickwarden.sources.ticks import (
+    TICK_IDENTITY,
+    accepted,
+    also_require,
+    decode_narrow,
+    doubtful_narrow,
+    rejected_records,
+    with_listing,
+)
 from tickwarden.sources.topics import (
     ALERT_TOPICS,
     EPOCH_ALERT_TOPIC,
@@ -27,24 +35,40 @@ from tickwarden.streaming.landing import landing_stages
 from tickwarden.streaming.notifications import Courier, notifier_stage
 
 
-def detector_stage(
-    decoded: DataFrame,
+def detector_stages(
+    records: DataFrame,
     topics: Topics,
     alert_topics: Sequence[str],
+    output: str,
     limits: Limits,
+    *,
+    markets: DataFrame | None = None,
     starting_buffers: DataFrame | None = None,
-) -> Stage:
-    """Judge the good records of a decoded narrow topic and publish each alert to the named topics."""
+) -> list[Stage]:
+    """The detector, which publishes the narrow topic's alerts to the named topics, and its quarantine.
+
+    With `markets`, only ticks that can be announced are judged: those of listed codes that have a time.
+    """
+
+    def decode(rows: DataFrame) -> DataFrame:
+        if markets is None:
+            return decode_narrow(rows)
+        listed = with_listing(decode_narrow(rows), markets)
+        return also_require(listed, unlisted=F.col("is_listed"), bad_time=F.isnotnull("timestamp"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if not topics.publish(batch, batch_id, keys_together=True):
             # The batch went out just before a stop, but the buffers must still take it in.
             batch.write.format("noop").mode("append").save()
 
-    ticks = accepted(decoded).select(*RECORD_ORDER, "code", "trade_price", "trade_volume", "raw_timestamp", "timestamp")
+    ticks = accepted(decode(records)).select(*RECORD_ORDER, *TICK_IDENTITY, "timestamp")
     alerts = detect_in_stream(ticks, RECORD_ORDER, limits, starting_buffers)
-    records = alert_records(alerts.withColumn("tick_ts", from_epoch_seconds("timestamp")), alert_topics)
-    return Stage("detector", records.writeStream.foreachBatch(publish))
+    published = alert_records(alerts.withColumn("tick_ts", from_epoch_seconds("timestamp")), alert_topics)
+    refused = rejected_records(decode(doubtful_narrow(records, markets)))
+    return [
+        Stage("detector", published.writeStream.foreachBatch(publish)),
+        quarantine_stage("detector", refused, output),
+    ]
 
 
 def detector_job(
@@ -55,17 +79,16 @@ def detector_job(
     With an `archive` of earlier ticks, codes start with the buffers that it leaves them and need no
     warm-up. Those buffers are built once; after a stop the job resumes from its own.
     """
-    decoded = decode_narrow(records)
-    starting_buffers = None if archive is None else _starting_buffers(archive, f"{output}/starting_buffers", limits)
-    detector = detector_stage(decoded, topics, [ISO_ALERT_TOPIC], limits, starting_buffers)
-    return StreamJob(records.sparkSession, [detector, quarantine_stage("detector", rejected_records(decoded), output)])
+    buffers = None if archive is None else _starting_buffers(archive, f"{output}/starting_buffers", limits)
+    stages = detector_stages(records, topics, [ISO_ALERT_TOPIC], output, limits, starting_buffers=buffers)
+    return StreamJob(records.sparkSession, stages)
 
 
 def _starting_buffers(archive: DataFrame, path: str, limits: Limits) -> DataFrame:
     """The archive's buffers as a stream, so that the checkpoint records that they have been taken in."""
     table = AppendTable(archive.sparkSession, path)
     if table.latest() < 0:
-        table.append(final_buffers(usable_ticks(archive), limits), 0)
+        table.append(final_buffers(archive, limits), 0)
     return archive.sparkSession.readStream.schema(f"code string, {BUFFER_FIELDS}").parquet(f"{path}/{table.label}=*")
 
 
@@ -77,14 +100,9 @@ def notifying_detector_job(
     Notifications are sent by a stage of their own that reads the alert topic, so a slow chat service
     never delays detection.
     """
-    listed = with_listing(decode_narrow(records), markets)
-    decoded = also_require(listed, unlisted=F.col("is_listed"), bad_time=F.col("timestamp").isNotNull())
     return StreamJob(
         records.sparkSession,
-        [
-            detector_stage(decoded, topics, [EPOCH_ALERT_TOPIC], limits),
-            quarantine_stage("detector", rejected_records(decoded), output),
-        ],
+        detector_stages(records, topics, [EPOCH_ALERT_TOPIC], output, limits, markets=markets),
         [notifier_stage(topics.stream(EPOCH_ALERT_TOPIC), output, courier)],
     )
 
@@ -102,14 +120,13 @@ def feed_to_alerts_job(
 
     The stages keep their tables in the subfolders `feed`, `landing` and `detector` of `output`.
     """
-    decoded = decode_narrow(tick_topics.stream(NARROW_TOPIC))
+    detector_output = f"{output}/detector"
     return StreamJob(
         frames.sparkSession,
         [fanout_stage(frames, markets, tick_topics, f"{output}/feed")],
         [
-            detector_stage(decoded, alert_topics, ALERT_TOPICS, limits),
-            quarantine_stage("detector", rejected_records(decoded), f"{output}/detector"),
+            *detector_stages(tick_topics.stream(NARROW_TOPIC), alert_topics, ALERT_TOPICS, detector_output, limits),
             *landing_stages(tick_topics.stream(RAW_TOPIC), f"{output}/landing"),
         ],
-        [notifier_stage(alert_topics.stream(EPOCH_ALERT_TOPIC), f"{output}/detector", courier)],
+        [notifier_stage(alert_topics.stream(EPOCH_ALERT_TOPIC), detector_output, courier)],
     )

@@ -34,12 +34,13 @@ def _join_pieces(pieces: DataFrame, scope: Column) -> DataFrame:
     """Join a code's pieces that overlap or lie close together and have the same `scope`."""
     in_order = Window.partitionBy("code", "scope").orderBy("start_ms", "end_ms")
     reached = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    counts = [F.sum(name).alias(name) for name in _COUNTS]
     return (
         pieces.withColumn("scope", scope)
         .withColumn("follows_quiet", F.col("start_ms") > F.try_add(reached, F.lit(QUIET_MS)))
         .withColumn("episode", F.count_if("follows_quiet").over(in_order))
         .groupBy("code", "scope", "episode")
-        .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), *(F.sum(n).alias(n) for n in _COUNTS))
+        .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), *counts)
         .drop("scope", "episode")
     )
 

@@ -55,7 +55,7 @@ class EventTimeDetector:
         return self._late.read(if_new=_TICK_FIELDS)
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self._state.latest():
+        if self._state.has(batch_id):
             return
         waiting, buffers = self._stored_state()
         # A code's newest tick is always among the waiting ones, so they carry its clock into this batch.

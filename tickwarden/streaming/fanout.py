@@ -60,7 +60,8 @@ def feed_records(routed: DataFrame) -> DataFrame:
     narrow = record(1, NARROW_TOPIC, F.col("listed_partition"), "narrow_value")
     return (
         routed.where(F.col("code").isNotNull())
-        .select(F.col("frame_id").alias("record_offset"), F.col("code").alias("record_key"), F.inline(F.array(raw, narrow)))
+        .withColumnsRenamed({"frame_id": "record_offset", "code": "record_key"})
+        .select("record_offset", "record_key", F.inline(F.array(raw, narrow)))
         .where(F.col("record_value").isNotNull())
     )
 

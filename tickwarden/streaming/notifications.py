@@ -153,4 +153,5 @@ def _deliver(messages: DataFrame, courier: Courier) -> DataFrame:
 
     spread = messages.repartition("code", floor_div("position", _POSITIONS_PER_TASK))
     # Descending types put a tick's volume alert before its price alert.
-    return spread.sortWithinPartitions("position", "partition_no", F.desc("alert_type")).mapInArrow(send_all, _LOG_FIELDS)
+    in_order = spread.sortWithinPartitions("position", "partition_no", F.desc("alert_type"))
+    return in_order.mapInArrow(send_all, _LOG_FIELDS)
