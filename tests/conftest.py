@@ -1,26 +1,33 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests import awkward_tables
 from tickwarden.settings import build_session
 
+_CASES_AT_ONCE = 6
+
 
 @pytest.fixture(scope="session")
 def spark():
-    # The odd time zone shows up any expression that leans on the session's.
     session = build_session(
         "tickwarden-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # Tests run thousands of tiny stages, which the optimising compiler only holds up.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            # The odd time zone shows up any expression that leans on the session's.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()
 
@@ -30,8 +37,40 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     awkward_tables.write_all(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def case_pool(spark):
+    pool = ThreadPoolExecutor(_CASES_AT_ONCE)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, spark, case_pool) -> Callable:
+    """For a test parametrised by `name`: runs `case(session, name)` and returns its result.
+
+    Small Spark jobs mostly wait, so the first case starts all selected ones, each in a session of its own.
+    """
+    pool, outcomes = case_pool
+
+    def in_own_session(case: Callable[[SparkSession, str], object], name: str) -> object:
+        return case(spark.newSession(), name)
+
+    def run(case: Callable[[SparkSession, str], object]) -> object:
+        for item in request.session.items:
+            if getattr(item, "function", None) is request.function and item.nodeid not in outcomes:
+                outcomes[item.nodeid] = pool.submit(in_own_session, case, item.callspec.params["name"])
+        return outcomes[request.node.nodeid].result()
+
+    return run

@@ -1,8 +1,10 @@
 """Helpers that many tests share."""
 
+import io
 import math
+import threading
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
@@ -10,11 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.sources.tables import SCHEMAS, table_path
 
+_PRINTING = threading.Lock()
+
 
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The formatted physical plan. `explain` only prints it, so threads take turns."""
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> list[dict]:
     """Run DuckDB SQL over views of a data folder's tables."""
     with duckdb.connect() as connection:

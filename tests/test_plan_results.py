@@ -2,47 +2,38 @@
 
 import pytest
 
-from tests import brute_force
-from tests.support import assert_same_rows, configured, rows_of, run_sql
-from tickwarden import settings
-from tickwarden.plans import statements
-from tickwarden.plans.catalog import all_plans
+from tests.awkward_tables import write_table
+from tests.plan_checks import AS_IF_HUGE, EXACT_PLANS, PLANS, check_plan
+from tests.support import configured, rows_of
+from tickwarden.sources.tables import SCHEMAS
 
-PLANS = all_plans()
-EXACT_PLANS = [name for name in PLANS if name in statements.names() or hasattr(brute_force, name)]
 
-# Limits so low that the small tables take the paths of huge ones: split keys, salted joins, several micro-batches.
-AS_IF_HUGE = {settings.MAX_GROUP_ROWS: 500, settings.MAX_BROADCAST_BYTES: 0, settings.MICRO_BATCH_ROWS: 1_500}
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        write_table(folder, table, [])
+    return str(folder)
 
 
-def check_plan(spark, name: str, data_dir: str) -> int:
-    """Compare a plan with its expected rows, and return their number."""
-    if hasattr(brute_force, name):
-        expected = list(getattr(brute_force, name)(data_dir))
-    else:
-        expected = run_sql(data_dir, statements.statement(name))
-    assert_same_rows([_settled(name, row) for row in rows_of(PLANS[name](spark, data_dir))], expected)
-    return len(expected)
-
-
-def _settled(name: str, row: dict) -> dict:
-    """Remove the freedom that a plan has: how it spells JSON, and which of a tick's lines it keeps."""
-    if name == "landed_compaction_job":
-        kept = brute_force.trade_of(brute_force.parse(row.pop("message")), "timestamp")
-        assert brute_force.IDENTITY(kept) == brute_force.IDENTITY(row)
-    texts = [column for column in ("record_value", "line_text") if isinstance(row.get(column), str)]
-    return row | {column: brute_force.canonical(row[column]) for column in texts}
+@pytest.mark.parametrize("name", EXACT_PLANS)
+def test_on_the_sample_tables(side_by_side, sample_dir, name):
+    assert side_by_side(lambda spark, name: check_plan(spark, name, sample_dir)) > 0
 
 
 @pytest.mark.parametrize("name", EXACT_PLANS)
-def test_on_the_sample_tables(spark, data_root, name):
-    assert check_plan(spark, name, str(data_root / "sf0.01")) > 0
+def test_on_awkward_rows_as_if_they_were_huge(side_by_side, awkward_dir, name):
+    def check(spark, name):
+        with configured(spark, AS_IF_HUGE):
+            return check_plan(spark, name, awkward_dir)
 
+    assert side_by_side(check) > 0
 
-@pytest.mark.parametrize("name", EXACT_PLANS)
-def test_on_awkward_rows_as_if_they_were_huge(spark, awkward_dir, name):
-    with configured(spark, AS_IF_HUGE):
-        assert check_plan(spark, name, awkward_dir) > 0
+
+@pytest.mark.parametrize("name", PLANS)
+def test_on_empty_tables(side_by_side, empty_dir, name):
+    rows = side_by_side(lambda spark, name: rows_of(PLANS[name](spark, empty_dir)))
+    assert len(rows) == (12 if name == "price_threshold_sweep" else 0)
 
 
 def test_only_estimates_and_models_lack_an_exact_check():
