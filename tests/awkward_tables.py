@@ -17,7 +17,16 @@ import pyarrow.parquet as pq
 from tickwarden.sources.tables import SCHEMAS, table_path
 
 START_MS = 1_740_690_000_000
-CODE_WEIGHTS = {"KRW-BUSY": 40, "KRW-LOTS": 12, "KRW-HALT": 9, "KRW-FROZEN": 14, "원화-코인": 12, " krw-odd ": 8, "": 4, "😀": 1}
+CODE_WEIGHTS = {
+    "KRW-BUSY": 40,
+    "KRW-LOTS": 12,
+    "KRW-HALT": 9,
+    "KRW-FROZEN": 14,
+    "원화-코인": 12,
+    " krw-odd ": 8,
+    "": 4,
+    "😀": 1,
+}
 BROKEN_PAYLOADS = [None, "", " ", "[]", "{}", "17", "null", '"text"', "plain text", '{"code": "KRW-BUSY", "trade_pr']
 
 _ARROW_TYPES = {
@@ -48,7 +57,12 @@ def write_all(folder: Path, seed: int = 7) -> None:
             for seq, trade in zip(_ids(dice), _trades(dice, 4_000))
         ],
         "feed_frames": [
-            {"frame_id": frame_id, "session_id": dice.choice([1, 1, 2**40]), "received_at": at(START_MS + place), "payload": text}
+            {
+                "frame_id": frame_id,
+                "session_id": dice.choice([1, 1, 2**40]),
+                "received_at": at(START_MS + place),
+                "payload": text,
+            }
             for place, (frame_id, text) in enumerate(zip(_ids(dice), [_message(dice, trade) for trade in trades]))
         ],
         "raw_topic": _records(dice, ["raw_tickers"], [(trade, _message(dice, trade)) for trade in trades[1_200:]]),
@@ -101,7 +115,8 @@ def _trades(dice: random.Random, count: int) -> Iterator[dict]:
             price, volume = 0.0, dice.choice([0.0, -0.0])
         elif code == "KRW-FROZEN" and seen[code] > 60:
             volume = -1000.0 - dice.random()
-        time = dice.choices([clock, clock - 60_000, clock - 60_001, clock - 7_200_000, clock // 1000, -1], [300, 6, 6, 3, 1, 1])[0]
+        times = [clock, clock - 60_000, clock - 60_001, clock - 7_200_000, clock // 1000, -1]
+        time = dice.choices(times, [300, 6, 6, 3, 1, 1])[0]
         recent.append({"code": code, "trade_price": price, "trade_volume": volume, "raw_timestamp": time})
         yield dice.choice(recent[-300:]) if dice.random() < 0.02 else recent[-1]
 
@@ -120,7 +135,8 @@ def _spoil_json(dice: random.Random, members: dict) -> str | None:
         members = {key: value for key, value in members.items() if key != name}
     elif fate < 0.10:
         members = members | {name: dice.choice([None, "12.5", "n/a", "NaN", True, 12.0, 12, [1], {"a": 1}])}
-    return json.dumps(members, ensure_ascii=dice.random() < 0.7, indent=dice.choice([None] * 9 + [1])) + dice.choice(["", "", " "])
+    text = json.dumps(members, ensure_ascii=dice.random() < 0.7, indent=dice.choice([None] * 9 + [1]))
+    return text + dice.choice(["", "", " "])
 
 
 def _message(dice: random.Random, trade: dict) -> str | None:
@@ -164,14 +180,16 @@ def _alert_values(dice: random.Random) -> Iterator[tuple[dict, str | None]]:
         seconds, rate = trade["raw_timestamp"] // 1000, dice.uniform(-9, 9)
         kind = dice.choices(["price", "volume", "Price"], [20, 3, 1])[0]
         for _ in range(dice.choice([1, 2, 3])):
-            time = dice.choice([seconds, f"{at(seconds * 1000):%Y-%m-%dT%H:%M:%S}" + dice.choice([".000Z", "+09:00", ""])])
+            iso_text = f"{at(seconds * 1000):%Y-%m-%dT%H:%M:%S}" + dice.choice([".000Z", "+09:00", ""])
+            time = dice.choice([seconds, iso_text])
             differing = rate * dice.choice([1, 1, 1 + 1e-12, 1.001])
             yield trade, _spoil_json(dice, trade | {"alert_type": kind, "rate": differing, "timestamp": time})
 
 
 def _file_name(dice: random.Random, place: int) -> str:
     odd_names = ["20250230_000000_a.json", "20250225_240000_b.json", "20250225_000060_c.json", "notes.json", ""]
-    return dice.choice(odd_names) if dice.random() < 0.02 else f"{at(START_MS + place // 40 * 61_000):%Y%m%d_%H%M%S}_f.json"
+    usual_name = f"{at(START_MS + place // 40 * 61_000):%Y%m%d_%H%M%S}_f.json"
+    return dice.choice(odd_names) if dice.random() < 0.02 else usual_name
 
 
 def _stored_alerts(dice: random.Random) -> Iterator[dict]:

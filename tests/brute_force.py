@@ -22,6 +22,7 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 IDENTITY = itemgetter("code", "raw_timestamp", "trade_price", "trade_volume")
 NOT_JSON = object()
 
+_ALERT_NUMBERS = ("trade_price", "trade_volume", "rate")
 _ARRIVAL = {
     "tick_history": itemgetter("seq"),
     "alert_history": itemgetter("alert_id"),
@@ -39,16 +40,18 @@ def review(ticks: list[dict], buffer_size=50, z_limit=5.0, ratio_limit=10.0, pct
     for place, tick in enumerate(ticks):
         rates, spike = {}, None
         if place >= buffer_size:
-            means = {name: float((sums[place] - sums[place - buffer_size]) / buffer_size) for name, sums in totals.items()}
+            oldest = place - buffer_size
+            means = {name: float((sums[place] - sums[oldest]) / buffer_size) for name, sums in totals.items()}
             if tick["trade_volume"] >= ratio_limit * means["trade_volume"]:
                 centre, spread = median_and_mad(quiet_volumes[-buffer_size:])
                 z = 0.6745 * (tick["trade_volume"] - centre) / spread if spread else 0.0
-                spike = {"mean_volume": means["trade_volume"], "baseline_median": centre, "baseline_mad": spread, "z": z}
-                rates["volume"] = z
+                spike = {"mean_volume": means["trade_volume"], "baseline_median": centre, "baseline_mad": spread}
+                rates["volume"] = spike["z"] = z
             if means["trade_price"]:
                 rates["price"] = (tick["trade_price"] - means["trade_price"]) / means["trade_price"] * 100
         limits = {"volume": z_limit, "price": pct_limit}
-        reviewed.append(tick | {"spike": spike, "rates": {k: rate for k, rate in rates.items() if abs(rate) >= limits[k]}})
+        alerting = {kind: rate for kind, rate in rates.items() if abs(rate) >= limits[kind]}
+        reviewed.append(tick | {"spike": spike, "rates": alerting})
         if "volume" not in reviewed[-1]["rates"]:
             quiet_volumes.append(tick["trade_volume"])
     return reviewed
@@ -72,7 +75,9 @@ def review_all(ticks: Iterable[dict], **limits) -> list[dict]:
 
 def alerts_of(reviewed: Iterable[dict], columns: str) -> list[dict]:
     return [
-        pick(tick, columns) | {"alert_type": kind, "rate": rate} for tick in reviewed for kind, rate in tick["rates"].items()
+        pick(tick, columns) | {"alert_type": kind, "rate": rate}
+        for tick in reviewed
+        for kind, rate in tick["rates"].items()
     ]
 
 
@@ -208,13 +213,15 @@ def volume_spike_verdicts(data_dir: str) -> Iterator[dict]:
     for tick in review_all(_archive(data_dir)):
         if spike := tick["spike"]:
             quiet = "low_score" if spike["baseline_mad"] else "flat_baseline"
-            yield pick(tick, "seq code trade_volume") | spike | {"verdict": "alert" if "volume" in tick["rates"] else quiet}
+            verdict = "alert" if "volume" in tick["rates"] else quiet
+            yield pick(tick, "seq code trade_volume") | spike | {"verdict": verdict}
 
 
 def volume_threshold_sweep(data_dir: str) -> Iterator[dict]:
     for (code, ticks), z, ratio in product(grouped(_archive(data_dir)).items(), (5.0, 20.0, 50.0), (5.0, 10.0, 20.0)):
         scores = [t["rates"]["volume"] for t in review(ticks, z_limit=z, ratio_limit=ratio) if "volume" in t["rates"]]
-        yield {"code": code, "z_limit": z, "ratio_limit": ratio, "alerts": len(scores), "max_z": max(scores, default=None)}
+        outcome = {"alerts": len(scores), "max_z": max(scores, default=None)}
+        yield {"code": code, "z_limit": z, "ratio_limit": ratio} | outcome
 
 
 def per_code_settings_alerts(data_dir: str) -> Iterator[dict]:
@@ -253,7 +260,8 @@ def daily_alert_rates(data_dir: str) -> Iterator[dict]:
 
 def minute_bar_alerts(data_dir: str) -> list[dict]:
     trades = [tick for tick in _timed(_archive(data_dir)) if min(tick["trade_price"], tick["trade_volume"]) > 0]
-    minutes = grouped(sorted(trades, key=itemgetter("raw_timestamp")), lambda t: (t["code"], t["raw_timestamp"] // 60_000))
+    trades.sort(key=itemgetter("raw_timestamp"))
+    minutes = grouped(trades, lambda tick: (tick["code"], tick["raw_timestamp"] // 60_000))
     bars = []
     for (code, minute), ticks in minutes.items():
         price, volume = ticks[-1]["trade_price"], math.fsum(tick["trade_volume"] for tick in ticks)
@@ -281,7 +289,8 @@ def volume_alert_context(data_dir: str) -> Iterator[dict]:
 
 def smoothed_price_alerts(data_dir: str) -> Iterator[dict]:
     for ticks in grouped(tick for tick in _archive(data_dir) if tick["trade_price"] > 0).values():
-        levels = list(accumulate((t["trade_price"] for t in ticks), lambda level, price: level + (price - level) * 2 / 51))
+        prices = [tick["trade_price"] for tick in ticks]
+        levels = list(accumulate(prices, lambda level, price: level + (price - level) * 2 / 51))
         for tick, level in zip(ticks[50:], levels[49:]):
             if abs(rate := (tick["trade_price"] - level) / level * 100) >= 1.5:
                 yield pick(tick, "seq code trade_price") | {"smoothed_price": level, "rate": rate}
@@ -297,7 +306,8 @@ def clip(volumes: np.ndarray, removals: int = 0) -> dict:
     kept = volumes[np.abs(0.6745 * (volumes - centre) / spread) < 5] if spread else volumes
     if len(kept) < len(volumes):
         return clip(kept, removals + 1)
-    return {"kept": len(kept), "rounds": removals, "median_volume": centre, "mad_volume": spread, "max_kept": kept.max()}
+    level = {"median_volume": centre, "mad_volume": spread, "max_kept": kept.max()}
+    return {"kept": len(kept), "rounds": removals} | level
 
 
 def landed_replay_job(data_dir: str) -> list[dict]:
@@ -306,7 +316,8 @@ def landed_replay_job(data_dir: str) -> list[dict]:
 
 
 def landed_compaction_job(data_dir: str) -> list[dict]:
-    return [lines[0] | {"trade_date": day_of(lines[0]), "copies": len(lines)} for lines in _landed_ticks(data_dir).values()]
+    ticks = _landed_ticks(data_dir).values()
+    return [lines[0] | {"trade_date": day_of(lines[0]), "copies": len(lines)} for lines in ticks]
 
 
 def alert_republish(data_dir: str) -> Iterator[dict]:
@@ -316,7 +327,7 @@ def alert_republish(data_dir: str) -> Iterator[dict]:
             "kafka_anomaly": time and (time - EPOCH) // timedelta(seconds=1),
             "spark_anomaly": time and time.isoformat(timespec="milliseconds").replace("+00:00", "Z"),
         }
-        numbers = {name: alert[name] if is_finite(alert[name]) else None for name in ("trade_price", "trade_volume", "rate")}
+        numbers = {name: alert[name] if is_finite(alert[name]) else None for name in _ALERT_NUMBERS}
         for topic, spelled in spellings.items() if alert["code"] is not None else ():
             value = pick(alert, "code alert_type raw_timestamp") | numbers | {"timestamp": spelled}
             yield pick(alert | numbers, "alert_id alert_type rate") | {
@@ -329,7 +340,7 @@ def alert_republish(data_dir: str) -> Iterator[dict]:
 
 def alert_notifications(data_dir: str) -> Iterator[dict]:
     for alert in _stored_alerts(data_dir):
-        numbers = [alert[name] for name in ("trade_price", "trade_volume", "rate")]
+        numbers = [alert[name] for name in _ALERT_NUMBERS]
         if alert["code"] is not None and alert["tick_ts"] and all(map(is_finite, numbers)):
             label, icon = _wording(alert)
             captions = [":calendar: 거래 일시", ":dollar: 체결가", ":receipt: 거래량", f":bar_chart: {label} 변화율"]
@@ -374,8 +385,13 @@ def feed_fanout_job(data_dir: str) -> Iterator[dict]:
 
 def feed_to_alerts_job(data_dir: str) -> list[dict]:
     listed = _listed(data_dir)
-    trades = [trade_of(message, "timestamp") | {"frame_id": frame_id} for frame_id, message in _forwarded_frames(data_dir)]
-    ticks = [t | {"tick_ts": instant(t["raw_timestamp"] // 1000)} for t in _timed(trades) if is_tick(t) and t["code"] in listed]
+    frames = _forwarded_frames(data_dir)
+    trades = _timed(trade_of(message, "timestamp") | {"frame_id": frame_id} for frame_id, message in frames)
+    ticks = [
+        trade | {"tick_ts": instant(trade["raw_timestamp"] // 1000)}
+        for trade in trades
+        if is_tick(trade) and trade["code"] in listed
+    ]
     return alerts_of(review_all(ticks), "frame_id code trade_price trade_volume raw_timestamp tick_ts")
 
 
@@ -422,7 +438,8 @@ def stream_idle_reset_detector(data_dir: str) -> Iterator[dict]:
                 stretches.append([])
             stretches[-1].append(tick)
         for stretch in stretches:
-            yield {"code": code, "first_seq": stretch[0]["seq"], "last_seq": stretch[-1]["seq"]} | _alert_counts(review(stretch))
+            extent = {"code": code, "first_seq": stretch[0]["seq"], "last_seq": stretch[-1]["seq"]}
+            yield extent | _alert_counts(review(stretch))
 
 
 def stream_event_time_detector(data_dir: str) -> Iterator[dict]:

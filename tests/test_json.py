@@ -69,8 +69,9 @@ def test_single_line_unescapes_only_what_is_not_ascii(spark):
 def test_the_quick_look_passes_no_record_that_decoding_rejects(spark):
     tick = {"code": "KRW-A", "trade_price": 10.5, "trade_volume": 0.25, "raw_timestamp": 1_000, "timestamp": 1}
     plain, dice = json.dumps(tick).encode(), random.Random(3)
+    intruders = [b"", b"0", b'"', b"\\", b".", b"e999", b"\xff", b"\n", b"}"]
     damaged = [
-        plain[:place] + dice.choice([b"", b"0", b'"', b"\\", b".", b"e999", b"\xff", b"\n", b"}"]) + plain[place + cut :]
+        plain[:place] + dice.choice(intruders) + plain[place + cut :]
         for place in range(len(plain) + 1)
         for cut in (0, 0, 1, 1, 3)
     ]

@@ -23,7 +23,7 @@ def table_of(frame, index: str) -> pd.DataFrame:
 
 def test_triage_ranks_held_out_alerts_without_seeing_their_verdicts(spark, sample_dir):
     alerts = read_table(spark, sample_dir, "alert_history")
-    verdicts = pd.Series({alert["alert_id"]: alert["useful"] for alert in brute_force.table(sample_dir, "alert_history")})
+    verdicts = pd.Series({row["alert_id"]: row["useful"] for row in brute_force.table(sample_dir, "alert_history")})
     scored = table_of(score_alerts(alerts), "alert_id")
     judged = verdicts.dropna().index
     learnt = len(judged) * 7 // 10
@@ -73,6 +73,7 @@ def test_regimes_find_planted_turbulence_and_invent_none(spark):
     hours = rows_of(find_regimes(spark.createDataFrame(ticks, SCHEMAS["tick_history"])))
     turbulent = [hour for hour in hours if hour["regime"] == "turbulent"]
     assert len(hours) == 3 * 24
-    assert {(hour["code"], hour["start_ms"] // HOUR_MS) for hour in turbulent} == {("KRW-STORM", h) for h in stormy_hours}
+    assert {hour["code"] for hour in turbulent} == {"KRW-STORM"}
+    assert {hour["start_ms"] // HOUR_MS for hour in turbulent} == stormy_hours
     assert all(hour["pct_limit"] == pytest.approx(6 * 1.5, rel=0.2) for hour in turbulent)
     assert all(hour["pct_limit"] == 1.5 for hour in hours if hour["regime"] == "calm")

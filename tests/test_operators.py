@@ -161,4 +161,5 @@ def test_tiles_count_each_pair_of_series_once(spark):
     cells = [(code, slot, 1.0) for code in slots for slot in slots[code]]
     products = span_products(spark.createDataFrame(cells, "code string, slot bigint, value double"), codes_per_tile=4)
     shared = {(a, b): count for a, b, count in products.groupBy("code_a", "code_b").sum("shared").collect()}
-    assert shared == {(a, b): len(slots[a] & slots[b]) for a, b in combinations(sorted(slots), 2) if slots[a] & slots[b]}
+    expected = {(a, b): len(slots[a] & slots[b]) for a, b in combinations(sorted(slots), 2)}
+    assert shared == {pair: count for pair, count in expected.items() if count}

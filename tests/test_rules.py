@@ -14,6 +14,7 @@ from tests.support import rows_of
 from tickwarden.detector.batch import detect_alerts
 from tickwarden.detector.rules import Buffers, Limits, judge
 from tickwarden.detector.stream import detect_in_stream, judge_rest, prejudge
+from tickwarden.operators.arrow_batches import pack, unpack
 from tickwarden.sources.replay import replay
 from tickwarden.streaming.job import Stage, StreamJob, to_parquet
 
@@ -115,8 +116,8 @@ def test_buffers_carry_the_rules_across_any_cuts(ticks, cuts, limits):
     buffers, judged = Buffers(), []
     for piece in pieces(ticks, cuts):
         prices, volumes = piece["trade_price"].to_numpy(), piece["trade_volume"].to_numpy()
-        buffers, volume_rates, price_rates = judge(buffers, prices, volumes, limits)
-        judged.append(piece.assign(volume_rate=volume_rates, price_rate=price_rates))
+        buffers, rates = judge(buffers, prices, volumes, limits)
+        judged.append(piece.assign(volume_rate=rates[:, 0], price_rate=rates[:, 1]))
         assert max(map(len, buffers)) <= limits.buffer_size
     assert_rates_are_right(pd.concat(judged), ticks, limits)
 
@@ -127,7 +128,9 @@ def test_slabs_judged_without_state_give_the_same_alerts(ticks, cuts, limits):
     condensed = []
     for slab in pieces(ticks, cuts):
         kept, prejudged = prejudge(pa.RecordBatch.from_pandas(slab), limits)
-        condensed.append(slab.take(kept).assign(**prejudged))
-    _, judged = judge_rest(Buffers(), pd.concat(condensed, ignore_index=True), limits)
+        condensed.append(pack(pa.record_batch(dict(slab.take(kept).items()) | prejudged)))
+    rows = unpack(condensed)
+    _, rates = judge_rest(Buffers(), rows, limits)
+    judged = rows.to_pandas().assign(volume_rate=rates[:, 0], price_rate=rates[:, 1])
     assert judged["ticks"].sum() == len(ticks)
     assert_rates_are_right(judged, ticks, limits)

@@ -11,7 +11,9 @@ from tests.support import configured, rows_of
 from tickwarden.sources.topics import NARROW_TOPIC, RAW_TOPIC, FolderTopics, from_kafka_rows, open_topics, to_kafka_rows
 from tickwarden.streaming.backlog import BacklogMonitor
 
-PUBLISHED = "topic string, record_offset bigint, partition_no int, record_rank int, record_key string, record_value string"
+PUBLISHED = (
+    "topic string, record_offset bigint, partition_no int, record_rank int, record_key string, record_value string"
+)
 
 
 def test_a_busy_key_is_written_by_many_tasks_and_still_read_in_order(spark, tmp_path):

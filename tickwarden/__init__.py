@@ -6,8 +6,9 @@ from pyspark import cloudpickle
 
 from tickwarden.detector.batch import detect_alerts
 from tickwarden.detector.rules import Limits
+from tickwarden.detector.stream import detect_in_stream
 
-__all__ = ["Limits", "detect_alerts"]
+__all__ = ["Limits", "detect_alerts", "detect_in_stream"]
 
 # Task functions travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,12 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwarden.detector.rules import Buffers, Limits, judge
+from tickwarden.detector.rules import Buffers, Limits, has_alert, judge
+from tickwarden.operators.arrow_batches import arrays
 from tickwarden.operators.grouping import Grouping
 from tickwarden.operators.scan import STATE, Scan, State, ordered_scan
 from tickwarden.sources.ticks import usable_ticks
 
-RATE_FIELDS = "volume_rate double, price_rate double"
+RATE_COLUMNS = ("volume_rate", "price_rate")
+RATE_FIELDS = ", ".join(f"{name} double" for name in RATE_COLUMNS)
 BUFFER_FIELDS = ", ".join(f"{name} array<double>" for name in Buffers._fields)
 LIMIT_COLUMNS = tuple(field.name for field in fields(Limits))
 
@@ -39,13 +41,10 @@ def judge_ticks(
     def step(state: State | None, batch: pa.RecordBatch):
         own_limits = limits or Limits(*(batch[name][0].as_py() for name in LIMIT_COLUMNS))
         before = Buffers(*(state or ()))
-        prices, volumes = batch["trade_price"].to_numpy(), batch["trade_volume"].to_numpy()
-        after, volume_rates, price_rates = judge(before, prices, volumes, own_limits)
+        after, rates = judge(before, *arrays(batch, "trade_price", "trade_volume"), own_limits)
         is_warm_up = np.arange(len(batch)) + len(before.prices) < own_limits.buffer_size
-        picked = np.flatnonzero(~np.isnan(volume_rates) | ~np.isnan(price_rates) | (is_warm_up & keep_warm_up))
-        added = {"volume_rate": volume_rates[picked], "price_rate": price_rates[picked]}
-        added = {name: np.ma.masked_where(np.isnan(rates), rates) for name, rates in added.items()}
-        return after, picked, added | {"is_warm_up": is_warm_up[picked]}
+        picked = np.flatnonzero(has_alert(rates) | (is_warm_up & keep_warm_up))
+        return after, picked, rate_columns(rates[picked]) | {"is_warm_up": is_warm_up[picked]}
 
     added_fields = f"{RATE_FIELDS}, is_warm_up boolean" if keep_warm_up else RATE_FIELDS
     start = None if buffers is None else buffers.withColumn(STATE, F.array(*Buffers._fields))
@@ -53,6 +52,11 @@ def judge_ticks(
     return ordered_scan(usable_ticks(ticks), grouping, order, step, added_fields, run_up=run_up, start=start)
 
 
+def rate_columns(rates: np.ndarray) -> dict[str, pa.Array]:
+    """The rates that `judge` returns as the `RATE_FIELDS`, with null for no alert."""
+    return {name: pa.array(column, from_pandas=True) for name, column in zip(RATE_COLUMNS, rates.T)}
+
+
 def buffer_columns() -> list[Column]:
     """The three buffers, by name, from the final states of `judge_ticks`."""
     return [F.col(STATE)[position].alias(name) for position, name in enumerate(Buffers._fields)]
@@ -61,7 +65,7 @@ def buffer_columns() -> list[Column]:
 def one_row_per_alert(judged: DataFrame) -> DataFrame:
     """Turn `volume_rate` and `price_rate` into rows of `alert_type` and `rate`, a tick's volume alert first."""
     alerts = judged.selectExpr("*", "stack(2, 'volume', volume_rate, 'price', price_rate) AS (alert_type, rate)")
-    return alerts.where(F.isnotnull("rate")).drop("volume_rate", "price_rate")
+    return alerts.where(F.isnotnull("rate")).drop(*RATE_COLUMNS)
 
 
 def detect_alerts(ticks: DataFrame, order: Sequence[str] = ("seq",), limits: Limits | None = Limits()) -> DataFrame:

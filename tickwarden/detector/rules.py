@@ -125,10 +125,8 @@ def settle_spikes(
     return latest(baseline, volumes[done:], size), Spikes(positions, *statistics, is_alert)
 
 
-def judge(
-    buffers: Buffers, prices: np.ndarray, volumes: np.ndarray, limits: Limits
-) -> tuple[Buffers, np.ndarray, np.ndarray]:
-    """Apply both rules. Returns the new buffers and each tick's volume and price rate, NaN without an alert."""
+def judge(buffers: Buffers, prices: np.ndarray, volumes: np.ndarray, limits: Limits) -> tuple[Buffers, np.ndarray]:
+    """Apply both rules. Returns the new buffers and per tick a row of volume and price rate, NaN without an alert."""
     size = limits.buffer_size
     mean_volumes = trailing_means(buffers.volume_history, volumes, size)
     baseline, spikes = settle_spikes(buffers.volume_baseline, volumes, mean_volumes, limits)
@@ -139,4 +137,9 @@ def judge(
     price_rates = np.where(np.abs(deviations) >= limits.pct_limit, deviations, np.nan)
 
     after = Buffers(latest(buffers.prices, prices, size), latest(buffers.volume_history, volumes, size), baseline)
-    return after, volume_rates, price_rates
+    return after, np.column_stack([volume_rates, price_rates])
+
+
+def has_alert(rates: np.ndarray) -> np.ndarray:
+    """Which of the judged ticks raise at least one alert."""
+    return ~np.isnan(rates).all(axis=1)

@@ -10,44 +10,66 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from tickwarden.detector.batch import BUFFER_FIELDS, RATE_FIELDS, one_row_per_alert
-from tickwarden.detector.rules import Buffers, Limits, judge, spike_positions, trailing_means
-from tickwarden.operators.keyed_state import condense_slabs, fold_with_state
+from tickwarden.detector.batch import BUFFER_FIELDS, RATE_COLUMNS, RATE_FIELDS, one_row_per_alert, rate_columns
+from tickwarden.detector.rules import Buffers, Limits, has_alert, judge, spike_positions, trailing_means
+from tickwarden.operators.arrow_batches import arrays
+from tickwarden.operators.keyed_state import stateful_scan
+from tickwarden.sources.ticks import usable_ticks
 
-# `ticks` counts a row and the quiet ticks dropped before it; `handover` is the three buffers end to end.
-PREJUDGED_FIELDS = f"{RATE_FIELDS}, is_judged boolean, ticks bigint, handover array<double>"
+
+def detect_in_stream(
+    ticks: DataFrame, order: Sequence[str], limits: Limits = Limits(), starting_buffers: DataFrame | None = None
+) -> DataFrame:
+    """One row per alert: the tick's columns, `alert_type` and `rate`. A code's alerts come out of one task.
+
+    Micro-batches must follow each other in `order`, whose first column is an id or offset; the result
+    is then that of `detect_alerts`. `starting_buffers` is a stream of `code` and the three buffers
+    whose rows all come in the first micro-batch.
+    """
+
+    def update(state: tuple | None, rows: pa.RecordBatch):
+        buffers, rates = judge_rest(Buffers(*(state or ())), rows, limits)
+        alerting = np.flatnonzero(has_alert(rates))
+        return tuple(buffers), alerting, rate_columns(rates[alerting])
+
+    judged = stateful_scan(
+        usable_ticks(ticks),
+        ["code"],
+        order,
+        lambda slab: prejudge(slab, limits),
+        update,
+        added_fields=RATE_FIELDS,
+        state_fields=BUFFER_FIELDS,
+        start=starting_buffers,
+    )
+    return one_row_per_alert(judged)
 
 
 def prejudge(slab: pa.RecordBatch, limits: Limits, breaks: Sequence[int] = ()) -> tuple[np.ndarray, dict]:
     """Judge those of a code's consecutive ticks that no earlier tick can affect, and drop the quiet ones.
 
-    Returns the positions of the ticks kept and their `PREJUDGED_FIELDS`. `breaks` are the places at
-    which the buffers may yet turn out to be emptied.
+    Returns the positions of the ticks kept, and for each: its rates if it `is_judged`; `ticks`, which
+    counts it and those dropped before it; and on the last of a judged run the `handover`, the three
+    buffers end to end. `breaks` are the places at which the buffers may yet turn out to be emptied.
     """
-    count = len(slab)
-    prices, volumes = slab["trade_price"].to_numpy(), slab["trade_volume"].to_numpy()
-    volume_rates, price_rates = np.full((2, count), np.nan)
+    count, (prices, volumes) = len(slab), arrays(slab, "trade_price", "trade_volume")
+    rates = np.full((count, len(RATE_COLUMNS)), np.nan)
     is_judged, is_last, handovers = np.zeros(count, bool), np.zeros(count, bool), np.empty(count, object)
     for begin, end in pairwise([0, *breaks, count]):
         settled = begin + _end_of_first_calm(volumes[begin:end], limits)
         if settled < end:
             calm, rest = slice(settled - limits.buffer_size, settled), slice(settled, end)
             known = Buffers(prices[calm], volumes[calm], volumes[calm])
-            after, volume_rates[rest], price_rates[rest] = judge(known, prices[rest], volumes[rest], limits)
+            after, rates[rest] = judge(known, prices[rest], volumes[rest], limits)
             is_judged[rest], is_last[end - 1], handovers[end - 1] = True, True, np.concatenate(after)
-    kept = np.flatnonzero(~is_judged | is_last | ~np.isnan(volume_rates) | ~np.isnan(price_rates))
-    return kept, {
-        "volume_rate": volume_rates[kept],
-        "price_rate": price_rates[kept],
+    kept = np.flatnonzero(~is_judged | is_last | has_alert(rates))
+    return kept, rate_columns(rates[kept]) | {
         "is_judged": is_judged[kept],
         "ticks": np.diff(kept, prepend=-1),
-        "handover": handovers[kept],
+        "handover": pa.array(handovers[kept], pa.list_(pa.float64())),
     }
 
 
@@ -63,56 +85,20 @@ def _end_of_first_calm(volumes: np.ndarray, limits: Limits) -> int:
 
 
 def judge_rest(
-    buffers: Buffers, rows: pd.DataFrame, limits: Limits, restarts: Sequence[int] = ()
-) -> tuple[Buffers, pd.DataFrame]:
+    buffers: Buffers, rows: pa.RecordBatch, limits: Limits, restarts: Sequence[int] = ()
+) -> tuple[Buffers, np.ndarray]:
     """Judge the ticks that `prejudge` left open, emptying the buffers at the `restarts`.
 
-    Returns the final buffers, as lists, and the rows with all their rates.
+    Returns the final buffers, as lists, and the rates of all the rows.
     """
-    prices, volumes, is_judged = (rows[name].to_numpy() for name in ("trade_price", "trade_volume", "is_judged"))
-    volume_rates, price_rates = (rows[name].to_numpy(copy=True) for name in ("volume_rate", "price_rate"))
+    prices, volumes, is_judged = arrays(rows, "trade_price", "trade_volume", "is_judged")
+    rates, handovers = np.column_stack(arrays(rows, *RATE_COLUMNS)), rows["handover"]
     buffers_at = {0: buffers}
-    for place, handover in rows["handover"].dropna().items():
-        buffers_at[place + 1] = Buffers(*np.split(np.asarray(handover), len(Buffers._fields)))
+    for place, handover in zip(np.flatnonzero(handovers.is_valid()), handovers.drop_null()):
+        buffers_at[place + 1] = Buffers(*handover.values.to_numpy().reshape(len(Buffers._fields), -1))
     buffers_at |= dict.fromkeys(restarts, Buffers())
     for begin, end in pairwise([*sorted(buffers_at), len(rows)]):
         buffers, run = buffers_at[begin], begin + np.flatnonzero(~is_judged[begin:end])
         if len(run):
-            buffers, volume_rates[run], price_rates[run] = judge(buffers, prices[run], volumes[run], limits)
-    as_lists = Buffers(*(np.asarray(values).tolist() for values in buffers))
-    return as_lists, rows.assign(volume_rate=volume_rates, price_rate=price_rates)
-
-
-def has_alert(rows: pd.DataFrame) -> pd.Series:
-    """Which judged rows raise at least one alert."""
-    return rows["volume_rate"].notna() | rows["price_rate"].notna()
-
-
-def detect_in_stream(
-    ticks: DataFrame, order: Sequence[str], limits: Limits = Limits(), starting_buffers: DataFrame | None = None
-) -> DataFrame:
-    """One row per alert: the tick's columns, `alert_type` and `rate`. A code's alerts come out of one task.
-
-    Micro-batches must follow each other in `order`, whose first column is an id or offset; the result
-    is then that of `detect_alerts`. `starting_buffers` is a stream of `code` and the three buffers
-    whose rows all come in the first micro-batch.
-    """
-
-    def update(state: tuple | None, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
-        buffers, judged = judge_rest(Buffers(*(state or ())), rows, limits)
-        return tuple(buffers), judged[has_alert(judged)]
-
-    rows = condense_slabs(ticks, ["code"], order, lambda slab: prejudge(slab, limits), PREJUDGED_FIELDS)
-    sequence = list(order)
-    if starting_buffers is not None:
-        seeds = starting_buffers.select("code", F.concat(*Buffers._fields).alias("handover"))
-        rows = rows.unionByName(seeds, allowMissingColumns=True).withColumn("is_tick", F.isnotnull("ticks"))
-        rows, sequence = rows.fillna({"is_judged": True, **dict.fromkeys(order, 0)}), ["is_tick", *order]
-
-    # pandas turns integer columns with nulls into floats, so those that are only carried along travel as text.
-    carried = [f for f in ticks.schema if isinstance(f.dataType, IntegralType) and f.name not in order]
-    rows = rows.withColumns({field.name: F.col(field.name).cast("string") for field in carried})
-    output_fields = rows.select(*ticks.columns, "volume_rate", "price_rate").schema.toNullable()
-    judged = fold_with_state(rows, ["code"], sequence, update, output_fields, BUFFER_FIELDS)
-    restored = judged.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in carried})
-    return one_row_per_alert(restored)
+            buffers, rates[run] = judge(buffers, prices[run], volumes[run], limits)
+    return Buffers(*(np.asarray(values).tolist() for values in buffers)), rates

@@ -1,6 +1,6 @@
 """Small helpers for the Arrow batches that tasks work on."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -24,3 +24,23 @@ def extended(batch: pa.RecordBatch, added: pa.Schema, values: Mapping[str, Seque
         for field in added
     ]
     return pa.record_batch([*batch.columns, *columns], names=[*batch.schema.names, *added.names])
+
+
+def arrays(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """The named columns as NumPy arrays that may be changed."""
+    return [batch[name].to_numpy(zero_copy_only=False, writable=True) for name in names]
+
+
+def pack(batch: pa.RecordBatch) -> bytes:
+    """The batch as a single value, in Arrow's stream format."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: Iterable[bytes]) -> pa.RecordBatch:
+    """Packed batches joined into one."""
+    table = pa.concat_tables(pa.ipc.open_stream(value).read_all() for value in packed)
+    [batch] = table.combine_chunks().to_batches()
+    return batch

@@ -1,7 +1,8 @@
 """Ordered, stateful work on a stream, in two steps so that a busy key does not hold up a micro-batch.
 
-State belongs to one task per key. `condense_slabs` runs first, in parallel over slabs of a key's
-rows, and does all that needs no state; `fold_with_state` then sees only what is left.
+State belongs to one task per key. Before that task, a key's rows are cut into slabs, fixed ranges of
+an id or offset, which are sorted and condensed in parallel by all the work that needs no state. The
+key's own task then sees only what is left of each slab.
 """
 
 import warnings
@@ -18,65 +19,78 @@ from pyspark.sql.types import StructType
 
 from tickwarden import settings
 from tickwarden.functions.numbers import floor_div
-from tickwarden.operators.arrow_batches import equal_runs, extended
+from tickwarden.operators.arrow_batches import equal_runs, extended, pack, unpack
 
-# Consecutive rows of one key -> (positions of the rows to keep, their new columns)
+# Consecutive rows of one key -> (positions of the rows to keep, further columns for `Update` to use)
 Condense = Callable[[pa.RecordBatch], tuple[np.ndarray, Mapping[str, Sequence]]]
-# (the key's state or None, its next rows in order) -> (new state, rows to emit)
-Update = Callable[[tuple | None, pd.DataFrame], tuple[tuple, pd.DataFrame]]
+# (the key's state or None, its condensed rows in order) -> (new state, positions of rows to emit, their new columns)
+Update = Callable[[tuple | None, pa.RecordBatch], tuple[tuple, np.ndarray, Mapping[str, Sequence]]]
 
 # Keys travel to Python in this many lanes per slab, since a call per key costs more than a quiet key's rows.
 _LANES = 32
 
 
-def condense_slabs(
-    stream: DataFrame, keys: Sequence[str], order: Sequence[str], condense: Condense, added_fields: str
-) -> DataFrame:
-    """Replace each slab of a key's consecutive rows by what `condense` keeps of it, with `added_fields`.
-
-    A slab is a fixed range of the first `order` column, an id or offset, which bounds its size.
-    """
-    columns, added = stream.columns, StructType.fromDDL(added_fields)
-    added_types, sort_keys = to_arrow_schema(added), [(name, "ascending") for name in (*keys, *order)]
-
-    def condense_lane(lane: pa.Table) -> pa.Table:
-        condensed = []
-        for batch in lane.select(columns).combine_chunks().sort_by(sort_keys).to_batches():
-            for slab in equal_runs(batch, keys):
-                kept, values = condense(slab)
-                condensed.append(extended(slab.take(kept), added_types, values))
-        return pa.Table.from_batches(condensed).combine_chunks()
-
-    slab = floor_div(order[0], settings.slab_rows(stream.sparkSession))
-    lanes = stream.withColumns({"_slab": slab, "_lane": F.pmod(F.xxhash64(*keys), F.lit(_LANES))})
-    schema = StructType([*stream.schema, *added]).toNullable()
-    return lanes.groupBy("_lane", "_slab").applyInArrow(condense_lane, schema)
-
-
-def fold_with_state(
+def stateful_scan(
     stream: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    condense: Condense,
     update: Update,
-    output_fields: StructType | str,
+    *,
+    added_fields: str,
     state_fields: str,
+    start: DataFrame | None = None,
 ) -> DataFrame:
-    """Give each key's rows of a micro-batch to `update`, in order, and keep its state in the checkpoint."""
-    schema = StructType.fromDDL(output_fields) if isinstance(output_fields, str) else output_fields
-    names = schema.names
+    """The rows that `update` emits, with its `added_fields`. Each key's state is kept in the checkpoint.
 
-    def fold(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    Micro-batches must follow each other in `order`, whose first column is an id or offset. `start` is
+    a stream of keys and the `state_fields` they begin with, all of it in the first micro-batch.
+    """
+    columns, added = stream.columns, StructType.fromDDL(added_fields)
+    added_types, state_names = to_arrow_schema(added), StructType.fromDDL(state_fields).names
+
+    def advance(key: tuple, parts: Iterator[pd.DataFrame], stored: GroupState) -> Iterator[pd.DataFrame]:
         # Spark pads the output with all-null frames, and pandas would warn of that in every task.
         warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
-        rows = pd.concat(parts, ignore_index=True)
-        in_order = rows.take(np.lexsort([rows[name] for name in reversed(order)])).reset_index(drop=True)
-        carried, output = update(state.getOption, in_order)
-        state.update(carried)
-        if len(output):
-            yield output[names]
-
-    by_key = stream.groupBy(*keys)
-    return by_key.applyInPandasWithState(fold, schema, state_fields, "append", GroupStateTimeout.NoTimeout)
+        state, packed = stored.getOption, {}
+        for part in parts:
+            for place, (number, slab) in enumerate(zip(part["_slab"], part["_rows"])):
+                if slab is not None:
+                    packed[number] = slab
+                elif state is None:
+                    state = tuple(part[name].iloc[place].tolist() for name in state_names)
+        picked = ()
+        if packed:
+            rows = unpack(packed[number] for number in sorted(packed))
+            state, picked, values = update(state, rows)
+        stored.update(state)
+        if len(picked):
+            yield extended(rows.select(columns).take(picked), added_types, values).to_pandas(integer_object_nulls=True)
+
+    slabs = _condensed_slabs(stream, keys, order, condense)
+    if start is not None:
+        slabs = slabs.unionByName(start.selectExpr(*keys, "0L AS _slab", *state_names), allowMissingColumns=True)
+    output_fields = StructType([*stream.schema, *added]).toNullable()
+    by_key = slabs.groupBy(*keys)
+    return by_key.applyInPandasWithState(advance, output_fields, state_fields, "append", GroupStateTimeout.NoTimeout)
+
+
+def _condensed_slabs(stream: DataFrame, keys: Sequence[str], order: Sequence[str], condense: Condense) -> DataFrame:
+    """One row per key and `_slab`. What is left of the slab is packed into `_rows`, so that it stays in order."""
+    columns, sort_keys = stream.columns, [(name, "ascending") for name in (*keys, *order)]
+
+    def condense_lane(lane: pa.Table) -> pa.Table:
+        [in_order], slabs = lane.sort_by(sort_keys).combine_chunks().to_batches(), []
+        for slab in equal_runs(in_order, keys):
+            kept, values = condense(slab)
+            left = pa.record_batch({**dict(zip(columns, slab.select(columns).take(kept).columns)), **values})
+            slabs.append(slab.select([*keys, "_slab"])[:1].append_column("_rows", pa.array([pack(left)])))
+        return pa.Table.from_batches(slabs).combine_chunks()
+
+    slab_number = floor_div(order[0], settings.slab_rows(stream.sparkSession))
+    lanes = stream.withColumns({"_slab": slab_number, "_lane": F.pmod(F.xxhash64(*keys), F.lit(_LANES))})
+    fields = StructType([*(stream.schema[name] for name in keys), *StructType.fromDDL("_slab bigint, _rows binary")])
+    return lanes.groupBy("_lane", "_slab").applyInArrow(condense_lane, fields.toNullable())
 
 
 def newest_before(times: np.ndarray, carried: int | None) -> np.ndarray:

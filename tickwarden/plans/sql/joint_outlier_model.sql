@@ -1,5 +1,6 @@
 WITH points AS (
-    SELECT seq, code, ln(trade_price / lag(trade_price) OVER (PARTITION BY code ORDER BY seq)) AS x, ln(trade_volume) AS y
+    SELECT seq, code, ln(trade_price / lag(trade_price) OVER (PARTITION BY code ORDER BY seq)) AS x,
+           ln(trade_volume) AS y
     FROM $usable_ticks
     WHERE trade_price > 0 AND trade_volume > 0
     QUALIFY x IS NOT NULL

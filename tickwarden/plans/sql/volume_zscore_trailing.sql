@@ -1,5 +1,7 @@
 WITH buffered AS (
-    SELECT *, list(trade_volume) OVER (PARTITION BY code ORDER BY seq ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS previous
+    SELECT *,
+           list(trade_volume) OVER (PARTITION BY code ORDER BY seq
+                                    ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS previous
     FROM $usable_ticks
 )
 SELECT seq, code, list_median(previous) AS median_volume, list_mad(previous) AS mad_volume,

@@ -1,12 +1,12 @@
 """A pause after each notification, so that a single move does not flood the chat."""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.functions.times import MINUTE_MS
-from tickwarden.operators.keyed_state import condense_slabs, fold_with_state, newest_before
+from tickwarden.operators.arrow_batches import arrays
+from tickwarden.operators.keyed_state import newest_before, stateful_scan
 from tickwarden.streaming.job import Stage, StreamJob, to_parquet
 
 PAUSE_MS = 5 * MINUTE_MS
@@ -23,24 +23,29 @@ def cooldown_job(alerts: DataFrame, output: str, pause_ms: int = PAUSE_MS) -> St
     if pause_ms <= 0:
         raise ValueError(f"pause_ms must be positive, not {pause_ms}")
 
-    def update(state: tuple | None, leaders: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
+    def update(state: tuple | None, leaders: pa.RecordBatch):
+        ids, times, counts, through_ids = arrays(leaders, "alert_id", "raw_timestamp", "alerts", "through_id")
         last_id, last_sent_ms, held = state or (None, None, 0)
         # The next alert to pass is the first to reach the end of the pause: a search in the running maximum.
-        newest, sent = np.maximum.accumulate(leaders["raw_timestamp"].to_numpy()), []
+        newest, passing = np.maximum.accumulate(times), []
         while last_sent_ms is None or last_sent_ms + pause_ms <= int(newest[-1]):
-            sent.append(0 if last_sent_ms is None else int(np.searchsorted(newest, last_sent_ms + pause_ms)))
-            last_sent_ms = int(newest[sent[-1]])
+            passing.append(0 if last_sent_ms is None else int(np.searchsorted(newest, last_sent_ms + pause_ms)))
+            last_sent_ms = int(newest[passing[-1]])
         # The copies of one alert may straddle two micro-batches, and then it has been counted already.
-        counted_twice = int(leaders["alert_id"].iloc[0] == last_id)
-        places = np.append(0, leaders["alerts"].cumsum())
-        between = np.diff([counted_twice - 1 - held, *places[sent], places[-1]]) - 1
-        state = int(leaders["through_id"].iloc[-1]), last_sent_ms, int(between[-1])
-        return state, leaders.take(sent).assign(held_before=between[:-1])
-
-    keys = ["code", "alert_type"]
-    complete = alerts.select("alert_id", *keys, "raw_timestamp").dropna()
-    leaders = condense_slabs(complete, keys, ["alert_id"], _keep_leaders, "alerts bigint, through_id bigint")
-    sent = fold_with_state(leaders, keys, ["alert_id"], update, _SENT_FIELDS, _STATE_FIELDS)
+        counted_twice = int(ids[0] == last_id)
+        places = np.append(0, np.cumsum(counts))
+        between = np.diff([counted_twice - 1 - held, *places[passing], places[-1]]) - 1
+        return (int(through_ids[-1]), last_sent_ms, int(between[-1])), passing, {"held_before": between[:-1]}
+
+    sent = stateful_scan(
+        alerts.select("alert_id", "code", "alert_type", "raw_timestamp").dropna(),
+        ["code", "alert_type"],
+        ["alert_id"],
+        _keep_leaders,
+        update,
+        added_fields="held_before bigint",
+        state_fields=_STATE_FIELDS,
+    )
     return StreamJob(alerts.sparkSession, [Stage("cooldown", to_parquet(sent, f"{output}/sent"))])
 
 

@@ -1,16 +1,16 @@
 """A detector that forgets a code's buffers after a long silence, so that an outage causes no false alerts."""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.detector.batch import BUFFER_FIELDS, RATE_FIELDS, one_row_per_alert
-from tickwarden.detector.rules import Buffers, Limits
-from tickwarden.detector.stream import PREJUDGED_FIELDS, has_alert, judge_rest, prejudge
+from tickwarden.detector.batch import BUFFER_FIELDS, RATE_FIELDS, one_row_per_alert, rate_columns
+from tickwarden.detector.rules import Buffers, Limits, has_alert
+from tickwarden.detector.stream import judge_rest, prejudge
 from tickwarden.functions.times import MINUTE_MS
-from tickwarden.operators.keyed_state import condense_slabs, fold_with_state, lies_beyond, newest_before
+from tickwarden.operators.arrow_batches import arrays
+from tickwarden.operators.keyed_state import lies_beyond, newest_before, stateful_scan
 from tickwarden.sources.ticks import timed_ticks
 from tickwarden.streaming.job import Stage, StreamJob, to_parquet
 
@@ -19,10 +19,8 @@ IDLE_MS = 30 * MINUTE_MS
 _TICK_COLUMNS = ("seq", "code", "trade_price", "trade_volume", "raw_timestamp")
 # The log holds the alerting ticks, and the last tick of each stretch in each micro-batch. `first_seq`
 # names the stretch, and `stretch_ticks` counts its ticks up to this one.
-_LOG_FIELDS = (
-    "seq bigint, code string, trade_price double, trade_volume double, raw_timestamp bigint, "
-    f"{RATE_FIELDS}, first_seq bigint, stretch_ticks bigint"
-)
+_ADDED_FIELDS = f"{RATE_FIELDS}, first_seq bigint, stretch_ticks bigint"
+_LOG_FIELDS = f"seq bigint, code string, trade_price double, trade_volume double, raw_timestamp bigint, {_ADDED_FIELDS}"
 _STATE_FIELDS = f"newest_ms bigint, first_seq bigint, stretch_ticks bigint, {BUFFER_FIELDS}"
 
 
@@ -39,22 +37,24 @@ def idle_reset_job(archive: DataFrame, output: str, limits: Limits = Limits(), i
         kept, prejudged = prejudge(slab, limits, gaps)
         return kept, prejudged | {"newest_ms": np.maximum.accumulate(times)[kept]}
 
-    def update(state: tuple | None, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
-        newest_ms, first_seq, ticks, *buffers = state or (None, int(rows["seq"][0]), 0)
-        earlier = newest_before(rows["newest_ms"].to_numpy(), newest_ms)
-        restarts = lies_beyond(rows["raw_timestamp"].to_numpy(), earlier, idle_ms) & ~rows["is_judged"].to_numpy()
-        buffers, judged = judge_rest(Buffers(*buffers), rows, limits, np.flatnonzero(restarts))
+    def update(state: tuple | None, rows: pa.RecordBatch):
+        seqs, times, newest, is_judged, ticks = arrays(rows, "seq", "raw_timestamp", "newest_ms", "is_judged", "ticks")
+        newest_ms, first_seq, ticks_so_far, *buffers = state or (None, seqs[0], 0)
+        earlier = newest_before(newest, newest_ms)
+        restarts = lies_beyond(times, earlier, idle_ms) & ~is_judged
+        buffers, rates = judge_rest(Buffers(*buffers), rows, limits, np.flatnonzero(restarts))
 
-        stretch, counted = np.cumsum(restarts), rows["ticks"].to_numpy().cumsum()
-        first_seqs = np.concatenate([[first_seq], rows["seq"].to_numpy()[restarts]])[stretch]
-        stretch_ticks = counted - np.concatenate([[-ticks], counted[restarts] - 1])[stretch]
-        logged = judged.assign(first_seq=first_seqs, stretch_ticks=stretch_ticks)
-        state = int(max(earlier[-1], rows["newest_ms"].max())), int(first_seqs[-1]), int(stretch_ticks[-1]), *buffers
-        return state, logged[has_alert(logged) | np.append(restarts[1:], True)]
+        stretch, counted = np.cumsum(restarts), np.cumsum(ticks)
+        first_seqs = np.append(first_seq, seqs[restarts])[stretch]
+        stretch_ticks = counted - np.append(-ticks_so_far, counted[restarts] - 1)[stretch]
+        logged = np.flatnonzero(has_alert(rates) | np.append(restarts[1:], True))
+        added = rate_columns(rates[logged]) | {"first_seq": first_seqs[logged], "stretch_ticks": stretch_ticks[logged]}
+        return (int(max(earlier[-1], newest[-1])), int(first_seqs[-1]), int(stretch_ticks[-1]), *buffers), logged, added
 
     ticks = timed_ticks(archive).select(*_TICK_COLUMNS)
-    condensed = condense_slabs(ticks, ["code"], ["seq"], condense, f"newest_ms bigint, {PREJUDGED_FIELDS}")
-    log = fold_with_state(condensed, ["code"], ["seq"], update, _LOG_FIELDS, _STATE_FIELDS)
+    log = stateful_scan(
+        ticks, ["code"], ["seq"], condense, update, added_fields=_ADDED_FIELDS, state_fields=_STATE_FIELDS
+    )
     return StreamJob(archive.sparkSession, [Stage("idle-reset", to_parquet(log, f"{output}/log"))])
 
 

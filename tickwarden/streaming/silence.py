@@ -1,13 +1,13 @@
 """Silences: periods in which a code sent nothing, and in which the rules therefore saw nothing."""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.functions.times import MINUTE_MS
-from tickwarden.operators.keyed_state import condense_slabs, fold_with_state, lies_beyond, newest_before
+from tickwarden.operators.arrow_batches import arrays
+from tickwarden.operators.keyed_state import lies_beyond, newest_before, stateful_scan
 from tickwarden.storage.files import Location
 from tickwarden.streaming.job import Stage, StreamJob, to_parquet
 
@@ -26,15 +26,17 @@ def silence_job(archive: DataFrame, output: str, silence_ms: int = SILENCE_MS) -
         openers = np.append(0, np.flatnonzero(lies_beyond(times, newest_before(times, None), silence_ms)))
         return openers, {"newest_ms": np.maximum.reduceat(times, openers)}
 
-    def update(state: tuple | None, rows: pd.DataFrame) -> tuple[tuple, pd.DataFrame]:
-        earlier = newest_before(rows["newest_ms"].to_numpy(), state[0] if state else None)
-        silences = rows.assign(from_ms=earlier).rename(columns={"raw_timestamp": "until_ms", "seq": "resumed_seq"})
-        newest_ms = int(max(earlier[-1], rows["newest_ms"].max()))
-        return (newest_ms,), silences[lies_beyond(rows["raw_timestamp"].to_numpy(), earlier, silence_ms)]
+    def update(state: tuple | None, openers: pa.RecordBatch):
+        times, newest = arrays(openers, "raw_timestamp", "newest_ms")
+        earlier = newest_before(newest, state[0] if state else None)
+        resuming = np.flatnonzero(lies_beyond(times, earlier, silence_ms))
+        return (int(max(earlier[-1], newest[-1])),), resuming, {"from_ms": earlier[resuming]}
 
     heard = archive.select("seq", "code", "raw_timestamp").dropna()
-    openers = condense_slabs(heard, ["code"], ["seq"], keep_openers, "newest_ms bigint")
-    silences = fold_with_state(openers, ["code"], ["seq"], update, _SILENCE_FIELDS, "newest_ms bigint")
+    resumed = stateful_scan(
+        heard, ["code"], ["seq"], keep_openers, update, added_fields="from_ms bigint", state_fields="newest_ms bigint"
+    )
+    silences = resumed.selectExpr("code", "from_ms", "raw_timestamp AS until_ms", "seq AS resumed_seq")
     return StreamJob(archive.sparkSession, [Stage(_STAGE, to_parquet(silences, f"{output}/silences"))])
 
 
