@@ -7,6 +7,7 @@ halted, or keep a frozen baseline for hundreds of ticks. Ids come in clusters wi
 import json
 import math
 import random
+import re
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -29,6 +30,8 @@ CODE_WEIGHTS = {
 }
 BROKEN_PAYLOADS = [None, "", " ", "[]", "{}", "17", "null", '"text"', "plain text", '{"code": "KRW-BUSY", "trade_pr']
 
+_EXTREME_TIMES = [-(2**63), -(2**63) + 70_000, -(10**15), 0, 10**17, 2**63 - 70_000, 2**63 - 1]
+_EXTREME_NUMBERS = [-1.7e308, -5e-324, 5e-324, 1e-200, 1e200, 1.7e308]
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -80,6 +83,28 @@ def write_all(folder: Path, seed: int = 7) -> None:
         write_table(folder, name, dice.sample(rows, len(rows)))
 
 
+def write_with_extremes(source_dir: str, folder: Path) -> None:
+    """Copy a data folder, putting the most extreme numbers and times into some rows, also within their JSON."""
+    dice = random.Random(13)
+
+    def in_json(text: bytes) -> bytes:
+        text = re.sub(rb'(stamp": )-?\d+', lambda found: b"%b%d" % (found[1], dice.choice(_EXTREME_TIMES)), text)
+        return re.sub(rb'(": )-?\d+\.\d+', lambda found: b"%b%r" % (found[1], dice.choice(_EXTREME_NUMBERS)), text)
+
+    def extreme(column: str, value: object) -> object:
+        if value is None or dice.random() > 0.03:
+            return value
+        if column in ("payload", "line_text", "record_value"):
+            return in_json(value) if isinstance(value, bytes) else in_json(value.encode()).decode()
+        if column == "raw_timestamp" or isinstance(value, datetime):
+            return dice.choice(_EXTREME_TIMES) // (2 if isinstance(value, datetime) else 1)
+        return dice.choice(_EXTREME_NUMBERS) if isinstance(value, float) else value
+
+    for name in SCHEMAS:
+        rows = pq.read_table(table_path(source_dir, name)).to_pylist()
+        write_table(folder, name, [{column: extreme(column, value) for column, value in row.items()} for row in rows])
+
+
 def at(epoch_ms: float) -> datetime:
     return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(milliseconds=epoch_ms)
 
@@ -212,6 +237,7 @@ def _reports(dice: random.Random) -> Iterator[dict]:
             "run_id": dice.choices([1, 2**40], [9, 1])[0],
             "topic": dice.choices(["raw_tickers", ""], [9, 1])[0],
             "code": dice.choice([None, *CODE_WEIGHTS]),
+            "sent_at": at(START_MS + place * 20_000 - place * 37 % 1_700 + 50) if place % 11 else None,
             "reported_at": at(START_MS + place * 20_000),
             "error_text": dice.choices([None, "", "timed out", "Ω", "😀"], [80, 1, 1, 1, 1])[0],
         }

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.awkward_tables import write_table
+from tests.awkward_tables import write_table, write_with_extremes
 from tests.plan_checks import AS_IF_HUGE, EXACT_PLANS, PLANS, check_plan
 from tests.support import configured, rows_of
 from tickwarden.sources.tables import SCHEMAS
@@ -16,6 +16,13 @@ def empty_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def extreme_dir(tmp_path_factory, awkward_dir) -> str:
+    folder = tmp_path_factory.mktemp("extreme")
+    write_with_extremes(awkward_dir, folder)
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", EXACT_PLANS)
 def test_on_the_sample_tables(side_by_side, sample_dir, name):
     assert side_by_side(lambda spark, name: check_plan(spark, name, sample_dir)) > 0
@@ -36,6 +43,11 @@ def test_on_empty_tables(side_by_side, empty_dir, name):
     assert len(rows) == (12 if name == "price_threshold_sweep" else 0)
 
 
+@pytest.mark.parametrize("name", PLANS)
+def test_extreme_values_stop_no_plan(side_by_side, extreme_dir, name):
+    assert side_by_side(lambda spark, name: PLANS[name](spark, extreme_dir).toArrow().num_rows) > 0
+
+
 def test_only_estimates_and_models_lack_an_exact_check():
     assert sorted(set(PLANS) - set(EXACT_PLANS)) == [
         "alert_triage_model",

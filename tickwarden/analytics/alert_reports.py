@@ -91,8 +91,7 @@ def latency(records: DataFrame, percentiles: Sequence[int] = (50, 95, 99)) -> Da
     """Exact percentiles of the time from trade to published alert, per topic, UTC day and alert type."""
 
     def summarise(delays: Histogram) -> list[int]:
-        ranks = [1, *((delays.size * percentile + 99) // 100 for percentile in percentiles), delays.size]
-        return [delays.size, *map(delays.at_rank, ranks)]
+        return [delays.size, *map(delays.at_percentile, (0, *percentiles, 100))]
 
     sent_ms = F.unix_millis("record_ts")
     dated = records.withColumn("record_date", utc_date(sent_ms))

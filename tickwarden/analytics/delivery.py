@@ -7,6 +7,9 @@ from tickwarden.functions.numbers import ceil_div
 from tickwarden.functions.times import HOUR_MS, truncate_instant
 from tickwarden.operators.blocks import with_row_number
 from tickwarden.operators.grouping import Grouping
+from tickwarden.operators.order_statistics import Histogram, order_statistics
+
+DELIVERY_TIMEOUT_MS = 1_500
 
 
 def progress_reports(reports: DataFrame, every: int = 1_000) -> DataFrame:
@@ -48,3 +51,21 @@ def hourly_failures(reports: DataFrame) -> DataFrame:
         F.count("failed_code").alias("failed_codes"),
         most_frequent["error_text"].alias("top_error"),
     )
+
+
+def acknowledgement_times(reports: DataFrame, timeout_ms: int = DELIVERY_TIMEOUT_MS) -> DataFrame:
+    """Per topic and UTC hour, how long the broker took to confirm its records, and how many took over the timeout.
+
+    A sender gives up on a record after the timeout, so times that creep towards it warn of lost ticks.
+    """
+
+    def summarise(waits: Histogram) -> tuple:
+        over_timeout = waits.without_lowest(lambda wait_ms: wait_ms <= timeout_ms).size
+        return waits.size, *map(waits.at_percentile, (50, 99, 100)), over_timeout
+
+    hourly = reports.withColumn("hour_start", truncate_instant("reported_at", HOUR_MS))
+    by_hour = Grouping.measure(hourly, "topic", "hour_start")
+    wait = (F.unix_millis("reported_at") - F.unix_millis("sent_at")).alias("wait_ms")
+    waits = hourly.where(F.isnull("error_text")).select("report_id", *by_hour.keys, wait).dropna().distinct()
+    fields = "delivered bigint, p50_ms bigint, p99_ms bigint, max_ms bigint, over_timeout bigint"
+    return order_statistics(by_hour.rereadable(waits), by_hour, "wait_ms", summarise, fields)

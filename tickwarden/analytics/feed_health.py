@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.json_values import STRING, json_type
-from tickwarden.functions.numbers import ceil_div, floor_div
+from tickwarden.functions.numbers import ceil_div, floor_div, max_of
 from tickwarden.functions.times import MINUTE_MS, from_file_stamp, truncate_instant
+from tickwarden.operators.blocks import with_running
+from tickwarden.operators.grouping import Grouping
 from tickwarden.operators.json_payloads import with_document, with_members
 from tickwarden.sources.ticks import TICK_IDENTITY, accepted, decode_messages, decode_narrow, is_snapshot, with_listing
 from tickwarden.storage.scratch import stage
@@ -46,6 +48,27 @@ def session_audit(frames: DataFrame, markets: DataFrame) -> DataFrame:
     )
 
 
+def reconnects(frames: DataFrame) -> DataFrame:
+    """Per feed connection but the first: how long the feed was unheard before it, or overlapped with it.
+
+    Trades in a `blind_ms` gap never reach the detector, and those in an overlap reach it twice.
+    """
+    sessions = frames.groupBy("session_id").agg(
+        F.min("received_at").alias("opened_at"), F.max("received_at").alias("closed_at")
+    )
+    # All connections form one series, which is cut into blocks like any busy key if it is long.
+    sessions = stage(sessions.withColumn("feed", F.lit(0)), "sessions")
+    heard = {"heard_until": max_of("closed_at")}
+    opened, closed, heard_until = map(F.unix_millis, ("opened_at", "closed_at", "heard_until"))
+    return (
+        with_running(sessions, Grouping.measure(sessions, "feed"), ["opened_at", "session_id"], heard)
+        .where(heard_until.isNotNull())
+        .withColumn("blind_ms", F.greatest(opened - heard_until, F.lit(0)))
+        .withColumn("overlap_ms", F.greatest(F.least(closed, heard_until) - opened, F.lit(0)))
+        .select("session_id", "opened_at", "closed_at", "blind_ms", "overlap_ms")
+    )
+
+
 def outages(records: DataFrame, min_gap_ms: int = MINUTE_MS) -> DataFrame:
     """The gaps of more than `min_gap_ms` in which no record at all was sent.
 

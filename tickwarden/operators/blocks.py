@@ -29,6 +29,8 @@ _MAX_BLOCKS = 100_000
 _ROWS_PER_OVERLAP_ROW = 16
 # Enough samples for an overlap of about the right length, and so for blocks of about the same size.
 _ROUGH_OVERLAP_SAMPLES = 32
+# At most one row in this many is sampled.
+_MIN_STRIDE = 4
 
 
 def split_into_blocks(
@@ -39,11 +41,12 @@ def split_into_blocks(
     Each block also gets copies of at least `overlap` rows directly before it, marked by `IS_OVERLAP`.
     With `roughly` that number is only likely, which takes a smaller sample.
     """
-    block_rows = max(grouping.busy_rows // _BLOCKS_PER_BUSY_KEY, grouping.total_rows // _MAX_BLOCKS, 2 * overlap)
+    block_rows = max(grouping.busy_rows // _BLOCKS_PER_BUSY_KEY, grouping.total_rows // _MAX_BLOCKS)
     # Samples are rows, so an overlap that spans this many samples holds at least this many rows.
     overlap_samples = min(overlap, _ROUGH_OVERLAP_SAMPLES) if roughly else overlap
-    stride = max(block_rows // _ROWS_PER_OVERLAP_ROW, overlap) // overlap_samples
-    samples_per_block = block_rows // stride
+    overlap_rows = max(block_rows // _ROWS_PER_OVERLAP_ROW, overlap)
+    stride = max(overlap_rows // overlap_samples, _MIN_STRIDE)
+    samples_per_block = max(block_rows // stride, 2 * overlap_samples)
     # Twice the blocks that the largest key should need. Were there more, the last block would take the rest.
     most_blocks = 2 * (grouping.largest_group // (samples_per_block * stride) + 1)
 
@@ -114,8 +117,7 @@ def _ranked_sample(placed: DataFrame, grouping: Grouping, stride: int) -> DataFr
     is_sampled = F.xxhash64(F.lit(grouping.total_rows), "_place") % stride == 0
     sample = placed.where(is_sampled).select(*grouping.keys, "_place")
     # A sample that is itself too large for one task is ranked block by block.
-    largest = grouping.largest_group // stride if stride > 1 else 0
-    sizes = replace(grouping, total_rows=grouping.total_rows // stride, largest_group=largest)
+    sizes = replace(grouping, total_rows=grouping.total_rows // stride, largest_group=grouping.largest_group // stride)
     return with_row_number(sizes.rereadable(sample), sizes, ["_place"], "_rank")
 
 

@@ -63,6 +63,10 @@ class Histogram:
         self.consulted[cell] = True
         return self.low[cell].item()
 
+    def at_percentile(self, percent: int) -> float | int:
+        """The least value that at least so many percent of the values do not exceed."""
+        return self.at_rank(max(1, (self.size * percent + 99) // 100))
+
     def median_and_mad(self) -> tuple[float, float]:
         """The median and the median absolute deviation; each is the mean of the middle two for an even count."""
         least, greatest = self._median_bounds(self.low, self.high)
@@ -117,7 +121,8 @@ def order_statistics(
     *key_fields, value_field = values.schema
     number = value_field.dataType.simpleString()
     added = StructType.fromDDL(f"{fields}, _low {number}, _high {number}, _rows bigint, _pieces bigint")
-    added_types = to_arrow_schema(added)
+    output_fields = StructType([*key_fields, *added]).toNullable()
+    added_types, output_types = to_arrow_schema(added), to_arrow_schema(output_fields)
     answer_names = [name for name in added.names if not name.startswith("_")]
 
     def answer_or_cells(group: pa.Table) -> pa.Table:
@@ -131,10 +136,10 @@ def order_statistics(
             outcome = {"_low": cells.low, "_high": cells.high, "_rows": cells.rows, "_pieces": pieces}
             count = len(pieces)
         key = group.select(keys).to_batches()[0].take(np.zeros(count, int))
-        return pa.Table.from_batches([extended(key, added_types, outcome)])
+        return pa.Table.from_batches([extended(key, added_types, outcome)]).cast(output_types)
 
     def attempt(cells: DataFrame) -> DataFrame:
-        return cells.groupBy(*keys).applyInArrow(answer_or_cells, StructType([*key_fields, *added]).toNullable())
+        return cells.groupBy(*keys).applyInArrow(answer_or_cells, output_fields)
 
     if not grouping.needs_split:
         return attempt(values).select(*keys, *answer_names)

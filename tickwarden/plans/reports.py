@@ -221,6 +221,11 @@ def feed_session_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.session_audit(frames, markets)
 
 
+def feed_reconnects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the feed was unheard, or heard twice, at each new connection."""
+    return feed_health.reconnects(read_table(spark, data_dir, "feed_frames"))
+
+
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of over a minute in which no record reached the detector."""
     return feed_health.outages(read_table(spark, data_dir, "narrow_topic"))
@@ -263,6 +268,11 @@ def delivery_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.hourly_failures(read_table(spark, data_dir, "delivery_reports"))
 
 
+def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the broker takes to confirm records, against the senders' timeout."""
+    return delivery.acknowledgement_times(read_table(spark, data_dir, "delivery_reports"))
+
+
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored alerts by day, code and type, with subtotals."""
     return alert_reports.digest(read_table(spark, data_dir, "alert_history"))
