@@ -3,12 +3,12 @@
 import io
 import math
 import threading
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tickwarden.sources.tables import SCHEMAS, table_path
 
@@ -35,21 +35,6 @@ def run_sql(data_dir: str, sql: str) -> list[dict]:
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def assert_same_rows(actual: Sequence[dict], expected: Sequence[dict]) -> None:
     """Equal as bags of rows, with doubles equal to nine digits."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

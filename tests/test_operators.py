@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import grouped
-from tests.support import assert_same_rows, configured, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 from tickwarden import settings
 from tickwarden.functions.numbers import max_of, sum_of
 from tickwarden.operators.blocks import BLOCK, IS_OVERLAP, split_into_blocks, with_running
@@ -20,6 +20,7 @@ from tickwarden.operators.order_statistics import order_statistics
 from tickwarden.operators.scan import STATE, ordered_scan
 from tickwarden.operators.series_products import SLOTS_PER_SPAN, span_products
 from tickwarden.operators.time_ranges import AFTER, BEFORE, totals_around
+from tickwarden.settings import configured
 
 
 @pytest.fixture(scope="module")

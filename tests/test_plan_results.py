@@ -4,7 +4,8 @@ import pytest
 
 from tests.awkward_tables import write_table, write_with_extremes
 from tests.plan_checks import AS_IF_HUGE, EXACT_PLANS, PLANS, check_plan
-from tests.support import configured, rows_of
+from tests.support import rows_of
+from tickwarden.settings import configured
 from tickwarden.sources.tables import SCHEMAS
 
 

@@ -14,7 +14,6 @@ from tests.support import rows_of
 from tickwarden.detector.batch import detect_alerts
 from tickwarden.detector.rules import Buffers, Limits, judge
 from tickwarden.detector.stream import detect_in_stream, judge_rest, prejudge
-from tickwarden.operators.arrow_batches import pack, unpack
 from tickwarden.sources.replay import replay
 from tickwarden.streaming.job import Stage, StreamJob, to_parquet
 
@@ -128,8 +127,8 @@ def test_slabs_judged_without_state_give_the_same_alerts(ticks, cuts, limits):
     condensed = []
     for slab in pieces(ticks, cuts):
         kept, prejudged = prejudge(pa.RecordBatch.from_pandas(slab), limits)
-        condensed.append(pack(pa.record_batch(dict(slab.take(kept).items()) | prejudged)))
-    rows = unpack(condensed)
+        condensed.append(pa.record_batch(dict(slab.take(kept).items()) | prejudged))
+    rows = pa.concat_batches(condensed)
     _, rates = judge_rest(Buffers(), rows, limits)
     judged = rows.to_pandas().assign(volume_rate=rates[:, 0], price_rate=rates[:, 1])
     assert judged["ticks"].sum() == len(ticks)

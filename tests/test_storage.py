@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import configured
+from tickwarden.settings import configured
 from tickwarden.sources.tables import stream_table
 from tickwarden.storage.scratch import CHECKPOINT_DIR, scratch_folder, stage
 from tickwarden.storage.tables import AppendTable, VersionedTable

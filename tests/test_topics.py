@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 from tests import brute_force
 from tests.awkward_tables import at
 from tests.plan_checks import PLANS
-from tests.support import configured, rows_of
+from tests.support import rows_of
+from tickwarden.settings import configured
 from tickwarden.sources.topics import NARROW_TOPIC, RAW_TOPIC, FolderTopics, from_kafka_rows, open_topics, to_kafka_rows
 from tickwarden.streaming.backlog import BacklogMonitor
 

@@ -29,7 +29,7 @@ def store_volume_sketches(archive: DataFrame, output: str) -> DataFrame:
         .agg(F.kll_sketch_agg_double("trade_volume", _KLL_SIZE).alias("sketch"))
     )
     table = VersionedTable(archive.sparkSession, f"{output}/volume_sketches", partition_by="trade_date")
-    table.replace_partitions(sketches)
+    table.replace_partitions(table.in_few_files(sketches))
     return table.read()
 
 

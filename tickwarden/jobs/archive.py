@@ -32,7 +32,8 @@ def detect_archive(archive: DataFrame, output: str, limits: Limits = Limits()) -
     spark, archive = archive.sparkSession, conform(archive, "tick_history")
     VersionedTable(spark, f"{output}/quarantine").replace(archive.where(~is_tick()).withColumn("reason", trade_fault()))
     alerts, table = detect_alerts(archive, limits=limits), alert_table(spark, output)
-    table.replace(alerts.select("seq", *ALERT_COLUMNS, utc_date("raw_timestamp").alias("trade_date")))
+    dated = alerts.select("seq", *ALERT_COLUMNS, utc_date("raw_timestamp").alias("trade_date"))
+    table.replace(table.in_few_files(dated))
     return table.read()
 
 

@@ -32,7 +32,7 @@ def compact_landed(spark: SparkSession, folder: str, output: str) -> DataFrame:
     ticks = _distinct_ticks(spark, folder, output, F.min("line_text").alias("message"))
     table = VersionedTable(spark, f"{output}/ticks", partition_by="trade_date")
     trade_date = utc_date("raw_timestamp").alias("trade_date")
-    table.replace_partitions(ticks.select(*TICK_IDENTITY, trade_date, "copies", "message"))
+    table.replace_partitions(table.in_few_files(ticks.select(*TICK_IDENTITY, trade_date, "copies", "message")))
     return table.read()
 
 
@@ -48,13 +48,13 @@ def backfill_archive(archive: DataFrame, folder: str, output: str) -> DataFrame:
     def filed(rows: DataFrame, origin: str) -> DataFrame:
         return rows.withColumns({"origin": F.lit(origin), "day_bucket": day_bucket("raw_timestamp")})
 
-    target.append(filed(conform(archive, "tick_history"), "history").hint("rebalance", "day_bucket"), 0)
+    target.append(filed(conform(archive, "tick_history"), "history"), 0)
     landed = filed(_distinct_ticks(spark, folder, output), "landed")
     stored = target.read(buckets=buckets_of(landed, "day_bucket"))
     # Merging the stored resends first keeps a much repeated tick from crowding one task of the join.
     missing = landed.join(stored.select(*TICK_IDENTITY).distinct(), list(TICK_IDENTITY), "left_anti")
     inserts = missing.withColumns({"seq": F.lit(None).cast("long"), "tick_ts": whole_second("raw_timestamp")})
-    target.append(inserts.select(*stored.columns).hint("rebalance", "day_bucket"), target.latest() + 1)
+    target.append(inserts.select(*stored.columns), target.latest() + 1)
     return target.read().drop("day_bucket")
 
 

@@ -1,6 +1,6 @@
 """Small helpers for the Arrow batches that tasks work on."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -39,8 +39,6 @@ def pack(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def unpack(packed: Iterable[bytes]) -> pa.RecordBatch:
-    """Packed batches joined into one."""
-    table = pa.concat_tables(pa.ipc.open_stream(value).read_all() for value in packed)
-    [batch] = table.combine_chunks().to_batches()
-    return batch
+def unpack(packed: bytes) -> pa.RecordBatch:
+    """The batch that `pack` was given."""
+    return pa.ipc.open_stream(packed).read_next_batch()

@@ -7,6 +7,7 @@ key's own task then sees only what is left of each slab.
 
 import warnings
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ Update = Callable[[tuple | None, pa.RecordBatch], tuple[tuple, np.ndarray, Mappi
 
 # Keys travel to Python in this many lanes per slab, since a call per key costs more than a quiet key's rows.
 _LANES = 32
+# For the same reason, a slab that fills less than this share of its range is passed on as it is.
+_WORTH_CONDENSING = 0.01
 
 
 def stateful_scan(
@@ -61,36 +64,48 @@ def stateful_scan(
                     state = tuple(part[name].iloc[place].tolist() for name in state_names)
         picked = ()
         if packed:
-            rows = unpack(packed[number] for number in sorted(packed))
+            slabs = (unpack(packed[number]) for number in sorted(packed))
+            rows = pa.concat_batches(list(_all_condensed(slabs, columns, condense)))
             state, picked, values = update(state, rows)
         stored.update(state)
         if len(picked):
             yield extended(rows.select(columns).take(picked), added_types, values).to_pandas(integer_object_nulls=True)
 
-    slabs = _condensed_slabs(stream, keys, order, condense)
+    parcels = _packed_slabs(stream, keys, order, condense)
     if start is not None:
-        slabs = slabs.unionByName(start.selectExpr(*keys, "0L AS _slab", *state_names), allowMissingColumns=True)
+        parcels = parcels.unionByName(start.selectExpr(*keys, "0L AS _slab", *state_names), allowMissingColumns=True)
     output_fields = StructType([*stream.schema, *added]).toNullable()
-    by_key = slabs.groupBy(*keys)
+    by_key = parcels.groupBy(*keys)
     return by_key.applyInPandasWithState(advance, output_fields, state_fields, "append", GroupStateTimeout.NoTimeout)
 
 
-def _condensed_slabs(stream: DataFrame, keys: Sequence[str], order: Sequence[str], condense: Condense) -> DataFrame:
+def _packed_slabs(stream: DataFrame, keys: Sequence[str], order: Sequence[str], condense: Condense) -> DataFrame:
     """One row per key and `_slab`. What is left of the slab is packed into `_rows`, so that it stays in order."""
     columns, sort_keys = stream.columns, [(name, "ascending") for name in (*keys, *order)]
+    width = settings.slab_rows(stream.sparkSession)
 
-    def condense_lane(lane: pa.Table) -> pa.Table:
-        [in_order], slabs = lane.sort_by(sort_keys).combine_chunks().to_batches(), []
-        for slab in equal_runs(in_order, keys):
-            kept, values = condense(slab)
-            left = pa.record_batch({**dict(zip(columns, slab.select(columns).take(kept).columns)), **values})
-            slabs.append(slab.select([*keys, "_slab"])[:1].append_column("_rows", pa.array([pack(left)])))
-        return pa.Table.from_batches(slabs).combine_chunks()
+    def pack_lane(lane: pa.Table) -> pa.Table:
+        in_order = lane.sort_by(sort_keys)
+        slabs = list(equal_runs(pa.concat_batches(in_order.select(columns).to_batches()), keys))
+        left = (_condensed(slab, condense) if len(slab) >= _WORTH_CONDENSING * width else slab for slab in slabs)
+        labels = in_order.select([*keys, "_slab"]).take(np.cumsum([len(slab) for slab in slabs]) - 1)
+        return labels.append_column("_rows", pa.array(map(pack, left), pa.binary()))
 
-    slab_number = floor_div(order[0], settings.slab_rows(stream.sparkSession))
-    lanes = stream.withColumns({"_slab": slab_number, "_lane": F.pmod(F.xxhash64(*keys), F.lit(_LANES))})
+    lanes = stream.withColumns({"_slab": floor_div(order[0], width), "_lane": F.pmod(F.xxhash64(*keys), F.lit(_LANES))})
     fields = StructType([*(stream.schema[name] for name in keys), *StructType.fromDDL("_slab bigint, _rows binary")])
-    return lanes.groupBy("_lane", "_slab").applyInArrow(condense_lane, fields.toNullable())
+    return lanes.groupBy("_lane", "_slab").applyInArrow(pack_lane, fields.toNullable())
+
+
+def _condensed(rows: pa.RecordBatch, condense: Condense) -> pa.RecordBatch:
+    kept, values = condense(rows)
+    return pa.record_batch({**dict(zip(rows.schema.names, rows.take(kept).columns)), **values})
+
+
+def _all_condensed(slabs: Iterator[pa.RecordBatch], columns: list[str], condense: Condense) -> Iterator[pa.RecordBatch]:
+    """Condense together each run of slabs that were passed on with just their own `columns`."""
+    for is_untouched, run in groupby(slabs, key=lambda slab: slab.schema.names == columns):
+        rows = pa.concat_batches(list(run))
+        yield _condensed(rows, condense) if is_untouched else rows
 
 
 def newest_before(times: np.ndarray, carried: int | None) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.tickwarden.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.tickwarden.maxBroadcastBytes"
 MICRO_BATCH_ROWS = "spark.tickwarden.microBatchRows"
+STREAM_PARTITIONS = "spark.tickwarden.streamPartitions"
 
 # One task gets through this many rows in less time than it takes to plan a split.
 _NEVER_WORTH_SPLITTING = 100_000
@@ -50,17 +51,30 @@ def micro_batch_bytes(spark: SparkSession) -> int:
     return micro_batch_rows(spark) * _STORED_BYTES_PER_ROW
 
 
+def stream_partitions(spark: SparkSession) -> int:
+    """The shuffle partitions of a new stream. Each is committed in every micro-batch, so by default one per core.
+
+    The number stays with the checkpoint. Under dynamic allocation the cores at the start are no guide to it.
+    """
+    is_elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    default = spark.conf.get("spark.sql.shuffle.partitions") if is_elastic else spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(STREAM_PARTITIONS, str(default)))
+
+
 @contextmanager
-def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves unset, for the length of the block."""
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply the settings to the session for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

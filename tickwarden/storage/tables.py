@@ -62,6 +62,10 @@ class _NumberedFolders:
         """What the writer stored with the latest commit."""
         return self._manifest().get("notes", {})
 
+    def in_few_files(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled so that a small partition gets one file, while a large one is written by many tasks."""
+        return rows.hint("rebalance", self.partition_by)
+
     def _name(self, number: int) -> str:
         return f"{self.label}={number:012d}"
 
@@ -115,9 +119,10 @@ class AppendTable(_NumberedFolders):
 
     def read(self, *, buckets: Collection[int] | None = None, if_new: StructType | str | None = None) -> DataFrame:
         """All rows, or those of some partitions. A new table reads as empty if `if_new` gives its schema."""
-        pattern = f"{self.label}=*"
-        if buckets is not None:
-            pattern += f"/{self.partition_by}={{{','.join(map(str, buckets))}}}"
+        if buckets is None:
+            manifest = self._manifest()
+            return self._read(manifest, [""] if manifest else [], if_new)
+        pattern = f"{self.label}=*/{self.partition_by}={{{','.join(map(str, buckets))}}}"
         return self._read(self._manifest(), [pattern] if self.root.last_name(pattern) else [], if_new)
 
 
@@ -174,11 +179,9 @@ class VersionedTable(_NumberedFolders):
             version = self.latest() + 1
         elif self.has(version):
             return
+        hidden = self._write_hidden(rows)
         if self.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            hidden = self._write_hidden(rows.hint("rebalance", self.partition_by))
             written = {name: f"{self._name(version)}/{name}" for name in hidden.names(f"{self.partition_by}=*")}
         else:
-            hidden = self._write_hidden(rows)
             written = {"": self._name(version)}
         self._commit(hidden, version, rows.schema, notes=notes or {}, folders=kept | written)

@@ -31,8 +31,7 @@ def dedup_job(records: DataFrame, output: str) -> StreamJob:
         )
         with cached(firsts):
             known = passed.read(buckets=buckets_of(firsts, "day_bucket"), if_new=_PASSED_FIELDS)
-            new = firsts.join(known, list(TICK_IDENTITY), "left_anti").select(*known.columns)
-            passed.append(new.hint("rebalance", "day_bucket"), batch_id)
+            passed.append(firsts.join(known, list(TICK_IDENTITY), "left_anti").select(*known.columns), batch_id)
 
     ticks = timed_ticks(decode_narrow(records)).select(*RECORD_ORDER, *TICK_IDENTITY)
     stage = Stage("dedup", ticks.writeStream.foreachBatch(pass_new_ticks), EVERY_MINUTE)

@@ -62,7 +62,7 @@ class StreamJob:
                     stage.watch(query)
 
         try:
-            with settings.defaults_applied(self.spark, self._defaults(progress)):
+            with settings.configured(self.spark, self._query_settings(progress)):
                 for stage in stages:
                     trigger = {"processingTime": stage.interval} if stop else {"availableNow": True}
                     checkpoint = f"{progress}/{stage.name}"
@@ -75,17 +75,17 @@ class StreamJob:
                 query.stop()
         show_to_watchers()
 
-    def _defaults(self, progress: str) -> dict[str, str]:
+    def _query_settings(self, progress: str) -> dict[str, object]:
+        """What a query is started with: its partitions, and defaults for what the session leaves unset."""
         defaults = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            # Every state partition is committed in every micro-batch, so there should be about one per core.
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
         }
         if Location(self.spark, progress).is_local():
             # On a plain disk the standard writer starts shell commands for every file that it renames.
             defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_WRITER
-        return defaults
+        unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
+        return unset | {"spark.sql.shuffle.partitions": settings.stream_partitions(self.spark)}
 
 
 def to_parquet(stream: DataFrame, path: str) -> DataStreamWriter:
