@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, rows_of
 from tickwarden import cli
 from tickwarden.cli.options import WEBHOOK_VARIABLE
 from tickwarden.jobs.archive import alert_table
+from tickwarden.plans.catalog import all_plans
 from tickwarden.sources.alerts import ALERT_COLUMNS, decode_alerts
 from tickwarden.sources.landed import read_landed, restore_landed
 from tickwarden.sources.tables import SCHEMAS, read_table, table_path
@@ -179,3 +180,9 @@ def test_command_fills_its_table(side_by_side, awkward_dir, landed_dir, tmp_path
         return spark.read.parquet(f"{tmp_path}/{name}/{table}").count()
 
     assert side_by_side(rows_written) > 0
+
+
+def test_every_plan_is_listed_with_what_it_does(capsys):
+    cli.main(["list-plans"])
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert listed == {name: plan.__doc__ for name, plan in all_plans().items()}

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tickwarden.settings import configured
 from tickwarden.sources.tables import stream_table
-from tickwarden.storage.scratch import CHECKPOINT_DIR, scratch_folder, stage
+from tickwarden.storage.scratch import CHECKPOINT_DIR, scratch_folder, scratch_scope, stage
 from tickwarden.storage.tables import AppendTable, VersionedTable
 from tickwarden.streaming import market_tables
 
@@ -76,6 +76,15 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path):
     assert all(Path(file.removeprefix("file://")).is_relative_to(tmp_path) for file in staged.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    before = stage(spark.range(3), "before")
+    with scratch_scope(spark):
+        within = stage(before, "within")
+    after = stage(before, "after")
+    is_left = [Path(table.inputFiles()[0].removeprefix("file://")).exists() for table in (before, within, after)]
+    assert is_left == [True, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", applicationId="application", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):

@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 from tickwarden.cli import batch_commands, stream_commands
 from tickwarden.cli.options import Invocation
-from tickwarden.settings import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -32,4 +31,4 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parsed = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickwarden").setLevel(logging.INFO)
-    parsed.action(Invocation(spark or build_session(f"tickwarden {parsed.name}"), parsed))
+    parsed.action(Invocation(parsed, spark))

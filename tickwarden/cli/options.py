@@ -5,11 +5,13 @@ import os
 import signal
 import threading
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.detector.batch import LIMIT_COLUMNS
 from tickwarden.detector.rules import Limits
+from tickwarden.settings import build_session
 from tickwarden.sources.replay import ARRIVAL_ORDER, replay
 from tickwarden.sources.tables import SCHEMAS, conform, stream_files
 from tickwarden.sources.topics import Topics, open_topics
@@ -62,10 +64,15 @@ STREAM = (
 
 @dataclass(frozen=True)
 class Invocation:
-    """A session and the parsed arguments of one command."""
+    """The parsed arguments of one command, and the session to run it in if it is not to have its own."""
 
-    spark: SparkSession
     args: argparse.Namespace
+    session: SparkSession | None = None
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The session, started only when a command needs it."""
+        return self.session or build_session(f"tickwarden {self.args.name}")
 
     def limits(self) -> Limits:
         """The detector's settings."""

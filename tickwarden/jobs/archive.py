@@ -10,6 +10,7 @@ from tickwarden.operators.scan import SCANNED_ROWS, Scan
 from tickwarden.sources.alerts import ALERT_COLUMNS
 from tickwarden.sources.tables import conform
 from tickwarden.sources.ticks import is_tick, trade_fault
+from tickwarden.storage.scratch import scratch_scope
 from tickwarden.storage.tables import AppendTable, VersionedTable
 
 _COUNTS = ("ticks", "price_alerts", "volume_alerts")
@@ -72,9 +73,10 @@ class IncrementalDetector:
             archive = archive.where(F.col("seq") > done)
         before = self.state.read(if_new=_STATE_FIELDS)
         load = archive.where(F.col("seq") <= through_seq)
-        scan = judge_ticks(load, limits=self.limits, buffers=before).computed_once()
-        self.alerts.append(one_row_per_alert(scan.rows), load_no, notes={_THROUGH: through_seq})
-        self.state.replace(_state_after(before, scan), version=load_no, notes={_THROUGH: through_seq})
+        with scratch_scope(archive.sparkSession):
+            scan = judge_ticks(load, limits=self.limits, buffers=before).computed_once()
+            self.alerts.append(one_row_per_alert(scan.rows), load_no, notes={_THROUGH: through_seq})
+            self.state.replace(_state_after(before, scan), version=load_no, notes={_THROUGH: through_seq})
 
 
 def _state_after(before: DataFrame, scan: Scan) -> DataFrame:

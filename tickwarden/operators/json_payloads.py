@@ -20,7 +20,7 @@ _SEALED_OBJECT = """if(
     endswith(_text, '}'),
     concat(string(substr(binary(_text), 1, octet_length(_text) - 1)), ',"_seal":', xxhash64(_text), '}'),
     NULL)"""
-_OPENS_OBJECT = r"_text RLIKE r'\A\s*\{'"
+_DOCUMENT_IS_OBJECT = r"_document IS NOT NULL AND _text RLIKE r'\A\s*\{'"
 # `from_json` hands any value to a string field as text. Only text that starts like another kind may be one;
 # the quote is for numbers too large for a double, which it spells "Infinity".
 _STARTS_OF_OTHER_KINDS = '-0123456789[{tf"'
@@ -33,12 +33,11 @@ def with_document(rows: DataFrame, payload: str) -> DataFrame:
         .withColumn("_sealed", F.expr(_SEALED_VALUE))
         .withColumn("_document", F.expr(_UNSEALED_VALUE))
     )
-    columns = {"document": "_document", "is_object": f"_document IS NOT NULL AND {_OPENS_OBJECT}"}
-    return _append_once(parsed, rows.columns, columns)
+    return _append_once(parsed, rows.columns, {"document": "_document", "is_object": _DOCUMENT_IS_OBJECT})
 
 
 def with_members(rows: DataFrame, payload: str, members: Mapping[str, Kind]) -> DataFrame:
-    """Add `is_object` and one column per named member of the JSON payload (text or bytes).
+    """Add `is_json`, `is_object` and one column per named member of the JSON payload (text or bytes).
 
     A member is null if it is missing or of another kind; of a repeated member the last counts.
     Well-formed messages take `from_json`. Only those it leaves in doubt are parsed again as a
@@ -46,7 +45,7 @@ def with_members(rows: DataFrame, payload: str, members: Mapping[str, Kind]) ->
     """
     fields = [*(f"`{name}` {kind.column_type}" for name, kind in members.items()), "_seal bigint", "_fault string"]
     is_sure = ["_quick._fault IS NULL", "_quick._seal <=> xxhash64(_text)"]
-    columns = {"is_object": f"_is_sure OR _document IS NOT NULL AND {_OPENS_OBJECT}"}
+    columns = {"is_json": "_is_sure OR _document IS NOT NULL", "is_object": f"_is_sure OR {_DOCUMENT_IS_OBJECT}"}
     for name, kind in members.items():
         careful = kind.sql(f"variant_get(_document, '$.{name}')")
         columns[name] = f"if(_is_sure, _quick.`{name}`, {careful})"

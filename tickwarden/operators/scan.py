@@ -140,6 +140,8 @@ class _Fold:
                 yield from scan_block(block)
 
         if seeds is not None:
+            # Other rows get an empty state, since Arrow's writer takes quadratic time over a run of null arrays.
+            blocks = blocks.withColumn(STATE, F.array().cast(added[STATE].dataType))
             blocks = blocks.unionByName(seeds.withColumn(_ROLE, F.lit(_SEED)), allowMissingColumns=True)
         # A seed has nulls in the ordering columns, which sort first.
         ordered = blocks.repartition(*block_keys).sortWithinPartitions(*block_keys, *self.order)

@@ -55,9 +55,9 @@ def trade_fault() -> Column:
     )
 
 
-def payload_fault(payload: str) -> Column:
-    """Why a payload that went through `with_members` is no JSON object; null if it is one."""
-    return F.when(F.coalesce(F.octet_length(payload), F.lit(0)) == 0, "no_value").when(~F.col("is_object"), "malformed")
+def payload_fault(payload: str, is_readable: str = "is_object") -> Column:
+    """Why a payload lacks that flag of `with_members`; null if it has it."""
+    return F.when(F.nvl(F.octet_length(payload), F.lit(0)) == 0, "no_value").when(~F.col(is_readable), "malformed")
 
 
 def also_require(decoded: DataFrame, **checks: Column) -> DataFrame:

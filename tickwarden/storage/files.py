@@ -1,6 +1,8 @@
 """The few file-system calls that jobs need, on whichever Hadoop file system a path names."""
 
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -74,10 +76,22 @@ class Location:
 
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
+        self._create_new()
+        self._files.deleteOnExit(self._path)
+
+    @contextmanager
+    def created_for_now(self) -> Iterator["Location"]:
+        """Create this folder, which must be new, and remove it when the block ends."""
+        self._create_new()
+        try:
+            yield self
+        finally:
+            self._files.delete(self._path, True)
+
+    def _create_new(self) -> None:
         if self.exists():
             raise FileExistsError(self.path)
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
 
     def _matches(self, pattern: str):
         return self._files.globStatus((self / pattern)._path) or []

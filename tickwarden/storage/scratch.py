@@ -3,6 +3,9 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,10 +13,24 @@ from tickwarden.storage.files import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path that every executor can reach and that lasts as long as the application."""
-    return f"{_application_folder(spark.sparkContext.applicationId, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """A new path that every executor can reach. It lasts as long as the application, or the `scratch_scope`."""
+    parent = _scope_folder.get() or _application_folder(spark.sparkContext.applicationId, _shared_folder(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block when it ends, so that a long-running job piles up none."""
+    with Location(spark, scratch_folder(spark, "scope")).created_for_now() as folder:
+        token = _scope_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tickwarden.operators.blocks import with_running
 from tickwarden.operators.grouping import Grouping
 from tickwarden.operators.lookup import with_key_aggregates
 from tickwarden.sources.ticks import timed_ticks
-from tickwarden.storage.scratch import stage
+from tickwarden.storage.scratch import scratch_scope, stage
 from tickwarden.storage.tables import AppendTable, VersionedTable
 from tickwarden.streaming.job import Stage, StreamJob
 
@@ -55,8 +55,12 @@ class EventTimeDetector:
         return self._late.read(if_new=_TICK_FIELDS)
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        if self._state.has(batch_id):
-            return
+        if not self._state.has(batch_id):
+            with scratch_scope(batch.sparkSession):
+                self._take_in(batch, batch_id)
+
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        """Set late ticks aside, judge those that have waited long enough, and store the rest."""
         waiting, buffers = self._stored_state()
         # A code's newest tick is always among the waiting ones, so they carry its clock into this batch.
         ticks = waiting.unionByName(batch)

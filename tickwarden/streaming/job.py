@@ -54,9 +54,13 @@ class StreamJob:
     def _run(self, stages: Sequence[Stage], progress: str, stop: threading.Event | None) -> None:
         queries: list[StreamingQuery] = []
 
+        def is_stopping() -> bool:
+            return stop is not None and stop.is_set()
+
         def show_to_watchers() -> None:
             for stage, query in zip(stages, queries):
-                if error := query.exception():
+                # A stop may break off a micro-batch with an error; the flush that follows repeats that batch.
+                if (error := query.exception()) and not is_stopping():
                     raise error
                 if stage.watch:
                     stage.watch(query)
@@ -67,7 +71,7 @@ class StreamJob:
                     trigger = {"processingTime": stage.interval} if stop else {"availableNow": True}
                     checkpoint = f"{progress}/{stage.name}"
                     queries.append(stage.writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-            while (active := [query for query in queries if query.isActive]) and not (stop and stop.is_set()):
+            while (active := [query for query in queries if query.isActive]) and not is_stopping():
                 active[0].awaitTermination(_POLL_SECONDS)
                 show_to_watchers()
         finally:

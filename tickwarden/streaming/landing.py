@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.json_values import single_line
 from tickwarden.functions.times import file_stamp
-from tickwarden.operators.json_payloads import with_document
-from tickwarden.sources.ticks import accepted, rejected_records
+from tickwarden.operators.json_payloads import with_members
+from tickwarden.sources.ticks import accepted, payload_fault, rejected_records
 from tickwarden.streaming.job import EVERY_MINUTE, Stage, StreamJob, quarantine_stage
 
 
@@ -21,10 +21,7 @@ def landing_stages(records: DataFrame, output: str) -> list[Stage]:
     Files lie under `landed_at=<yyyyMMdd_HHmmss>`, the UTC time of their micro-batch. Spark's file
     sink gives them unique names, writes none for an empty interval, and lands each line exactly once.
     """
-    is_empty = F.coalesce(F.octet_length("record_value"), F.lit(0)) == 0
-    checked = with_document(records, "record_value").withColumn(
-        "reason", F.when(is_empty, "no_value").when(F.col("document").isNull(), "malformed")
-    )
+    checked = with_members(records, "record_value", {}).withColumn("reason", payload_fault("record_value", "is_json"))
     lines = accepted(checked).select(
         single_line(F.col("record_value").cast("string")).alias("line_text"),
         file_stamp(F.current_timestamp()).alias("landed_at"),
