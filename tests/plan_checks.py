@@ -1,5 +1,7 @@
 """Comparing a plan with its SQL statement or its brute-force version."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 from tests import brute_force
@@ -15,17 +17,21 @@ EXACT_PLANS = [name for name in PLANS if name in statements.names() or hasattr(b
 AS_IF_HUGE = {settings.MAX_GROUP_ROWS: 500, settings.MAX_BROADCAST_BYTES: 0, settings.MICRO_BATCH_ROWS: 1_500}
 
 
-def expected_rows(name: str, data_dir: str) -> list[dict]:
+def expected_results(name: str, data_dir: str) -> Iterator[list[dict]]:
+    """The plan's rows according to its brute-force version and to its statement, where it has them."""
     if hasattr(brute_force, name):
-        return list(getattr(brute_force, name)(data_dir))
-    return run_sql(data_dir, statements.statement(name))
+        yield list(getattr(brute_force, name)(data_dir))
+    if name in statements.names():
+        yield run_sql(data_dir, statements.statement(name))
 
 
 def check_plan(spark: SparkSession, name: str, data_dir: str) -> int:
     """Compare a plan with its expected rows, and return their number."""
-    expected = expected_rows(name, data_dir)
-    assert_same_rows([_settled(name, row) for row in rows_of(PLANS[name](spark, data_dir))], expected)
-    return len(expected)
+    assert name in EXACT_PLANS
+    rows = [_settled(name, row) for row in rows_of(PLANS[name](spark, data_dir))]
+    for expected in expected_results(name, data_dir):
+        assert_same_rows(rows, expected)
+    return len(rows)
 
 
 def _settled(name: str, row: dict) -> dict:

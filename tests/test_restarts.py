@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.plan_checks import EXACT_PLANS, PLANS, check_plan, expected_rows
+from tests.plan_checks import EXACT_PLANS, PLANS, check_plan, expected_results
 from tests.support import assert_same_rows, rows_of
 from tickwarden.jobs import archive, landed
 from tickwarden.plans import stream_jobs
@@ -85,4 +85,4 @@ def test_a_stopped_backfill_leaves_the_archive_readable_and_a_rerun_completes_it
 
     for _ in ("completing", "repeating"):
         merged = until_it_works(lambda: landed.backfill_archive(ticks, files, str(tmp_path)))
-        assert_same_rows(rows_of(merged), expected_rows("history_backfill_merge", awkward_dir))
+        assert_same_rows(rows_of(merged), *expected_results("history_backfill_merge", awkward_dir))

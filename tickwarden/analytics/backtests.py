@@ -116,7 +116,10 @@ def alerts_under_market_settings(archive: DataFrame, markets: DataFrame, default
         name: F.when(is_finite(name) & (F.col(name) > 0), F.col(name)).otherwise(default)
         for name, default in asdict(defaults).items()
     }
-    scan = judge_ticks(listed.withColumns(settings), limits=None, grouping=Grouping.measure(archive, "code"))
+    by_code = Grouping.measure(archive, "code")
+    # A buffer that no code could fill raises no alert, and would only carry its code's whole history along.
+    fillable = listed.withColumns(settings).where(F.col("buffer_size") < by_code.largest_group)
+    scan = judge_ticks(fillable, limits=None, grouping=by_code)
     return one_row_per_alert(scan.rows).select("seq", "code", "alert_type", "rate", "buffer_size")
 
 

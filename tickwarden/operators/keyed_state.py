@@ -62,14 +62,12 @@ def stateful_scan(
                     packed[number] = slab
                 elif state is None:
                     state = tuple(part[name].iloc[place].tolist() for name in state_names)
-        picked = ()
-        if packed:
-            slabs = (unpack(packed[number]) for number in sorted(packed))
-            rows = pa.concat_batches(list(_all_condensed(slabs, columns, condense)))
+        for rows in _all_condensed((unpack(packed.pop(number)) for number in sorted(packed)), columns, condense):
             state, picked, values = update(state, rows)
+            if len(picked):
+                emitted = extended(rows.select(columns).take(picked), added_types, values)
+                yield emitted.to_pandas(integer_object_nulls=True)
         stored.update(state)
-        if len(picked):
-            yield extended(rows.select(columns).take(picked), added_types, values).to_pandas(integer_object_nulls=True)
 
     parcels = _packed_slabs(stream, keys, order, condense)
     if start is not None:
@@ -104,8 +102,7 @@ def _condensed(rows: pa.RecordBatch, condense: Condense) -> pa.RecordBatch:
 def _all_condensed(slabs: Iterator[pa.RecordBatch], columns: list[str], condense: Condense) -> Iterator[pa.RecordBatch]:
     """Condense together each run of slabs that were passed on with just their own `columns`."""
     for is_untouched, run in groupby(slabs, key=lambda slab: slab.schema.names == columns):
-        rows = pa.concat_batches(list(run))
-        yield _condensed(rows, condense) if is_untouched else rows
+        yield from [_condensed(pa.concat_batches(list(run)), condense)] if is_untouched else run
 
 
 def newest_before(times: np.ndarray, carried: int | None) -> np.ndarray:
