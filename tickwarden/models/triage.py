@@ -72,7 +72,7 @@ def _features() -> dict[str, Column]:
     }
     features = {}
     for kind in ALERT_TYPES:
-        is_kind = F.lower(F.trim("alert_type")) == kind
+        is_kind = F.col("alert_type").rlike(f"(?i)^{kind}$")
         for name, size in sizes.items():
             features[f"{kind}_{name}"] = F.coalesce(F.when(is_kind, size), F.lit(0.0))
             features[f"{kind}_has_{name}"] = F.when(is_kind & size.isNotNull(), 1.0).otherwise(0.0)
