@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickwarden import settings
 from tickwarden.operators.arrow_batches import equal_runs, extended
 from tickwarden.operators.blocks import BLOCK, IS_OVERLAP, split_into_blocks
 from tickwarden.operators.grouping import Grouping
@@ -65,7 +66,7 @@ class Scan:
 
     def computed_once(self) -> "Scan":
         """The same scan from a scratch table, for callers that use both the rows and the states."""
-        return self if self.grouping.needs_split else replace(self, output=stage(self.output, "scan"))
+        return self if self.grouping.needs_split else replace(self, output=_computed(self.output))
 
 
 def ordered_scan(
@@ -90,7 +91,7 @@ def ordered_scan(
     seeds = None if start is None else start.selectExpr(*grouping.keys, f"0L AS {BLOCK}", STATE)
     output = fold.run(blocks, seeds)
     if grouping.needs_split:
-        output = _repair(stage(output, "scan"), blocks.where(F.col(_ROLE) == _OWN), fold, tolerance)
+        output = _repair(_computed(output), blocks.where(F.col(_ROLE) == _OWN), fold, tolerance)
     return Scan(output, grouping, rows.columns)
 
 
@@ -155,6 +156,12 @@ def _blocks(rows: DataFrame, grouping: Grouping, order: Sequence[str], overlap:
     return split_into_blocks(rows, grouping, order, overlap, roughly=roughly).withColumn(_ROLE, role).drop(IS_OVERLAP)
 
 
+def _computed(output: DataFrame) -> DataFrame:
+    spark = output.sparkSession
+    with settings.configured(spark, settings.left_unset(spark, settings.UNMEASURED_ARROW_BATCHES)):
+        return stage(output, "scan")
+
+
 def _emitted(output: DataFrame) -> DataFrame:
     return output.where(F.isnull(SCANNED_ROWS)).drop(BLOCK, SCANNED_ROWS, _ENTRY, STATE)
 
@@ -180,7 +187,7 @@ def _repair(guessed: DataFrame, blocks: DataFrame, fold: _Fold, tolerance: float
         if wrong.isEmpty():
             return output
         wrong = stage(wrong, "wrong-guesses")
-        redone = stage(fold.run(blocks.join(wrong.select(*block_keys), block_keys, "left_semi"), wrong), "redone")
+        redone = _computed(fold.run(blocks.join(wrong.select(*block_keys), block_keys, "left_semi"), wrong))
         repairs = redone if repairs is None else stage(overlaid(repairs, redone), "repairs")
         output = overlaid(guessed, repairs).select(*guessed.columns)
 

@@ -10,6 +10,10 @@ MAX_BROADCAST_BYTES = "spark.tickwarden.maxBroadcastBytes"
 MICRO_BATCH_ROWS = "spark.tickwarden.microBatchRows"
 STREAM_PARTITIONS = "spark.tickwarden.streamPartitions"
 
+# Ticks are narrow, so Arrow batches need only their bound on rows. With one on bytes, Spark measures the
+# whole batch after every row, which takes longer than sorting and judging it.
+UNMEASURED_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 # One task gets through this many rows in less time than it takes to plan a split.
 _NEVER_WORTH_SPLITTING = 100_000
 # A key may exceed one core's even share of the rows by this factor before it counts as busy.
@@ -61,6 +65,11 @@ def stream_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(STREAM_PARTITIONS, str(default)))
 
 
+def left_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply the settings to the session for the length of the block."""
@@ -84,5 +93,6 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         "spark.ui.enabled": "false",
         # Recording the Python line behind every column makes planning a micro-batch several times slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        **UNMEASURED_ARROW_BATCHES,
     }
     return SparkSession.builder.appName(app_name).config(map={**common, **(settings or {})}).getOrCreate()

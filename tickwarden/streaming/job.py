@@ -84,12 +84,13 @@ class StreamJob:
         defaults = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            **settings.UNMEASURED_ARROW_BATCHES,
         }
         if Location(self.spark, progress).is_local():
             # On a plain disk the standard writer starts shell commands for every file that it renames.
             defaults["spark.sql.streaming.checkpointFileManagerClass"] = _PLAIN_CHECKPOINT_WRITER
-        unset = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
-        return unset | {"spark.sql.shuffle.partitions": settings.stream_partitions(self.spark)}
+        partitions = {"spark.sql.shuffle.partitions": settings.stream_partitions(self.spark)}
+        return settings.left_unset(self.spark, defaults) | partitions
 
 
 def to_parquet(stream: DataFrame, path: str) -> DataStreamWriter:
