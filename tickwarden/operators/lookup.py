@@ -7,23 +7,32 @@ from pyspark.sql import functions as F
 
 from tickwarden import settings
 from tickwarden.operators.grouping import Grouping
-from tickwarden.storage.scratch import stage_and_measure
+from tickwarden.storage.scratch import stage, stage_and_measure
 
-_SALTS = 64
+# Any key beyond so many busier ones holds less than one part in so many of the rows.
+_MOST_SALTED_KEYS = 10_000
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join that never gathers a busy key in one task.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", key_rows: str | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join that never gathers a busy key in one task.
 
-    The lookup is computed once and measured. A small one is broadcast. A large one is repeated per
-    salt, and the input partitions take turns in using the salts.
+    The lookup is computed once and measured. A small one is broadcast. A large one is shuffled: only its
+    rows of busy keys are repeated per salt, and the input partitions take turns in using a key's salts.
+    Finding those keys reads the rows' keys once more, unless the lookup's column `key_rows` counts them.
     """
+    spark = rows.sparkSession
     lookup, size = stage_and_measure(lookup, "lookup")
-    if size <= settings.max_broadcast_bytes(rows.sparkSession):
+    if size <= settings.max_broadcast_bytes(spark):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    counts = lookup.select(*keys, F.col(key_rows).alias("count")) if key_rows else rows.groupBy(*keys).count()
+    salts = counts.select(*keys, F.ceil(F.col("count") / settings.max_group_rows(spark)).cast("int").alias("_salts"))
+    busiest = salts.where("_salts > 1").distinct().orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS)
+    busy, n_salts = F.broadcast(stage(busiest, "busy-keys")), F.coalesce("_salts", F.lit(1))
+    salted = rows.join(busy, list(keys), "left").withColumn("_salt", F.spark_partition_id() % n_salts)
+    repeated = lookup.join(busy, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_key_aggregates(rows: DataFrame, grouping: Grouping, aggregates: Mapping[str, Column]) -> DataFrame:
