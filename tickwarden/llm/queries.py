@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tickwarden.llm import bpe, chat, packing, toxicity
 from tickwarden.llm.corpus import read_corpus_table
-from tickwarden.llm.crf import ChainModel
 from tickwarden.llm.embedding_dedup import find_similar_vectors
 from tickwarden.llm.exact_dedup import find_exact_duplicates
 from tickwarden.llm.jaccard_join import find_near_duplicates
@@ -79,7 +78,7 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending spans, and whether its label was held out of the training."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return toxicity.score_toxicity(docs, toxicity_tagger(spark, data_dir)).select(
+    return toxicity.score_toxicity(docs, toxicity_model(spark, data_dir)).select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "score",
@@ -88,10 +87,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def toxicity_tagger(spark: SparkSession, data_dir: str) -> ChainModel:
-    """A tagger fitted to the folder's labelled documents, less the quarter that is held out to measure it."""
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model fitted to the folder's labelled documents, less the quarter that is held out to measure it."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return toxicity.fit_tagger(labelled_spans(docs, labels.where(~_is_held_out())))
+    return toxicity.fit_toxicity(labelled_spans(docs, labels.where(~_is_held_out())))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

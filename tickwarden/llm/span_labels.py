@@ -1,7 +1,7 @@
 """Turning labels on whole documents into labels on tokens, for a tagger to learn from.
 
-A cue is a word or word beginning that toxic documents have and clean ones lack. Cues are taken if their evidence is
-overwhelming, and then greedily while they explain several toxic documents that nothing explains yet.
+A cue is a word or word beginning that toxic documents have far more often than clean ones. Cues are taken if their
+evidence is overwhelming, and then greedily while they explain several toxic documents that nothing explains yet.
 """
 
 import math
@@ -18,7 +18,8 @@ from tickwarden.llm.text_bytes import bounded_batches, mix, run_starts
 from tickwarden.llm.token_features import has_any, spans_of, tokens_of
 from tickwarden.storage.scratch import stage
 
-_LEAST_PURITY = 0.8
+# How many times as often as clean documents toxic ones must have a feature.
+_LEAST_LIFT = 6
 _LEAST_DOCUMENTS = 3
 # In nats; chance gives this much to about one in a few hundred thousand features.
 _OVERWHELMING_EVIDENCE = 12.0
@@ -55,13 +56,15 @@ def _cues(sample: DataFrame) -> np.ndarray:
         return np.zeros(0, np.int64)
     counts = sample.mapInArrow(_count_features, "feature bigint, n_toxic bigint, n_docs bigint")
     totals = counts.groupBy("feature").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_docs").alias("n_docs"))
-    pure = totals.where((F.col("n_toxic") >= _LEAST_DOCUMENTS) & (F.col("n_toxic") >= _LEAST_PURITY * F.col("n_docs")))
-    candidates = pure.orderBy(F.desc("n_toxic"), "feature").limit(_MOST_CANDIDATES).toArrow()
+    toxic_rate, clean_rate = F.col("n_toxic") / n_toxic, (F.col("n_docs") - F.col("n_toxic")) / (n_docs - n_toxic)
+    lifted = totals.where((F.col("n_toxic") >= _LEAST_DOCUMENTS) & (toxic_rate >= _LEAST_LIFT * clean_rate))
+    candidates = lifted.orderBy(F.desc("n_toxic"), "feature").limit(_MOST_CANDIDATES).toArrow()
 
     witnessed = _witnesses(sample.where("is_toxic"), candidates["feature"].to_numpy()).toArrow().sort_by("feature")
     counted = candidates.take(pc.index_in(witnessed["feature"], candidates["feature"]))
-    toxic, clean = pc.list_value_length(witnessed["doc_ids"]).to_numpy(), pc.subtract(counted["n_docs"], counted["n_toxic"])
-    evidence = _evidence(toxic, clean.to_numpy(), n_toxic / n_docs)
+    toxic = pc.list_value_length(witnessed["doc_ids"]).to_numpy()
+    clean = counted["n_docs"].to_numpy() - counted["n_toxic"].to_numpy()
+    evidence = _evidence(toxic, clean, n_toxic / n_docs)
 
     feature = np.repeat(np.arange(len(witnessed)), toxic)
     document = np.unique(pc.list_flatten(witnessed["doc_ids"]).to_numpy(), return_inverse=True)[1]
@@ -69,7 +72,7 @@ def _cues(sample: DataFrame) -> np.ndarray:
     while len(feature):
         is_open = ~np.isin(document, document[is_cue[feature]])
         feature, document = feature[is_open], document[is_open]
-        gains = np.bincount(feature, minlength=len(is_cue))
+        gains = np.bincount(feature, minlength=len(is_cue)) - clean
         if gains.max() < _LEAST_DOCUMENTS:
             break
         is_cue[np.lexsort((evidence, gains))[-1]] = True

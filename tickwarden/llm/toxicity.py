@@ -1,18 +1,19 @@
 """Finding toxic spans with a conditional random field, and scoring documents by their marginals.
 
-The tagger is fitted on a bounded sample. Scoring reads every token of every text and shuffles nothing.
+The model is fitted on a bounded sample. Scoring reads every token of every text and shuffles nothing.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickwarden.llm.corpus import texts_of
+from tickwarden.llm.corpus import texts_of, whole_text
 from tickwarden.llm.crf import ChainModel, fit_chain_model
 from tickwarden.llm.text_bytes import Words, bounded_batches, mix, offsets_of, ranges
 from tickwarden.llm.token_features import N_TEMPLATES, has_any, spans_of, tokens_of
@@ -21,71 +22,120 @@ REJECTION_SCORE = 0.3
 _WINDOW_TOKENS = 12
 # Marginals below this are the noise of ordinary words, which must not add up over a long text.
 _NOISE = 0.1
-_WINDOW_SCHEMA = "priority bigint, features array<bigint>, is_inside array<boolean>"
+_N_AGGREGATES = 2
+_WINDOW_SCHEMA = "kind bigint, priority bigint, features array<bigint>, is_inside array<boolean>"
 _FINDING_SCHEMA = "score double, spans array<struct<start: int, end: int, probability: double>>"
 
 
-def fit_tagger(labelled: DataFrame, max_windows: int = 30_000) -> ChainModel:
-    """Fit a tagger to rows of `text` and toxic `spans` (start, end), from annotators or from `labelled_spans`.
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The `tagger`, and the logistic `weights` and `bias` that turn the aggregates of its marginals into a score."""
 
-    It learns from at most `max_windows` windows of a dozen tokens, chosen by hash: a third with a toxic token, a
-    third with a harmless token that shares a feature with a toxic one, and a third of the rest. Null texts and
-    spans are empty. Without any toxic token, the tagger finds nothing.
-    """
-    rows = labelled.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("spans", F.array()).alias("spans"))
+    tagger: ChainModel
+    weights: np.ndarray
+    bias: float
 
-    def windows(source: DataFrame, toxic_features: np.ndarray, kinds: tuple[int, ...]) -> pa.Table:
-        def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_windows(batch, toxic_features, kinds, max_windows // 3) for batch in bounded_batches(batches))
 
-        found = source.mapInArrow(cut, f"kind bigint, {_WINDOW_SCHEMA}")
-        rank = F.expr("row_number() OVER (PARTITION BY kind ORDER BY priority)")
-        return found.withColumn("rank", rank).where(F.col("rank") <= max_windows // 3).toArrow().sort_by("priority")
+def fit_toxicity(labelled: DataFrame, max_windows: int = 30_000, max_documents: int = 16_000) -> ToxicityModel:
+    """Fit a model to rows of `text` and toxic `spans` (start, end), from annotators or from `labelled_spans`.
 
-    toxic = windows(rows.where(F.size("spans") > 0), np.zeros(0, np.int64), kinds=(2,))
-    features, _, is_inside = _tokens_in(toxic)
-    harmless = windows(rows, np.unique(features[:, is_inside]), kinds=(0, 1))
-    return fit_chain_model(*_tokens_in(pa.concat_tables([toxic, harmless])))
+    The tagger learns from at most `max_windows` windows of a dozen tokens: a third with a toxic token, a third with a
+    harmless token that shares a feature with a toxic one, and a third of the rest. The score is calibrated on at
+    most `max_documents` rows. Both are chosen by hash. Null texts and spans are empty. Without any toxic token,
+    the model finds nothing.
+    """
+    rows = labelled.select(whole_text().alias("text"), F.coalesce("spans", F.array()).alias("spans"))
+    tagger = _fit_tagger(rows, max_windows // 3)
+
+    def aggregate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
+            values = _aggregates(*_tag(batch["text"], tagger))
+            yield batch.drop_columns("text").append_column("values", pa.array(list(values)))
+
+    judged = rows.select("text", F.xxhash64("text").alias("priority"), (F.size("spans") > 0).alias("is_toxic"))
+    aggregated = judged.mapInArrow(aggregate, "priority bigint, is_toxic boolean, values array<double>")
+    sample = aggregated.orderBy("priority").limit(max_documents).toArrow()
+    values = pc.list_flatten(sample["values"]).to_numpy().reshape(-1, _N_AGGREGATES)
+    return ToxicityModel(tagger, *_calibrate(values, sample["is_toxic"].to_numpy()))
 
 
-def score_toxicity(docs: DataFrame, tagger: ChainModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: `doc_id`, a `score` from 0 to 1, and the offending `spans`.
 
-    The score is the chance that at least one suspicious token is toxic, from the tokens' marginals. A span is a run
-    of tokens that would each be rejected alone: `start`, exclusive `end` in code points, and its highest `probability`.
+    The score rises with how sure the marginals are of at least one toxic token, and with the share of toxic tokens.
+    A span is a run of tokens that are likelier toxic than not: `start`, exclusive `end` in code points, and the
+    highest marginal in it as `probability`.
 
-    Null and wordless texts score 0. Only the text bears on the score; null and repeated ids are passed on.
+    Null and wordless texts get the lowest score. Only the text bears on it; null and repeated ids are passed on.
     """
-    return _scored(texts_of(docs), tagger, ["doc_id"]).select("row.doc_id", "score", "spans")
+    return _scored(texts_of(docs), model, ["doc_id"]).select("row.doc_id", "score", "spans")
 
 
-def drop_toxic(docs: DataFrame, tagger: ChainModel, rejection_score: float = REJECTION_SCORE) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: ToxicityModel, rejection_score: float = REJECTION_SCORE) -> DataFrame:
     """The rows, with all their columns unchanged, that `score_toxicity` scores below `rejection_score`."""
-    return _scored(docs, tagger, docs.columns).where(F.col("score") < rejection_score).select("row.*")
+    return _scored(docs, model, docs.columns).where(F.col("score") < rejection_score).select("row.*")
 
 
-def _scored(docs: DataFrame, tagger: ChainModel, carried: list[str]) -> DataFrame:
-    model = docs.sparkSession.sparkContext.broadcast(tagger)
+def _scored(docs: DataFrame, model: ToxicityModel, carried: list[str]) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
-            words, features = tokens_of(batch["text"].fill_null(""))
-            marginals = model.value.marginals(features, np.diff(words.offsets))
-            spans = spans_of(words, marginals >= REJECTION_SCORE, probability=marginals)
-            row = batch.select(carried).to_struct_array()
-            yield pa.record_batch({"row": row, "score": _document_scores(words, marginals), "spans": spans})
+            words, marginals = _tag(batch["text"].fill_null(""), shared.value.tagger)
+            scores = _logistic(_aggregates(words, marginals) @ shared.value.weights + shared.value.bias)
+            spans = spans_of(words, marginals > 0.5, probability=marginals)
+            yield pa.record_batch({"row": batch.select(carried).to_struct_array(), "score": scores, "spans": spans})
 
     schema = StructType().add("row", StructType([docs.schema[name] for name in carried]))
     return docs.mapInArrow(score, StructType([*schema, *StructType.fromDDL(_FINDING_SCHEMA)]))
 
 
-def _document_scores(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """The noisy-or of each text's marginals above the noise, and no less than its greatest."""
-    has_words, suspicious = np.diff(words.offsets) > 0, np.flatnonzero(marginals >= _NOISE)
-    greatest, all_harmless = np.zeros(len(has_words)), np.ones(len(has_words))
-    greatest[has_words] = np.maximum.reduceat(marginals, words.offsets[:-1][has_words])
-    np.multiply.at(all_harmless, np.searchsorted(words.offsets, suspicious, side="right") - 1, 1 - marginals[suspicious])
-    return np.clip(np.maximum(greatest, 1 - all_harmless), 0, 1)
+def _tag(texts: pa.Array, tagger: ChainModel) -> tuple[Words, np.ndarray]:
+    words, features = tokens_of(texts)
+    return words, tagger.marginals(features, np.diff(words.offsets))
+
+
+def _aggregates(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """Per text, on log scales: how surprising it were if no token was toxic, and the toxic tokens per hundred."""
+    n_words, suspicious = np.diff(words.offsets), np.flatnonzero(marginals >= _NOISE)
+    owners, chances = np.searchsorted(words.offsets, suspicious, side="right") - 1, marginals[suspicious]
+    surprise = np.bincount(owners, -np.log(np.maximum(1 - chances, 1e-6)), len(n_words))
+    return np.log1p(np.column_stack([surprise, 100 * np.bincount(owners, chances, len(n_words)) / np.maximum(n_words, 100)]))
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
+
+
+def _calibrate(values: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression, by Newton's method. A weak prior keeps texts without findings clean.
+
+    More toxic tokens must never lower a score, so an aggregate that would get a negative weight is left out.
+    """
+    inputs = np.column_stack([values, np.ones(len(values))])
+    prior = np.append(np.zeros(_N_AGGREGATES), -5)
+    fitted = np.zeros(len(prior))
+    for _ in range(25):
+        chances = _logistic(inputs @ fitted)
+        curvature = inputs.T * (chances * (1 - chances)) @ inputs + np.eye(len(prior))
+        fitted -= np.linalg.solve(curvature, inputs.T @ (chances - is_toxic) + fitted - prior)
+    weights = fitted[:-1]
+    return (weights, float(fitted[-1])) if weights.min() >= 0 else _calibrate(values * (weights > 0), is_toxic)
+
+
+def _fit_tagger(rows: DataFrame, windows_per_kind: int) -> ChainModel:
+    def windows(source: DataFrame, toxic_features: np.ndarray, kinds: tuple[int, ...]) -> pa.Table:
+        def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_windows(batch, toxic_features, kinds, windows_per_kind) for batch in bounded_batches(batches))
+
+        rank = F.row_number().over(Window.partitionBy("kind").orderBy("priority"))
+        ranked = source.mapInArrow(cut, _WINDOW_SCHEMA).withColumn("rank", rank)
+        return ranked.where(F.col("rank") <= windows_per_kind).toArrow().sort_by("priority")
+
+    toxic = windows(rows.where(F.size("spans") > 0), np.zeros(0, np.int64), kinds=(2,))
+    features, _, is_inside = _tokens_in(toxic)
+    harmless = windows(rows, np.unique(features[:, is_inside]), kinds=(0, 1))
+    return fit_chain_model(*_tokens_in(pa.concat_tables([toxic, harmless])))
 
 
 def _windows(batch: pa.RecordBatch, toxic_features: np.ndarray, kinds: tuple[int, ...], most: int) -> pa.RecordBatch:
