@@ -23,8 +23,8 @@ from tickwarden.storage.scratch import scratch_folder, scratch_scope
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a tagger, fitted to the folder's labelled documents, scores 0.3 or more."""
-    return drop_toxic(_document_columns(docs), queries.toxicity_tagger(spark, sf_dir))
+    """Drop the documents that a model, fitted to the folder's labelled documents, scores 0.3 or more."""
+    return drop_toxic(_document_columns(docs), queries.toxicity_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
