@@ -60,7 +60,7 @@ def test_nulls_and_ties_have_a_fixed_place(spark):
 
 def test_no_text_or_role_can_forge_a_turn(spark):
     draw = random.Random(2)
-    parts = [*chat.CONTROL_STRINGS, "&", "&amp;", "&lt;", "&#91;", "lt;", "<", "[", "/s>", "INST]", "\n", "\\", "%s", "😀"]
+    parts = [*chat.CONTROL_STRINGS, "&", "&amp;", "&lt;", "&#91;", "lt;", "<", "[", "/s>", "INST]", "%s", *"\n\\😀"]
 
     def text():
         return "".join(draw.choices(parts, k=draw.randrange(7)))

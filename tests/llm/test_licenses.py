@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from itertools import chain
 
 import pytest
 
@@ -21,6 +22,7 @@ GPL_HEADER = """/* A tool.
  */
 
 int main() {}"""
+BOOK = f"{prose(1, 100_000)}\nLicensed under CC BY-NC 4.0.\nend"
 APACHE = "Licensed under the Apache License, Version 2.0."
 
 
@@ -37,7 +39,7 @@ def test_headers_win_and_the_nearest_licence_file_passes_on(request, session):
         ((8, "a", None, "no path"), (None, None, None)),
         ((9, "b", "src/license.py", APACHE), ("Apache-2.0", "own", None)),
         ((10, "b", "src/main.py", "I lost my driving license under the sofa."), (None, None, None)),
-        ((11, "b", "book.txt", f"{prose(1, 100_000)}\nLicensed under CC BY-NC 4.0.\nend"), ("CC-BY-NC-4.0", "own", None)),
+        ((11, "b", "book.txt", BOOK), ("CC-BY-NC-4.0", "own", None)),
         ((12, "b", "closed.txt", "Text.\nAll rights reserved."), (RESERVATION, "own", None)),
         ((13, None, "LICENSE-MIT", "Released under the MIT License."), ("MIT", "own", None)),
         ((14, None, "LICENSE-APACHE", APACHE), ("Apache-2.0", "own", None)),
@@ -50,9 +52,9 @@ def test_headers_win_and_the_nearest_licence_file_passes_on(request, session):
 
 
 def test_cosines_equal_those_of_plain_vectors(spark):
-    headers = ["Licensed under the MIT license, or so", "licence: the the GNU Public License 2", "Apache license 2.0 text"]
+    headers = ["Licensed under the MIT license, or so", "licence: the the GNU Public License 2", "Apache license 2.0"]
     texts = [*headers, "the text", "under the tree", "public version"]
-    counts = {text: Counter(re.findall(r"[a-z]+|[0-9]+", text.lower())) for text in [*texts, *sum(TEMPLATES.values(), ())]}
+    counts = {text: Counter(re.findall(r"[a-z]+|[0-9]+", text.lower())) for text in chain(texts, *TEMPLATES.values())}
 
     def vector(text):
         idf = {term: 1 + math.log(7 / (1 + sum(term in counts[other] for other in texts))) for term in counts[text]}
@@ -66,7 +68,8 @@ def test_cosines_equal_those_of_plain_vectors(spark):
             for wording in wordings
         )
 
-    found = scan_licenses(frame(spark, [(i, "a", f"{i}.c", text) for i, text in enumerate(texts)], SCHEMA), min_cosine=0.1)
+    files = frame(spark, [(i, "a", f"{i}.c", text) for i, text in enumerate(texts)], SCHEMA)
+    found = scan_licenses(files, min_cosine=0.1)
     expected = [(i, pytest.approx(best(header)[0]), best(header)[1]) for i, header in enumerate(headers)]
     assert tuples(found.dropna(subset="license"), "doc_id", "cosine", "license") == expected
 

@@ -28,7 +28,7 @@ def test_later_occurrences_go_and_overlaps_merge(spark):
         (5, "a\nb\nc\nb\nc\nd"),
     ]
     found = remove_repeated_lines(documents(spark, rows))
-    assert [(i, text, [tuple(cut) for cut in cuts]) for i, text, cuts in tuples(found, "doc_id", "text", "removed")] == [
+    assert tuples(found, "doc_id", "text", "removed") == [
         (1, "a\nb\nc\nd", []),
         (2, "intro\nend", [(1, 6)]),
         (3, "a\nb", []),
@@ -42,7 +42,7 @@ def test_odd_rows_and_a_hot_window_match_brute_force(cramped):
     draw = random.Random(3)
 
     def lines(count, kinds):
-        return "\n".join(draw.choice(["", " \r", f"line {draw.randrange(kinds)}", f"é{draw.randrange(kinds)}"]) for _ in range(count))
+        return "\n".join(draw.choice(["", " \r", "line {}", "é{}"]).format(draw.randrange(kinds)) for _ in range(count))
 
     rows = [(i, lines(draw.randrange(14), 3) + "\nfooter 1\nfooter 2\nfooter 3" * (i % 2)) for i in range(150)]
     rows += [(200, None), (201, ""), (202, "\n\n"), (203, lines(40_000, 20)), (None, rows[1][1]), rows[1], rows[3]]

@@ -66,14 +66,15 @@ def test_usual_lengths_waste_under_a_percent(capacity, n_pieces):
 
 def test_every_token_of_odd_documents_is_packed_once(cramped):
     rows = [(i, prose(i, 1 + i % 45)) for i in range(90)] + [(100 + i, "a third of the rows") for i in range(45)]
-    rows += [(200, None), (201, ""), (None, "no id"), rows[5], (202, prose(1, 30_000)), (203, "a " * 63), (204, "a " * 64)]
+    rows += [(200, None), (201, ""), (None, "no id"), rows[5]]
+    rows += [(202, prose(1, 30_000)), (203, "a " * 63), (204, "a " * 64)]
     path = tokenizer_file(WORD_TOKENIZER)
     placed = pack_pieces(cut_into_pieces(documents(cramped, rows), path, capacity=64), capacity=64).cache()
 
     library, expected = Tokenizer.from_file(path), []
     for doc_id, text in rows:
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
-        expected += [(doc_id, start // 64, start, ids[start : start + 64].tobytes()) for start in range(0, len(ids), 64)]
+        expected += [(doc_id, at // 64, at, ids[at : at + 64].tobytes()) for at in range(0, len(ids), 64)]
     assert tuples(placed, "doc_id", "piece", "start", "ids") == in_order(expected)
     assert_gapless(placed, 64)
 

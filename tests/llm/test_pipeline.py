@@ -49,7 +49,8 @@ def test_every_stage_takes_an_empty_table(spark, data_root, tmp_path):
 
 def test_a_run_packs_one_clean_document_of_each_group(spark, sample_dir):
     packed = set(corpus_pipeline.run(spark, sample_dir).agg(F.collect_set("doc_id")).first()[0])
-    groups = run_corpus_sql(sample_dir, f"FROM ({queries.statement('near_duplicates')}) LEFT JOIN labels USING (doc_id)")
+    near_duplicates = queries.statement("near_duplicates")
+    groups = run_corpus_sql(sample_dir, f"FROM ({near_duplicates}) LEFT JOIN labels USING (doc_id)")
     components = [row["component_id"] for row in groups if row["doc_id"] in packed]
     assert len(set(components)) >= 0.99 * len(components)
 

@@ -40,7 +40,7 @@ def spans_in(spark, texts):
 
 def test_mentions_equal_those_of_the_plain_patterns(spark):
     draw = random.Random(1)
-    parts = ["a@b.c", "@", ".", "-", "+", " ", "_", "é", "😀", "\n", "x", "1", "25", "256", "0000255", "10.0.0.1", "1.2."]
+    parts = ["a@b.c", *"@.-+ _é😀\nx1", "25", "256", "0000255", "10.0.0.1", "1.2."]
     parts += ["4111 1111 1111 1111", "4111-1111-1111-1112", "30569309025904", "+1 (555) 010-0199", "+30569309025904"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)]
     expected = list(map(plain_mentions, texts))
@@ -63,7 +63,8 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(request, sess
     found = find_personal_data(documents(request.getfixturevalue(session), rows))
     results = {row.doc_id: row for row in found.collect()}
     assert results[100].text == "😀 Har* [REDACTED] common [EMAIL]"
-    assert [tuple(one)[:3] for one in results[100].spans] == [(2, 15, "generalised"), (16, 21, "removed"), (29, 38, "email")]
+    spans = [(one.start, one.end, one.kind) for one in results[100].spans]
+    assert spans == [(2, 15, "generalised"), (16, 21, "removed"), (29, 38, "email")]
     assert (results[110].text, results[171].text) == ("copied only [EMAIL]", "unique words [EMAIL]")
     assert all(results[i].text == text and not results[i].spans for i, text in rows if "@" not in text)
     assert_native(found)
@@ -79,7 +80,7 @@ def test_the_limit_is_a_share_of_the_entitys_information(spark, limit, expected)
 
 
 def test_odd_rows_keep_their_columns_and_their_number(spark):
-    docs = documents(spark, [(1, None), (2, ""), (None, "at 10.0.0.1"), (3, "+30569309025904!"), (3, "+30569309025904!")])
+    docs = documents(spark, [(1, None), (2, ""), (None, "at 10.0.0.1"), *[(3, "+30569309025904!")] * 2])
     masked = sanitise(docs)
     assert masked.dtypes == docs.dtypes
     assert tuples(masked, "doc_id", "text") == [(1, None), (2, ""), (3, "[PHONE]!"), (3, "[PHONE]!"), (None, "at [IP]")]

@@ -56,13 +56,15 @@ def test_deep_trees_give_the_librarys_ids_and_decode_back(spark):
     rows += [(20, None), (21, ""), (22, "z" * 1500), (23, " " * 700), (None, prose(3, 300)), rows[1], (1, "世" * 999)]
     path = tokenizer_file(BYTE_TOKENIZER)
     encoded = encode_documents(documents(spark, rows), path, leaf_chars=150, with_decoded=True).cache()
-    assert tuples(encoded, "doc_id", "decoded", "ids") == in_order((i, text or "", library_ids(text)) for i, text in rows)
+    expected = in_order((i, text or "", library_ids(text)) for i, text in rows)
+    assert tuples(encoded, "doc_id", "decoded", "ids") == expected
     assert tuples(decode_documents(encoded, path), "doc_id", "text") == tuples(encoded, "doc_id", "decoded")
 
 
 def test_a_very_long_text_at_the_usual_leaf_size(spark):
     text = prose(4, 60_000)
-    assert encode_documents(documents(spark, [(1, text)]), tokenizer_file(BYTE_TOKENIZER)).first().ids == library_ids(text)
+    encoded = encode_documents(documents(spark, [(1, text)]), tokenizer_file(BYTE_TOKENIZER))
+    assert encoded.first().ids == library_ids(text)
 
 
 def test_any_ids_decode_as_in_the_library(spark):

@@ -28,7 +28,7 @@ def text_of(doc_id):
 @pytest.fixture(scope="module")
 def model(spark):
     copies = [(1000 + i, f"{text_of(0)} one innocent bystander said {i}") for i in range(30)]
-    docs = documents(spark, [*((i, text_of(i)) for i in range(400)), *copies, (400, None), (None, "x"), (1, text_of(1))])
+    docs = documents(spark, [*((i, text_of(i)) for i in (1, *range(400))), *copies, (400, None), (None, "x")])
     labels = [(i, int(i % 5 == 0)) for i in range(401)] + [(i, 1) for i, _ in copies] + [(None, 1), (2, None), (5, 1)]
     return fit_toxicity(labelled_spans(docs, frame(spark, labels, LABEL_SCHEMA)))
 
@@ -46,8 +46,8 @@ def test_spans_cover_the_offending_words_in_code_points(spark, model):
 
 def test_length_neither_makes_nor_hides_toxicity(spark, model):
     long = prose(1, 300_000)
-    rows = [(1, long), (2, f"{long} grobnik or snarfwit or grobnik"), (3, None), (4, ""), (None, "..."), (5, "grobnik"), (5, "grobnik")]
-    docs = documents(spark, rows)
+    rows = [(1, long), (2, f"{long} grobnik or snarfwit or grobnik"), (3, None), (4, ""), (None, "...")]
+    docs = documents(spark, rows + [(5, "grobnik")] * 2)
     scores = tuples(score_toxicity(docs, model), "doc_id", "score")
     assert [(i, round(score)) for i, score in scores] == [(1, 0), (2, 1), (3, 0), (4, 0), (5, 1), (5, 1), (None, 0)]
     kept = drop_toxic(docs, model)
@@ -58,7 +58,8 @@ def test_length_neither_makes_nor_hides_toxicity(spark, model):
 def test_a_model_learns_from_annotated_spans(spark):
     rows = [(f"é {prose(i, 5)} zap {prose(-i, 4)}", len(prose(i, 5)) + 3) for i in range(1, 60)]
     labelled = [(text, [{"start": at, "end": at + 3}]) for text, at in rows] + [(None, None), ("calm", None)]
-    scored = score_toxicity(documents(spark, [(1, "a zap"), (2, "calm")]), fit_toxicity(frame(spark, labelled, SPAN_SCHEMA)))
+    model = fit_toxicity(frame(spark, labelled, SPAN_SCHEMA))
+    scored = score_toxicity(documents(spark, [(1, "a zap"), (2, "calm")]), model)
     assert [round(score) for _, score in tuples(scored, "doc_id", "score")] == [1, 0]
 
 

@@ -73,7 +73,8 @@ def encode_documents(
         spread = leaves.where(F.col("depth") == depth).drop("depth").repartition("serial", "node")
         nodes = spread.mapInArrow(encode_leaves, _NODE_SCHEMA)
         siblings = (nodes if joined is None else nodes.union(joined)).groupBy("serial", F.shiftright("node", 1))
-        joined = siblings.applyInArrow(join_halves, _NODE_SCHEMA) if depth > 1 else siblings.applyInArrow(join_root, schema)
+        join, joined_schema = (join_halves, _NODE_SCHEMA) if depth > 1 else (join_root, schema)
+        joined = siblings.applyInArrow(join, joined_schema)
     return encoded if joined is None else encoded.union(joined)
 
 

@@ -11,7 +11,6 @@ Vectors that fill many dimensions evenly leave little to prune. The time is then
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from tickwarden.operators.arrow_batches import pack, unpack
 from tickwarden.operators.lookup import join_lookup
 from tickwarden.storage.scratch import stage
 
+_TREE_SCHEMA = "dim bigint, cell bigint, block bigint, tree binary"
 _FINDING_SCHEMA = "node bigint, other bigint, n_links bigint"
 _PAIR_COLUMNS = ("dim", "cell", "n_blocks", "partner", "partner_blocks")
 _SETTLED_COLUMNS = ("dim", "cell", "other", "n_links", "links_itself")
@@ -129,7 +129,7 @@ def _findings(distinct: DataFrame, min_cosine: float, block_rows: int, sample_ro
 
     sized = placed.join(F.broadcast(spark.createDataFrame(cells.select(["dim", "cell", "n_blocks"]))), ["dim", "cell"])
     blocks = sized.withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks"))).groupBy("dim", "cell", "block")
-    trees = blocks.applyInArrow(lambda block: _grow_tree(block, reach), "dim bigint, cell bigint, block bigint, tree binary")
+    trees = blocks.applyInArrow(lambda block: _grow_tree(block, reach), _TREE_SCHEMA)
     meetings = _meetings(stage(trees, "cover-trees"), open_pairs).groupBy("dim", "left", "right")
     traversed = meetings.applyInArrow(lambda pair: _traverse(pair, min_cosine), _FINDING_SCHEMA)
     n_others = F.col("n_links") - F.col("links_itself") * F.col("weight")
@@ -177,7 +177,7 @@ def _traverse(pair: pa.Table, min_cosine: float) -> pa.Table:
     """The links between two blocks, or within one."""
     blocks = [unpack(tree) for tree in pair["tree"].to_pylist()]
     vectors = [_rows(block["vector"]).astype(np.float64) for block in blocks]
-    norms = list(map(partial(np.linalg.norm, axis=1), vectors))
+    norms = [np.linalg.norm(own, axis=1) for own in vectors]
     trees = [CoverTree(_unit(own), _rows(block["path"]).T, _reach(min_cosine)) for own, block in zip(vectors, blocks)]
     nodes, weights = (np.concatenate([block[name].to_numpy() for block in blocks]) for name in ("node", "weight"))
     roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)

@@ -59,8 +59,10 @@ def content_defined_chunks(text: Column, chunk_bytes: int) -> Column:
             return is_chosen | (i == F.size(segments) - 1)
 
         def joined(lasts: Column) -> Column:
-            numbers = indices(F.size(lasts) - 1)
-            return F.transform(numbers, lambda k: F.concat_ws("", F.slice(segments, lasts[k] + 2, lasts[k + 1] - lasts[k])))
+            return F.transform(
+                indices(F.size(lasts) - 1),
+                lambda k: F.concat_ws("", F.slice(segments, lasts[k] + 2, lasts[k + 1] - lasts[k])),
+            )
 
         return bind(F.array_prepend(F.filter(indices(F.size(segments)), ends_chunk), -1), joined)
 

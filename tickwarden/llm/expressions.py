@@ -25,8 +25,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     `combine` must be associative with zero as its identity, like the sum or the maximum of lengths.
     """
 
+    def extended(done: Column, value: Column) -> Column:
+        return F.array_append(done, combine(F.element_at(done, -1), value))
+
     def scan(block: Column, start: Column) -> Column:
-        return F.aggregate(block, F.array(start), lambda done, x: F.array_append(done, combine(F.element_at(done, -1), x)))
+        return F.aggregate(block, F.array(start), extended)
 
     def scan_blocks(blocks: Column) -> Column:
         starts = scan(F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), combine)), F.lit(0))
@@ -56,8 +59,10 @@ def matches(text: Column, pattern: str) -> Column:
     """The pattern's leftmost non-overlapping matches as spans in code points, each with its `value`."""
 
     def placed(found: Column) -> Column:
-        steps = bind(F.split(text, pattern), lambda gaps: F.transform(found, lambda x, i: F.length(gaps[i]) + F.length(x)))
-        ends = F.when(F.size(found) > 0, running_totals(steps))
+        def steps(gaps: Column) -> Column:
+            return F.transform(found, lambda match, i: F.length(gaps[i]) + F.length(match))
+
+        ends = F.when(F.size(found) > 0, running_totals(bind(F.split(text, pattern), steps)))
         return bind(ends, lambda at: F.transform(found, lambda x, i: span(at[i + 1] - F.length(x), at[i + 1], value=x)))
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), placed)

@@ -88,7 +88,7 @@ def _components(sets: DataFrame, threshold: Fraction, shard_sets: int) -> DataFr
 
 
 def _profiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The `keys` and `weights` of each set's inverted lists, its `prefix`, and its `home`: the first set on those.
+    """The `keys` and `weights` of each set's inverted lists, its `prefix`, and its `home`: the longest list in that.
 
     A prefix entry has a list's `key` and `reach`, the largest partner that the set could have if they met on no
     rarer list. Sets whose prefix holds only shingles of their own are left out.
@@ -124,7 +124,9 @@ def _visits(residents: DataFrame) -> DataFrame:
     )
     hosts = stage(hosts, "hosts")
     any_host = hosts.groupBy("key").agg(
-        F.max("host_rank").alias("host_rank"), F.min("host_size").alias("host_size"), F.max("host_reach").alias("host_reach")
+        F.max("host_rank").alias("host_rank"),
+        F.min("host_size").alias("host_size"),
+        F.max("host_reach").alias("host_reach"),
     )
     may_link = "rank < host_rank AND host_size <= reach AND size <= host_reach"
     askers = join_lookup(entries, any_host, ["key"]).where(may_link).select(entries.columns)

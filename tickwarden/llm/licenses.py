@@ -92,33 +92,35 @@ def _best_matches(
     if not wordings:
         raise ValueError("there are no templates to compare with")
     names, texts = zip(*wordings)
-    known = files.sparkSession.createDataFrame(pa.table({"wording": range(len(names)), "license": names, "text": texts}))
+    numbered = pa.table({"wording": range(len(names)), "license": names, "text": texts})
+    known = files.sparkSession.createDataFrame(numbered)
 
     counts = passages.unionByName(known, allowMissingColumns=True).withColumn("term", F.explode(_terms(F.col("text"))))
     counts = stage(counts.groupBy("passage", "wording", "license", "term").count(), "term-counts")
     frequencies = document_frequencies(files, F.array_distinct(_terms(whole_text())))
     used = frequencies.join(counts.groupBy("term").agg(F.count("*").alias("n_uses")), "term")
     idf = 1 + F.log((1 + files.count()) / (1 + F.coalesce("n_docs", F.lit(0))))
-    weighted = join_lookup(counts, used, ["term"], "left", key_rows="n_uses").withColumn("x", (1 + F.log("count")) * idf)
-    norm = F.sqrt(F.sum(F.col("x") ** 2).over(Window.partitionBy("passage", "wording")))
-    vectors = weighted.select("passage", "wording", "license", "term", (F.col("x") / norm).alias("weight"))
+    weighted = join_lookup(counts, used, ["term"], "left", key_rows="n_uses")
+    weighted = weighted.withColumn("tf_idf", (1 + F.log("count")) * idf)
+    norm = F.sqrt(F.sum(F.col("tf_idf") ** 2).over(Window.partitionBy("passage", "wording")))
+    vectors = weighted.select("passage", "wording", "license", "term", (F.col("tf_idf") / norm).alias("weight"))
 
     of_templates = vectors.dropna(subset="wording").drop("passage").withColumnRenamed("weight", "template_weight")
     products = join_lookup(vectors.dropna(subset="passage").drop("wording", "license"), of_templates, ["term"])
     # Rounding makes the cosine, and so every tie, independent of the order in which it was summed.
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9)
-    close = products.groupBy("passage", "wording", "license").agg(cosine.alias("cosine")).where(F.col("cosine") >= min_cosine)
+    cosines = products.groupBy("passage", "wording", "license").agg(cosine.alias("cosine"))
     match = F.struct(
         (F.col("license") == RESERVATION).alias("grants_nothing"), (-F.col("cosine")).alias("negated_cosine"), "license"
     )
-    return close.groupBy("passage").agg(F.min(match).alias("match"))
+    return cosines.where(F.col("cosine") >= min_cosine).groupBy("passage").agg(F.min(match).alias("match"))
 
 
 def _nearest_grants(directories: DataFrame, grants: DataFrame) -> DataFrame:
-    """The `grant` of each `directory` or of its nearest ancestor with one. Only directories are multiplied, not files."""
+    """The `grant` of each `directory` or of its nearest ancestor with one."""
     ancestors = directories.withColumn("depth", F.explode(indices(F.size("folders") + 1)))
-    ancestors = ancestors.withColumn("directory", F.struct("repo", F.slice("folders", 1, F.col("depth")).alias("folders")))
-    granted = join_lookup(ancestors, grants, ["directory"]).groupBy("repo", "folders")
+    ancestor = F.struct("repo", F.slice("folders", 1, F.col("depth")).alias("folders"))
+    granted = join_lookup(ancestors.withColumn("directory", ancestor), grants, ["directory"]).groupBy("repo", "folders")
     return granted.agg(F.max_by("grant", "depth").alias("grant")).select(
         F.struct("repo", "folders").alias("directory"), "grant"
     )

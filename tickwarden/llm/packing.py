@@ -72,8 +72,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     slots = spark.createDataFrame(_slots(plan_sequences(histogram)))
 
     place = F.col("rank") - F.col("first_rank")
-    placed = _ranked(rows, histogram).join(F.broadcast(slots), "length").where((place >= 0) & (place < F.col("n_pieces")))
-    return placed.select(
+    offered = _ranked(rows, histogram).join(F.broadcast(slots), "length")
+    return offered.where((place >= 0) & (place < F.col("n_pieces"))).select(
         "row.*",
         (F.col("first_sequence") + F.call_function("div", place, F.col("per_sequence"))).alias("sequence_id"),
         (F.col("first_offset") + place % F.col("per_sequence") * F.col("length")).alias("offset"),

@@ -111,7 +111,8 @@ def _exposed_texts(texts: DataFrame, policy: Policy) -> DataFrame:
         F.count("*").alias("n_texts"),
         F.struct(F.bit_xor(F.xxhash64("text_key")).alias("texts"), F.sum("count").alias("n_docs")).alias("footprint"),
     )
-    recurring = join_lookup(mentioned, spread.where(F.col("n_texts") >= policy.min_texts), ["entity"], key_rows="n_texts")
+    widespread = spread.where(F.col("n_texts") >= policy.min_texts)
+    recurring = join_lookup(mentioned, widespread, ["entity"], key_rows="n_texts")
     per_text = recurring.groupBy("text_key").agg(
         F.max("count").alias("copies"), F.collect_set("footprint").alias("entities")
     )
@@ -144,7 +145,8 @@ def _risky_terms(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFr
     uses = exposed.select("text_key", "copies", "entities", F.explode(lower_terms(F.col("words.value"))).alias("term"))
     frequencies = document_frequencies(texts, lower_terms(F.regexp_extract_all("text", F.lit(_WORD), 0)))
     # A term is paired with entities only if it would disclose the rarest possible one, were all its uses with that.
-    suspects = supported(uses, "term").join(frequencies, "term").where(discloses(F.col("n_both"), F.lit(policy.min_texts)))
+    could_disclose = discloses(F.col("n_both"), F.lit(policy.min_texts))
+    suspects = supported(uses, "term").join(frequencies, "term").where(could_disclose)
     suspect_uses = join_lookup(uses, suspects.drop("n_both"), ["term"])
     pairs = suspect_uses.select("text_key", "copies", "term", "n_docs", F.explode("entities").alias("entity"))
     risky = supported(pairs, "entity", "term", "n_docs").where(discloses(F.col("n_both"), F.col("entity.n_docs")))

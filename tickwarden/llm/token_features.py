@@ -26,7 +26,8 @@ def tokens_of(texts: pa.Array) -> tuple[Words, np.ndarray]:
 
 def has_any(features: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """For each feature of each token, whether it is one of the wanted ones."""
-    return pc.is_in(features.ravel(), pa.array(wanted, pa.int64())).to_numpy(zero_copy_only=False).reshape(features.shape)
+    is_wanted = pc.is_in(features.ravel(), pa.array(wanted, pa.int64()))
+    return is_wanted.to_numpy(zero_copy_only=False).reshape(features.shape)
 
 
 def spans_of(words: Words, is_inside: np.ndarray, **peaks: np.ndarray) -> pa.ListArray:

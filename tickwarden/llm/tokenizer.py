@@ -73,7 +73,7 @@ class BulkTokenizer:
 
         self._lower_cases = self.encode_text("A") == self.encode_text("a")
         self._drops_blanks = self.encode_text(" a") == self.encode_text("a")
-        cuts_special_tokens = any(_MAY_START_PIECE[list(token.encode())].any() for token in self.special_tokens.values())
+        cuts_special_tokens = _MAY_START_PIECE[list("".join(self.special_tokens.values()).encode())].any()
         if cuts_special_tokens or self.encode(pa.array([_PROBE]))[0].as_py() != self.encode_text(_PROBE):
             raise ValueError("only tokenizers that split at white space and punctuation are supported")
         self.is_lossless = b"".join(self.spell(np.array(self.encode_text(_PROBE)))) == _PROBE.encode()

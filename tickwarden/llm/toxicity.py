@@ -100,7 +100,8 @@ def _aggregates(words: Words, marginals: np.ndarray) -> np.ndarray:
     n_words, suspicious = np.diff(words.offsets), np.flatnonzero(marginals >= _NOISE)
     owners, chances = np.searchsorted(words.offsets, suspicious, side="right") - 1, marginals[suspicious]
     surprise = np.bincount(owners, -np.log(np.maximum(1 - chances, 1e-6)), len(n_words))
-    return np.log1p(np.column_stack([surprise, 100 * np.bincount(owners, chances, len(n_words)) / np.maximum(n_words, 100)]))
+    per_hundred = 100 * np.bincount(owners, chances, len(n_words)) / np.maximum(n_words, 100)
+    return np.log1p(np.column_stack([surprise, per_hundred]))
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
