@@ -56,11 +56,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the last one's result.
+
+    Each result is written and read back: as `<output>/<stage>`, or else in the application's shared scratch folder.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        path = scratch_folder(spark, name)
+        path = f"{output}/{name}" if output else scratch_folder(spark, name)
         with scratch_scope(spark):
             apply(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
@@ -74,6 +77,6 @@ def _document_columns(docs: DataFrame) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, sanitise and pack a corpus.")
     parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("output", help="a new folder for the result of each stage")
     arguments = parser.parse_args()
-    run(build_corpus_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
+    run(build_corpus_session("corpus-pipeline"), arguments.data, arguments.output)
