@@ -11,6 +11,7 @@ from tickwarden.storage.scratch import stage, stage_and_measure
 
 # Any key beyond so many busier ones holds less than one part in so many of the rows.
 _MOST_SALTED_KEYS = 10_000
+_STREAM_SALTS = 64
 
 
 def join_lookup(
@@ -21,18 +22,31 @@ def join_lookup(
     The lookup is computed once and measured. A small one is broadcast. A large one is shuffled: only its
     rows of busy keys are repeated per salt, and the input partitions take turns in using a key's salts.
     Finding those keys reads the rows' keys once more, unless the lookup's column `key_rows` counts them.
+    A stream cannot be counted beforehand, so there every key is salted.
     """
     spark = rows.sparkSession
     lookup, size = stage_and_measure(lookup, "lookup")
     if size <= settings.max_broadcast_bytes(spark):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    counts = lookup.select(*keys, F.col(key_rows).alias("count")) if key_rows else rows.groupBy(*keys).count()
-    salts = counts.select(*keys, F.ceil(F.col("count") / settings.max_group_rows(spark)).cast("int").alias("_salts"))
-    busiest = salts.where("_salts > 1").distinct().orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS)
-    busy, n_salts = F.broadcast(stage(busiest, "busy-keys")), F.coalesce("_salts", F.lit(1))
-    salted = rows.join(busy, list(keys), "left").withColumn("_salt", F.spark_partition_id() % n_salts)
-    repeated = lookup.join(busy, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    if rows.isStreaming:
+        rows, lookup = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, lookup))
+    else:
+        counts = lookup.select(*keys, F.col(key_rows).alias("count")) if key_rows else rows.groupBy(*keys).count()
+        busy = _busy_keys(counts, keys)
+        if busy.isEmpty():
+            return rows.join(lookup, list(keys), how)
+        rows, lookup = (side.join(F.broadcast(busy), list(keys), "left") for side in (rows, lookup))
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts).drop("_salts")
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _busy_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose `count` is too large for one task, with the number of `_salts` that each needs."""
+    needed = F.ceil(F.col("count") / settings.max_group_rows(counts.sparkSession)).cast("int")
+    busy = counts.select(*keys, needed.alias("_salts")).where("_salts > 1").distinct()
+    return stage(busy.orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS), "busy-keys")
 
 
 def with_key_aggregates(rows: DataFrame, grouping: Grouping, aggregates: Mapping[str, Column]) -> DataFrame:
