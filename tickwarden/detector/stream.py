@@ -1,13 +1,15 @@
 """The alert rules over a stream of ticks, with each code's buffers in Spark's state store.
 
-After `buffer_size` ticks in a row without a spike, all three buffers hold just those ticks, whatever
-came before. From such a point on, a slab of ticks can be judged without the stored state, so the
-slabs of a busy code are judged in parallel. The code's stateful task gets only the first ticks of
-each slab, the alerts already found, and the buffers with which the slab ends.
+The buffers soon forget how they began. Once `buffer_size` ticks were no spikes, the baseline holds those
+and whichever spikes between them did not alert, and the few baselines that allows all lead to the same
+one. From there on a slab of ticks is judged without the stored state, so the slabs of a busy code are
+judged in parallel. The code's stateful task gets only the first ticks of each slab, the alerts already
+found, and the buffers with which the slab ends. Where nearly every tick is a spike, as in a halted
+market, the slab guesses its buffers from its first ticks instead, and the stateful task checks the guess.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +18,20 @@ from pyspark.sql import DataFrame
 from tickwarden.detector.batch import BUFFER_FIELDS, RATE_COLUMNS, RATE_FIELDS, one_row_per_alert, rate_columns
 from tickwarden.detector.rules import Buffers, Limits, has_alert, judge, spike_positions, trailing_means
 from tickwarden.operators.arrow_batches import arrays
-from tickwarden.operators.keyed_state import stateful_scan
+from tickwarden.operators.keyed_state import WrongGuess, stateful_scan
 from tickwarden.sources.ticks import usable_ticks
 
+# Each spike whose verdict is unknown doubles the baselines that have to be tried.
+_MOST_OPEN_SPIKES = 5
+
 
 def detect_in_stream(
     ticks: DataFrame, order: Sequence[str], limits: Limits = Limits(), starting_buffers: DataFrame | None = None
 ) -> DataFrame:
     """One row per alert: the tick's columns, `alert_type` and `rate`. A code's alerts come out of one task.
 
-    Micro-batches must follow each other in `order`, whose first column is an id or offset; the result
-    is then that of `detect_alerts`. `starting_buffers` is a stream of `code` and the three buffers
-    whose rows all come in the first micro-batch.
+    Micro-batches must follow each other in `order`; the result is then that of `detect_alerts`.
+    `starting_buffers` is a stream of `code` and the three buffers whose rows all come in the first micro-batch.
     """
 
     def update(state: tuple | None, rows: pa.RecordBatch):
@@ -44,44 +48,66 @@ def detect_in_stream(
         added_fields=RATE_FIELDS,
         state_fields=BUFFER_FIELDS,
         start=starting_buffers,
+        guess=lambda slab: prejudge(slab, limits, guess=True),
     )
     return one_row_per_alert(judged)
 
 
-def prejudge(slab: pa.RecordBatch, limits: Limits, breaks: Sequence[int] = ()) -> tuple[np.ndarray, dict]:
+def prejudge(
+    slab: pa.RecordBatch, limits: Limits, breaks: Sequence[int] = (), guess: bool = False
+) -> tuple[np.ndarray, dict]:
     """Judge those of a code's consecutive ticks that no earlier tick can affect, and drop the quiet ones.
 
     Returns the positions of the ticks kept, and for each: its rates if it `is_judged`; `ticks`, which
     counts it and those dropped before it; and on the last of a judged run the `handover`, the three
     buffers end to end. `breaks` are the places at which the buffers may yet turn out to be emptied.
+    With `guess`, all but a run-up is judged, and the tick before has the baseline that is `assumed`.
     """
     count, (prices, volumes) = len(slab), arrays(slab, "trade_price", "trade_volume")
     rates = np.full((count, len(RATE_COLUMNS)), np.nan)
-    is_judged, is_last, handovers = np.zeros(count, bool), np.zeros(count, bool), np.empty(count, object)
+    (is_judged, is_last), (handovers, assumed) = np.zeros((2, count), bool), np.empty((2, count), object)
     for begin, end in pairwise([0, *breaks, count]):
-        settled = begin + _end_of_first_calm(volumes[begin:end], limits)
-        if settled < end:
-            calm, rest = slice(settled - limits.buffer_size, settled), slice(settled, end)
-            known = Buffers(prices[calm], volumes[calm], volumes[calm])
-            after, rates[rest] = judge(known, prices[rest], volumes[rest], limits)
+        run_up, buffers = (_guessed_buffers if guess else _known_buffers)(prices[begin:end], volumes[begin:end], limits)
+        if begin + run_up < end:
+            rest = slice(begin + run_up, end)
+            after, rates[rest] = judge(buffers, prices[rest], volumes[rest], limits)
             is_judged[rest], is_last[end - 1], handovers[end - 1] = True, True, np.concatenate(after)
+            assumed[rest.start - 1] = buffers.volume_baseline if guess else None
     kept = np.flatnonzero(~is_judged | is_last | has_alert(rates))
     return kept, rate_columns(rates[kept]) | {
         "is_judged": is_judged[kept],
         "ticks": np.diff(kept, prepend=-1),
         "handover": pa.array(handovers[kept], pa.list_(pa.float64())),
+        "assumed": pa.array(assumed[kept], pa.list_(pa.float64())),
     }
 
 
-def _end_of_first_calm(volumes: np.ndarray, limits: Limits) -> int:
-    """The place after the first `buffer_size` volumes in a row that are surely no spikes; else the length."""
-    size, count = limits.buffer_size, len(volumes)
-    if count <= 2 * size:
-        return count
+def _known_buffers(prices: np.ndarray, volumes: np.ndarray, limits: Limits) -> tuple[int, Buffers]:
+    """After how many ticks the buffers are the same whatever came before, and those; else after all of them."""
+    size, unknown = limits.buffer_size, (len(volumes), Buffers())
     # The first volumes have no full history here, so any of them might be a spike.
-    spikes = np.concatenate([[size - 1], spike_positions(volumes, trailing_means((), volumes, size), limits), [count]])
-    before_calm = spikes[:-1][np.diff(spikes) > size]
-    return before_calm[0] + size + 1 if len(before_calm) else count
+    is_calm = np.arange(len(volumes)) >= size
+    is_calm[spike_positions(volumes, trailing_means((), volumes, size), limits)] = False
+    calm = np.flatnonzero(is_calm)
+    if len(calm) <= size:
+        return unknown
+    first = np.argmin(calm[size - 1 :] - calm[: len(calm) - size + 1])
+    calm, end = calm[first : first + size], calm[first + size - 1] + 1
+    spikes, window = np.setdiff1d(np.arange(calm[0], end), calm), slice(end - size, end)
+    if not len(spikes):
+        return end, Buffers(prices[window], volumes[window], volumes[window])
+    trial = slice(end, end + limits.run_up)
+    if len(spikes) > _MOST_OPEN_SPIKES or trial.stop >= len(volumes):
+        return unknown
+    quiet_ones = (quiet for count in range(len(spikes) + 1) for quiet in combinations(spikes, count))
+    baselines = (volumes[sorted([*calm, *quiet])[-size:]] for quiet in quiet_ones)
+    starts = (Buffers(prices[window], volumes[window], baseline) for baseline in baselines)
+    ends = [judge(start, prices[trial], volumes[trial], limits)[0] for start in starts]
+    return (trial.stop, ends[0]) if all(np.array_equal(other, ends[0]) for other in ends) else unknown
+
+
+def _guessed_buffers(prices: np.ndarray, volumes: np.ndarray, limits: Limits) -> tuple[int, Buffers]:
+    return limits.run_up, judge(Buffers(), prices[: limits.run_up], volumes[: limits.run_up], limits)[0]
 
 
 def judge_rest(
@@ -89,7 +115,8 @@ def judge_rest(
 ) -> tuple[Buffers, np.ndarray]:
     """Judge the ticks that `prejudge` left open, emptying the buffers at the `restarts`.
 
-    Returns the final buffers, as lists, and the rates of all the rows.
+    Returns the final buffers, as lists, and the rates of all the rows. Raises `WrongGuess` where a
+    baseline is not the one assumed.
     """
     prices, volumes, is_judged = arrays(rows, "trade_price", "trade_volume", "is_judged")
     rates, handovers = np.column_stack(arrays(rows, *RATE_COLUMNS)), rows["handover"]
@@ -101,4 +128,7 @@ def judge_rest(
         buffers, run = buffers_at[begin], begin + np.flatnonzero(~is_judged[begin:end])
         if len(run):
             buffers, rates[run] = judge(buffers, prices[run], volumes[run], limits)
+            assumed = rows["assumed"][run[-1]]
+            if assumed.is_valid and not np.array_equal(assumed.values, buffers.volume_baseline):
+                raise WrongGuess
     return Buffers(*(np.asarray(values).tolist() for values in buffers)), rates

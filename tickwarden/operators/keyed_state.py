@@ -1,25 +1,24 @@
 """Ordered, stateful work on a stream, in two steps so that a busy key does not hold up a micro-batch.
 
-State belongs to one task per key. Before that task, a key's rows are cut into slabs, fixed ranges of
-an id or offset, which are sorted and condensed in parallel by all the work that needs no state. The
-key's own task then sees only what is left of each slab.
+State belongs to one task per key. Before that task, the micro-batch is dealt out in even ranges of key
+and order, however its ids are spaced, and each key's rows are cut into slabs. Those are condensed in
+parallel by all the work that needs no state. The key's own task then sees only what is left of each.
 """
 
 import warnings
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tickwarden import settings
-from tickwarden.functions.numbers import floor_div
 from tickwarden.operators.arrow_batches import equal_runs, extended, pack, unpack
 
 # Consecutive rows of one key -> (positions of the rows to keep, further columns for `Update` to use)
@@ -27,10 +26,14 @@ Condense = Callable[[pa.RecordBatch], tuple[np.ndarray, Mapping[str, Sequence]]]
 # (the key's state or None, its condensed rows in order) -> (new state, positions of rows to emit, their new columns)
 Update = Callable[[tuple | None, pa.RecordBatch], tuple[tuple, np.ndarray, Mapping[str, Sequence]]]
 
-# Keys travel to Python in this many lanes per slab, since a call per key costs more than a quiet key's rows.
-_LANES = 32
-# For the same reason, a slab that fills less than this share of its range is passed on as it is.
+# Condensing costs more than a few rows do, so a slab under this share of the full size is passed on as it is.
 _WORTH_CONDENSING = 0.01
+# A slab of which more than this share is left is condensed again, on a guess.
+_WORTH_GUESSING = 0.25
+
+
+class WrongGuess(Exception):
+    """Raised by an `Update` whose state shows that its rows were condensed on a false assumption."""
 
 
 def stateful_scan(
@@ -43,11 +46,13 @@ def stateful_scan(
     added_fields: str,
     state_fields: str,
     start: DataFrame | None = None,
+    guess: Condense | None = None,
 ) -> DataFrame:
     """The rows that `update` emits, with its `added_fields`. Each key's state is kept in the checkpoint.
 
-    Micro-batches must follow each other in `order`, whose first column is an id or offset. `start` is
-    a stream of keys and the `state_fields` they begin with, all of it in the first micro-batch.
+    Micro-batches must follow each other in `order`. `start` is a stream of keys and the `state_fields`
+    they begin with, all of it in the first micro-batch. `guess` condenses on an assumption the slabs
+    that `condense` cannot; their rows travel along compressed, and are opened only on a `WrongGuess`.
     """
     columns, added = stream.columns, StructType.fromDDL(added_fields)
     added_types, state_names = to_arrow_schema(added), StructType.fromDDL(state_fields).names
@@ -57,19 +62,23 @@ def stateful_scan(
         warnings.filterwarnings("ignore", "The behavior of DataFrame concatenation", FutureWarning)
         state, packed = stored.getOption, {}
         for part in parts:
-            for place, (number, slab) in enumerate(zip(part["_slab"], part["_rows"])):
+            for place, (number, slab, spare) in enumerate(zip(part["_slab"], part["_rows"], part["_spare"])):
                 if slab is not None:
-                    packed[number] = slab
+                    packed[number] = slab, spare
                 elif state is None:
                     state = tuple(part[name].iloc[place].tolist() for name in state_names)
-        for rows in _all_condensed((unpack(packed.pop(number)) for number in sorted(packed)), columns, condense):
-            state, picked, values = update(state, rows)
+        for rows, spare in _all_condensed(map(packed.pop, sorted(packed)), columns, condense):
+            try:
+                state, picked, values = update(state, rows)
+            except WrongGuess:
+                rows = _condensed(unpack(spare), condense)
+                state, picked, values = update(state, rows)
             if len(picked):
                 emitted = extended(rows.select(columns).take(picked), added_types, values)
                 yield emitted.to_pandas(integer_object_nulls=True)
         stored.update(state)
 
-    parcels = _packed_slabs(stream, keys, order, condense)
+    parcels = packed_slabs(stream, keys, order, condense, guess)
     if start is not None:
         parcels = parcels.unionByName(start.selectExpr(*keys, "0L AS _slab", *state_names), allowMissingColumns=True)
     output_fields = StructType([*stream.schema, *added]).toNullable()
@@ -77,21 +86,32 @@ def stateful_scan(
     return by_key.applyInPandasWithState(advance, output_fields, state_fields, "append", GroupStateTimeout.NoTimeout)
 
 
-def _packed_slabs(stream: DataFrame, keys: Sequence[str], order: Sequence[str], condense: Condense) -> DataFrame:
-    """One row per key and `_slab`. What is left of the slab is packed into `_rows`, so that it stays in order."""
-    columns, sort_keys = stream.columns, [(name, "ascending") for name in (*keys, *order)]
-    width = settings.slab_rows(stream.sparkSession)
-
-    def pack_lane(lane: pa.Table) -> pa.Table:
-        in_order = lane.sort_by(sort_keys)
-        slabs = list(equal_runs(pa.concat_batches(in_order.select(columns).to_batches()), keys))
-        left = (_condensed(slab, condense) if len(slab) >= _WORTH_CONDENSING * width else slab for slab in slabs)
-        labels = in_order.select([*keys, "_slab"]).take(np.cumsum([len(slab) for slab in slabs]) - 1)
-        return labels.append_column("_rows", pa.array(map(pack, left), pa.binary()))
-
-    lanes = stream.withColumns({"_slab": floor_div(order[0], width), "_lane": F.pmod(F.xxhash64(*keys), F.lit(_LANES))})
-    fields = StructType([*(stream.schema[name] for name in keys), *StructType.fromDDL("_slab bigint, _rows binary")])
-    return lanes.groupBy("_lane", "_slab").applyInArrow(pack_lane, fields.toNullable())
+def packed_slabs(
+    stream: DataFrame, keys: Sequence[str], order: Sequence[str], condense: Condense, guess: Condense | None = None
+) -> DataFrame:
+    """What reaches the keys' tasks: per key and `_slab`, the packed `_rows` left and, after a guess, a `_spare`."""
+    slab_rows = settings.slab_rows(stream.sparkSession)
+
+    def parcel(slab: pa.RecordBatch) -> tuple[bytes, bytes | None]:
+        if len(slab) < _WORTH_CONDENSING * slab_rows:
+            return pack(slab), None
+        left = _condensed(slab, condense)
+        guessed = _condensed(slab, guess) if guess and len(left) > _WORTH_GUESSING * len(slab) else left
+        if len(guessed) < len(left) / 2:
+            return pack(guessed), pack(slab, compression="zstd")
+        return pack(left), None
+
+    def pack_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            rows = pa.concat_batches(batches).sort_by([(name, "ascending") for name in (*keys, *order)])
+            slabs = [run.slice(at, slab_rows) for run in equal_runs(rows, keys) for at in range(0, len(run), slab_rows)]
+            labels = rows.select(keys).take(np.cumsum([len(slab) for slab in slabs]) - 1)
+            numbers = pa.array((TaskContext.get().partitionId() << 32) + np.arange(len(slabs)))
+            left, spares = (pa.array(values, pa.binary()) for values in zip(*map(parcel, slabs)))
+            yield labels.append_column("_slab", numbers).append_column("_rows", left).append_column("_spare", spares)
+
+    fields = [*(stream.schema[name] for name in keys), *StructType.fromDDL("_slab bigint, _rows binary, _spare binary")]
+    return stream.repartitionByRange(*keys, *order).mapInArrow(pack_range, StructType(fields).toNullable())
 
 
 def _condensed(rows: pa.RecordBatch, condense: Condense) -> pa.RecordBatch:
@@ -99,10 +119,13 @@ def _condensed(rows: pa.RecordBatch, condense: Condense) -> pa.RecordBatch:
     return pa.record_batch({**dict(zip(rows.schema.names, rows.take(kept).columns)), **values})
 
 
-def _all_condensed(slabs: Iterator[pa.RecordBatch], columns: list[str], condense: Condense) -> Iterator[pa.RecordBatch]:
-    """Condense together each run of slabs that were passed on with just their own `columns`."""
-    for is_untouched, run in groupby(slabs, key=lambda slab: slab.schema.names == columns):
-        yield from [_condensed(pa.concat_batches(list(run)), condense)] if is_untouched else run
+def _all_condensed(
+    parcels: Iterable[tuple[bytes, bytes | None]], columns: list[str], condense: Condense
+) -> Iterator[tuple[pa.RecordBatch, bytes | None]]:
+    """Each slab with its spare. A run of slabs passed on with just their own `columns` is condensed as one."""
+    slabs = ((unpack(rows), spare) for rows, spare in parcels)
+    for is_untouched, run in groupby(slabs, key=lambda slab: slab[0].schema.names == columns):
+        yield from [(_condensed(pa.concat_batches([rows for rows, _ in run]), condense), None)] if is_untouched else run
 
 
 def newest_before(times: np.ndarray, carried: int | None) -> np.ndarray:

@@ -30,11 +30,11 @@ def idle_reset_job(archive: DataFrame, output: str, limits: Limits = Limits(), i
     A tick more than `idle_ms` after its code's newest earlier one starts a stretch with empty buffers.
     """
 
-    def condense(slab: pa.RecordBatch) -> tuple[np.ndarray, dict]:
+    def condense(slab: pa.RecordBatch, guess: bool = False) -> tuple[np.ndarray, dict]:
         # A true gap is also a gap within its slab, so cutting at those keeps every possible start open.
         times = slab["raw_timestamp"].to_numpy()
         gaps = np.flatnonzero(lies_beyond(times, newest_before(times, None), idle_ms))
-        kept, prejudged = prejudge(slab, limits, gaps)
+        kept, prejudged = prejudge(slab, limits, gaps, guess)
         return kept, prejudged | {"newest_ms": np.maximum.accumulate(times)[kept]}
 
     def update(state: tuple | None, rows: pa.RecordBatch):
@@ -53,7 +53,14 @@ def idle_reset_job(archive: DataFrame, output: str, limits: Limits = Limits(), i
 
     ticks = timed_ticks(archive).select(*_TICK_COLUMNS)
     log = stateful_scan(
-        ticks, ["code"], ["seq"], condense, update, added_fields=_ADDED_FIELDS, state_fields=_STATE_FIELDS
+        ticks,
+        ["code"],
+        ["seq"],
+        condense,
+        update,
+        added_fields=_ADDED_FIELDS,
+        state_fields=_STATE_FIELDS,
+        guess=lambda slab: condense(slab, guess=True),
     )
     return StreamJob(archive.sparkSession, [Stage("idle-reset", to_parquet(log, f"{output}/log"))])
 
