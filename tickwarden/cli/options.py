@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwarden.detector.batch import LIMIT_COLUMNS
 from tickwarden.detector.rules import Limits
-from tickwarden.settings import build_session
+from tickwarden.settings import build_session, prepared_for_json
 from tickwarden.sources.replay import ARRIVAL_ORDER, replay
 from tickwarden.sources.tables import SCHEMAS, conform, stream_files
 from tickwarden.sources.topics import Topics, open_topics
@@ -72,7 +72,7 @@ class Invocation:
     @cached_property
     def spark(self) -> SparkSession:
         """The session, started only when a command needs it."""
-        return self.session or build_session(f"tickwarden {self.args.name}")
+        return prepared_for_json(self.session or build_session(f"tickwarden {self.args.name}"))
 
     def limits(self) -> Limits:
         """The detector's settings."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.json_values import STRING, Kind
+from tickwarden.settings import REPEATED_JSON_MEMBERS
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_fault"}
 
@@ -62,8 +63,8 @@ def with_members(rows: DataFrame, payload: str, members: Mapping[str, Kind]) ->
 
 
 def _with_text(rows: DataFrame, payload: str) -> DataFrame:
-    # Without this setting Spark refuses objects that repeat a member; there is no per-call option.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(REPEATED_JSON_MEMBERS).lower() != "true":
+        raise ValueError(f"decoding JSON needs {REPEATED_JSON_MEMBERS}=true; see settings.prepared_for_json")
     return rows.withColumn("_text", F.expr(f"try_validate_utf8(string(`{payload}`))"))
 
 

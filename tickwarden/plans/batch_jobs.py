@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tickwarden.functions.json_values import ANY, NUMBER, STRING
 from tickwarden.jobs import archive, landed, publishing
 from tickwarden.operators.json_payloads import with_members
+from tickwarden.plans.inputs import read_payloads
 from tickwarden.sources.landed import restore_landed
-from tickwarden.sources.tables import read_payloads, read_table, table_path
+from tickwarden.sources.tables import read_table, table_path
 from tickwarden.sources.topics import ALERT_TOPICS, FolderTopics
 from tickwarden.storage.scratch import scratch_folder
 

@@ -19,8 +19,9 @@ from tickwarden.analytics import (
 from tickwarden.detector.batch import detect_alerts, final_buffers
 from tickwarden.functions.times import from_epoch_seconds, whole_second
 from tickwarden.models import clusters, forecast, joint_outliers, regimes, triage
+from tickwarden.plans.inputs import read_payloads
 from tickwarden.sources.alerts import ALERT_COLUMNS, decode_alerts
-from tickwarden.sources.tables import read_payloads, read_table
+from tickwarden.sources.tables import read_table
 from tickwarden.sources.ticks import accepted, decode_narrow
 from tickwarden.storage.scratch import scratch_folder
 

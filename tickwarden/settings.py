@@ -14,6 +14,9 @@ STREAM_PARTITIONS = "spark.tickwarden.streamPartitions"
 # whole batch after every row, which takes longer than sorting and judging it.
 UNMEASURED_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
+# Without this Spark refuses JSON objects that repeat a member; there is no per-call option.
+REPEATED_JSON_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+
 # One task gets through this many rows in less time than it takes to plan a split.
 _NEVER_WORTH_SPLITTING = 100_000
 # A key may exceed one core's even share of the rows by this factor before it counts as busy.
@@ -35,7 +38,7 @@ def busy_key_rows(spark: SparkSession, total_rows: int) -> int:
 
 
 def slab_rows(spark: SparkSession) -> int:
-    """The range of ids or offsets that one task takes from a key's share of a micro-batch."""
+    """The most rows of a key's share of a micro-batch that are condensed at a time."""
     return min(max_group_rows(spark), _SLAB_ROWS)
 
 
@@ -86,6 +89,12 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def prepared_for_json(spark: SparkSession) -> SparkSession:
+    """The session, given for good the setting that decoding JSON needs. Entry points call this, transforms never."""
+    spark.conf.set(REPEATED_JSON_MEMBERS, "true")
+    return spark
+
+
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A UTC session without the web page. Master and sizing are left to `spark-submit`."""
     common = {
@@ -93,6 +102,7 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
         "spark.ui.enabled": "false",
         # Recording the Python line behind every column makes planning a micro-batch several times slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        REPEATED_JSON_MEMBERS: "true",
         **UNMEASURED_ARROW_BATCHES,
     }
     return SparkSession.builder.appName(app_name).config(map={**common, **(settings or {})}).getOrCreate()
