@@ -1,6 +1,8 @@
 """Number, time and message expressions at their edges."""
 
 import math
+import random
+import struct
 from datetime import date
 
 import pytest
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.awkward_tables import at
 from tests.support import rows_of
 from tickwarden.functions import times
-from tickwarden.functions.messages import notification_columns
+from tickwarden.functions.messages import notification_columns, shortest_text
 from tickwarden.functions.numbers import ceil_div, floor_div, is_finite
 
 LONGS = [-(2**63), -1001, -1000, -1, 0, 999, 1000, 2**53 + 1, 2**63 - 1]
@@ -53,6 +55,16 @@ def test_iso_text_needs_a_zone_and_a_real_date(spark):
     assert evaluate(spark, times.from_iso_text(F.col("x")), texts, "string") == list(texts.values())
 
 
+def test_numbers_are_spelled_as_python_spells_them(spark):
+    dice = random.Random(1)
+    numbers = [value for (value,) in struct.iter_unpack("d", dice.randbytes(80_000)) if math.isfinite(value)]
+    numbers += [round(dice.uniform(-1, 1), dice.randrange(1, 18)) * 10 ** dice.randrange(-6, 18) for _ in range(10_000)]
+    numbers += [float(f"{digit}e{power}") for digit in (1, 2, 9) for power in range(-324, 308)]
+    numbers += [2.0**power for power in range(-1074, 1024)] + [5e-324 * count for count in range(300)]
+    numbers += [math.nextafter(edge, 0) for edge in (1e-4, 1e-3, 1e7, 1e16, math.inf)] + [-0.0]
+    assert evaluate(spark, shortest_text("x"), [*numbers, None], "double") == [*map(repr, numbers), None]
+
+
 @pytest.mark.parametrize(
     ("alert_type", "label", "icon"),
     [("price", "체결가", ":whale2:"), ("volume", "거래량", ":rotating_light:"), (None, "거래량", ":rotating_light:")],

@@ -1,6 +1,5 @@
 """The chat message that announces an alert."""
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,16 +17,26 @@ MESSAGE_LINES = (
     "- :bar_chart: {label} 변화율: {rate}",
 )
 _LINE_BREAK = "\n" + " " * 8
+_OVERFLOWN_RATE = "±inf"
+# Before Java 19 the JVM's own spelling is not always the shortest; that of Spark's JSON library is.
+_SHORTEST_SPELLER = "com.fasterxml.jackson.core.io.schubfach.DoubleToDecimal"
 
 
 def shortest_text(number: str) -> Column:
-    """A double in the fewest digits that read back to it. The JVM's own spelling is not always the shortest."""
-
-    @F.arrow_udf("string")
-    def spell(numbers: pa.Array) -> pa.Array:
-        return pa.array([None if value is None else repr(value) for value in numbers.to_pylist()], pa.string())
-
-    return spell(number)
+    """A finite double in the fewest digits that read back to it, with an exponent below 0.0001 and from 1e16."""
+    value, size = F.col(number), F.abs(number)
+    spelled = F.reflect(F.lit(_SHORTEST_SPELLER), F.lit("toString"), value)
+    plain = F.regexp_replace(spelled.cast("decimal(38, 21)").cast("string"), r"(?<!\.)0+$", "")
+    # That speller gives two digits at least, which is one too many for a few of the very smallest doubles.
+    one_digit = F.format_string("%.0e", value)
+    scientific = F.when(one_digit.cast("double") == value, one_digit).otherwise(spelled)
+    for pattern, replacement in ((r"E(\d)", "e+$1"), (r"E-(\d)$", "e-0$1"), ("E", "e")):
+        scientific = F.regexp_replace(scientific, pattern, replacement)
+    return (
+        F.when((size == 0) | ((size >= 1e-3) & (size < 1e7)), spelled)
+        .when((size >= 1e-4) & (size < 1e16), plain)
+        .when(value.isNotNull(), scientific)
+    )
 
 
 def notification_columns() -> list[Column]:
@@ -39,7 +48,7 @@ def notification_columns() -> list[Column]:
         "traded_at": utc_text("tick_ts"),
         "price": shortest_text("trade_price"),
         "volume": shortest_text("trade_volume"),
-        "rate": shortest_text("rate"),
+        "rate": F.coalesce(shortest_text("rate"), F.lit(_OVERFLOWN_RATE)),
     }
     template = _LINE_BREAK.join(MESSAGE_LINES).format(**{name: f"%{place}$s" for place, name in enumerate(values, 1)})
     return [
