@@ -18,7 +18,7 @@ from tickwarden.operators.grouping import Grouping
 from tickwarden.operators.lookup import join_lookup
 from tickwarden.operators.order_statistics import order_statistics
 from tickwarden.operators.scan import STATE, ordered_scan
-from tickwarden.operators.series_products import SLOTS_PER_SPAN, span_products
+from tickwarden.operators.series_products import SLOTS_PER_SPAN, pair_totals, tile_meetings
 from tickwarden.operators.time_ranges import AFTER, BEFORE, totals_around
 from tickwarden.settings import configured
 
@@ -139,6 +139,16 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, frame, series, max_byt
         assert_same_rows(rows_of(joined), [row | {"label": labels.get(row["key"])} for row in series])
 
 
+def test_a_large_lookup_spreads_its_busy_keys_and_no_others(spark, frame, series):
+    limits = {settings.MAX_BROADCAST_BYTES: 0, settings.MAX_GROUP_ROWS: 4_000, "spark.sql.shuffle.partitions": 32}
+    plain_join = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, limits | plain_join):
+        joined = join_lookup(frame, frame.select("key").distinct(), ["key"])
+        placed = grouped(rows_of(joined.withColumn("task", F.spark_partition_id())), lambda row: row["key"])
+    tasks = {key: len({row["task"] for row in rows}) for key, rows in placed.items()}
+    assert sum(map(len, placed.values())) == len(series) and tasks["busy"] > 1 and tasks["quiet"] == tasks[""] == 1
+
+
 def test_time_ranges_include_their_far_end_and_leave_out_the_instant(spark):
     dice = random.Random(2)
     events = [("key", dice.randrange(-60, 60), dice.randrange(100)) for _ in range(90)]
@@ -160,7 +170,13 @@ def test_tiles_count_each_pair_of_series_once(spark):
     dice = random.Random(4)
     slots = {f"code-{number}": {dice.randrange(-8, 8) * SLOTS_PER_SPAN // 5 for _ in range(6)} for number in range(30)}
     cells = [(code, slot, 1.0) for code in slots for slot in slots[code]]
-    products = span_products(spark.createDataFrame(cells, "code string, slot bigint, value double"), codes_per_tile=4)
-    shared = {(a, b): count for a, b, count in products.groupBy("code_a", "code_b").sum("shared").collect()}
-    expected = {(a, b): len(slots[a] & slots[b]) for a, b in combinations(sorted(slots), 2)}
-    assert shared == {pair: count for pair, count in expected.items() if count}
+    rows = spark.createDataFrame(cells, "code string, slot bigint, value double")
+    found = pair_totals(rows, lambda totals: totals["shared"] >= 0, codes_per_tile=4)
+    pairs = [(a, b) for a, b in combinations(sorted(slots), 2) if slots[a] & slots[b]]
+    assert sorted(found.collect()) == [(a, b, len(slots[a]), len(slots[b]), len(slots[a] & slots[b])) for a, b in pairs]
+
+
+def test_tiles_that_share_no_slot_do_not_meet(spark):
+    series = [(0, 0, [1, 2]), (0, 1, [2, 3]), (0, 2, [4]), (1, 2, [1])]
+    meetings = tile_meetings(spark.createDataFrame(series, "span bigint, tile int, offsets array<bigint>"))
+    assert meetings.where("tile < partner").collect() == [(0, 0, 1)]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.analytics.archive_health import without_resends
-from tickwarden.analytics.market import bars
+from tickwarden.analytics.market import steady_bars
 from tickwarden.analytics.price_rule import judged_prices
 from tickwarden.analytics.volume_rule import scan_volumes
 from tickwarden.detector.batch import LIMIT_COLUMNS, judge_ticks, one_row_per_alert
@@ -166,7 +166,7 @@ def daily_rates(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 def bar_alerts(archive: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Both rules on one-minute bars, which damps the frequent alerts that tiny fractional trades cause."""
-    minutes = bars(archive, MINUTE_MS).select(
+    minutes = steady_bars(archive, MINUTE_MS).select(
         "code",
         F.col("start_ms").alias("minute_ms"),
         F.col("close_price").alias("trade_price"),

@@ -1,18 +1,21 @@
 """Codes that alert together, so that their alerts can be handled as one."""
 
+from collections.abc import Callable
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import floor_div
 from tickwarden.functions.times import MINUTE_MS
-from tickwarden.operators.series_products import span_products
+from tickwarden.operators.series_products import Totals, pair_totals
 from tickwarden.sources.alerts import timed_alerts
 from tickwarden.storage.scratch import stage
 
 
 def similar_pairs(archive: DataFrame) -> DataFrame:
     """The pairs of codes that alert in at least two same minutes, with the Jaccard similarity of their minutes."""
-    return _repeated_pairs(_alert_minutes(archive))
+    return _repeated_pairs(_alert_minutes(archive), lambda totals: totals["shared"] >= 2)
 
 
 def partner_groups(archive: DataFrame) -> DataFrame:
@@ -33,19 +36,18 @@ def _similarity(shared: Column, minutes: str, other_minutes: str) -> Column:
     return shared / (F.col(minutes) + F.col(other_minutes) - shared)
 
 
-def _repeated_pairs(cells: DataFrame) -> DataFrame:
-    repeating = cells.where(F.col("minutes") >= 2)
-    sizes = repeating.select("code", "minutes").distinct()
-    return (
-        span_products(repeating.withColumn("value", F.lit(1.0)))
-        .groupBy("code_a", "code_b")
-        .agg(F.sum("shared").alias("shared_minutes"))
-        .where(F.col("shared_minutes") >= 2)
-        .join(sizes.toDF("code_a", "minutes_a"), "code_a")
-        .join(sizes.toDF("code_b", "minutes_b"), "code_b")
-        .select("code_a", "code_b", "minutes_a", "minutes_b", "shared_minutes")
-        .withColumn("similarity", _similarity(F.col("shared_minutes"), "minutes_a", "minutes_b"))
-    )
+def _repeated_pairs(cells: DataFrame, wanted: Callable[[Totals], np.ndarray]) -> DataFrame:
+    """The wanted pairs among the codes that alert in more than one minute."""
+    pairs = pair_totals(cells.where(F.col("minutes") >= 2).withColumn("value", F.lit(1.0)), wanted)
+    named = pairs.toDF("code_a", "code_b", "minutes_a", "minutes_b", "shared_minutes")
+    return named.withColumn("similarity", _similarity(F.col("shared_minutes"), "minutes_a", "minutes_b"))
+
+
+def _best_of_tiles(totals: Totals) -> np.ndarray:
+    """For each code of either tile, its first most similar code in the other."""
+    similarity = totals["shared"] / (totals["slots_a"] + totals["slots_b"] - totals["shared"])
+    rows, columns = np.indices(similarity.shape, sparse=True)
+    return (rows == similarity.argmax(axis=0)) | (columns == similarity.argmax(axis=1, keepdims=True))
 
 
 def _partners(cells: DataFrame) -> DataFrame:
@@ -53,6 +55,7 @@ def _partners(cells: DataFrame) -> DataFrame:
 
     Among those, the best for any code is the one with the fewest minutes, so each minute needs to
     offer only its two rarest codes. An offer that understates a pair loses to that pair's true entry.
+    Of the other pairs, each product of two tiles gives only each of its codes' best.
     """
     rarest_first = Window.partitionBy("slot").orderBy("minutes", "code")
     offers = (
@@ -67,7 +70,7 @@ def _partners(cells: DataFrame) -> DataFrame:
         F.struct(F.col("code_a").alias("code"), F.col("code_b").alias("partner")),
         F.struct(F.col("code_b").alias("code"), F.col("code_a").alias("partner")),
     )
-    met_often = _repeated_pairs(cells).select(F.inline(both_ways), "similarity")
+    met_often = _repeated_pairs(cells, _best_of_tiles).select(F.inline(both_ways), "similarity")
     best_first = F.when(F.col("partner") != F.col("code"), F.struct(-F.col("similarity"), "partner"))
     return met_once.unionByName(met_often).groupBy("code").agg(F.min(best_first)["partner"].alias("partner"))
 

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from tickwarden.functions.numbers import floor_div, percent_change
 from tickwarden.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, utc_date
 from tickwarden.operators.grouping import Grouping
-from tickwarden.operators.series_products import span_products
+from tickwarden.operators.series_products import Totals, pair_totals
 from tickwarden.operators.trailing import log_returns
 from tickwarden.sources.ticks import real_trades
 
+# Scaled by a power of 2**16, a double is three whole numbers: up to 16 bits, and twice 27 bits after the point.
+_MAGNITUDE_BITS = 16
+_LIMB = 2.0**27
+
 
 def bars(archive: DataFrame, width_ms: int) -> DataFrame:
     """One bar per code and period with trades. Spark computes only the columns that the caller goes on to use."""
@@ -32,6 +36,31 @@ def bars(archive: DataFrame, width_ms: int) -> DataFrame:
     )
 
 
+def steady_bars(archive: DataFrame, width_ms: int) -> DataFrame:
+    """The `close_price` and `volume` of `bars`, with a sum that depends on neither row order nor partitioning.
+
+    A plain sum of doubles varies in its last bits, which would give a run of equal bars a spread. Here volumes
+    of like magnitude are added exactly, as integers, and the few magnitudes in rising order.
+    """
+    magnitude = F.greatest(F.floor(F.log2("trade_volume") / _MAGNITUDE_BITS), F.lit(-1074 // _MAGNITUDE_BITS + 1))
+    scaled = F.col("trade_volume") / F.col("unit")
+    whole, high, low = (F.sum(F.floor(limb)) for limb in (scaled, scaled % 1 * _LIMB, scaled * _LIMB % 1 * _LIMB))
+    return (
+        real_trades(archive)
+        .withColumn("unit", F.pow(2, _MAGNITUDE_BITS * F.least(magnitude, F.lit(1023 // _MAGNITUDE_BITS))))
+        .groupBy("code", floor_to("raw_timestamp", width_ms).alias("start_ms"), "unit")
+        .agg(
+            F.max(F.struct("raw_timestamp", "seq", "trade_price")).alias("last"),
+            (((whole + high / _LIMB) + low / _LIMB**2) * F.col("unit")).alias("part"),
+        )
+        .groupBy("code", "start_ms")
+        .agg(
+            F.max("last")["trade_price"].alias("close_price"),
+            F.aggregate(F.sort_array(F.collect_list("part")), F.lit(0.0), lambda total, x: total + x).alias("volume"),
+        )
+    )
+
+
 def of_previous_bar(value: str, width_ms: int) -> Column:
     """A column of the code's bar directly before; null if that period had no trades.
 
@@ -107,33 +136,35 @@ def return_correlations(archive: DataFrame, min_shared_hours: int = 12) -> DataF
     """
     hourly_return = F.log(F.col("close_price") / of_previous_bar("close_price", HOUR_MS))
     hour = floor_div("start_ms", HOUR_MS)
-    returns = bars(archive, HOUR_MS).select("code", hour.alias("slot"), hourly_return.alias("value"))
-    extremes = {"low_a": F.min, "low_b": F.min, "high_a": F.max, "high_b": F.max}
-    merges = dict.fromkeys(("a", "b", "aa", "bb", "ab"), F.sum) | extremes
+    returns = bars(archive, HOUR_MS).select("code", hour.alias("slot"), hourly_return.alias("value")).dropna()
+    pairs = pair_totals(returns, lambda totals: totals["shared"] >= min_shared_hours, _moments, ("correlation",))
+    correlation = F.nanvl("correlation", F.lit(None)).alias("correlation")
+    return pairs.select("code_a", "code_b", F.col("shared").alias("shared_hours"), correlation)
 
-    def centred(one: str, other: str) -> Column:
-        return F.col(one + other) - F.col(one) * F.col(other) / F.col("shared_hours")
 
-    both_vary = (F.col("low_a") < F.col("high_a")) & (F.col("low_b") < F.col("high_b"))
-    correlation = F.try_divide(centred("a", "b"), F.sqrt(centred("a", "a") * centred("b", "b")))
-    return (
-        span_products(returns.dropna(), _moments, ", ".join(f"{name} double" for name in merges))
-        .groupBy("code_a", "code_b")
-        .agg(F.sum("shared").alias("shared_hours"), *(merge(name).alias(name) for name, merge in merges.items()))
-        .where(F.col("shared_hours") >= min_shared_hours)
-        .select("code_a", "code_b", "shared_hours", F.when(both_vary, correlation).alias("correlation"))
-    )
+def _moments(totals: Totals, left: np.ndarray, right: np.ndarray) -> Totals:
+    """Sums and sums of products of two tiles' series over the hours that each two codes share, and their correlation.
 
-
-def _moments(left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
-    """Sums, sums of products and extremes of two tiles' series, each over the hours that the two codes share."""
-
-    def one_side(own: np.ndarray, other: np.ndarray) -> list[np.ndarray]:
-        values, present = np.nan_to_num(own), np.isfinite(other)
-        low = np.column_stack([np.fmin.reduce(own[:, hours], axis=1, initial=np.inf) for hours in present])
-        high = np.column_stack([np.fmax.reduce(own[:, hours], axis=1, initial=-np.inf) for hours in present])
-        return [values @ present.T, values**2 @ present.T, low, high]
-
-    of_left = dict(zip(("a", "aa", "low_a", "high_a"), one_side(left, right)))
-    of_right = dict(zip(("b", "bb", "low_b", "high_b"), map(np.transpose, one_side(right, left))))
-    return of_left | of_right | {"ab": np.nan_to_num(left) @ np.nan_to_num(right).T}
+    Returns are taken less those of the pair's first shared hour. A steady drift then cancels no digits, and
+    returns that are all equal have a variance of exactly zero.
+    """
+    names = ("origin_a", "origin_b", "n", "a", "b", "aa", "bb", "ab")
+    sums = {name: totals.get(name, np.zeros((len(left), len(right)))) for name in names}
+    for row in np.flatnonzero(np.isfinite(left).any(axis=1)):
+        hours = np.isfinite(left[row])
+        own, others = left[row, hours], right[:, hours]
+        is_shared, is_first_meeting = np.isfinite(others), sums["n"][row] == 0
+        first = is_shared.argmax(axis=1)
+        np.copyto(sums["origin_a"][row], own[first], where=is_first_meeting)
+        np.copyto(sums["origin_b"][row], others[np.arange(len(others)), first], where=is_first_meeting)
+        a = np.where(is_shared, own - sums["origin_a"][row, :, None], 0)
+        b = np.where(is_shared, others - sums["origin_b"][row, :, None], 0)
+        for name, terms in zip(names[2:], (is_shared, a, b, a * a, b * b, a * b)):
+            sums[name][row] += terms.sum(axis=1)
+
+    def centred(one: str, other: str) -> np.ndarray:
+        return sums[one + other] - sums[one] * sums[other] / sums["n"]
+
+    with np.errstate(invalid="ignore", divide="ignore"):
+        correlation = centred("a", "b") / np.sqrt(centred("a", "a") * centred("b", "b"))
+    return sums | {"correlation": np.clip(correlation, -1, 1)}

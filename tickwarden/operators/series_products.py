@@ -1,69 +1,118 @@
 """Statistics between the codes' time series, as a tiled matrix product instead of a self-join.
 
 Joining a time slot with itself would emit a row for every two codes in it, slot after slot. Here a
-task multiplies two tiles of the code-by-slot matrix and emits only the totals over a whole span of
-slots. Tiles have a fixed size, so a crowded slot is shared among many tasks.
+task multiplies two tiles of the code-by-slot matrix, one span of slots at a time, and emits only the
+final totals, so no pair is ever shuffled. Codes that begin at like times share a tile, and two tiles
+meet only for the spans in which they have a slot in common.
 """
 
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import floor_div
+from tickwarden.operators.arrow_batches import equal_runs
+from tickwarden.storage.scratch import stage
 
 SLOTS_PER_SPAN = 2_048
-CODES_PER_TILE = 256
+CODES_PER_TILE = 128
 
-# Two code-by-slot matrices, NaN where a code has no value -> code-by-code matrices, by column name.
-TileProduct = Callable[[np.ndarray, np.ndarray], Mapping[str, np.ndarray]]
+# Code-by-code matrices by column name. `shared` counts the slots in which both codes have a value.
+Totals = dict[str, np.ndarray]
+# (the totals so far, two code-by-slot matrices with NaN where a code has no value) -> the further totals, updated
+Fold = Callable[[Totals, np.ndarray, np.ndarray], Totals]
 
 
-def span_products(
-    cells: DataFrame, product: TileProduct | None = None, fields: str = "", codes_per_tile: int = CODES_PER_TILE
+def pair_totals(
+    cells: DataFrame,
+    wanted: Callable[[Totals], np.ndarray],
+    fold: Fold | None = None,
+    fields: tuple[str, ...] = (),
+    codes_per_tile: int = CODES_PER_TILE,
 ) -> DataFrame:
     """Multiply the series in `cells`, which has one `value` per `code` and integer `slot`.
 
-    Returns `code_a` < `code_b`, `shared` (the slots in which both have a value) and the `fields` that
-    `product` computes, once for each span in which the two codes meet. The caller adds up the spans.
+    Returns `code_a` < `code_b`, their numbers of slots `slots_a` and `slots_b`, `shared`, and the doubles
+    named in `fields`, which `fold` computes and which must not depend on which code comes first. Only
+    pairs that share a slot and that `wanted` marks are returned; it sees each tile's codes in byte order.
     """
 
-    def multiply(tile_pair: tuple, series: pd.DataFrame) -> pd.DataFrame:
-        _, low, high = tile_pair
-        tiles = {tile: _dense(series[series["tile"] == tile]) for tile in (low, high)}
-        parts = []
-        for one, other in {(low, high), (high, low)}:
-            (codes_a, left), (codes_b, right) = tiles[one], tiles[other]
+    def multiply(parts: Iterator[pa.RecordBatch], low: int, high: int) -> pa.RecordBatch:
+        totals, members = {}, {low: {}, high: {}}
+        for _, batches in groupby(parts, key=lambda part: part["span"][0]):
+            span = pa.Table.from_batches(batches)
+            left, right = (_dense(span.filter(pc.field("tile") == tile), members[tile]) for tile in (low, high))
+            common = ~np.isnan(left).all(axis=0) & ~np.isnan(right).all(axis=0)
+            left, right = left[:, common], right[:, common]
             shared = np.isfinite(left).astype(np.float32) @ np.isfinite(right).astype(np.float32).T
-            a, b = np.nonzero(shared)
-            in_order = codes_a[a] < codes_b[b]
-            a, b = a[in_order], b[in_order]
-            matrices = {"shared": shared.astype(np.int64), **(product(left, right) if product else {})}
-            totals = {name: matrix[a, b] for name, matrix in matrices.items()}
-            parts.append(pd.DataFrame({"code_a": codes_a[a], "code_b": codes_b[b], **totals}))
-        return pd.concat(parts)
+            totals |= fold(totals, left, right) if fold else {}
+            totals["shared"] = totals.get("shared", 0) + shared.astype(np.int64)
 
+        (codes_a, slots_a), (codes_b, slots_b) = map(_by_place, (members[low], members[high]), totals["shared"].shape)
+        if low == high:
+            np.fill_diagonal(totals["shared"], 0)
+        is_wanted = wanted(totals | {"slots_a": slots_a[:, None], "slots_b": slots_b}) & (totals["shared"] > 0)
+        a, b = np.nonzero(np.triu(is_wanted | is_wanted.T) if low == high else is_wanted)
+        named = {"code_a": codes_a.take(a), "code_b": codes_b.take(b), "slots_a": slots_a[a], "slots_b": slots_b[b]}
+        return pa.record_batch(named | {name: totals[name][a, b] for name in ("shared", *fields)})
+
+    def multiply_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in equal_runs(batch, ["low", "high", "span"]))
+        for tiles, of_pair in groupby(parts, key=lambda part: (part["low"][0].as_py(), part["high"][0].as_py())):
+            yield multiply(of_pair, *tiles)
+
+    series = stage(_tiled_series(cells, codes_per_tile), "tiled-series")
+    tiles = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
+    placed = series.join(tile_meetings(series), ["span", "tile"]).withColumns(tiles)
+    schema = ["code_a string, code_b string, slots_a bigint, slots_b bigint, shared bigint"]
+    pairs = placed.repartition(*tiles).sortWithinPartitions(*tiles, "span")
+    pairs = pairs.mapInArrow(multiply_all, ", ".join([*schema, *(f"{name} double" for name in fields)]))
+    ends = [F.struct(F.col(f"code_{side}").alias("code"), F.col(f"slots_{side}").alias("slots")) for side in "ab"]
+    in_order = {"a": F.least(*ends), "b": F.greatest(*ends)}
+    return pairs.withColumns({f"{name}_{side}": in_order[side][name] for side in "ab" for name in ("code", "slots")})
+
+
+def tile_meetings(series: DataFrame) -> DataFrame:
+    """For each `span` and `tile`, every `partner` tile with which it shares one of its `offsets` there, itself too."""
+    active = series.select("span", "tile", F.explode("offsets").alias("offset"))
+    active = active.groupBy("span", "tile").agg(F.collect_set("offset").alias("offsets"))
+    met = active.join(active.toDF("span", "partner", "partner_offsets"), "span")
+    return met.where(F.arrays_overlap("offsets", "partner_offsets")).select("span", "tile", "partner")
+
+
+def _tiled_series(cells: DataFrame, codes_per_tile: int) -> DataFrame:
+    """One row per code and span, with the code's `tile`, its `place` there, the `tile_size` and its `slots` in all."""
     point = F.struct(F.pmod("slot", F.lit(SLOTS_PER_SPAN)).alias("offset"), "value")
     series = (
         cells.groupBy("code", floor_div("slot", SLOTS_PER_SPAN).alias("span"))
-        .agg(F.collect_list(point).alias("points"))
-        .select("code", "span", F.col("points.offset").alias("offsets"), F.col("points.value").alias("values"))
-    )
-    tile_counts = series.groupBy("span").agg(F.ceil(F.count("offsets") / codes_per_tile).alias("tiles"))
-    placed = (
-        series.join(tile_counts, "span")
-        .withColumn("tile", F.pmod(F.xxhash64("code"), F.col("tiles")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
+        .agg(F.collect_list(point).alias("points"), F.min("slot").alias("first_slot"))
+        .selectExpr("code", "span", "first_slot", "points.offset AS offsets", "points.value AS values")
     )
-    schema = ", ".join(filter(None, ["code_a string, code_b string, shared bigint", fields]))
-    return placed.groupBy("span", "low", "high").applyInPandas(multiply, schema)
+    series = stage(series, "series")
+    codes = series.groupBy("code").agg(F.min("first_slot").alias("first_slot"), F.sum(F.size("offsets")).alias("slots"))
+    ranges = codes.repartitionByRange(max(1, math.ceil(codes.count() / codes_per_tile)), "first_slot", "code")
+    tile = Window.partitionBy("tile")
+    places = {"place": F.row_number().over(tile.orderBy("code")) - 1, "tile_size": F.count("*").over(tile)}
+    tiled = ranges.withColumn("tile", F.spark_partition_id()).withColumns(places)
+    return series.drop("first_slot").join(tiled.drop("first_slot"), "code")
+
+
+def _dense(series: pa.Table, members: dict[int, tuple[str, int]]) -> np.ndarray:
+    """One tile's matrix for one span. Its codes and their numbers of slots are noted in `members` by place."""
+    places, codes, slots = (series[name].to_pylist() for name in ("place", "code", "slots"))
+    members.update(zip(places, zip(codes, slots)))
+    matrix = np.full((series["tile_size"][0].as_py(), SLOTS_PER_SPAN), np.nan)
+    offsets, values = (pc.list_flatten(series[name]).to_numpy() for name in ("offsets", "values"))
+    matrix[np.repeat(places, pc.list_value_length(series["offsets"])), offsets] = values
+    return matrix
 
 
-def _dense(series: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    matrix = np.full((len(series), SLOTS_PER_SPAN), np.nan)
-    for row, (offsets, values) in enumerate(zip(series["offsets"], series["values"])):
-        matrix[row, offsets] = values
-    return series["code"].to_numpy(), matrix
+def _by_place(members: dict[int, tuple[str, int]], tile_size: int) -> tuple[pa.Array, np.ndarray]:
+    codes, slots = zip(*(members.get(place, (None, 1)) for place in range(tile_size)))
+    return pa.array(codes, pa.string()), np.array(slots)
