@@ -7,11 +7,15 @@ from pathlib import Path
 
 from tests.awkward_tables import at
 from tests.support import rows_of
+from tickwarden.detector.records import alert_records
+from tickwarden.settings import configured
+from tickwarden.sources.alerts import decode_published_alerts
 from tickwarden.sources.replay import replay
 from tickwarden.sources.tables import SCHEMAS
 from tickwarden.sources.topics import EPOCH_ALERT_TOPIC, NARROW_TOPIC, RECORD_ORDER, FolderTopics
 from tickwarden.streaming.detection import notifying_detector_job
-from tickwarden.streaming.notifications import Courier, read_deliveries, resend_failed, webhook_sender
+from tickwarden.streaming.job import StreamJob
+from tickwarden.streaming.notifications import Courier, notifier_stage, read_deliveries, resend_failed, webhook_sender
 
 
 def courier_to(inbox: Path, refused_icon: str | None = None) -> Courier:
@@ -28,9 +32,9 @@ def received(inbox: Path) -> list[dict]:
     return [json.loads(line) for line in inbox.read_text().splitlines()]
 
 
-def detect_and_notify(spark, folder: Path, courier: Courier) -> FolderTopics:
+def detect_and_notify(spark, folder: Path, courier: Courier, spike: float = 20) -> FolderTopics:
     """A listed and an unlisted code, whose 51st ticks each break both rules."""
-    trades = [(100, 1), (100, 3)] * 25 + [(102, 20)]
+    trades = [(100, 1), (100, 1.5)] * 25 + [(102, spike)]
     ticks = [
         {"code": code, "trade_price": price, "trade_volume": volume, "raw_timestamp": 61_500, "timestamp": 61}
         for price, volume in trades
@@ -64,19 +68,50 @@ def test_a_listed_code_is_announced_volume_first_and_others_are_reported(spark,
     assert spark.read.parquet(f"{tmp_path}/quarantine").groupBy("reason").count().collect() == [("unlisted", 51)]
 
 
-def test_a_failure_is_logged_without_stopping_the_job_and_can_be_made_good(spark, tmp_path):
+def test_a_failure_is_logged_without_stopping_the_job_and_can_be_made_good(spark, tmp_path, caplog):
     def outcomes():
         log = rows_of(read_deliveries(spark, str(tmp_path)))
         return {entry["alert_type"]: (entry["attempts"], entry["error_text"]) for entry in log}
 
     detect_and_notify(spark, tmp_path, courier_to(tmp_path / "inbox", refused_icon=":rotating_light:"))
     assert outcomes() == {"volume": (2, "ConnectionError: chat is down"), "price": (1, None)}
+    assert any("1 messages were not delivered (ConnectionError" in message for message in caplog.messages)
     for _ in ("resending", "finding nothing to resend"):
         resend_failed(spark, str(tmp_path), courier_to(tmp_path / "inbox"))
         assert outcomes() == {"volume": (3, None), "price": (1, None)}
         assert len(received(tmp_path / "inbox")) == 2
 
 
+def test_an_alert_whose_rate_overflows_is_still_returned_and_announced(spark, tmp_path):
+    topics = detect_and_notify(spark, tmp_path, courier_to(tmp_path / "inbox"), spike=1.7e308)
+    alerts = decode_published_alerts(topics.read(EPOCH_ALERT_TOPIC))
+    assert dict(alerts.select("alert_type", "rate").collect()) == {"volume": None, "price": 2}
+    assert received(tmp_path / "inbox")[0]["text"].endswith(": ±inf")
+
+
+def test_a_long_backlog_of_one_code_is_sent_in_order(spark, tmp_path):
+    # As on a broker, each alert has an offset of its own, and a tick's two lie at 9,999 and 10,000.
+    alerts = spark.range(1, 30_001).selectExpr(
+        "0 AS partition_no",
+        "id AS record_offset",
+        "if(id % 1000 BETWEEN 101 AND 200, 'KRW-B', 'KRW-A') AS code",
+        "double(id) AS trade_price",
+        "1D AS trade_volume",
+        "if(id % 2 = 1, 'volume', 'price') AS alert_type",
+        "double(id) AS rate",
+        "0L AS raw_timestamp",
+        "timestamp_seconds(0) AS tick_ts",
+    )
+    topics = FolderTopics(spark, f"{tmp_path}/topics")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        topics.publish(alert_records(alerts, [EPOCH_ALERT_TOPIC]), 0)
+        stage = notifier_stage(topics.stream(EPOCH_ALERT_TOPIC), str(tmp_path), courier_to(tmp_path / "inbox"))
+        StreamJob(spark, [stage]).catch_up(f"{tmp_path}/progress")
+    texts = [payload["text"] for payload in received(tmp_path / "inbox")]
+    sent = [float(text.rpartition(" ")[2]) for text in texts if text.startswith("*KRW-A")]
+    assert len(texts) == 30_000 and sent == sorted(sent)
+
+
 def test_the_webhook_sender_posts_the_payload_as_json(monkeypatch):
     requests = []
     monkeypatch.setattr(urllib.request, "urlopen", lambda request, timeout: requests.append(request) or io.BytesIO())

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tickwarden.settings import configured
 from tickwarden.sources.tables import stream_table
+from tickwarden.storage.files import Location
 from tickwarden.storage.scratch import CHECKPOINT_DIR, scratch_folder, scratch_scope, stage
 from tickwarden.storage.tables import AppendTable, VersionedTable
 from tickwarden.streaming import market_tables
@@ -56,6 +57,15 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches_and_only_once(spark,
     assert [folder.name for folder in tmp_path.glob("version=*1/day=*")] == ["day=2"]
 
 
+def test_a_running_writer_does_not_list_its_past_batches(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path))
+    table.append(spark.range(1), 0)
+    monkeypatch.setattr(Location, "last_name", None)
+    for batch_id in (1, 2):
+        table.append(spark.range(1), batch_id, notes={"through": batch_id})
+        assert (table.latest(), table.notes()) == (batch_id, {"through": batch_id})
+
+
 def test_reading_a_table_that_was_never_written_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, str(tmp_path)).read()

@@ -1,16 +1,20 @@
 """Topics in folders, the shapes exchanged with the Kafka connector, and the backlog monitor."""
 
 import logging
+import threading
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.awkward_tables import at
 from tests.plan_checks import PLANS
 from tests.support import rows_of
+from tickwarden.jobs.publishing import republish_alerts
 from tickwarden.settings import configured
+from tickwarden.sources.tables import read_table, stream_table
 from tickwarden.sources.topics import NARROW_TOPIC, RAW_TOPIC, FolderTopics, from_kafka_rows, open_topics, to_kafka_rows
-from tickwarden.streaming.backlog import BacklogMonitor
+from tickwarden.streaming.backlog import BacklogMonitor, BrokerGauge, StoredGauge, monitored_detector_job
 
 PUBLISHED = (
     "topic string, record_offset bigint, partition_no int, record_rank int, record_key string, record_value string"
@@ -64,14 +68,58 @@ def test_the_monitor_accounts_for_every_stored_record(spark, awkward_dir):
     assert set(left.values()) == {0} and any(reading["backlog"] for reading in readings)
 
 
+def broker_report(batch_id: int, starts: tuple | None, ends: tuple) -> dict:
+    start, end = (offsets and {NARROW_TOPIC: dict(zip("01", offsets))} for offsets in (starts, ends))
+    sources = [{"startOffset": start, "endOffset": end}]
+    return {"batchId": batch_id, "timestamp": "2025-03-04T00:00:00.000Z", "batchDuration": 2_000, "sources": sources}
+
+
 def test_the_monitor_warns_of_a_broker_partition_that_falls_behind(spark, tmp_path, caplog):
-    offsets = {"startOffset": (0, 0), "endOffset": (100, 100), "latestOffset": (150, 9_100)}
-    source = {name: {NARROW_TOPIC: dict(zip("01", values))} for name, values in offsets.items()}
-    report = {"batchId": 4, "timestamp": "2025-03-04T00:00:00.000Z", "batchDuration": 2_000, "numInputRows": 200}
-    monitor = BacklogMonitor(spark, str(tmp_path))
+    monitor = BacklogMonitor(spark, str(tmp_path), BrokerGauge(lambda: {0: 150, 1: 9_100}))
     with caplog.at_level(logging.WARNING):
         for _ in ("new", "seen before"):
-            monitor.record([report | {"sources": [source]}])
+            monitor.record([broker_report(4, (0, 0), (100, 100))])
     readings = monitor.readings().select("partition_no", "records_per_second", "backlog", "is_behind")
     assert sorted(readings.collect()) == [(0, 50.0, 50, False), (1, 50.0, 9_000, True)]
     assert caplog.messages == ["the detector is behind on 1 partitions, by 9000 records"]
+
+
+def test_the_monitor_guesses_no_count_and_sees_a_broker_fill_up_during_a_stall(spark, tmp_path, caplog):
+    newest = {0: 1_000, 1: 0}
+    monitor = BacklogMonitor(spark, str(tmp_path), BrokerGauge(lambda: newest), tolerance_seconds=0)
+    monitor.record([broker_report(0, None, (1_000, 0))])
+    newest[1] += 70
+    monitor.record_wait()
+    readings = monitor.readings().select("batch_id", "partition_no", "consumed", "backlog", "is_behind")
+    assert sorted(readings.collect()) == [
+        (0, 0, None, 0, False),
+        (0, 1, None, 0, False),
+        (1, 0, 0, 0, False),
+        (1, 1, 0, 70, True),
+    ]
+    assert caplog.messages == ["the detector is behind on 1 partitions, by 70 records"]
+
+
+def test_a_blocked_micro_batch_gives_a_reading_and_a_warning(spark, awkward_dir, tmp_path, monkeypatch):
+    warned, publish = threading.Event(), FolderTopics.publish
+    monkeypatch.setattr("tickwarden.streaming.backlog.logger.warning", lambda *message: warned.set())
+    monkeypatch.setattr(FolderTopics, "publish", lambda *args, **options: warned.wait(60) and publish(*args, **options))
+    stored = read_table(spark, awkward_dir, "narrow_topic")
+    monitor = BacklogMonitor(spark, str(tmp_path), StoredGauge(lambda: stored), tolerance_seconds=1, interval_seconds=2)
+    records, topics = stream_table(spark, awkward_dir, "narrow_topic"), FolderTopics(spark, f"{tmp_path}/topics")
+    monitored_detector_job(records, topics, str(tmp_path), monitor).catch_up(f"{tmp_path}/progress")
+    stalled = monitor.readings().where("is_behind AND consumed = 0").select("partition_no", "backlog").distinct()
+    assert sum(backlog for _, backlog in stalled.collect()) == stored.count()
+    assert monitor.readings().agg(F.sum("consumed")).first()[0] == stored.count()
+
+
+def test_republishing_spreads_a_busy_code_over_the_senders(spark, awkward_dir, monkeypatch):
+    senders = set()
+    monkeypatch.setattr(
+        "pyspark.sql.readwriter.DataFrameWriter.save",
+        lambda writer: senders.update(writer._df.select(F.spark_partition_id()).collect()),
+    )
+    archive = read_table(spark, awkward_dir, "alert_history").withColumn("code", F.lit("KRW-BUSY"))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        republish_alerts(archive, open_topics(spark, "kafka://one:9092"))
+    assert len(senders) == 8

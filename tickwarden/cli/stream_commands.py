@@ -65,8 +65,11 @@ def detect_and_monitor(call: Invocation) -> None:
     def stored_records() -> DataFrame:
         return call.table(source, "narrow_topic") if call.args.replay else call.topics(source).read(NARROW_TOPIC)
 
-    is_broker = isinstance(call.topics(source), KafkaTopics)
-    monitor = backlog.BacklogMonitor(call.spark, output, None if is_broker else stored_records)
+    if isinstance(broker := call.topics(source), KafkaTopics):
+        gauge = backlog.BrokerGauge(lambda: broker.newest_offsets(NARROW_TOPIC))
+    else:
+        gauge = backlog.StoredGauge(stored_records)
+    monitor = backlog.BacklogMonitor(call.spark, output, gauge)
     records, topics = call.stream("narrow_topic", NARROW_TOPIC), call.topics(call.args.topics)
     call.run(backlog.monitored_detector_job(records, topics, output, monitor, call.limits()))
 

@@ -36,6 +36,11 @@ def day_bucket(epoch_ms: Column | str) -> Column:
     return F.pmod(floor_div(epoch_ms, DAY_MS), F.lit(DAY_BUCKETS)).cast("int")
 
 
+def minute_of_day(epoch_ms: Column | str) -> Column:
+    """The minutes from the start of the UTC day, 0 to 1439."""
+    return F.pmod(floor_div(epoch_ms, MINUTE_MS), F.lit(DAY_MS // MINUTE_MS)).cast("int")
+
+
 def from_epoch_seconds(seconds: Column | str) -> Column:
     """The instant of a time in epoch seconds; null beyond the range of timestamps."""
     return F.timestamp_micros(F.try_multiply(as_column(seconds), F.lit(1_000_000)))

@@ -19,13 +19,13 @@ def quarantine_records(records: DataFrame, output: str) -> DataFrame:
 
 
 def republish_alerts(archive: DataFrame, topics: Topics, batch_id: int = 0) -> None:
-    """Publish each archived alert that has a code to both alert topics, in `alert_id` order.
+    """Publish each archived alert that has a code to both alert topics, spread over the tasks by its id.
 
     In a folder, a record's offset is its alert's id, and a `batch_id` is published only once.
     """
     alerts = archive.where(F.col("code").isNotNull()).dropDuplicates(["alert_id"])
     placed = alerts.withColumns({"record_offset": F.col("alert_id"), "partition_no": F.lit(0)})
-    topics.publish(alert_records(placed, ALERT_TOPICS), batch_id)
+    topics.publish_unordered(alert_records(placed, ALERT_TOPICS), batch_id)
 
 
 def render_notifications(archive: DataFrame, output: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tickwarden.functions.json_values import INTEGER, NUMBER, STRING
 from tickwarden.functions.times import utc_text
 from tickwarden.operators.json_payloads import with_members
-from tickwarden.sources.alerts import ALERT_COLUMNS, decode_alerts
+from tickwarden.settings import prepared_for_json
+from tickwarden.sources.alerts import ALERT_COLUMNS, decode_published_alerts
 from tickwarden.sources.landed import read_landed
 from tickwarden.sources.replay import ARRIVAL_ORDER, replay
 from tickwarden.sources.tables import read_table, stream_table
@@ -39,7 +40,7 @@ class _Run:
     """The inputs and the fresh folders of one job's run."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark, self.data_dir = spark, data_dir
+        self.spark, self.data_dir = prepared_for_json(spark), data_dir
         self.folder = scratch_folder(spark, "stream")
         self.output, self.progress = f"{self.folder}/output", f"{self.folder}/progress"
         self.topics = FolderTopics(spark, f"{self.folder}/topics")
@@ -85,7 +86,7 @@ def stream_detector_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the streaming detector publishes for the narrow topic."""
     run = _Run(spark, data_dir)
     detection.detector_job(run.in_arrival_order("narrow_topic"), run.topics, run.output).catch_up(run.progress)
-    return decode_alerts(run.topics.read(ISO_ALERT_TOPIC)).drop("topic")
+    return decode_published_alerts(run.topics.read(ISO_ALERT_TOPIC)).drop("topic")
 
 
 def stream_warm_start_detector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +94,7 @@ def stream_warm_start_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _Run(spark, data_dir)
     records, archive = run.in_arrival_order("narrow_topic"), run.table("tick_history")
     detection.detector_job(records, run.topics, run.output, archive=archive).catch_up(run.progress)
-    alerts = decode_alerts(run.topics.read(ISO_ALERT_TOPIC))
+    alerts = decode_published_alerts(run.topics.read(ISO_ALERT_TOPIC))
     return alerts.select("partition_no", "record_offset", "code", "alert_type", "rate")
 
 
@@ -121,14 +122,14 @@ def feed_to_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     frames, alert_topics = run.in_arrival_order("feed_frames"), FolderTopics(spark, f"{run.folder}/alert_topics")
     job = detection.feed_to_alerts_job(frames, run.table("markets"), run.topics, alert_topics, run.output, _DRY_RUN)
     job.catch_up(run.progress)
-    alerts = decode_alerts(alert_topics.read(EPOCH_ALERT_TOPIC))
+    alerts = decode_published_alerts(alert_topics.read(EPOCH_ALERT_TOPIC))
     return alerts.select(F.col("record_offset").alias("frame_id"), *ALERT_COLUMNS)
 
 
 def live_backlog_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detector's throughput and backlog per micro-batch and partition while it works off the narrow topic."""
     run = _Run(spark, data_dir)
-    monitor = backlog.BacklogMonitor(spark, run.output, lambda: run.table("narrow_topic"))
+    monitor = backlog.BacklogMonitor(spark, run.output, backlog.StoredGauge(lambda: run.table("narrow_topic")))
     records = run.in_arrival_order("narrow_topic")
     backlog.monitored_detector_job(records, run.topics, run.output, monitor).catch_up(run.progress)
     return monitor.readings()

@@ -21,10 +21,15 @@ def decode_alerts(records: DataFrame) -> DataFrame:
 
     An alert needs a code, a known type and a finite rate. Its other fields are null where unusable.
     """
+    return decode_published_alerts(records).where(is_finite("rate"))
+
+
+def decode_published_alerts(records: DataFrame) -> DataFrame:
+    """As `decode_alerts`, for this library's own records. A rate too large for a double is null there, not a fault."""
     decoded = decode_trades(records, "record_value", timestamp=ANY, **_ALERT_MEMBERS)
     tick_ts = F.coalesce(from_epoch_seconds(INTEGER.read("timestamp")), from_iso_text(STRING.read("timestamp")))
     return (
-        decoded.where(F.col("code").isNotNull() & F.col("alert_type").isin(*ALERT_TYPES) & is_finite("rate"))
+        decoded.where(F.col("code").isNotNull() & F.col("alert_type").isin(*ALERT_TYPES))
         .withColumn("tick_ts", tick_ts)
         .select("topic", "partition_no", "record_offset", *ALERT_COLUMNS)
     )

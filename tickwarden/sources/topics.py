@@ -7,6 +7,7 @@ place among the records made from that input. They read rows of `RECORD_FIELDS`
 
 import functools
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -31,7 +32,9 @@ _KAFKA_SCHEME = "kafka://"
 
 
 class Topics(Protocol):
-    """Where jobs publish records and read them."""
+    """Where jobs publish records and read them. A live job publishes at most once per `interval`."""
+
+    interval: str
 
     def publish(self, records: DataFrame, batch_id: int, *, keys_together: bool = False) -> bool:
         """Send one batch of records, each key's in order; False if it is known to have been sent before.
@@ -39,6 +42,9 @@ class Topics(Protocol):
         `keys_together` says that each key's records lie in one partition already, which saves a shuffle.
         """
 
+    def publish_unordered(self, records: DataFrame, batch_id: int) -> bool:
+        """As `publish`, but every task sends the records that it has, however many of them one key holds."""
+
     def stream(self, *topics: str) -> DataFrame:
         """The topics as one stream from their earliest records, in micro-batches of bounded size."""
 
@@ -52,19 +58,27 @@ class FolderTopics:
 
     spark: SparkSession
     path: str
+    # Each batch is a folder that the topics' readers have to list.
+    interval: str = "5 seconds"
 
     def publish(self, records: DataFrame, batch_id: int, *, keys_together: bool = False) -> bool:
         if not keys_together:
             # Ranges of offsets rather than keys go to the tasks, so a busy code is written by many.
             records = records.repartitionByRange(*_SEND_ORDER)
-        stored = records.sortWithinPartitions("topic", *_SEND_ORDER).select(
+        return self._append(records.sortWithinPartitions("topic", *_SEND_ORDER), batch_id, ordered=True)
+
+    def publish_unordered(self, records: DataFrame, batch_id: int) -> bool:
+        return self._append(records, batch_id, ordered=False)
+
+    def _append(self, records: DataFrame, batch_id: int, ordered: bool) -> bool:
+        stored = records.select(
             "topic",
             *_SEND_ORDER,
             F.current_timestamp().alias("record_ts"),
             F.col("record_key").cast("binary"),
             F.col("record_value").cast("binary"),
         )
-        return AppendTable(self.spark, self.path, partition_by="topic").append(stored, batch_id, ordered=True)
+        return AppendTable(self.spark, self.path, partition_by="topic").append(stored, batch_id, ordered=ordered)
 
     def stream(self, *topics: str) -> DataFrame:
         def stream_one(topic: str) -> DataFrame:
@@ -88,11 +102,15 @@ class KafkaTopics:
     spark: SparkSession
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
+    interval: str = "0 seconds"
 
     def publish(self, records: DataFrame, batch_id: int, *, keys_together: bool = False) -> bool:
         if not keys_together:
             # A broker keeps order only per sender, so each key's share of a batch is sent by one task.
             records = records.repartition("topic", "record_key")
+        return self.publish_unordered(records, batch_id)
+
+    def publish_unordered(self, records: DataFrame, batch_id: int) -> bool:
         to_kafka_rows(records).write.format("kafka").options(**self.connection_options()).save()
         return True
 
@@ -103,6 +121,16 @@ class KafkaTopics:
         reader = self.spark.read.format("kafka").options(subscribe=",".join(topics), **self.connection_options())
         return from_kafka_rows(reader.load())
 
+    def newest_offsets(self, topic: str) -> dict[int, int]:
+        """By partition, the offset that the topic's next record will get. The connector's own client asks for them."""
+        jvm, options = self.spark._jvm, self.connection_options()
+        config = {name.removeprefix("kafka."): value for name, value in options.items() if name.startswith("kafka.")}
+        as_bytes = jvm.org.apache.kafka.common.serialization.ByteArrayDeserializer()
+        with closing(jvm.org.apache.kafka.clients.consumer.KafkaConsumer(config, as_bytes, as_bytes)) as consumer:
+            numbers = [partition.partition() for partition in consumer.partitionsFor(topic)]
+            ends = consumer.endOffsets([jvm.org.apache.kafka.common.TopicPartition(topic, n) for n in numbers])
+            return {partition.partition(): offset for partition, offset in ends.items()}
+
     def connection_options(self) -> dict[str, str]:
         """The connector's options for any read or write."""
         return {"kafka.bootstrap.servers": self.servers, **self.options}

@@ -20,6 +20,8 @@ from tickwarden.storage.files import Location
 _MANIFEST = "_manifest.json"
 # Spark sets this within `foreachBatch`. It stays the same for as long as the query keeps its checkpoint.
 _QUERY_ID = "sql.streaming.queryId"
+# Accumulated changes are merged whenever so many versions are full, so no row is written more than three times.
+_MERGE_SPANS = (16, 256)
 
 
 @contextmanager
@@ -38,9 +40,9 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
 
 
-def buckets_of(rows: DataFrame, column: str) -> list[int]:
-    """The values in a bucket column, whose range is fixed by design (see `day_bucket`)."""
-    return [row[column] for row in rows.select(column).distinct().collect()]
+def buckets_of(rows: DataFrame, column: str) -> list[str | None]:
+    """The values of a partition column, such as `day_bucket`, as the names of its folders spell them."""
+    return [row[column] for row in rows.select(F.col(column).cast("string")).distinct().collect()]
 
 
 class _NumberedFolders:
@@ -52,9 +54,12 @@ class _NumberedFolders:
         self.spark = spark
         self.root = Location(spark, path)
         self.partition_by = partition_by
+        self._committed: int | None = None
 
     def latest(self) -> int:
-        """The greatest committed number; -1 for a new table."""
+        """The greatest committed number; -1 for a new table. A writer goes on from its own without listing them all."""
+        if self._committed is not None and not (self.root / self._name(self._committed + 1)).exists():
+            return self._committed
         name = self.root.last_name(f"{self.label}=*")
         return -1 if name is None else int(name.partition("=")[2])
 
@@ -90,6 +95,7 @@ class _NumberedFolders:
     def _commit(self, hidden: Location, number: int, schema: StructType, **entries) -> None:
         (hidden / _MANIFEST).write_text(json.dumps({"schema": schema.jsonValue(), "writer": self._writer(), **entries}))
         hidden.rename_to(self.root / self._name(number))
+        self._committed = self.latest() if self._committed is None else max(number, self._committed)
 
     def _read(self, manifest: dict, folders: list[str], if_new: StructType | str | None) -> DataFrame:
         if not manifest and if_new is None:
@@ -106,10 +112,16 @@ class AppendTable(_NumberedFolders):
 
     label = "batch"
 
+    def has(self, batch_id: int) -> bool:
+        """Whether that batch has been added already."""
+        exists = (self.root / self._name(batch_id)).exists()
+        if exists:
+            self._check_writer(batch_id)
+        return exists
+
     def append(self, rows: DataFrame, batch_id: int, *, notes: dict | None = None, ordered: bool = False) -> bool:
         """Add a batch; False if the table had it. With `ordered`, streams read its files in partition order."""
-        if (self.root / self._name(batch_id)).exists():
-            self._check_writer(batch_id)
+        if self.has(batch_id):
             return False
         hidden = self._write_hidden(rows)
         if ordered:
@@ -117,7 +129,7 @@ class AppendTable(_NumberedFolders):
         self._commit(hidden, batch_id, rows.schema, notes=notes or {})
         return True
 
-    def read(self, *, buckets: Collection[int] | None = None, if_new: StructType | str | None = None) -> DataFrame:
+    def read(self, *, buckets: Collection | None = None, if_new: StructType | str | None = None) -> DataFrame:
         """All rows, or those of some partitions. A new table reads as empty if `if_new` gives its schema."""
         if buckets is None:
             manifest = self._manifest()
@@ -125,6 +137,10 @@ class AppendTable(_NumberedFolders):
         pattern = f"{self.label}=*/{self.partition_by}={{{','.join(map(str, buckets))}}}"
         return self._read(self._manifest(), [pattern] if self.root.last_name(pattern) else [], if_new)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch added."""
+        return self._read(self._manifest(batch_id), [self._name(batch_id)], None)
+
 
 class VersionedTable(_NumberedFolders):
     """A table whose rows get replaced. The latest manifest lists the folders that are current."""
@@ -161,12 +177,28 @@ class VersionedTable(_NumberedFolders):
             merged = merge(stored.select(*changes.columns).unionByName(changes))
             self.replace_partitions(merged, version=version, notes=notes)
 
-    def read(self, *, buckets: Collection[int] | None = None, if_new: StructType | str | None = None) -> DataFrame:
+    def accumulate(
+        self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], version: int, *, notes: dict | None = None
+    ) -> None:
+        """Add changes beside the stored rows, for readers to `merge`. Now and then the latest are merged for good.
+
+        Unlike that of `upsert`, the cost follows the changes and not the size of the buckets they touch.
+        """
+        if self.has(version):
+            return
+        manifest = self._manifest()
+        span = max((span for span in _MERGE_SPANS if (version + 1) % span == 0), default=1)
+        folders, oldest = manifest.get("folders", {}).values(), self._name(version + 1 - span)
+        if recent := [folder for folder in folders if folder >= oldest]:
+            changes = merge(self._read(manifest, recent, None).unionByName(changes))
+        self._write_version(changes, version, notes, kept={folder: folder for folder in folders if folder < oldest})
+
+    def read(self, *, buckets: Collection | None = None, if_new: StructType | str | None = None) -> DataFrame:
         """The current rows, or those of some partitions. See `AppendTable.read` for `if_new`."""
         manifest = self._manifest()
         folders = manifest.get("folders", {})
-        wanted = folders if buckets is None else [f"{self.partition_by}={bucket}" for bucket in buckets]
-        return self._read(manifest, [folders[partition] for partition in wanted if partition in folders], if_new)
+        endings = "" if buckets is None else tuple(f"/{self._partition_name(bucket)}" for bucket in buckets)
+        return self._read(manifest, [folder for folder in folders.values() if folder.endswith(endings)], if_new)
 
     def superseded(self) -> list[str]:
         """The version folders that hold no current rows, for a retention policy to expire."""
@@ -174,6 +206,9 @@ class VersionedTable(_NumberedFolders):
         current = {folder.partition("/")[0] for folder in self._manifest().get("folders", {}).values()}
         return [f"{self.root.path}/{name}" for name in versions if name not in current]
 
+    def _partition_name(self, bucket: object) -> str:
+        return f"{self.partition_by}={'__HIVE_DEFAULT_PARTITION__' if bucket is None else bucket}"
+
     def _write_version(self, rows: DataFrame, version: int | None, notes: dict | None, kept: dict[str, str]) -> None:
         if version is None:
             version = self.latest() + 1

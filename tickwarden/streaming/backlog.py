@@ -1,10 +1,12 @@
-"""Watching the running detector: its throughput and backlog per partition, after every micro-batch."""
+"""Watching the running detector: its throughput and backlog per partition, also while it is stalled."""
 
 import json
 import logging
 import time
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,116 +16,178 @@ from tickwarden.detector.rules import Limits
 from tickwarden.sources.topics import RECORD_ORDER, Topics
 from tickwarden.storage.tables import AppendTable, cached
 from tickwarden.streaming.detection import detector_job
-from tickwarden.streaming.job import StreamJob
+from tickwarden.streaming.job import NewReports, StreamJob
 
 logger = logging.getLogger(__name__)
 
 _POSITION = "position"
-_COUNT_FIELDS = (
-    "partition_no int, batch_id bigint, started_at string, duration_ms bigint, consumed bigint, backlog bigint"
-)
+_COUNT_FIELDS = "place int, partition_no int, consumed bigint, backlog bigint"
 _READING_FIELDS = (
     "batch_id bigint, partition_no int, started_at timestamp, consumed bigint, backlog bigint, "
     "records_per_second double, catch_up_seconds double, is_behind boolean"
 )
 
 
+class Step(NamedTuple):
+    """A stretch of the detector's work. A position is empty at the topic's start, and `before` None if unknown."""
+
+    batch_id: int
+    started_at: str
+    duration_ms: int
+    before: dict | None
+    after: dict
+
+
+class Gauge(Protocol):
+    """What tells how far the detector has come in its topic, and how much lies beyond."""
+
+    def positions(self, report: dict) -> tuple[dict | None, dict]:
+        """Where a progress report's micro-batch began, if the report says so, and where it ended."""
+
+    def counts(self, spark: SparkSession, steps: Sequence[Step]) -> DataFrame:
+        """For each step's `place` in the list and each `partition_no`, the records `consumed` and the `backlog`."""
+
+
+@dataclass(frozen=True)
+class StoredGauge:
+    """For a topic in files: counts those of the `records` that it holds now which lie beyond the detector."""
+
+    records: Callable[[], DataFrame]
+
+    def positions(self, report: dict) -> tuple[dict | None, dict]:
+        return {} if report["batchId"] == 0 else None, report["observedMetrics"][_POSITION]
+
+    def counts(self, spark: SparkSession, steps: Sequence[Step]) -> DataFrame:
+        def counted(place: int, step: Step) -> Column:
+            backlog = F.count_if(_is_beyond(step.after))
+            before = F.lit(None) if step.before is None else F.count_if(_is_beyond(step.before))
+            return F.struct(F.lit(place).alias("place"), (before - backlog).alias("consumed"), backlog.alias("backlog"))
+
+        unread = self.records().where(_is_beyond(steps[0].after if steps[0].before is None else steps[0].before))
+        per_step = F.array(*(counted(place, step) for place, step in enumerate(steps)))
+        return unread.groupBy("partition_no").agg(per_step.alias("counts")).select("partition_no", F.inline("counts"))
+
+
+@dataclass(frozen=True)
+class BrokerGauge:
+    """For a topic on a broker: compares the detector's offsets with the `newest_offsets` by partition.
+
+    A query's first report does not say where it began, so what that micro-batch consumed is null.
+    """
+
+    newest_offsets: Callable[[], Mapping[int, int]]
+
+    def positions(self, report: dict) -> tuple[dict | None, dict]:
+        source = report["sources"][0]
+        [(topic, ends)] = source["endOffset"].items()
+        return (source["startOffset"] or {}).get(topic), ends
+
+    def counts(self, spark: SparkSession, steps: Sequence[Step]) -> DataFrame:
+        rows = []
+        for partition, newest in self.newest_offsets().items():
+            for place, step in enumerate(steps):
+                start, end = (step.before or {}).get(str(partition)), step.after.get(str(partition))
+                consumed = 0 if step.before == step.after else None if None in (start, end) else end - start
+                rows.append((place, partition, consumed, None if end is None else newest - end))
+        return spark.createDataFrame(rows, _COUNT_FIELDS)
+
+
 class BacklogMonitor:
-    """Turns the detector's progress reports into readings in `<output>/backlog`, and warns if it falls behind.
+    """Keeps readings in `<output>/backlog`, one per micro-batch and partition, and warns if the detector is behind.
 
-    A partition is behind if its backlog would take more than `tolerance_seconds` at its present
-    throughput. A broker reports its newest offsets itself. For a topic in files, `stored_records`
-    returns what the topic holds, and the records beyond the detector's position are counted.
+    A partition is behind if its backlog would take more than `tolerance_seconds` at its present throughput.
+    An interval in which no micro-batch ends gives a reading with nothing consumed, under the id of the batch
+    awaited; a backlog is then behind once it has waited for longer than the tolerance.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         output: str,
-        stored_records: Callable[[], DataFrame] | None = None,
+        gauge: Gauge,
         tolerance_seconds: float = 60.0,
         interval_seconds: float = 20.0,
     ):
         self.spark = spark
-        self.stored_records = stored_records
+        self.gauge = gauge
         self.tolerance_seconds = tolerance_seconds
         self.interval_seconds = interval_seconds
         self._table = AppendTable(spark, f"{output}/backlog")
-        self._checked_at = time.monotonic()
+        self._new_reports, self._reports = NewReports(), []
+        self._checked_at = self._waiting_since = time.monotonic()
 
     def check(self, query: StreamingQuery) -> None:
-        """Record the micro-batches since the last check, if the interval is over or the query has ended."""
-        if query.isActive and time.monotonic() - self._checked_at < self.interval_seconds:
-            return
-        self._checked_at = time.monotonic()
-        self.record([json.loads(report.json) for report in query.recentProgress])
-
-    def record(self, reports: Sequence[dict]) -> None:
-        """Store one reading per partition for each progress report that is new."""
-        recorded = self._table.latest()
-        reports = [report for report in reports if report["batchId"] > recorded and report["numInputRows"]]
-        if not reports:
-            return
-        counts = self._count_stored(reports) if self.stored_records else self._count_on_broker(reports)
-        with cached(self._rate(counts)) as readings:
-            newest = reports[-1]
-            notes = {_POSITION: newest.get("observedMetrics", {}).get(_POSITION)}
-            self._table.append(readings, newest["batchId"], notes=notes)
-            behind = readings.where(F.col("is_behind") & (F.col("batch_id") == newest["batchId"]))
-            partitions, backlog = behind.agg(F.count("*"), F.sum("backlog")).first()
-        if partitions:
-            logger.warning("the detector is behind on %d partitions, by %d records", partitions, backlog)
+        """Take the query's new reports before it forgets them. Record them when the interval or the query ends."""
+        self._reports += [json.loads(report.json) for report in self._new_reports(query)]
+        if not query.isActive or time.monotonic() - self._checked_at >= self.interval_seconds:
+            if not self.record(self._reports) and query.isActive:
+                self.record_wait()
+            self._reports, self._checked_at = [], time.monotonic()
+
+    def record(self, reports: Sequence[dict]) -> bool:
+        """Store the readings of the progress reports that are new; False if there are none."""
+        (batch_id, position), steps = self._reached(), []
+        for report in reports:
+            if report["batchId"] > batch_id:
+                before, after = self.gauge.positions(report)
+                before = position if before is None and position and report["batchId"] == batch_id + 1 else before
+                steps.append(Step(report["batchId"], report["timestamp"], report["batchDuration"], before, after))
+                batch_id, position = report["batchId"], after
+        if steps:
+            self._waiting_since = time.monotonic()
+            self._store(steps, batch_id)
+        return bool(steps)
+
+    def record_wait(self) -> None:
+        """Store what has piled up beyond the last micro-batch that ended."""
+        (batch_id, position), waited_ms = self._reached(), int(1000 * (time.monotonic() - self._waiting_since))
+        standstill = Step(batch_id + 1, datetime.now(UTC).isoformat(), waited_ms, position, position)
+        if not self._store([standstill], batch_id):
+            self._waiting_since = time.monotonic()
 
     def readings(self) -> DataFrame:
         """All readings so far."""
         return self._table.read(if_new=_READING_FIELDS)
 
-    def _rate(self, counts: DataFrame) -> DataFrame:
-        throughput = F.try_divide(F.col("consumed") * 1000, "duration_ms")
+    def _reached(self) -> tuple[int, dict]:
+        notes = self._table.notes()
+        return notes.get("batch_id", -1), notes.get(_POSITION, {})
+
+    def _store(self, steps: Sequence[Step], last_batch_id: int) -> bool:
+        """Append the steps' readings and warn if the last are behind. Returns whether records may be waiting."""
+        with cached(self._rate(steps)) as readings:
+            notes = {"batch_id": last_batch_id, _POSITION: steps[-1].after}
+            self._table.append(readings, self._table.latest() + 1, notes=notes)
+            newest, behind = readings.where(F.col("batch_id") == steps[-1].batch_id), F.col("is_behind")
+            totals = F.count_if(behind), F.sum(F.when(behind, F.col("backlog"))), F.count_if(_may_have_backlog())
+            partitions, backlog, waiting = newest.agg(*totals).first()
+        if partitions:
+            logger.warning("the detector is behind on %d partitions, by %s records", partitions, backlog or "untold")
+        return waiting > 0
+
+    def _rate(self, steps: Sequence[Step]) -> DataFrame:
+        batch_id, started_at, duration_ms = (F.lit(list(values))[F.col("place")] for values in list(zip(*steps))[:3])
+        throughput = F.try_divide(F.col("consumed") * 1000, duration_ms)
         catch_up = F.when(F.col("backlog") == 0, 0.0).otherwise(F.try_divide("backlog", throughput))
-        return counts.select(
-            "batch_id",
+        is_behind = _may_have_backlog() & (F.coalesce(catch_up, duration_ms / 1000) > self.tolerance_seconds)
+        return self.gauge.counts(self.spark, steps).select(
+            batch_id.cast("bigint").alias("batch_id"),
             "partition_no",
-            F.col("started_at").cast("timestamp"),
+            started_at.cast("timestamp").alias("started_at"),
             "consumed",
             "backlog",
             throughput.alias("records_per_second"),
             catch_up.alias("catch_up_seconds"),
-            (catch_up.isNull() | (catch_up > self.tolerance_seconds)).alias("is_behind"),
+            is_behind.alias("is_behind"),
         )
 
-    def _count_stored(self, reports: Sequence[dict]) -> DataFrame:
-        positions = [self._table.notes().get(_POSITION), *(report["observedMetrics"][_POSITION] for report in reports)]
-        left_after = F.array(*(F.count_if(_is_beyond(position)) for position in positions))
-        unread = self.stored_records().where(_is_beyond(positions[0]))
-        waiting = unread.groupBy("partition_no").agg(left_after.alias("left"))
-        per_batch = [
-            F.struct(
-                F.lit(report["batchId"]).cast("long").alias("batch_id"),
-                F.lit(report["timestamp"]).alias("started_at"),
-                F.lit(report["batchDuration"]).alias("duration_ms"),
-                (F.col("left")[place] - F.col("left")[place + 1]).alias("consumed"),
-                F.col("left")[place + 1].alias("backlog"),
-            )
-            for place, report in enumerate(reports)
-        ]
-        return waiting.select("partition_no", F.inline(F.array(*per_batch)))
-
-    def _count_on_broker(self, reports: Sequence[dict]) -> DataFrame:
-        rows = []
-        for report in reports:
-            source, batch = report["sources"][0], (report["batchId"], report["timestamp"], report["batchDuration"])
-            for topic, ends in source["endOffset"].items():
-                # A query's very first report has no start offsets; its rows are shared out evenly.
-                starts = (source["startOffset"] or {}).get(topic, {})
-                for partition, end in ends.items():
-                    consumed = end - starts[partition] if partition in starts else report["numInputRows"] // len(ends)
-                    rows.append((int(partition), *batch, consumed, source["latestOffset"][topic][partition] - end))
-        return self.spark.createDataFrame(rows, _COUNT_FIELDS)
-
-
-def _is_beyond(position: dict | None) -> Column:
-    if position is None:
+
+def _may_have_backlog() -> Column:
+    return ~F.col("backlog").eqNullSafe(0)
+
+
+def _is_beyond(position: dict) -> Column:
+    if not position:
         return F.lit(True)
     offset, reached = F.col("record_offset"), position["record_offset"]
     return (offset > reached) | ((offset == reached) & (F.col("partition_no") > position["partition_no"]))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import max_of, sum_of
-from tickwarden.functions.times import DAY_MS, MINUTE_MS, floor_to
+from tickwarden.functions.times import MINUTE_MS, floor_to
 from tickwarden.operators.time_ranges import BEFORE, totals_around
 from tickwarden.sources.alerts import ALERT_TYPES, distinct_alerts, timed_alerts
 from tickwarden.streaming.job import StreamJob
@@ -12,39 +12,49 @@ from tickwarden.streaming.live_table import LiveTable
 
 LEAD_MS = MINUTE_MS
 
-_ALERT_COLUMNS = ("alert_id", "code", "raw_timestamp", "alert_type", "day_ms")
+_ALERT_COLUMNS = ("alert_id", "code", "raw_timestamp", "alert_type", "minute_ms")
+_EARLIEST_MS = -(2**63)
 
 
-def _filed_by_day(alerts: DataFrame) -> DataFrame:
-    """File each alert under its day, and a volume alert also under the next if it can back an alert there."""
+def _filed_by_minute(alerts: DataFrame) -> DataFrame:
+    """File each alert under its minute, and a volume alert also under the next, where it can back alerts too."""
     reach = F.when(F.col("alert_type") == "volume", F.try_add("raw_timestamp", F.lit(LEAD_MS)))
-    days = F.array(floor_to("raw_timestamp", DAY_MS), floor_to(F.coalesce(reach, "raw_timestamp"), DAY_MS))
-    once = distinct_alerts(alerts, "code", "raw_timestamp", "alert_type")
-    return once.withColumn("day_ms", F.explode(F.array_distinct(days)))
+    own = F.coalesce(floor_to("raw_timestamp", MINUTE_MS), F.lit(_EARLIEST_MS))
+    minutes = F.array_compact(F.array(own, floor_to(reach, MINUTE_MS)))
+    return distinct_alerts(alerts, "code", "raw_timestamp", "alert_type").withColumn("minute_ms", F.explode(minutes))
 
 
-def _with_backers(alerts: DataFrame) -> DataFrame:
+def _revised(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new alerts with their backers, and those stored price alerts of their minutes that have gained some."""
+    alerts = new.unionByName(stored.selectExpr(*_ALERT_COLUMNS, "backers AS backers_before"), allowMissingColumns=True)
     is_volume = F.col("alert_type") == "volume"
     totals = {
         "volume_alerts": sum_of(is_volume.cast("long")),
         "latest": max_of(F.when(is_volume, F.struct("raw_timestamp", "alert_id"))),
     }
-    instant = ["day_ms", "code", "raw_timestamp"]
+    instant = ["minute_ms", "code", "raw_timestamp"]
     backing = totals_around(alerts, instant[:-1], instant[-1], LEAD_MS, totals, [BEFORE]).select(
         *instant,
         (F.col("volume_alerts") + F.coalesce("volume_alerts_before", F.lit(0))).alias("backers"),
         F.coalesce("latest", "latest_before").alias("latest_backer"),
     )
-    return alerts.select(*_ALERT_COLUMNS).join(backing, instant)
+    has_changed = F.isnull("backers_before") | (~is_volume & (F.col("backers") > F.col("backers_before")))
+    return alerts.join(backing, instant).where(has_changed).drop("backers_before")
+
+
+def _newest_versions(alerts: DataFrame) -> DataFrame:
+    """An alert only ever gains backers, so the greatest values are the newest."""
+    return alerts.groupBy(*_ALERT_COLUMNS).agg(*(F.max(name).alias(name) for name in ("backers", "latest_backer")))
 
 
 _BACKED_ALERTS = LiveTable(
     "backed_alerts",
-    "alert_id bigint, code string, raw_timestamp bigint, alert_type string, day_ms bigint, backers bigint, "
+    "alert_id bigint, code string, raw_timestamp bigint, alert_type string, minute_ms bigint, backers bigint, "
     "latest_backer struct<raw_timestamp: bigint, alert_id: bigint>",
-    changes=_filed_by_day,
-    merge=_with_backers,
-    time="day_ms",
+    changes=_filed_by_minute,
+    merge=_newest_versions,
+    time="minute_ms",
+    revise=_revised,
 )
 
 

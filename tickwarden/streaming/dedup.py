@@ -3,35 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwarden.functions.times import day_bucket
 from tickwarden.sources.ticks import TICK_IDENTITY, decode_narrow, timed_ticks
 from tickwarden.sources.topics import RECORD_ORDER
-from tickwarden.storage.tables import AppendTable, buckets_of, cached
+from tickwarden.storage.tables import AppendTable, VersionedTable, cached
 from tickwarden.streaming.job import EVERY_MINUTE, Stage, StreamJob
+from tickwarden.streaming.live_table import DAY, filed_by_time, stored_alongside
 
-_PASSED_FIELDS = (
-    "partition_no int, record_offset bigint, code string, trade_price double, trade_volume double, "
-    "raw_timestamp bigint, day_bucket int"
-)
+_TICK_FIELDS = "code string, trade_price double, trade_volume double, raw_timestamp bigint"
+_PASSED_FIELDS = f"partition_no int, record_offset bigint, {_TICK_FIELDS}"
+_PASSED_COLUMNS = ("partition_no", "record_offset", "code", "trade_price", "trade_volume", "raw_timestamp")
 
 
 def dedup_job(records: DataFrame, output: str) -> StreamJob:
     """Pass on each tick of the narrow topic once, from its first record, however late its copies come.
 
-    Without a time limit, streaming state would grow for ever. The table of passed ticks is the memory
-    instead, and a micro-batch reads only the days of it that its own ticks belong to.
+    Without a time limit, streaming state would grow for ever. The table `seen` is the memory instead,
+    and a micro-batch reads only the minutes of it that its own ticks belong to.
     """
     passed = _passed_table(records.sparkSession, output)
+    seen = VersionedTable(records.sparkSession, f"{output}/seen", partition_by=DAY)
+
+    def filed(ticks: DataFrame) -> DataFrame:
+        return filed_by_time(ticks.select(*TICK_IDENTITY), "raw_timestamp")
 
     def pass_new_ticks(batch: DataFrame, batch_id: int) -> None:
-        firsts = (
-            batch.groupBy(*TICK_IDENTITY)
-            .agg(F.min(F.struct(*RECORD_ORDER)).alias("first"))
-            .select("first.*", *TICK_IDENTITY, day_bucket("raw_timestamp").alias("day_bucket"))
-        )
-        with cached(firsts):
-            known = passed.read(buckets=buckets_of(firsts, "day_bucket"), if_new=_PASSED_FIELDS)
-            passed.append(firsts.join(known, list(TICK_IDENTITY), "left_anti").select(*known.columns), batch_id)
+        if seen.has(batch_id):
+            return
+        firsts = batch.groupBy(*TICK_IDENTITY).agg(F.min(F.struct(*RECORD_ORDER)).alias("first"))
+        with cached(firsts.select("first.*", *TICK_IDENTITY)) as firsts:
+            known = stored_alongside(seen, filed(firsts), _TICK_FIELDS)
+            passed.append(firsts.join(known, list(TICK_IDENTITY), "left_anti").select(*_PASSED_COLUMNS), batch_id)
+        seen.accumulate(filed(passed.read_batch(batch_id)), filed, batch_id)
 
     ticks = timed_ticks(decode_narrow(records)).select(*RECORD_ORDER, *TICK_IDENTITY)
     stage = Stage("dedup", ticks.writeStream.foreachBatch(pass_new_ticks), EVERY_MINUTE)
@@ -40,8 +42,8 @@ def dedup_job(records: DataFrame, output: str) -> StreamJob:
 
 def read_passed(spark: SparkSession, output: str) -> DataFrame:
     """The ticks passed so far, each with the partition and offset of its first record."""
-    return _passed_table(spark, output).read(if_new=_PASSED_FIELDS).drop("day_bucket")
+    return _passed_table(spark, output).read(if_new=_PASSED_FIELDS)
 
 
 def _passed_table(spark: SparkSession, output: str) -> AppendTable:
-    return AppendTable(spark, f"{output}/passed", partition_by="day_bucket")
+    return AppendTable(spark, f"{output}/passed")

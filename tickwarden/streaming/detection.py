@@ -66,7 +66,7 @@ def detector_stages(
     published = alert_records(alerts.withColumn("tick_ts", from_epoch_seconds("timestamp")), alert_topics)
     refused = rejected_records(decode(doubtful_narrow(records, markets)))
     return [
-        Stage("detector", published.writeStream.foreachBatch(publish)),
+        Stage("detector", published.writeStream.foreachBatch(publish), topics.interval),
         quarantine_stage("detector", refused, output),
     ]
 

@@ -22,6 +22,7 @@ from tickwarden.streaming.job import Stage, StreamJob
 
 WAIT_MS = MINUTE_MS
 
+_TRIGGERS_PER_WAIT = 2
 _TICK_COLUMNS = ("seq", "code", "trade_price", "trade_volume", "raw_timestamp")
 _TICK_FIELDS = "seq bigint, code string, trade_price double, trade_volume double, raw_timestamp bigint"
 _ALERT_FIELDS = f"{_TICK_FIELDS}, alert_type string, rate double"
@@ -42,7 +43,9 @@ class EventTimeDetector:
     def job(self, archive: DataFrame) -> StreamJob:
         """Judge a stream of archive rows in `seq` order; when the input ends, the waiting ticks too."""
         writer = timed_ticks(archive).select(*_TICK_COLUMNS).writeStream.foreachBatch(self._advance)
-        return StreamJob(archive.sparkSession, [Stage("event-time", writer)], at_end=self._judge_waiting)
+        # Every trigger stores the waiting ticks anew, so a tick waits through only a few of them.
+        detector = Stage("event-time", writer, f"{self.wait_ms // _TRIGGERS_PER_WAIT} milliseconds")
+        return StreamJob(archive.sparkSession, [detector], at_end=self._judge_waiting)
 
     def alerts(self) -> DataFrame:
         """The alerts so far, with those of the waiting ticks if the input has ended."""

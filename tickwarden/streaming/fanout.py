@@ -1,5 +1,8 @@
 """From the ticker feed to two topics: the whole message, and the five-field tick that detectors read."""
 
+import logging
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,10 @@ from tickwarden.sources.topics import NARROW_TOPIC, RAW_TOPIC, Topics
 from tickwarden.storage.tables import AppendTable, cached
 from tickwarden.streaming.job import Stage, StreamJob
 
+logger = logging.getLogger(__name__)
+
+_DELIVERED = pa.schema({"topic": pa.string(), "records": pa.int64(), "last_frame_id": pa.int64()})
+
 
 def route_frames(frames: DataFrame, markets: DataFrame) -> DataFrame:
     """Decide where each frame goes; snapshots go nowhere and are dropped.
@@ -67,19 +74,35 @@ def feed_records(routed: DataFrame) -> DataFrame:
 
 
 def fanout_stage(frames: DataFrame, markets: DataFrame, topics: Topics, output: str) -> Stage:
-    """Publish both topics; keep refused frames in `<output>/quarantine` and counts in `<output>/delivered`."""
-    quarantine = AppendTable(frames.sparkSession, f"{output}/quarantine")
-    delivered = AppendTable(frames.sparkSession, f"{output}/delivered")
-    counts = F.count("*").alias("records"), F.max("record_offset").alias("last_frame_id")
+    """Publish both topics; keep refused frames in `<output>/quarantine` and counts in `<output>/delivered`.
+
+    Every micro-batch logs the totals delivered so far, and warns of the frames that it refused.
+    """
+    spark = frames.sparkSession
+    quarantine, delivered = AppendTable(spark, f"{output}/quarantine"), AppendTable(spark, f"{output}/delivered")
+
+    def counted(topic: str, value: str) -> Column:
+        frame_id = F.when(F.isnotnull(value), F.col("frame_id"))
+        return F.struct(F.lit(topic), F.count(frame_id), F.max(frame_id))
 
     def publish(routed: DataFrame, batch_id: int) -> None:
+        if delivered.has(batch_id):
+            return
         with cached(routed):
-            records = feed_records(routed)
-            topics.publish(records, batch_id)
-            quarantine.append(rejected(routed, *frames.columns, "reason"), batch_id)
-            delivered.append(records.groupBy("topic").agg(*counts), batch_id)
-
-    return Stage("fanout", route_frames(frames, markets).writeStream.foreachBatch(publish))
+            topics.publish(feed_records(routed), batch_id)
+            tallies = F.count("reason"), counted(RAW_TOPIC, "code"), counted(NARROW_TOPIC, "narrow_value")
+            refused, *counts = routed.agg(*tallies).first()
+            if refused or batch_id == 0:
+                quarantine.append(rejected(routed, *frames.columns, "reason"), batch_id)
+        before = delivered.notes()
+        totals = {topic: before.get(topic, 0) + records for topic, records, _ in counts}
+        rows = pa.Table.from_pylist([dict(zip(_DELIVERED.names, count)) for count in counts if count[1]], _DELIVERED)
+        delivered.append(spark.createDataFrame(rows).coalesce(1), batch_id, notes=totals)
+        logger.info("fan-out, batch %d: delivered so far %s", batch_id, totals)
+        if refused:
+            logger.warning("fan-out, batch %d: %d frames quarantined", batch_id, refused)
+
+    return Stage("fanout", route_frames(frames, markets).writeStream.foreachBatch(publish), topics.interval)
 
 
 def fanout_job(frames: DataFrame, markets: DataFrame, topics: Topics, output: str) -> StreamJob:

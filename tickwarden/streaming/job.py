@@ -1,15 +1,20 @@
 """Starting, awaiting and stopping the streaming queries that make up a job."""
 
+import logging
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickwarden import settings
 from tickwarden.storage.files import Location
 
+logger = logging.getLogger(__name__)
+
 AT_ONCE = "0 seconds"
 EVERY_MINUTE = "60 seconds"
 _POLL_SECONDS = 1
@@ -93,11 +98,34 @@ class StreamJob:
         return settings.left_unset(self.spark, defaults) | partitions
 
 
+class NewReports:
+    """Called with a running query, gives the reports of the micro-batches with input that ended since the last call."""
+
+    def __init__(self):
+        self._seen, self._batch_id = None, -1
+
+    def __call__(self, query: StreamingQuery) -> list[StreamingQueryProgress]:
+        last = query.lastProgress
+        if last is None or last.timestamp == self._seen:
+            return []
+        reports = [report for report in query.recentProgress if report.batchId > self._batch_id and report.numInputRows]
+        self._seen, self._batch_id = last.timestamp, reports[-1].batchId if reports else self._batch_id
+        return reports
+
+
 def to_parquet(stream: DataFrame, path: str) -> DataStreamWriter:
     """Append the stream to a folder through Spark's file sink, each row exactly once."""
     return stream.writeStream.format("parquet").option("path", path)
 
 
 def quarantine_stage(name: str, rejected: DataFrame, output: str) -> Stage:
-    """A stage that keeps the rejected rows in `<output>/quarantine`, beside the job and never in its way."""
-    return Stage(f"{name}-quarantine", to_parquet(rejected, f"{output}/quarantine"), EVERY_MINUTE)
+    """A stage that keeps the rejected rows in `<output>/quarantine` and warns of them, never in the job's way."""
+    new_reports = NewReports()
+
+    def warn(query: StreamingQuery) -> None:
+        for report in new_reports(query):
+            if count := report.observedMetrics["rejected"]["rows"]:
+                logger.warning("%s, batch %d: %d records quarantined", name, report.batchId, count)
+
+    counted = rejected.observe("rejected", F.count("*").alias("rows"))
+    return Stage(f"{name}-quarantine", to_parquet(counted, f"{output}/quarantine"), EVERY_MINUTE, warn)

@@ -1,29 +1,30 @@
 """Tables that a stream keeps current by upserts.
 
 These results must take in records however late they come, so no watermark could ever evict their
-state. The table itself is the state instead: each micro-batch is reduced to changes, which are merged
-with the stored rows of the days they touch.
+state. The table itself is the state instead. Each micro-batch is reduced to changes, which are added
+beside the stored rows and merged with them on reading, so a batch costs the same all day long.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwarden.functions.times import day_bucket
-from tickwarden.storage.tables import VersionedTable
+from tickwarden.functions.times import day_bucket, minute_of_day
+from tickwarden.storage.tables import VersionedTable, cached
 from tickwarden.streaming.job import EVERY_MINUTE, Stage
 from tickwarden.streaming.new_alerts import unseen_alerts
 
-_BUCKET = "day_bucket"
+DAY, MINUTE = "day_bucket", "minute_of_day"
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The table `<output>/<name>`, with the given `fields`.
+    """The table `<output>/<name>`, with the given `fields`, partitioned by the day of the column `time`.
 
-    `changes` turns a micro-batch into rows of the table. `merge` joins rows that belong together, in
-    any order; they always lie in the same day of the column `time`, by which the table is partitioned.
+    `changes` turns a micro-batch into rows of the table, and `merge` joins rows that belong together, in
+    any order. Where changes depend on the table, `revise` gets them with the stored rows of their minutes.
     """
 
     name: str
@@ -31,24 +32,48 @@ class LiveTable:
     changes: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
     time: str | None = None
+    revise: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
     def stage(self, stream: DataFrame, output: str, *, each_alert_once: bool = False) -> Stage:
-        """The stage that keeps the table current. With `each_alert_once`, repeats of earlier alerts are left out."""
+        """The stage that keeps the table current. With `each_alert_once`, it takes only `unseen_alerts`."""
         table = self._table(stream.sparkSession, output)
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            batch, notes = unseen_alerts(batch, table.notes()) if each_alert_once else (batch, None)
-            changes = self._bucketed(self.changes(batch))
-            table.upsert(changes, lambda rows: self._bucketed(self.merge(rows)), batch_id, notes=notes)
+            if table.has(batch_id):
+                return
+            batch, notes = unseen_alerts(batch, batch_id, table.notes(), output) if each_alert_once else (batch, None)
+
+            def add(changes: DataFrame) -> None:
+                table.accumulate(self._filed(changes), self._merged, batch_id, notes=notes)
+
+            if self.revise is None:
+                add(self.changes(batch))
+                return
+            with cached(self.changes(batch)) as changes:
+                add(self.revise(changes, self.merge(stored_alongside(table, self._filed(changes), self.fields))))
 
         return Stage(self.name, stream.writeStream.foreachBatch(upsert), EVERY_MINUTE)
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """The table as it stands."""
-        return self._table(spark, output).read(if_new=self.fields).drop(_BUCKET)
+        return self.merge(self._table(spark, output).read(if_new=self.fields))
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_BUCKET, day_bucket(self.time)) if self.time else rows
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._filed(self.merge(rows))
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return filed_by_time(rows, self.time) if self.time else rows
 
     def _table(self, spark: SparkSession, output: str) -> VersionedTable:
-        return VersionedTable(spark, f"{output}/{self.name}", partition_by=_BUCKET if self.time else None)
+        return VersionedTable(spark, f"{output}/{self.name}", partition_by=DAY if self.time else None)
+
+
+def filed_by_time(rows: DataFrame, time: str) -> DataFrame:
+    """The rows with their day and minute, and sorted by them, so that Parquet's statistics can skip other minutes."""
+    return rows.withColumns({DAY: day_bucket(time), MINUTE: minute_of_day(time)}).sortWithinPartitions(DAY, MINUTE)
+
+
+def stored_alongside(table: VersionedTable, filed: DataFrame, fields: str) -> DataFrame:
+    """The table's rows on the days and in the minutes of the day in which some `filed_by_time` rows lie."""
+    days, minutes = filed.agg(F.collect_set(DAY), F.collect_set(MINUTE)).first()
+    return table.read(buckets=days, if_new=f"{fields}, {MINUTE} int").where(F.col(MINUTE).isin(minutes))

@@ -1,17 +1,34 @@
 """Taking each archived alert once, without a state entry per alert."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwarden.storage.tables import AppendTable
+
+logger = logging.getLogger(__name__)
+
 _NOTE = "last_alert_id"
 
 
-def unseen_alerts(batch: DataFrame, notes: dict) -> tuple[DataFrame, dict]:
-    """Drop alerts that earlier micro-batches held. Returns the rest, and the notes to commit with their effects.
+def unseen_alerts(batch: DataFrame, batch_id: int, notes: dict, output: str) -> tuple[DataFrame, dict]:
+    """The alerts beyond those of earlier micro-batches, and the notes to commit with their effects.
 
-    Ids rise with first arrival, so an id at or below the greatest one committed is a repeat.
+    Ids rise with first arrival, so the greatest one committed is a repeat. A lower one is a repeat too
+    unless its file came late. Those rows are kept in `<output>/overtaken`, with a warning.
     """
-    last_id, newest = notes.get(_NOTE), batch.agg(F.max("alert_id")).first()[0]
+    last_id = notes.get(_NOTE)
+    is_overtaken = F.col("alert_id") < F.lit(last_id)
+    newest, overtaken = batch.agg(F.max("alert_id"), F.count_if(is_overtaken)).first()
     if last_id is None:
         return batch, {_NOTE: newest}
+    if overtaken:
+        overtaken_alerts(batch.sparkSession, output).append(batch.where(is_overtaken), batch_id)
+        logger.warning("batch %d: %d alerts came out of order; see %s/overtaken", batch_id, overtaken, output)
     return batch.where(F.col("alert_id") > last_id), {_NOTE: last_id if newest is None else max(last_id, newest)}
+
+
+def overtaken_alerts(spark: SparkSession, output: str) -> AppendTable:
+    """The table of rows that a job set aside because alerts with greater ids had come before them."""
+    return AppendTable(spark, f"{output}/overtaken")

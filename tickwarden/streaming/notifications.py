@@ -1,9 +1,11 @@
 """Sending chat messages from the executors, with a log of what became of each.
 
 Delivery is at least once: a stop or a lost executor between sending and logging repeats messages.
+A code's messages go out in order, so one task sends its share of a micro-batch; codes are sent side by side.
 """
 
 import json
+import logging
 import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
@@ -14,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.functions.messages import notification_columns
-from tickwarden.functions.numbers import floor_div, is_finite
-from tickwarden.sources.alerts import decode_alerts
+from tickwarden.functions.numbers import is_finite
+from tickwarden.sources.alerts import decode_published_alerts
 from tickwarden.storage.tables import AppendTable
 from tickwarden.streaming.job import Stage, StreamJob
 from tickwarden.streaming.new_alerts import unseen_alerts
 
+logger = logging.getLogger(__name__)
+
 # Takes a payload of `text`, `username` and `icon_emoji`, and raises if it cannot deliver it.
 Sender = Callable[[Mapping[str, str]], None]
 
@@ -30,8 +34,6 @@ _MESSAGE_FIELDS = (
 )
 _LOG_FIELDS = f"{_MESSAGE_FIELDS}, attempts int, error_text string"
 _MESSAGE_KEY = ("position", "partition_no", "alert_type")
-# A code's messages are sent in order within this many positions; a longer backlog is sent in parallel.
-_POSITIONS_PER_TASK = 10_000
 
 
 def dry_run_sender(payload: Mapping[str, str]) -> None:
@@ -79,10 +81,10 @@ def can_be_announced() -> Column:
 def notifier_stage(alert_records: DataFrame, output: str, courier: Courier) -> Stage:
     """Announce every alert of an alert topic, logging each outcome under `output`."""
     log = _log(alert_records.sparkSession, output)
-    messages = _messages(decode_alerts(alert_records), F.col("record_offset"), F.col("partition_no"))
+    messages = _messages(decode_published_alerts(alert_records), F.col("record_offset"), F.col("partition_no"))
 
     def send_batch(batch: DataFrame, batch_id: int) -> None:
-        log.append(_deliver(batch, courier), batch_id)
+        _send_and_log(batch, courier, log, batch_id)
 
     return Stage("notifier", messages.writeStream.foreachBatch(send_batch))
 
@@ -92,9 +94,11 @@ def delivery_job(alerts: DataFrame, output: str, courier: Courier) -> StreamJob:
     log = _log(alerts.sparkSession, output)
 
     def send_batch(batch: DataFrame, batch_id: int) -> None:
-        unseen, notes = unseen_alerts(batch, log.notes())
+        if log.has(batch_id):
+            return
+        unseen, notes = unseen_alerts(batch, batch_id, log.notes(), output)
         messages = _messages(unseen.dropDuplicates(["alert_id"]), F.col("alert_id"), F.lit(None).cast("int"))
-        log.append(_deliver(messages, courier), batch_id, notes=notes)
+        _send_and_log(messages, courier, log, batch_id, notes)
 
     writer = alerts.where(can_be_announced()).writeStream.foreachBatch(send_batch)
     return StreamJob(alerts.sparkSession, [Stage("notifier", writer)])
@@ -125,7 +129,7 @@ def resend_failed(spark: SparkSession, output: str, courier: Courier) -> None:
     """Try once more to deliver the messages that have only failed so far."""
     retries = _retry_log(spark, output)
     failed = read_deliveries(spark, output).where(F.col("error_text").isNotNull()).drop("attempts", "error_text")
-    retries.append(_deliver(failed, courier), retries.latest() + 1)
+    _send_and_log(failed, courier, retries, retries.latest() + 1)
 
 
 def _log(spark: SparkSession, output: str) -> AppendTable:
@@ -141,6 +145,15 @@ def _messages(alerts: DataFrame, position: Column, partition: Column) -> DataFra
     return alerts.select(*origin, "code", "alert_type", "rate", "tick_ts", *notification_columns())
 
 
+def _send_and_log(
+    messages: DataFrame, courier: Courier, log: AppendTable, batch_id: int, notes: dict | None = None
+) -> None:
+    if log.append(_deliver(messages, courier), batch_id, notes=notes):
+        failed, error = log.read_batch(batch_id).agg(F.count("error_text"), F.max("error_text")).first()
+        if failed:
+            logger.warning("notifier, batch %d: %d messages were not delivered (%s)", batch_id, failed, error)
+
+
 def _deliver(messages: DataFrame, courier: Courier) -> DataFrame:
     """The messages with their outcomes; they are sent when this frame is written."""
 
@@ -151,7 +164,6 @@ def _deliver(messages: DataFrame, courier: Courier) -> DataFrame:
             tried = batch.append_column("attempts", pa.array(attempts, pa.int32()))
             yield tried.append_column("error_text", pa.array(errors, pa.string()))
 
-    spread = messages.repartition("code", floor_div("position", _POSITIONS_PER_TASK))
     # Descending types put a tick's volume alert before its price alert.
-    in_order = spread.sortWithinPartitions("position", "partition_no", F.desc("alert_type"))
+    in_order = messages.repartition("code").sortWithinPartitions("position", "partition_no", F.desc("alert_type"))
     return in_order.mapInArrow(send_all, _LOG_FIELDS)
