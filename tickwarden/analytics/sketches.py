@@ -1,4 +1,7 @@
-"""Volume statistics from mergeable sketches: one or two scans, and only summaries are shuffled."""
+"""Volume statistics from mergeable sketches: one or two scans, and only summaries are shuffled.
+
+A tick whose time lies beyond the range of dates belongs to no day, and counts only over all days.
+"""
 
 from collections.abc import Sequence
 
@@ -40,7 +43,8 @@ def volume_quantiles(daily_sketches: DataFrame, quantiles: Sequence[float] = (0.
     volumes = F.kll_sketch_get_quantile_double("sketch", wanted)
     estimates = F.arrays_zip(wanted.alias("quantile"), volumes.alias("volume"))
     return (
-        daily_sketches.unionByName(overall, allowMissingColumns=True)
+        daily_sketches.dropna(subset="trade_date")
+        .unionByName(overall, allowMissingColumns=True)
         .select("code", "trade_date", F.kll_sketch_get_n_double("sketch").alias("ticks"), F.inline(estimates))
         .select("code", "trade_date", "quantile", "ticks", "volume")
     )
@@ -74,9 +78,12 @@ def distinct_values(archive: DataFrame) -> DataFrame:
             *(F.hll_sketch_agg(F.xxhash64(value), _HLL_BITS).alias(name) for name, value in sketched.items()),
         )
     )
-    return daily.groupingSets([["code", "trade_date"], ["code"]], "code", "trade_date").agg(
-        F.sum("ticks").alias("ticks"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketched)
+    groups = daily.groupingSets([["code", "trade_date"], ["code"]], "code", "trade_date").agg(
+        F.sum("ticks").alias("ticks"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketched),
+        (F.grouping("trade_date") == 1).alias("is_all_days"),
     )
+    return groups.where(F.col("is_all_days") | F.isnotnull("trade_date")).drop("is_all_days")
 
 
 def dominant_lots(archive: DataFrame, min_share: float = 0.045, limits: Limits = Limits()) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs on folders of landed JSON-lines files: rebuilding alerts, compacting, and filling gaps in the archive.
 
-Each keeps the lines that are no ticks in `<output>/quarantine`.
+Each keeps the lines that are no ticks in `<output>/quarantine`, beside those that earlier runs found in other files.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,11 +28,21 @@ def replay_landed(spark: SparkSession, folder: str, output: str, limits: Limits
 
 
 def compact_landed(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    """Write the landed ticks, once each, as a typed table by day and return it. A rerun replaces the days it covers."""
-    ticks = _distinct_ticks(spark, folder, output, F.min("line_text").alias("message"))
+    """Write the landed ticks, once each, as a typed table by day and return it.
+
+    The days that the folder touches are written anew from their stored ticks and the folder's, so a late
+    tick adds to its day. A tick that several runs meet keeps the most `copies` that any one of them counted,
+    so a rerun doubles nothing.
+    """
     table = VersionedTable(spark, f"{output}/ticks", partition_by="trade_date")
-    trade_date = utc_date("raw_timestamp").alias("trade_date")
-    table.replace_partitions(table.in_few_files(ticks.select(*TICK_IDENTITY, trade_date, "copies", "message")))
+    trade_date, is_new_table = utc_date("raw_timestamp").alias("trade_date"), table.latest() < 0
+
+    def once_each(rows: DataFrame) -> DataFrame:
+        kept = F.max("copies").alias("copies"), F.min("message").alias("message")
+        return table.in_few_files(rows if is_new_table else rows.groupBy(*TICK_IDENTITY, "trade_date").agg(*kept))
+
+    ticks = _distinct_ticks(spark, folder, output, F.min("line_text").alias("message"))
+    table.upsert(ticks.select(*TICK_IDENTITY, trade_date, "copies", "message"), once_each, table.latest() + 1)
     return table.read()
 
 
@@ -64,5 +74,9 @@ def _distinct_ticks(spark: SparkSession, folder: str, output: str, *more_aggrega
     bad_line = F.when(F.col("reason").isNotNull(), F.struct("file_name", "line_text")).alias("bad_line")
     counted = decoded.groupBy(*TICK_IDENTITY, "reason", bad_line).agg(F.count("*").alias("copies"), *more_aggregates)
     counted = stage(counted, "landed-ticks")
-    VersionedTable(spark, f"{output}/quarantine").replace(rejected(counted, "bad_line.*", "reason", "copies"))
+    quarantine = VersionedTable(spark, f"{output}/quarantine")
+    bad_lines = rejected(counted, "bad_line.*", "reason", "copies")
+    known_files = quarantine.read(if_new=bad_lines.schema).select("file_name").distinct()
+    new_lines = bad_lines.join(known_files, "file_name", "left_anti")
+    quarantine.accumulate(new_lines, lambda rows: rows, quarantine.latest() + 1)
     return accepted(counted).drop("bad_line")

@@ -1,5 +1,7 @@
 """Clustering codes by how they trade, so that similar markets can share detector settings."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,6 +12,8 @@ from tickwarden.sources.ticks import real_trades
 from tickwarden.storage.scratch import stage
 from tickwarden.storage.tables import cached
 
+logger = logging.getLogger(__name__)
+
 FEATURES = ("log_ticks", "mean_log_turnover", "spread_log_volume")
 
 # k-means can end in a poor optimum. Further starts are tried while more than this share of the spread is left.
@@ -61,5 +65,7 @@ def _best_fit(points: DataFrame, clusters: int, total_spread: float) -> KMeansMo
     for seed in range(_MAX_STARTS):
         fits.append(KMeans(k=clusters, seed=seed, tol=0.0, maxIter=10_000, predictionCol="cluster").fit(points))
         if badness(fits[-1]) < (0, _GOOD_RESIDUAL_SHARE):
-            break
-    return min(fits, key=badness)
+            return fits[-1]
+    best = min(fits, key=badness)
+    logger.warning("after %d starts, %d clusters are empty and %.2f of the spread is left", _MAX_STARTS, *badness(best))
+    return best
