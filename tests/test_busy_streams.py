@@ -9,7 +9,7 @@ from tickwarden.detector.batch import detect_alerts
 from tickwarden.detector.rules import Limits
 from tickwarden.detector.stream import detect_in_stream, prejudge
 from tickwarden.operators.arrow_batches import unpack
-from tickwarden.operators.keyed_state import packed_slabs
+from tickwarden.operators.keyed_state import in_ranges, packed_slabs
 from tickwarden.sources.replay import replay
 from tickwarden.streaming.job import Stage, StreamJob, to_parquet
 
@@ -37,7 +37,7 @@ def test_little_more_than_its_alerts_reaches_a_busy_codes_task(spark, code):
     ticks = ticks_of(spark, code, *SHAPES[code])
     condensers = (lambda slab, guess=guess: prejudge(slab, Limits(), guess=guess) for guess in (False, True))
     with settings.configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        parcels = rows_of(packed_slabs(ticks, ["code"], ["seq"], *condensers))
+        parcels = rows_of(packed_slabs(in_ranges(ticks, ["code"], ["seq"]), ["code"], ["seq"], *condensers))
     assert len(parcels) == 8
     assert sum(len(unpack(parcel["_rows"])) for parcel in parcels) < TICKS / 40 + 8 * 300
     assert sum(len(parcel["_spare"] or b"") for parcel in parcels) <= (4 * TICKS if code == "halted" else 0)

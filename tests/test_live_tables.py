@@ -161,7 +161,7 @@ def test_the_fan_out_keeps_and_reports_what_it_refuses(spark, awkward_dir, tmp_p
     refused = spark.read.parquet(f"{tmp_path}/output/quarantine").orderBy("frame_id").select("payload", "reason")
     assert refused.collect() == list(zip(payloads[1:], ["malformed", "no_value", "bad_code", "unlisted", "incomplete"]))
     assert len(list(tmp_path.glob("output/quarantine/batch=*"))) == 1
-    assert "batch 0: 5 frames quarantined" in caplog.text and f"'{NARROW_TOPIC}': 2" in caplog.messages[-1]
+    assert "batch 0: 5 records quarantined" in caplog.text and f"'{NARROW_TOPIC}': 2" in caplog.messages[-1]
 
 
 def test_alerts_of_a_late_file_are_set_aside_with_a_warning(spark, tmp_path, caplog):

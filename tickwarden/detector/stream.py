@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tickwarden.detector.batch import BUFFER_FIELDS, RATE_COLUMNS, RATE_FIELDS, one_row_per_alert, rate_columns
 from tickwarden.detector.rules import Buffers, Limits, has_alert, judge, spike_positions, trailing_means
 from tickwarden.operators.arrow_batches import arrays
-from tickwarden.operators.keyed_state import WrongGuess, stateful_scan
+from tickwarden.operators.keyed_state import Decode, WrongGuess, stateful_scan
 from tickwarden.sources.ticks import usable_ticks
 
 # Each spike whose verdict is unknown doubles the baselines that have to be tried.
@@ -26,12 +26,19 @@ _MOST_OPEN_SPIKES = 5
 
 
 def detect_in_stream(
-    ticks: DataFrame, order: Sequence[str], limits: Limits = Limits(), starting_buffers: DataFrame | None = None
+    ticks: DataFrame,
+    order: Sequence[str],
+    limits: Limits = Limits(),
+    starting_buffers: DataFrame | None = None,
+    *,
+    decode: Decode | None = None,
+    markets: DataFrame | None = None,
 ) -> DataFrame:
     """One row per alert: the tick's columns, `alert_type` and `rate`. A code's alerts come out of one task.
 
     Micro-batches must follow each other in `order`; the result is then that of `detect_alerts`.
     `starting_buffers` is a stream of `code` and the three buffers whose rows all come in the first micro-batch.
+    With `decode`, the stream holds records, which that turns into ticks. With `markets`, only their codes are judged.
     """
 
     def update(state: tuple | None, rows: pa.RecordBatch):
@@ -40,7 +47,7 @@ def detect_in_stream(
         return tuple(buffers), alerting, rate_columns(rates[alerting])
 
     judged = stateful_scan(
-        usable_ticks(ticks),
+        ticks if decode else usable_ticks(ticks),
         ["code"],
         order,
         lambda slab: prejudge(slab, limits),
@@ -49,6 +56,8 @@ def detect_in_stream(
         state_fields=BUFFER_FIELDS,
         start=starting_buffers,
         guess=lambda slab: prejudge(slab, limits, guess=True),
+        decode=(lambda records: usable_ticks(decode(records))) if decode else None,
+        only=markets,
     )
     return one_row_per_alert(judged)
 

@@ -1,7 +1,7 @@
 """Ordered, stateful work on a stream, in two steps so that a busy key does not hold up a micro-batch.
 
-State belongs to one task per key. Before that task, the micro-batch is dealt out in even ranges of key
-and order, however its ids are spaced, and each key's rows are cut into slabs. Those are condensed in
+State belongs to one task per key. Before that task, the micro-batch is dealt out in even ranges of its
+order, however the ids are spaced, and each key's rows are cut into slabs. Those are condensed in
 parallel by all the work that needs no state. The key's own task then sees only what is left of each.
 """
 
@@ -20,11 +20,14 @@ from pyspark.sql.types import StructType
 
 from tickwarden import settings
 from tickwarden.operators.arrow_batches import equal_runs, extended, pack, unpack
+from tickwarden.operators.lookup import join_lookup
 
 # Consecutive rows of one key -> (positions of the rows to keep, further columns for `Update` to use)
 Condense = Callable[[pa.RecordBatch], tuple[np.ndarray, Mapping[str, Sequence]]]
 # (the key's state or None, its condensed rows in order) -> (new state, positions of rows to emit, their new columns)
 Update = Callable[[tuple | None, pa.RecordBatch], tuple[tuple, np.ndarray, Mapping[str, Sequence]]]
+# Turns raw rows into keyed ones of the same order, each on its own and without a shuffle.
+Decode = Callable[[DataFrame], DataFrame]
 
 # Condensing costs more than a few rows do, so a slab under this share of the full size is passed on as it is.
 _WORTH_CONDENSING = 0.01
@@ -47,13 +50,17 @@ def stateful_scan(
     state_fields: str,
     start: DataFrame | None = None,
     guess: Condense | None = None,
+    decode: Decode | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that `update` emits, with its `added_fields`. Each key's state is kept in the checkpoint.
 
     Micro-batches must follow each other in `order`. `start` is a stream of keys and the `state_fields`
     they begin with, all of it in the first micro-batch. `guess` condenses on an assumption the slabs
     that `condense` cannot; their rows travel along compressed, and are opened only on a `WrongGuess`.
+    See `in_ranges` for `decode`. `only` is a table of the keys to work on, each once.
     """
+    stream = in_ranges(stream, keys, order, decode)
     columns, added = stream.columns, StructType.fromDDL(added_fields)
     added_types, state_names = to_arrow_schema(added), StructType.fromDDL(state_fields).names
 
@@ -79,6 +86,8 @@ def stateful_scan(
         stored.update(state)
 
     parcels = packed_slabs(stream, keys, order, condense, guess)
+    if only is not None:
+        parcels = join_lookup(parcels, only.select(*keys), keys)
     if start is not None:
         parcels = parcels.unionByName(start.selectExpr(*keys, "0L AS _slab", *state_names), allowMissingColumns=True)
     output_fields = StructType([*stream.schema, *added]).toNullable()
@@ -86,11 +95,19 @@ def stateful_scan(
     return by_key.applyInPandasWithState(advance, output_fields, state_fields, "append", GroupStateTimeout.NoTimeout)
 
 
+def in_ranges(stream: DataFrame, keys: Sequence[str], order: Sequence[str], decode: Decode | None = None) -> DataFrame:
+    """The rows dealt out evenly, so that a key's rows in one partition all come before those in the next.
+
+    Finding the ranges reads the stream once more, so a costly `decode` is applied only after it is dealt out.
+    """
+    return decode(stream.repartitionByRange(*order)) if decode else stream.repartitionByRange(*keys, *order)
+
+
 def packed_slabs(
-    stream: DataFrame, keys: Sequence[str], order: Sequence[str], condense: Condense, guess: Condense | None = None
+    ranges: DataFrame, keys: Sequence[str], order: Sequence[str], condense: Condense, guess: Condense | None = None
 ) -> DataFrame:
     """What reaches the keys' tasks: per key and `_slab`, the packed `_rows` left and, after a guess, a `_spare`."""
-    slab_rows = settings.slab_rows(stream.sparkSession)
+    slab_rows = settings.slab_rows(ranges.sparkSession)
 
     def parcel(slab: pa.RecordBatch) -> tuple[bytes, bytes | None]:
         if len(slab) < _WORTH_CONDENSING * slab_rows:
@@ -110,8 +127,8 @@ def packed_slabs(
             left, spares = (pa.array(values, pa.binary()) for values in zip(*map(parcel, slabs)))
             yield labels.append_column("_slab", numbers).append_column("_rows", left).append_column("_spare", spares)
 
-    fields = [*(stream.schema[name] for name in keys), *StructType.fromDDL("_slab bigint, _rows binary, _spare binary")]
-    return stream.repartitionByRange(*keys, *order).mapInArrow(pack_range, StructType(fields).toNullable())
+    fields = [*(ranges.schema[name] for name in keys), *StructType.fromDDL("_slab bigint, _rows binary, _spare binary")]
+    return ranges.mapInArrow(pack_range, StructType(fields).toNullable())
 
 
 def _condensed(rows: pa.RecordBatch, condense: Condense) -> pa.RecordBatch:

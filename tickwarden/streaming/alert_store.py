@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tickwarden.sources.alerts import ALERT_IDENTITY, decode_identified_alerts
 from tickwarden.sources.ticks import accepted, rejected
-from tickwarden.streaming.job import StreamJob, quarantine_stage
+from tickwarden.storage.tables import cached
+from tickwarden.streaming.job import EVERY_MINUTE, Quarantine, Stage, StreamJob
 from tickwarden.streaming.live_table import LiveTable
 
 
@@ -17,12 +18,22 @@ def _merge_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
+def _sightings_of(alerts: DataFrame) -> DataFrame:
+    sightings = alerts.select(
+        *ALERT_IDENTITY,
+        F.struct("record_ts", "topic", "partition_no", "record_offset", "rate").alias("first_record"),
+        F.col("record_ts").alias("last_seen"),
+        F.lit(1).alias("records"),
+    )
+    return _merge_sightings(sightings)
+
+
 _ALERTS = LiveTable(
     "alerts",
     "code string, alert_type string, raw_timestamp bigint, trade_price double, trade_volume double, "
     "first_record struct<record_ts: timestamp, topic: string, partition_no: int, record_offset: bigint, rate: double>, "
     "last_seen timestamp, records bigint",
-    changes=_merge_sightings,
+    changes=_sightings_of,
     merge=_merge_sightings,
     time="raw_timestamp",
 )
@@ -30,16 +41,18 @@ _ALERTS = LiveTable(
 
 def alert_store_job(records: DataFrame, output: str) -> StreamJob:
     """Upsert the alerts of a stream of alert records, and quarantine the records that are none."""
-    decoded = decode_identified_alerts(records)
-    sightings = accepted(decoded).select(
-        *ALERT_IDENTITY,
-        F.struct("record_ts", "topic", "partition_no", "record_offset", "rate").alias("first_record"),
-        F.col("record_ts").alias("last_seen"),
-        F.lit(1).alias("records"),
-    )
-    refused = rejected(decoded, "topic", "partition_no", "record_offset", "record_ts", "reason", "record_value")
-    stages = [_ALERTS.stage(sightings, output), quarantine_stage("alerts", refused, output)]
-    return StreamJob(records.sparkSession, stages)
+    spark = records.sparkSession
+    upsert, quarantine = _ALERTS.upserter(spark, output), Quarantine(spark, "alerts", output)
+
+    def store(decoded: DataFrame, batch_id: int) -> None:
+        with cached(decoded):
+            refused = rejected(decoded, "topic", "partition_no", "record_offset", "record_ts", "reason", "record_value")
+            quarantine.keep(refused, refused.count(), batch_id)
+            upsert(accepted(decoded), batch_id)
+
+    bytes_if_refused = F.when(F.isnotnull("reason"), F.col("record_value"))
+    writer = decode_identified_alerts(records).withColumn("record_value", bytes_if_refused).writeStream
+    return StreamJob(spark, [Stage(_ALERTS.name, writer.foreachBatch(store), EVERY_MINUTE)])
 
 
 def read_alert_store(spark: SparkSession, output: str) -> DataFrame:

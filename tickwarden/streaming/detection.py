@@ -50,7 +50,11 @@ def detector_stages(
     With `markets`, only ticks that can be announced are judged: those of listed codes that have a time.
     """
 
-    def decode(rows: DataFrame) -> DataFrame:
+    def ticks_of(rows: DataFrame) -> DataFrame:
+        ticks = accepted(decode_narrow(rows)).select(*RECORD_ORDER, *TICK_IDENTITY, "timestamp")
+        return ticks if markets is None else ticks.dropna(subset="timestamp")
+
+    def with_reasons(rows: DataFrame) -> DataFrame:
         if markets is None:
             return decode_narrow(rows)
         listed = with_listing(decode_narrow(rows), markets)
@@ -61,10 +65,9 @@ def detector_stages(
             # The batch went out just before a stop, but the buffers must still take it in.
             batch.write.format("noop").mode("append").save()
 
-    ticks = accepted(decode(records)).select(*RECORD_ORDER, *TICK_IDENTITY, "timestamp")
-    alerts = detect_in_stream(ticks, RECORD_ORDER, limits, starting_buffers)
+    alerts = detect_in_stream(records, RECORD_ORDER, limits, starting_buffers, decode=ticks_of, markets=markets)
     published = alert_records(alerts.withColumn("tick_ts", from_epoch_seconds("timestamp")), alert_topics)
-    refused = rejected_records(decode(doubtful_narrow(records, markets)))
+    refused = rejected_records(with_reasons(doubtful_narrow(records, markets)))
     return [
         Stage("detector", published.writeStream.foreachBatch(publish), topics.interval),
         quarantine_stage("detector", refused, output),

@@ -13,7 +13,7 @@ from tickwarden.operators.json_payloads import with_members
 from tickwarden.sources.ticks import is_snapshot, payload_fault, rejected, with_listing
 from tickwarden.sources.topics import NARROW_TOPIC, RAW_TOPIC, Topics
 from tickwarden.storage.tables import AppendTable, cached
-from tickwarden.streaming.job import Stage, StreamJob
+from tickwarden.streaming.job import Quarantine, Stage, StreamJob
 
 logger = logging.getLogger(__name__)
 
@@ -79,7 +79,7 @@ def fanout_stage(frames: DataFrame, markets: DataFrame, topics: Topics, output:
     Every micro-batch logs the totals delivered so far, and warns of the frames that it refused.
     """
     spark = frames.sparkSession
-    quarantine, delivered = AppendTable(spark, f"{output}/quarantine"), AppendTable(spark, f"{output}/delivered")
+    quarantine, delivered = Quarantine(spark, "fan-out", output), AppendTable(spark, f"{output}/delivered")
 
     def counted(topic: str, value: str) -> Column:
         frame_id = F.when(F.isnotnull(value), F.col("frame_id"))
@@ -92,15 +92,12 @@ def fanout_stage(frames: DataFrame, markets: DataFrame, topics: Topics, output:
             topics.publish(feed_records(routed), batch_id)
             tallies = F.count("reason"), counted(RAW_TOPIC, "code"), counted(NARROW_TOPIC, "narrow_value")
             refused, *counts = routed.agg(*tallies).first()
-            if refused or batch_id == 0:
-                quarantine.append(rejected(routed, *frames.columns, "reason"), batch_id)
+            quarantine.keep(rejected(routed, *frames.columns, "reason"), refused, batch_id)
         before = delivered.notes()
         totals = {topic: before.get(topic, 0) + records for topic, records, _ in counts}
         rows = pa.Table.from_pylist([dict(zip(_DELIVERED.names, count)) for count in counts if count[1]], _DELIVERED)
         delivered.append(spark.createDataFrame(rows).coalesce(1), batch_id, notes=totals)
         logger.info("fan-out, batch %d: delivered so far %s", batch_id, totals)
-        if refused:
-            logger.warning("fan-out, batch %d: %d frames quarantined", batch_id, refused)
 
     return Stage("fanout", route_frames(frames, markets).writeStream.foreachBatch(publish), topics.interval)
 

@@ -36,7 +36,14 @@ class LiveTable:
 
     def stage(self, stream: DataFrame, output: str, *, each_alert_once: bool = False) -> Stage:
         """The stage that keeps the table current. With `each_alert_once`, it takes only `unseen_alerts`."""
-        table = self._table(stream.sparkSession, output)
+        upsert = self.upserter(stream.sparkSession, output, each_alert_once=each_alert_once)
+        return Stage(self.name, stream.writeStream.foreachBatch(upsert), EVERY_MINUTE)
+
+    def upserter(
+        self, spark: SparkSession, output: str, *, each_alert_once: bool = False
+    ) -> Callable[[DataFrame, int], None]:
+        """What the `stage` does with a micro-batch and its id."""
+        table = self._table(spark, output)
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
             if table.has(batch_id):
@@ -52,7 +59,7 @@ class LiveTable:
             with cached(self.changes(batch)) as changes:
                 add(self.revise(changes, self.merge(stored_alongside(table, self._filed(changes), self.fields))))
 
-        return Stage(self.name, stream.writeStream.foreachBatch(upsert), EVERY_MINUTE)
+        return upsert
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
         """The table as it stands."""
