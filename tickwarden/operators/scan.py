@@ -9,7 +9,7 @@ all agree. The result is the same as that of one pass over the key.
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from tickwarden import settings
 from tickwarden.operators.arrow_batches import equal_runs, extended
 from tickwarden.operators.blocks import BLOCK, IS_OVERLAP, split_into_blocks
 from tickwarden.operators.grouping import Grouping
+from tickwarden.operators.lookup import join_lookup
 from tickwarden.storage.scratch import stage
 
 State = Sequence[np.ndarray]
@@ -181,12 +182,17 @@ def _repair(guessed: DataFrame, blocks: DataFrame, fold: _Fold, tolerance: float
     handed_over = F.lag(STATE).over(Window.partitionBy(*fold.keys).orderBy(BLOCK))
     guessed_wrong = (F.col(BLOCK) > 0) & ~_agree(F.col(_ENTRY), F.col(STATE), tolerance)
     output, repairs = guessed, None
-    while True:
+    for passes_done in count():
         seams = _summaries(output).select(*block_keys, _ENTRY, handed_over.alias(STATE))
         wrong = seams.where(guessed_wrong).drop(_ENTRY)
         if wrong.isEmpty():
             return output
         wrong = stage(wrong, "wrong-guesses")
+        if passes_done == 1:
+            # Faults that outlast a pass tend to take many, so what they can reach is set apart from all other rows.
+            first_wrong = wrong.groupBy(*fold.keys).agg(F.min(BLOCK).alias("_first"))
+            reachable = join_lookup(blocks, first_wrong, fold.keys).where(F.col(BLOCK) >= F.col("_first"))
+            blocks = stage(reachable.drop("_first"), "doubtful-blocks")
         redone = _computed(fold.run(blocks.join(wrong.select(*block_keys), block_keys, "left_semi"), wrong))
         repairs = redone if repairs is None else stage(overlaid(repairs, redone), "repairs")
         output = overlaid(guessed, repairs).select(*guessed.columns)

@@ -68,10 +68,11 @@ class Location:
     def stamp_in_order(self, pattern: str) -> None:
         """Make the matching files' modification times rise in path order: streams read files by that time."""
         stamp = 0
-        for status in self._matches(pattern):
+        for number, status in enumerate(self._matches(pattern)):
             stamp = max(stamp + 1, time.time_ns() // 1_000_000)
             self._files.setTimes(status.getPath(), stamp, -1)
-            if self._files.getFileStatus(status.getPath()).getModificationTime() != stamp:
+            # Two neighbouring stamps show whether the file system keeps times to the millisecond.
+            if number < 2 and self._files.getFileStatus(status.getPath()).getModificationTime() != stamp:
                 raise OSError(f"the file system of {self.path} does not keep the times that order a stream's files")
 
     def create_until_exit(self) -> None:
