@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import frame, tuples
 from tickwarden.llm.components import LINK_SCHEMA, connected_components
 from tickwarden.llm.expressions import merged_spans, rewritten, running_totals
-from tickwarden.llm.text_bytes import Words, bounded_batches
+from tickwarden.llm.text_bytes import Words, bounded_batches, valid_utf8
 
 
 def test_running_totals_carry_over_blocks(spark):
@@ -48,6 +48,10 @@ def test_words_hash_alike_only_if_they_are_equal(texts):
     assert len(set(zip(plain, hashes))) == len(set(plain)) == len(set(hashes))
 
 
+def test_broken_bytes_are_replaced():
+    assert valid_utf8(pa.array([b"a\xffb", b"fine"]).view(pa.string())).to_pylist() == ["a\ufffdb", "fine"]
+
+
 def test_batches_are_bounded_by_their_bytes():
     batch = pa.record_batch({"text": ["x" * (1 << 20)] * 20 + [None]})
     sizes = [len(part) for part in bounded_batches([batch.slice(0, 0), batch])]

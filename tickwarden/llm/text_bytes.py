@@ -21,6 +21,15 @@ def bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield batch.slice(begin, end - begin)
 
 
+def valid_utf8(texts: pa.Array) -> pa.Array:
+    """The texts, none of them null, with U+FFFD for any broken bytes. Spark's strings may hold those."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()])
+    return texts
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binary values in a row, and the offsets at which each begins and the last ends."""
     values = values.cast(pa.large_binary())

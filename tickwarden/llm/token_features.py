@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickwarden.llm.text_bytes import Words
+from tickwarden.llm.text_bytes import Words, valid_utf8
 
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pM\pN]"
@@ -18,7 +18,8 @@ def tokens_of(texts: pa.Array) -> tuple[Words, np.ndarray]:
     The features are the word and its first four, five and six bytes, which carry what is learnt over to its other
     forms. A word shorter than a prefix stands in for it.
     """
-    words = Words(pc.utf8_lower(pc.replace_substring_regex(texts, _NON_ASCII_SEPARATOR, " ")), _IS_WORD_BYTE)
+    separated = pc.replace_substring_regex(valid_utf8(texts), _NON_ASCII_SEPARATOR, " ")
+    words = Words(pc.utf8_lower(separated), _IS_WORD_BYTE)
     heads = words.heads()
     prefixes = [heads & np.uint64((1 << 8 * n) - 1) | np.uint64(n << 56) for n in _PREFIX_BYTES]
     return words, np.stack([words.hashes(), *prefixes]).view(np.int64)

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tickwarden.llm.text_bytes import cut_bytes, flat_bytes, offsets_of, ranges
+from tickwarden.llm.text_bytes import cut_bytes, flat_bytes, offsets_of, ranges, valid_utf8
 from tickwarden.storage.files import Location
 
 # Latin-1 and basic Cyrillic letters, which no version of Unicode classes, composes or lower-cases differently.
@@ -106,7 +106,7 @@ class BulkTokenizer:
         is_plain = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
         merged, order = self._merge_words(pieces.take(plain))
-        others = (piece.decode(errors="replace") for piece in pieces.take(other).cast(pa.large_binary()).to_pylist())
+        others = valid_utf8(pieces.take(other)).to_pylist()
         merged.append(pa.array(map(self.encode_text, others), pa.list_(pa.int32())))
         places = np.empty(len(pieces), np.int64)
         places[np.concatenate([*(plain[done] for done in order), other])] = np.arange(len(pieces))
