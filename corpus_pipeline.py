@@ -12,9 +12,10 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwarden.llm import queries
-from tickwarden.llm.corpus import DOCUMENT_COLUMNS, build_corpus_session, read_corpus_table
+from tickwarden.llm.corpus import SCHEMAS, build_corpus_session, read_corpus_table
 from tickwarden.llm.exact_dedup import drop_exact_duplicates
 from tickwarden.llm.jaccard_join import drop_near_duplicates
 from tickwarden.llm.sanitisation import sanitise
@@ -38,8 +39,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the words that disclose it, and count `n_chars` anew. No document is dropped."""
-    return sanitise(_document_columns(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace personal data and the words that disclose it. No document is dropped; changed ones get a new count."""
+    masked = sanitise(_document_columns(docs).withColumn("old_length", F.length("text")))
+    n_chars = F.when(F.length("text") != F.col("old_length"), F.length("text")).otherwise(F.col("n_chars"))
+    return masked.withColumn("n_chars", n_chars).drop("old_length")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 
 def _document_columns(docs: DataFrame) -> DataFrame:
-    return docs.select([name for name in DOCUMENT_COLUMNS if name in docs.columns])
+    return docs.to(StructType.fromDDL(SCHEMAS["documents"]))
 
 
 if __name__ == "__main__":
