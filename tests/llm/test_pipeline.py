@@ -6,7 +6,7 @@ import corpus_pipeline
 from tests.llm.support import frame, prose, run_corpus_sql, tuples
 from tests.llm.test_packing import assert_gapless
 from tickwarden.llm import queries
-from tickwarden.llm.corpus import DOCUMENT_COLUMNS, SCHEMAS
+from tickwarden.llm.corpus import SCHEMAS
 
 
 def stage_results(spark, docs, data_dir, folder):
@@ -36,7 +36,7 @@ def test_each_stages_decisions_take_effect_on_odd_rows(spark, sample_dir, tmp_pa
         [2, 5, 6, None],
         [2, 5, 6, None],
     ]
-    assert all(tuple(docs.columns) == DOCUMENT_COLUMNS for docs in filtered)
+    assert all(docs.columns == ["doc_id", "text", "lang", "source", "n_chars"] for docs in filtered)
     assert tuple(filtered[-1].where("doc_id = 5").first()) == (5, "write to [EMAIL]", None, "web", 16)
     assert tuples(packed.where("piece = 0"), "doc_id") == [(2,), (5,), (6,), (None,)]
     assert_gapless(packed, 2048)

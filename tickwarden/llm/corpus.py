@@ -13,7 +13,6 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<double>, label int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 DOC_KEY_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 
 
