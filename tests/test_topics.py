@@ -59,7 +59,7 @@ def test_a_broker_is_read_from_the_start_in_bounded_batches(spark):
 
 
 def test_the_monitor_accounts_for_every_stored_record(spark, awkward_dir):
-    readings = sorted(rows_of(PLANS["live_backlog_monitor"](spark, awkward_dir)), key=lambda row: row["batch_id"])
+    readings = rows_of(PLANS["live_backlog_monitor"](spark, awkward_dir).orderBy("batch_id", "consumed"))
     stored = brute_force.grouped(brute_force.table(awkward_dir, "narrow_topic"), lambda row: row["partition_no"])
     left = {partition: len(records) for partition, records in stored.items()}
     for reading in readings:

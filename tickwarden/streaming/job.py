@@ -140,8 +140,9 @@ def quarantine_stage(name: str, rejected: DataFrame, output: str) -> Stage:
 
     def warn(query: StreamingQuery) -> None:
         for report in new_reports(query):
-            if count := report.observedMetrics["rejected"]["rows"]:
-                logger.warning(_QUARANTINED, name, report.batchId, count)
+            observed = report.observedMetrics.get("rejected")
+            if observed and observed["rows"]:
+                logger.warning(_QUARANTINED, name, report.batchId, observed["rows"])
 
     counted = rejected.observe("rejected", F.count("*").alias("rows"))
     return Stage(f"{name}-quarantine", to_parquet(counted, f"{output}/quarantine"), EVERY_MINUTE, warn)
