@@ -90,7 +90,8 @@ def _shared_counts(texts: DataFrame, width: int) -> DataFrame:
         for batch in bounded_batches(batches):
             yield from _postings(batch, width, n_buckets)
 
-    buckets = texts.mapInArrow(post, _POSTINGS_SCHEMA).groupBy("bucket")
+    # What is posted depends on which rows share a batch, so a task that is run again must get them in the same order.
+    buckets = texts.sortWithinPartitions("owner", "text").mapInArrow(post, _POSTINGS_SCHEMA).groupBy("bucket")
     tallies = buckets.applyInArrow(_tally, "owner bigint, n_shared bigint")
     return tallies.groupBy("owner").agg(F.sum("n_shared").alias("n_shared"))
 
