@@ -15,6 +15,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwarden.functions.numbers import floor_div
 from tickwarden.llm.corpus import whole_text
 from tickwarden.llm.expressions import bind, indices, running_totals, span
 
@@ -50,7 +51,7 @@ def format_conversations(events: DataFrame, turns_per_part: int = 256) -> DataFr
     if turns_per_part < 1:
         raise ValueError("a part needs at least one turn")
     turn = F.col("turn").cast("bigint")
-    part = F.call_function("div", turn - F.pmod(turn, turns_per_part), F.lit(turns_per_part))
+    part = floor_div(turn, turns_per_part)
     event = F.struct(
         F.col("seq").cast("bigint").alias("seq"),
         F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind")).alias("precedence"),

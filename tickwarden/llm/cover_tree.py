@@ -18,7 +18,7 @@ _MOST_LEVELS = 12
 _NODES_AT_ONCE = 256
 
 
-def level_cosine(level: int) -> float:
+def _level_cosine(level: int) -> float:
     """The least cosine between a node's centre and its points: the radius is 2 at the root and halves per level."""
     return 1 - (2 / 2**level) ** 2 / 2
 
@@ -37,7 +37,7 @@ def cover_paths(points: np.ndarray, reach: float) -> np.ndarray:
         starts = np.append(np.flatnonzero(run_starts(paths[level - 1, by_node])), len(points))
         for node in np.flatnonzero(np.diff(starts) > 1):
             members = by_node[starts[node] : starts[node + 1]]
-            paths[level, members] = members[_greedy_cover(rough[members], level_cosine(level))]
+            paths[level, members] = members[_greedy_cover(rough[members], _level_cosine(level))]
     return paths
 
 
@@ -101,3 +101,24 @@ class CoverTree:
     def _children(self, level: int, nodes: np.ndarray) -> np.ndarray:
         firsts = self._first_child[level]
         return ranges(firsts[nodes], firsts[nodes + 1] - firsts[nodes])
+
+
+class Crown:
+    """The nodes of a sample's cover tree that hold at least `least_points` of it, as cells. Cell 0 is the root."""
+
+    def __init__(self, sample: np.ndarray, reach: float, least_points: int):
+        paths, cells = cover_paths(sample, reach), {(0, 0): 0}
+        self._branches = []
+        for level in range(1, len(paths)):
+            for centre in np.flatnonzero(np.bincount(paths[level]) >= least_points).tolist():
+                self._branches.append((len(cells), cells[level - 1, paths[level - 1, centre]], _level_cosine(level)))
+                cells[level, centre] = len(cells)
+        self.centres = sample[[centre for _, centre in cells]]
+
+    def cells_of(self, points: np.ndarray) -> np.ndarray:
+        """The deepest cell that each point reaches by always entering the first child that covers it."""
+        cells = np.zeros(len(points), np.int64)
+        for child, parent, cosine in self._branches:
+            waiting = np.flatnonzero(cells == parent)
+            cells[waiting[points[waiting] @ self.centres[child] >= cosine]] = child
+        return cells

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.llm.components import connected_components, unite, with_roots
-from tickwarden.llm.cover_tree import SLACK, CoverTree, cover_paths, level_cosine
+from tickwarden.llm.cover_tree import SLACK, CoverTree, Crown, cover_paths
 from tickwarden.llm.expressions import indices
 from tickwarden.operators.arrow_batches import pack, unpack
 from tickwarden.operators.lookup import join_lookup
@@ -74,27 +74,6 @@ def find_similar_vectors(
     )
 
 
-class Crown:
-    """The nodes of a sample's cover tree that hold at least `least_points` of it, as cells. Cell 0 is the root."""
-
-    def __init__(self, sample: np.ndarray, reach: float, least_points: int):
-        paths, cells = cover_paths(sample, reach), {(0, 0): 0}
-        self._branches = []
-        for level in range(1, len(paths)):
-            for centre in np.flatnonzero(np.bincount(paths[level]) >= least_points).tolist():
-                self._branches.append((len(cells), cells[level - 1, paths[level - 1, centre]], level_cosine(level)))
-                cells[level, centre] = len(cells)
-        self.centres = sample[[centre for _, centre in cells]]
-
-    def cells_of(self, points: np.ndarray) -> np.ndarray:
-        """The deepest cell that each point reaches by always entering the first child that covers it."""
-        cells = np.zeros(len(points), np.int64)
-        for child, parent, cosine in self._branches:
-            waiting = np.flatnonzero(cells == parent)
-            cells[waiting[points[waiting] @ self.centres[child] >= cosine]] = child
-        return cells
-
-
 class _Crowns(dict):
     """The crown for each length of vector. A length that the sample missed gets a bare root."""
 
@@ -104,54 +83,68 @@ class _Crowns(dict):
 
 def _findings(distinct: DataFrame, min_cosine: float, block_rows: int, sample_rows: int) -> DataFrame:
     """Rows of a `node`, some `other` node of its component, and a share of the rows that it links with."""
-    spark, reach = distinct.sparkSession, _reach(min_cosine)
+    reach = _reach(min_cosine)
     vectors = distinct.select("node", "weight", F.size("embedding").cast("bigint").alias("dim"), "embedding")
+    crowns = _grow_crowns(vectors, reach, block_rows, sample_rows)
+    placed = stage(_in_cells(vectors, crowns), "cells")
+    measures = (
+        F.ceil(F.count("*") / block_rows).alias("n_blocks"),
+        F.sum("weight").alias("weight"),
+        F.max("distance").alias("radius"),
+        F.min("node").alias("node"),
+    )
+    # The sample bounds the number of cells, and with it the size of these three tables.
+    cells = placed.groupBy("dim", "cell").agg(*measures).toArrow()
+    tables = cells.select(["dim", "cell", "n_blocks"]), *_pair_cells(cells, crowns, reach)
+    sizes, open_pairs, settled = (F.broadcast(distinct.sparkSession.createDataFrame(table)) for table in tables)
+
+    block = F.pmod(F.xxhash64("node"), F.col("n_blocks"))
+    blocks = placed.join(sizes, ["dim", "cell"]).withColumn("block", block).groupBy("dim", "cell", "block")
+    trees = stage(blocks.applyInArrow(lambda rows: _grow_tree(rows, reach), _TREE_SCHEMA), "cover-trees")
+    meetings = _meetings(trees, open_pairs).groupBy("dim", "left", "right")
+    traversed = meetings.applyInArrow(lambda pair: _traverse(pair, min_cosine), _FINDING_SCHEMA)
+    n_others = F.col("n_links") - F.col("links_itself") * F.col("weight")
+    return traversed.union(placed.join(settled, ["dim", "cell"]).select("node", "other", n_others))
+
+
+def _grow_crowns(vectors: DataFrame, reach: float, block_rows: int, sample_rows: int) -> _Crowns:
+    """Crowns whose cells can each be expected to fill an eighth of a block or more."""
     sample = vectors.orderBy(F.xxhash64("embedding")).limit(sample_rows).toArrow()
     least_points = max(2, math.ceil(len(sample) * block_rows / 8 / max(1, vectors.count())))
-    crowns = _Crowns({dim: Crown(_unit(_matrix(part)), reach, least_points) for dim, part in _by_dim(sample)})
-    shared_crowns = spark.sparkContext.broadcast(crowns)
+    return _Crowns({dim: Crown(_unit(_matrix(part)), reach, least_points) for dim, part in _by_dim(sample)})
+
+
+def _in_cells(vectors: DataFrame, crowns: _Crowns) -> DataFrame:
+    """Add each vector's `cell` and its `distance` from that cell's centre."""
+    shared = vectors.sparkSession.sparkContext.broadcast(crowns)
 
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for dim, part in (each for batch in batches for each in _by_dim(batch)):
-            points, crown = _unit(_matrix(part)), shared_crowns.value[dim]
+            points, crown = _unit(_matrix(part)), shared.value[dim]
             cells = crown.cells_of(points)
             distances = np.linalg.norm(points - crown.centres[cells], axis=1)
             yield part.append_column("cell", pa.array(cells)).append_column("distance", pa.array(distances))
 
-    placed = stage(vectors.mapInArrow(descend, f"{vectors.schema.toDDL()}, cell bigint, distance double"), "cells")
-    cells = placed.groupBy("dim", "cell").agg(
-        F.ceil(F.count("*") / block_rows).alias("n_blocks"),
-        F.sum("weight").alias("weight"),
-        F.max("distance").alias("radius"),
-        F.min("node").alias("node"),
-    ).toArrow()
-    open_pairs, settled = (F.broadcast(spark.createDataFrame(table)) for table in _pair_cells(cells, crowns, reach))
-
-    sized = placed.join(F.broadcast(spark.createDataFrame(cells.select(["dim", "cell", "n_blocks"]))), ["dim", "cell"])
-    blocks = sized.withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks"))).groupBy("dim", "cell", "block")
-    trees = blocks.applyInArrow(lambda block: _grow_tree(block, reach), _TREE_SCHEMA)
-    meetings = _meetings(stage(trees, "cover-trees"), open_pairs).groupBy("dim", "left", "right")
-    traversed = meetings.applyInArrow(lambda pair: _traverse(pair, min_cosine), _FINDING_SCHEMA)
-    n_others = F.col("n_links") - F.col("links_itself") * F.col("weight")
-    return traversed.union(placed.join(settled, ["dim", "cell"]).select("node", "other", n_others))
+    return vectors.mapInArrow(descend, f"{vectors.schema.toDDL()}, cell bigint, distance double")
 
 
 def _pair_cells(cells: pa.Table, crowns: _Crowns, reach: float) -> tuple[pa.Table, pa.Table]:
     """The pairs of cells that need a closer look, and for each cell the links that need none."""
     open_pairs, settled = [], []
     for dim, part in _by_dim(cells):
-        cell, n_blocks, weight, radius, node = (column.to_numpy() for column in part.drop_columns("dim").columns)
-        centres, dims = crowns[dim].centres[cell], np.full(len(cell), dim)
+        cell, n_blocks, radius = (part[name].to_numpy() for name in ("cell", "n_blocks", "radius"))
+        centres, weight = crowns[dim].centres[cell], part["weight"].to_numpy()
         tree = CoverTree(centres, cover_paths(centres, reach), reach, radius)
-        roots, n_links = np.arange(len(cell)), np.zeros(len(cell), np.int64)
+        roots, (n_links, links_itself) = np.arange(len(cell)), np.zeros((2, len(cell)), np.int64)
         for rows, columns, meets in tree.close_pairs(tree):
             for own, partners in zip(rows, map(columns.compress, meets)):
-                farthest = np.linalg.norm(centres[partners] - centres[own], axis=1) + radius[partners] + radius[own]
-                whole, unsure = partners[farthest <= reach - SLACK], partners[farthest > reach - SLACK]
-                n_links[own] += weight[whole].sum()
-                unite(roots, np.full_like(whole, own), whole)
+                farthest = np.linalg.norm(centres[partners] - centres[own], axis=1) + (radius[partners] + radius[own])
+                sure, unsure = partners[farthest <= reach - SLACK], partners[farthest > reach - SLACK]
+                n_links[own], links_itself[own] = weight[sure].sum(), own in sure
+                unite(roots, np.full_like(sure, own), sure)
                 open_pairs += [(dim, cell[own], n_blocks[own], cell[i], n_blocks[i]) for i in unsure[unsure >= own]]
-        settled += list(np.column_stack([dims, cell, node[roots], n_links, 2 * radius <= reach - SLACK])[n_links > 0])
+        others = part["node"].to_numpy()[roots]
+        settled += [(dim, cell[i], others[i], n_links[i], links_itself[i]) for i in np.flatnonzero(n_links)]
     return _table(open_pairs, _PAIR_COLUMNS), _table(settled, _SETTLED_COLUMNS)
 
 

@@ -23,13 +23,16 @@ _LEAST_LIFT = 6
 _LEAST_DOCUMENTS = 3
 # In nats; chance gives this much to about one in a few hundred thousand features.
 _OVERWHELMING_EVIDENCE = 12.0
-_MOST_CANDIDATES = 50_000
 
 
-def labelled_spans(docs: DataFrame, labels: DataFrame, max_documents: int = 16_000) -> DataFrame:
+def labelled_spans(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 16_000, max_cues: int = 50_000
+) -> DataFrame:
     """The `text` and toxic `spans` of a sample of the documents that `labels` (doc_id, toxic) cover.
 
     The sample holds at most `max_documents`, a quarter of them at most toxic, chosen by a hash of their ids.
+    The `max_cues` candidates that most of its toxic documents have are considered as cues.
+
     Labels with a null in either column are ignored. An id with several labels is toxic if any says so, and of
     several texts under one id the greatest is used. Toxic documents in which no cue is found are left out.
     """
@@ -38,7 +41,7 @@ def labelled_spans(docs: DataFrame, labels: DataFrame, max_documents: int = 16_0
     chosen = toxic.limit(max_documents // 4).union(clean.limit(max_documents - max_documents // 4))
     joined = texts_of(docs).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "is_toxic")
     sample = stage(joined.agg(F.max("text").alias("text")), "labelled-sample")
-    cues = _cues(sample)
+    cues = _cues(sample, max_cues)
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
@@ -50,7 +53,7 @@ def labelled_spans(docs: DataFrame, labels: DataFrame, max_documents: int = 16_0
     return stage(marked, "toxic-spans").union(sample.where("NOT is_toxic").select("text", F.array()))
 
 
-def _cues(sample: DataFrame) -> np.ndarray:
+def _cues(sample: DataFrame, max_cues: int) -> np.ndarray:
     n_toxic, n_docs = sample.agg(F.count_if("is_toxic"), F.count("*")).first()
     if not 0 < n_toxic < n_docs:
         return np.zeros(0, np.int64)
@@ -58,7 +61,7 @@ def _cues(sample: DataFrame) -> np.ndarray:
     totals = counts.groupBy("feature").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_docs").alias("n_docs"))
     toxic_rate, clean_rate = F.col("n_toxic") / n_toxic, (F.col("n_docs") - F.col("n_toxic")) / (n_docs - n_toxic)
     lifted = totals.where((F.col("n_toxic") >= _LEAST_DOCUMENTS) & (toxic_rate >= _LEAST_LIFT * clean_rate))
-    candidates = lifted.orderBy(F.desc("n_toxic"), "feature").limit(_MOST_CANDIDATES).toArrow()
+    candidates = lifted.orderBy(F.desc("n_toxic"), "feature").limit(max_cues).toArrow()
 
     witnessed = _witnesses(sample.where("is_toxic"), candidates["feature"].to_numpy()).toArrow().sort_by("feature")
     counted = candidates.take(pc.index_in(witnessed["feature"], candidates["feature"]))
