@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import frame, tuples
 from tickwarden.llm.components import LINK_SCHEMA, connected_components
-from tickwarden.llm.expressions import merged_spans, rewritten, running_totals
+from tickwarden.llm.expressions import merged_spans, rewritten, running_totals, substrings
 from tickwarden.llm.text_bytes import Words, bounded_batches, valid_utf8
 
 
@@ -31,6 +31,14 @@ def test_overlapping_spans_are_replaced_as_one(spark):
     assert [tuple(each) for each in touching] == [(0, 6), (8, 10)]
 
 
+def test_substrings_reach_across_blocks(spark):
+    text, edges = "".join(random.Random(1).choices("ab\né😀", k=768)), (0, 1, 255, 256, 257, 700, 768)
+    spans = [{"start": start, "end": end} for start in edges for end in edges if start <= end]
+    rows = frame(spark, [(text, spans)], "text string, cuts array<struct<start: int, end: int>>")
+    found = rows.select(substrings(F.col("text"), F.col("cuts"))).first()[0]
+    assert found == [text[one["start"] : one["end"]] for one in spans]
+
+
 def test_components_of_a_long_path_and_a_hub_that_fit_no_task(cramped):
     path = random.Random(1).sample(range(1000, 1200), 200)
     links = [*zip(path, path[1:]), *((leaf, 500) for leaf in range(400, 500)), (7, 7), (9, 8), (8, 9)]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.functions.numbers import floor_div
 from tickwarden.llm.corpus import whole_text
-from tickwarden.llm.expressions import bind, indices, running_totals, span
+from tickwarden.llm.expressions import bind, indices, running_totals, span, substrings
 
 # The kinds of event, in the order that they take effect when they share a `seq`.
 EVENT_KINDS = ("message", "edit", "regenerate", "delta", "delete")
@@ -103,8 +103,7 @@ def parsed_turns(rendered: Column) -> Column:
 
 def text_under_loss(rendered: Column, loss_spans: Column) -> Column:
     """All the original text that a part's loss spans cover, with nothing between."""
-    pieces = F.transform(loss_spans, lambda one: F.substring(rendered, one["start"] + 1, one["end"] - one["start"]))
-    return unescaped(F.concat_ws("", pieces))
+    return unescaped(F.concat_ws("", substrings(rendered, loss_spans)))
 
 
 def _final_message(history: Column) -> Column:

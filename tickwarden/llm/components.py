@@ -1,7 +1,7 @@
 """Connected components of a graph of any size, by contraction within tasks and star moves between them.
 
 The star moves are those of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). They never
-add edges, and take a number of rounds that grows with the logarithm of the largest component.
+add edges, and take a number of passes that grows with the logarithm of the largest component.
 """
 
 import math

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Appending to an array copies it, so long arrays are scanned in blocks of this many elements.
 _SCAN_BLOCK = 128
+# `substring` counts characters from the start of its text, so long texts are first cut into blocks of this many.
+_TEXT_BLOCK = 256
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -87,24 +89,34 @@ def merged_spans(spans: Column, touching: bool = False) -> Column:
     return bind(spans, with_reach)
 
 
-def outside_spans(items: Column, spans: Column) -> Column:
-    """The slices of an array before, between and after sorted, disjoint spans of its positions."""
+def gaps_between(spans: Column, length: Column) -> Column:
+    """The spans before, between and after sorted, disjoint spans, from 0 to the length."""
 
-    def gaps(whole: Column, cuts: Column) -> Column:
-        begins, ends = F.array_prepend(cuts["end"], 0), F.array_append(cuts["start"], F.size(whole))
-        return F.zip_with(begins, ends, lambda begin, end: F.slice(whole, begin + 1, end - begin))
+    def gaps(cuts: Column) -> Column:
+        starts, ends = F.array_prepend(cuts["end"], 0), F.array_append(cuts["start"], length)
+        return F.zip_with(starts, ends, lambda start, end: span(start, end))
 
-    return bind(items, lambda whole: bind(spans, lambda cuts: gaps(whole, cuts)))
+    return bind(spans, gaps)
+
+
+def substrings(text: Column, spans: Column) -> Column:
+    """What each of the spans covers of the text."""
+
+    def covered(blocks: Column, one: Column) -> Column:
+        first, last = (F.floor(one[edge] / _TEXT_BLOCK).cast("int") for edge in ("start", "end"))
+        around = F.concat_ws("", F.slice(blocks, first + 1, last - first + 1))
+        return F.substring(around, one["start"] % _TEXT_BLOCK + 1, one["end"] - one["start"])
+
+    in_blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_TEXT_BLOCK}}}+"), 0)
+    return bind(in_blocks, lambda blocks: F.transform(spans, lambda one: covered(blocks, one)))
 
 
 def rewritten(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
     """The text with each of the spans, which are sorted by start, replaced. Overlapping ones are replaced as one."""
 
     def splice(cuts: Column) -> Column:
-        # Slicing an array of characters takes no longer at its end than at its start, unlike `substring`.
-        kept = outside_spans(F.split(text, ""), cuts)
-        fills = F.array_append(F.transform(cuts, replacement), "")
-        return F.array_join(F.zip_with(kept, fills, lambda chars, fill: F.concat(F.array_join(chars, ""), fill)), "")
+        kept = substrings(text, gaps_between(cuts, F.length(text)))
+        return F.concat_ws("", F.zip_with(kept, F.transform(cuts, replacement), lambda a, b: F.concat_ws("", a, b)))
 
     return F.when(F.size(spans) > 0, bind(merged_spans(spans), splice)).otherwise(text)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.llm.corpus import doc_key, whole_text
-from tickwarden.llm.expressions import bind, indices, merged_spans, outside_spans, span
+from tickwarden.llm.expressions import bind, gaps_between, indices, merged_spans, span
 from tickwarden.operators.lookup import join_lookup
 from tickwarden.storage.scratch import stage
 
@@ -39,13 +39,20 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     removed = F.coalesce("removed", F.array())
     return marked.select(
         "doc_key.doc_id",
-        F.array_join(F.flatten(outside_spans(lines, removed)), "\n").alias("text"),
+        bind(lines, lambda whole: _remaining(whole, removed)).alias("text"),
         F.size(lines).cast("bigint").alias("n_lines"),
         F.aggregate(removed, F.lit(0), lambda n, cut: n + cut["end"] - cut["start"]).cast("bigint").alias("n_removed"),
         removed.alias("removed"),
     )
 
 
+def _remaining(lines: Column, removed: Column) -> Column:
+    def kept(gap: Column) -> Column:
+        return F.slice(lines, gap["start"] + 1, gap["end"] - gap["start"])
+
+    return F.array_join(F.flatten(F.transform(gaps_between(removed, F.size(lines)), kept)), "\n")
+
+
 def _windows(lines: Column, window_lines: int) -> Column:
     """The span of line numbers and the hash of every window."""
 

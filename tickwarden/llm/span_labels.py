@@ -97,7 +97,7 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         uses = np.sort((numbers * len(batch) + words.owners()).ravel())
         feature, row = np.divmod(uses[run_starts(uses)], len(batch))
         is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[row]
-        n_toxic, n_docs = (np.bincount(each, minlength=len(encoded.dictionary)) for each in (feature[is_toxic], feature))
+        n_toxic, n_docs = np.bincount(feature[is_toxic], minlength=len(encoded.dictionary)), np.bincount(feature)
         yield pa.record_batch({"feature": encoded.dictionary, "n_toxic": n_toxic, "n_docs": n_docs})
 
 

@@ -113,7 +113,7 @@ class BulkTokenizer:
         return pa.chunked_array(merged, pa.list_(pa.int32())).combine_chunks().take(places)
 
     def _merge_words(self, words: pa.Array) -> tuple[list[pa.ListArray], list[np.ndarray]]:
-        """Apply each word's best merge, round after round. Returns the ids and numbers of the words done in each."""
+        """Apply each word's best merge, pass after pass. Returns the ids and numbers of the words done in each."""
         words = pc.utf8_ltrim(words, " ") if self._drops_blanks else words
         data, offsets = flat_bytes(pc.utf8_lower(words) if self._lower_cases else words)
         lengths, numbers, lasts = np.diff(offsets), np.arange(len(words)), offsets[1:] - 1
