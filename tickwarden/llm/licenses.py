@@ -1,9 +1,12 @@
-"""Telling each file's licence from its own header or from the nearest licence file above it, in Spark SQL alone."""
+"""Telling each file's licence from its own header or from the nearest licence file above it, in Spark SQL alone.
 
-from collections.abc import Mapping, Sequence
+Passages that cannot come close to any template are recognised where they are read, so only the few others are shuffled.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwarden.llm.corpus import whole_text
@@ -33,21 +36,25 @@ def scan_licenses(
     empty and `.` segments of a path are ignored. Ids are only passed on, repeated rows each get their result, and
     other columns are ignored.
     """
+    corpus = _Corpus(files)
+    known = stage(corpus.vectors(_wordings(files.sparkSession, templates), "wording", "license"), "license-templates")
+    cosine_bound = _cosine_bound(known)
     segments = F.filter(F.split("path", "/"), lambda segment: ~segment.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(segments, F.lit(-1)).rlike(_LICENSE_FILE_NAME), F.lit(False))
+    passages = F.filter(_passages(whole_text(), is_license_file), lambda text: cosine_bound(text) >= min_cosine - 1e-6)
     described = files.select(
         "doc_id",
         "repo",
         "path",
         bind(segments, lambda names: F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0)))).alias("folders"),
         is_license_file.alias("is_license_file"),
-        _passages(whole_text(), is_license_file).alias("passages"),
+        passages.alias("passages"),
         F.monotonically_increasing_id().alias("serial"),
     )
     described = stage(described, "license-passages")
 
     stated = described.select("serial", F.explode("passages").alias("text")).withColumn("passage", _key(F.col("text")))
-    matched = _best_matches(stated.select("passage", "text").distinct(), files, templates, min_cosine)
+    matched = _best_matches(corpus.vectors(stated.select("passage", "text").distinct(), "passage"), known, min_cosine)
     own = join_lookup(stated, matched, ["passage"]).groupBy("serial").agg(F.min("match").alias("own"))
     judged = join_lookup(described.drop("passages"), own, ["serial"], "left")
 
@@ -84,29 +91,72 @@ def _passages(text: Column, is_license_file: Column) -> Column:
     return F.array_distinct(F.concat(headers.otherwise(F.array()), whole.otherwise(F.array())))
 
 
-def _best_matches(
-    passages: DataFrame, files: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float
-) -> DataFrame:
-    """The `match` of each `passage` that has one. Of two matches, the smaller struct is the better."""
+def _wordings(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     wordings = [(name, text) for name, texts in templates.items() for text in dict.fromkeys(texts)]
     if not wordings:
         raise ValueError("there are no templates to compare with")
     names, texts = zip(*wordings)
-    numbered = pa.table({"wording": range(len(names)), "license": names, "text": texts})
-    known = files.sparkSession.createDataFrame(numbered)
-
-    counts = passages.unionByName(known, allowMissingColumns=True).withColumn("term", F.explode(_terms(F.col("text"))))
-    counts = stage(counts.groupBy("passage", "wording", "license", "term").count(), "term-counts")
-    frequencies = document_frequencies(files, F.array_distinct(_terms(whole_text())))
-    used = frequencies.join(counts.groupBy("term").agg(F.count("*").alias("n_uses")), "term")
-    idf = 1 + F.log((1 + files.count()) / (1 + F.coalesce("n_docs", F.lit(0))))
-    weighted = join_lookup(counts, used, ["term"], "left", key_rows="n_uses")
-    weighted = weighted.withColumn("tf_idf", (1 + F.log("count")) * idf)
-    norm = F.sqrt(F.sum(F.col("tf_idf") ** 2).over(Window.partitionBy("passage", "wording")))
-    vectors = weighted.select("passage", "wording", "license", "term", (F.col("tf_idf") / norm).alias("weight"))
-
-    of_templates = vectors.dropna(subset="wording").drop("passage").withColumnRenamed("weight", "template_weight")
-    products = join_lookup(vectors.dropna(subset="passage").drop("wording", "license"), of_templates, ["term"])
+    return spark.createDataFrame(pa.table({"wording": range(len(names)), "license": names, "text": texts}))
+
+
+class _Corpus:
+    """The document frequencies of all terms over all files."""
+
+    def __init__(self, files: DataFrame):
+        self._frequencies = stage(document_frequencies(files, F.array_distinct(_terms(whole_text()))), "frequencies")
+        self._idf = 1 + F.log((1 + files.count()) / (1 + F.coalesce("n_docs", F.lit(0))))
+
+    def vectors(self, texts: DataFrame, *keys: str) -> DataFrame:
+        """The texts' unit vectors, as rows of their keys, a `term`, its `idf` and its `weight`."""
+        terms = texts.select(*keys, F.explode(_terms(F.col("text"))).alias("term"))
+        counts = stage(terms.groupBy(*keys, "term").count(), "term-counts")
+        used = join_lookup(self._frequencies, counts.groupBy("term").agg(F.count("*").alias("n_uses")), ["term"])
+        weighted = join_lookup(counts, used, ["term"], "left", key_rows="n_uses").withColumn("idf", self._idf)
+        tf_idf = _tf_idf(F.col("count"), F.col("idf"))
+        norm = F.sqrt(F.sum(tf_idf**2).over(Window.partitionBy(*keys)))
+        return weighted.select(*keys, "term", "idf", (tf_idf / norm).alias("weight"))
+
+
+def _tf_idf(count: Column, idf: Column) -> Column:
+    return (1 + F.log(count)) * idf
+
+
+def _cosine_bound(known: DataFrame) -> Callable[[Column], Column]:
+    """A function that gives, from a text alone, a value that its cosine with no template exceeds.
+
+    It takes each of the templates' terms at its greatest weight in any of them, and every other term of the text
+    at the least possible TF-IDF, which is 1. Only the templates' vocabulary is collected.
+    """
+    vocabulary = known.groupBy("term").agg(F.max("idf"), F.max("weight")).collect()
+    terms, idfs, peaks = (list(column) for column in zip(*vocabulary))
+    idf_of, peak_of = (F.map_from_arrays(F.lit(terms), F.lit(values)) for values in (idfs, peaks))
+
+    def entries(listed: Column) -> Column:
+        def entry(end: Column, start: Column) -> Column:
+            tf_idf = _tf_idf(end - start, idf_of[listed[start]])
+            return F.struct((tf_idf * peak_of[listed[start]]).alias("product"), (tf_idf**2).alias("square"))
+
+        def of_runs(starts: Column) -> Column:
+            return F.zip_with(F.slice(F.array_append(starts, F.size(listed)), 2, F.size(starts)), starts, entry)
+
+        return bind(F.filter(indices(F.size(listed)), lambda i: ~F.get(listed, i - 1).eqNullSafe(listed[i])), of_runs)
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    def bound(all_terms: Column) -> Column:
+        def quotient(shared: Column) -> Column:
+            n_others = F.size(F.array_distinct(all_terms)) - F.size(shared)
+            return F.try_divide(total(shared["product"]), F.sqrt(total(shared["square"]) + n_others))
+
+        return bind(bind(F.sort_array(F.filter(all_terms, lambda term: term.isin(terms))), entries), quotient)
+
+    return lambda text: bind(_terms(text), bound)
+
+
+def _best_matches(passages: DataFrame, known: DataFrame, min_cosine: float) -> DataFrame:
+    """The `match` of each `passage` that has one, from the vectors. Of two matches, the smaller is the better."""
+    products = join_lookup(passages, known.drop("idf").withColumnRenamed("weight", "template_weight"), ["term"])
     # Rounding makes the cosine, and so every tie, independent of the order in which it was summed.
     cosine = F.round(F.sum(F.col("weight") * F.col("template_weight")), 9)
     cosines = products.groupBy("passage", "wording", "license").agg(cosine.alias("cosine"))
