@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,7 @@ from tickwarden.llm.corpus import texts_of, whole_text
 from tickwarden.llm.crf import ChainModel, fit_chain_model
 from tickwarden.llm.text_bytes import Words, bounded_batches, mix, offsets_of, ranges
 from tickwarden.llm.token_features import N_TEMPLATES, has_any, spans_of, tokens_of
+from tickwarden.storage.scratch import stage
 
 REJECTION_SCORE = 0.3
 _WINDOW_TOKENS = 12
@@ -129,9 +130,9 @@ def _fit_tagger(rows: DataFrame, windows_per_kind: int) -> ChainModel:
         def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_windows(batch, toxic_features, kinds, windows_per_kind) for batch in bounded_batches(batches))
 
-        rank = F.row_number().over(Window.partitionBy("kind").orderBy("priority"))
-        ranked = source.mapInArrow(cut, _WINDOW_SCHEMA).withColumn("rank", rank)
-        return ranked.where(F.col("rank") <= windows_per_kind).toArrow().sort_by("priority")
+        found = stage(source.mapInArrow(cut, _WINDOW_SCHEMA), "token-windows")
+        firsts = (found.where(F.col("kind") == kind).orderBy("priority").limit(windows_per_kind) for kind in kinds)
+        return pa.concat_tables(chosen.toArrow() for chosen in firsts)
 
     toxic = windows(rows.where(F.size("spans") > 0), np.zeros(0, np.int64), kinds=(2,))
     features, _, is_inside = _tokens_in(toxic)
