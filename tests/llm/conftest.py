@@ -1,7 +1,14 @@
+import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
 from tickwarden import settings
 
+_SHARED_FIXTURES = {"spark", "cramped", "sessions", "sample_dir", "data_root"}
+_TESTS_AT_ONCE = 5
+
 
 @pytest.fixture(scope="session")
 def cramped(spark):
@@ -13,3 +20,39 @@ def cramped(spark):
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     return session
+
+
+@pytest.fixture(scope="session")
+def sessions(spark, cramped):
+    return {"roomy": spark, "cramped": cramped}
+
+
+@pytest.fixture(scope="session")
+def outcomes(request) -> dict[str, Future]:
+    """Small Spark jobs mostly wait, so the selected tests that need only shared fixtures run side by side."""
+    started = {}
+    with ThreadPoolExecutor(_TESTS_AT_ONCE) as pool:
+        for item in filter(_needs_only_shared_fixtures, request.session.items):
+            fixtures = {name: request.getfixturevalue(name) for name in _fixtures_of(item)}
+            started[item.nodeid] = pool.submit(item.function, **fixtures, **_parameters_of(item))
+    return started
+
+
+@pytest.fixture(autouse=True)
+def report_outcome(request):
+    """Has a test that ran among the `outcomes` pass or fail as it did there."""
+    if _needs_only_shared_fixtures(request.node):
+        outcome = request.getfixturevalue("outcomes")[request.node.nodeid]
+        request.node.obj = lambda **arguments: outcome.result()
+
+
+def _needs_only_shared_fixtures(item) -> bool:
+    return item.path.parent == Path(__file__).parent and set() < _fixtures_of(item) <= _SHARED_FIXTURES
+
+
+def _fixtures_of(item) -> set[str]:
+    return inspect.signature(item.function).parameters.keys() - _parameters_of(item).keys()
+
+
+def _parameters_of(item) -> dict:
+    return item.callspec.params if hasattr(item, "callspec") else {}

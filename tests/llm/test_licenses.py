@@ -22,12 +22,14 @@ GPL_HEADER = """/* A tool.
  */
 
 int main() {}"""
+BSD_FILE = "Copyright Someone\nAll rights reserved.\n\n" + TEMPLATES["BSD-2-Clause"][-1].replace(". ", ".\n\n")
+BSD_HEADER = "# " + TEMPLATES["BSD-3-Clause"][-1].replace(". ", ".\n#\n# ") + f"\n{prose(2, 500)}"
 BOOK = f"{prose(1, 100_000)}\nLicensed under CC BY-NC 4.0.\nend"
 APACHE = "Licensed under the Apache License, Version 2.0."
 
 
-@pytest.mark.parametrize("session", ["spark", "cramped"])
-def test_headers_win_and_the_nearest_licence_file_passes_on(request, session):
+@pytest.mark.parametrize("session", ["roomy", "cramped"])
+def test_headers_win_and_the_nearest_licence_file_passes_on(sessions, session):
     cases = [
         ((1, "a", "LICENSE", MIT_FILE), ("MIT", "own", None)),
         ((2, "a", "src/deep/er/main.py", "print()"), ("MIT", "inherited", "LICENSE")),
@@ -41,11 +43,13 @@ def test_headers_win_and_the_nearest_licence_file_passes_on(request, session):
         ((10, "b", "src/main.py", "I lost my driving license under the sofa."), (None, None, None)),
         ((11, "b", "book.txt", BOOK), ("CC-BY-NC-4.0", "own", None)),
         ((12, "b", "closed.txt", "Text.\nAll rights reserved."), (RESERVATION, "own", None)),
-        ((13, None, "LICENSE-MIT", "Released under the MIT License."), ("MIT", "own", None)),
-        ((14, None, "LICENSE-APACHE", APACHE), ("Apache-2.0", "own", None)),
+        ((15, "c", "COPYING", BSD_FILE), ("BSD-2-Clause", "own", None)),
+        ((16, "c", "tool.py", BSD_HEADER), ("BSD-3-Clause", "own", None)),
+        ((17, None, "LICENSE-MIT", "Released under the MIT License."), ("MIT", "own", None)),
+        ((18, None, "LICENSE-APACHE", APACHE), ("Apache-2.0", "own", None)),
         *[((None, None, "same.c", "x"), ("Apache-2.0", "inherited", "LICENSE-APACHE"))] * 50,
     ]
-    found = scan_licenses(frame(request.getfixturevalue(session), [file for file, _ in cases], SCHEMA))
+    found = scan_licenses(frame(sessions[session], [file for file, _ in cases], SCHEMA))
     expected = in_order((file[0], *verdict) for file, verdict in cases)
     assert tuples(found, "doc_id", "license", "origin", "license_path") == expected
     assert_native(found)

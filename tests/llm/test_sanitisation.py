@@ -54,13 +54,13 @@ def test_endless_runs_and_countless_matches_are_handled(spark):
     assert spans_in(spark, texts) == expected
 
 
-@pytest.mark.parametrize("session", ["spark", "cramped"])
-def test_terms_that_give_an_entity_away_are_generalised_or_removed(request, session):
+@pytest.mark.parametrize("session", ["roomy", "cramped"])
+def test_terms_that_give_an_entity_away_are_generalised_or_removed(sessions, session):
     rows = [(i, f"common {prose(i, 20, 200)} harvest") for i in range(100)]
     rows += [(100 + i, f"😀 Harbourmaster Zyxel{'!' * i} common ann@x.org") for i in range(4)]
     rows += [(110 + i, "copied only bob@x.org") for i in range(50)]
     rows += [(170, "harbourmaster without any entity"), (171, "unique words cyd@x.org")]
-    found = find_personal_data(documents(request.getfixturevalue(session), rows))
+    found = find_personal_data(documents(sessions[session], rows))
     results = {row.doc_id: row for row in found.collect()}
     assert results[100].text == "😀 Har* [REDACTED] common [EMAIL]"
     spans = [(one.start, one.end, one.kind) for one in results[100].spans]

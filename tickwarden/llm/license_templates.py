@@ -1,5 +1,27 @@
 """The wordings that licences are recognised by."""
 
+# The parts that the two- and the three-clause BSD licence are made of.
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
+)
+_BSD_NO_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+_BSD_DISCLAIMER = (
+    "This software is provided by the copyright holders and contributors as is and any express or implied warranties, "
+    "including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are "
+    "disclaimed. In no event shall the copyright holder or contributors be liable for any direct, indirect, "
+    "incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of "
+    "substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any "
+    "theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising "
+    "in any way out of the use of this software, even if advised of the possibility of such damage."
+)
+
 # For each SPDX identifier, the short notices and the operative sentences of the licence's own header or text.
 TEMPLATES = {
     "MIT": (
@@ -23,12 +45,12 @@ TEMPLATES = {
     "BSD-2-Clause": (
         "Licensed under the BSD 2-Clause License.",
         "SPDX-License-Identifier: BSD-2-Clause",
+        f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}",
     ),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
         "SPDX-License-Identifier: BSD-3-Clause",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-        "products derived from this software without specific prior written permission.",
+        f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT} {_BSD_DISCLAIMER}",
     ),
     "ISC": (
         "Licensed under the ISC License.",

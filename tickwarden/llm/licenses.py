@@ -16,8 +16,10 @@ from tickwarden.operators.lookup import join_lookup
 from tickwarden.storage.scratch import stage
 
 _LICENSE_FILE_NAME = r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_][^.]*|\.lesser)?(?:\.(?:txt|md|rst))?$"
-# A line or paragraph with one of these is a header, wherever in its file it stands.
+# The opening comment is a header if it has one of these, and so is any line or paragraph, wherever it stands.
 _HEADER_CUE = r"(?i)licen[cs]e|copyright|rights\s+reserved|permission|public\s+domain"
+_OPENING_COMMENT = r"\A(?:[ \t]*+[#/*;%-].*+\R?)++"
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 _TERM = r"\p{L}++|[0-9]++"
 
 
@@ -85,7 +87,8 @@ def _terms(text: Column) -> Column:
 
 def _passages(text: Column, is_license_file: Column) -> Column:
     """What of a file is compared with the templates: its headers, and all of it if it is a licence file."""
-    parts = F.concat(F.split(text, "\n"), F.split(text, r"\n[^\p{L}\p{N}\n]*+\n"))
+    comment = F.array(F.regexp_extract(text, _OPENING_COMMENT, 0))
+    parts = F.concat(comment, F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n"))
     headers = F.when(text.rlike(_HEADER_CUE), F.filter(parts, lambda part: part.rlike(_HEADER_CUE)))
     whole = F.when(is_license_file, F.array(text))
     return F.array_distinct(F.concat(headers.otherwise(F.array()), whole.otherwise(F.array())))
