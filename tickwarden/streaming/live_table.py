@@ -83,4 +83,5 @@ def filed_by_time(rows: DataFrame, time: str) -> DataFrame:
 def stored_alongside(table: VersionedTable, filed: DataFrame, fields: str) -> DataFrame:
     """The table's rows on the days and in the minutes of the day in which some `filed_by_time` rows lie."""
     days, minutes = filed.agg(F.collect_set(DAY), F.collect_set(MINUTE)).first()
-    return table.read(buckets=days, if_new=f"{fields}, {MINUTE} int").where(F.col(MINUTE).isin(minutes))
+    stored = table.read(buckets=days, if_new=f"{fields}, {MINUTE} int")
+    return stored.where(f"{MINUTE} IN ({', '.join(map(str, minutes)) or 'NULL'})")
