@@ -2,6 +2,7 @@
 
 A cue is a word or word beginning that toxic documents have far more often than clean ones. Cues are taken if their
 evidence is overwhelming, and then greedily while they explain several toxic documents that nothing explains yet.
+Words come in bursts, so a document's uses of one word count once. Different words with one beginning all count.
 """
 
 import math
@@ -14,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.llm.corpus import texts_of
-from tickwarden.llm.text_bytes import bounded_batches, mix, run_starts
+from tickwarden.llm.text_bytes import Words, bounded_batches, mix
 from tickwarden.llm.token_features import has_any, spans_of, tokens_of
 from tickwarden.storage.scratch import stage
 
 # How many times as often as clean documents toxic ones must have a feature.
 _LEAST_LIFT = 6
-_LEAST_DOCUMENTS = 3
+_LEAST_USES = 3
 # In nats; chance gives this much to about one in a few hundred thousand features.
 _OVERWHELMING_EVIDENCE = 12.0
 
@@ -31,7 +32,7 @@ def labelled_spans(
     """The `text` and toxic `spans` of a sample of the documents that `labels` (doc_id, toxic) cover.
 
     The sample holds at most `max_documents`, a quarter of them at most toxic, chosen by a hash of their ids.
-    The `max_cues` candidates that most of its toxic documents have are considered as cues.
+    The `max_cues` candidates that its toxic documents use most are considered as cues.
 
     Labels with a null in either column are ignored. An id with several labels is toxic if any says so, and of
     several texts under one id the greatest is used. Toxic documents in which no cue is found are left out.
@@ -54,72 +55,75 @@ def labelled_spans(
 
 
 def _cues(sample: DataFrame, max_cues: int) -> np.ndarray:
-    n_toxic, n_docs = sample.agg(F.count_if("is_toxic"), F.count("*")).first()
-    if not 0 < n_toxic < n_docs:
+    n_toxic, n_clean = sample.agg(F.count_if("is_toxic"), F.count_if(~F.col("is_toxic"))).first()
+    if not n_toxic or not n_clean:
         return np.zeros(0, np.int64)
-    counts = sample.mapInArrow(_count_features, "feature bigint, n_toxic bigint, n_docs bigint")
-    totals = counts.groupBy("feature").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_docs").alias("n_docs"))
-    toxic_rate, clean_rate = F.col("n_toxic") / n_toxic, (F.col("n_docs") - F.col("n_toxic")) / (n_docs - n_toxic)
-    lifted = totals.where((F.col("n_toxic") >= _LEAST_DOCUMENTS) & (toxic_rate >= _LEAST_LIFT * clean_rate))
-    candidates = lifted.orderBy(F.desc("n_toxic"), "feature").limit(max_cues).toArrow()
+    counts = sample.mapInArrow(_count_uses, "feature bigint, toxic bigint, clean bigint")
+    totals = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    is_lifted = F.col("toxic") / n_toxic >= _LEAST_LIFT * F.col("clean") / n_clean
+    lifted = totals.where(is_lifted & (F.col("toxic") >= _LEAST_USES))
+    candidates = lifted.orderBy(F.desc("toxic"), "feature").limit(max_cues).toArrow()
 
     witnessed = _witnesses(sample.where("is_toxic"), candidates["feature"].to_numpy()).toArrow().sort_by("feature")
-    counted = candidates.take(pc.index_in(witnessed["feature"], candidates["feature"]))
-    toxic = pc.list_value_length(witnessed["doc_ids"]).to_numpy()
-    clean = counted["n_docs"].to_numpy() - counted["n_toxic"].to_numpy()
-    evidence = _evidence(toxic, clean, n_toxic / n_docs)
+    clean = candidates["clean"].take(pc.index_in(witnessed["feature"], candidates["feature"])).to_numpy()
+    evidence = _evidence(witnessed["uses"].to_numpy(), clean, n_toxic / (n_toxic + n_clean))
 
-    feature = np.repeat(np.arange(len(witnessed)), toxic)
-    document = np.unique(pc.list_flatten(witnessed["doc_ids"]).to_numpy(), return_inverse=True)[1]
+    feature = np.repeat(np.arange(len(witnessed)), pc.list_value_length(witnessed["doc_ids"]).to_numpy())
+    document = pc.list_flatten(witnessed["doc_ids"]).to_numpy()
     is_cue = evidence >= _OVERWHELMING_EVIDENCE
     while len(feature):
         is_open = ~np.isin(document, document[is_cue[feature]])
         feature, document = feature[is_open], document[is_open]
         gains = np.bincount(feature, minlength=len(is_cue)) - clean
-        if gains.max() < _LEAST_DOCUMENTS:
+        if gains.max() < _LEAST_USES:
             break
         is_cue[np.lexsort((evidence, gains))[-1]] = True
     return witnessed["feature"].to_numpy()[is_cue]
 
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> np.ndarray:
-    """The log-likelihood ratio of a feature's own share of toxic documents against the sample's, if it is higher."""
+    """The log-likelihood ratio of a feature's own share of toxic uses against the sample's, if it is higher."""
     share = toxic / (toxic + clean)
     own = toxic * np.log(share) + clean * np.log(np.maximum(1 - share, 1e-12))
     return np.where(share > toxic_share, own - toxic * math.log(toxic_share) - clean * math.log(1 - toxic_share), 0)
 
 
-def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_uses(words: Words, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each text's first token of each word, and of that text."""
+    owners = words.owners()
+    tokens = np.unique(features[0] + owners, return_index=True)[1]
+    return tokens, owners[tokens]
+
+
+def _count_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches):
         words, features = tokens_of(batch["text"])
-        encoded = pa.array(features.ravel()).dictionary_encode()
-        numbers = encoded.indices.to_numpy().astype(np.int64).reshape(features.shape)
-        uses = np.sort((numbers * len(batch) + words.owners()).ravel())
-        feature, row = np.divmod(uses[run_starts(uses)], len(batch))
-        is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[row]
-        n_toxic, n_docs = np.bincount(feature[is_toxic], minlength=len(encoded.dictionary)), np.bincount(feature)
-        yield pa.record_batch({"feature": encoded.dictionary, "n_toxic": n_toxic, "n_docs": n_docs})
+        tokens, rows = _first_uses(words, features)
+        encoded = pa.array(features[:, tokens].ravel()).dictionary_encode()
+        is_toxic = np.tile(batch["is_toxic"].to_numpy(zero_copy_only=False)[rows], len(features))
+        sides = (encoded.indices.to_numpy()[side] for side in (is_toxic, ~is_toxic))
+        toxic, clean = (np.bincount(side, minlength=len(encoded.dictionary)) for side in sides)
+        yield pa.record_batch({"feature": encoded.dictionary, "toxic": toxic, "clean": clean})
 
 
 def _witnesses(toxic: DataFrame, candidates: np.ndarray) -> DataFrame:
-    """For each candidate `feature`, the `doc_ids` that use it first in different surroundings.
+    """For each candidate `feature`, its `uses` between different neighbours, and the two or more `doc_ids` with those.
 
     Copies of one toxic document thus count once, and do not turn all its rare words into cues.
     """
 
-    def first_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_context(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             words, features = tokens_of(batch["text"])
-            template, token = np.nonzero(has_any(features, candidates))
-            row = words.owners()[token]
-            (feature, row), first = np.unique([features[template, token], row], axis=1, return_index=True)
-            before = features[0, np.maximum(token[first] - 1, words.offsets[row])]
-            after = features[0, np.minimum(token[first] + 1, words.offsets[row + 1] - 1)]
+            tokens, rows = _first_uses(words, features)
+            template, use = np.nonzero(has_any(features[:, tokens], candidates))
+            feature, token, row = features[template, tokens[use]], tokens[use], rows[use]
+            before = features[0, np.maximum(token - 1, words.offsets[row])]
+            after = features[0, np.minimum(token + 1, words.offsets[row + 1] - 1)]
             context = mix(before.view(np.uint64)).view(np.int64) ^ after
             yield pa.record_batch({"feature": feature, "context": context, "doc_id": batch["doc_id"].take(row)})
 
-    uses = toxic.mapInArrow(first_uses, "feature bigint, context bigint, doc_id bigint")
+    uses = toxic.mapInArrow(in_context, "feature bigint, context bigint, doc_id bigint")
     distinct = uses.groupBy("feature", "context").agg(F.min("doc_id").alias("doc_id"))
-    return distinct.groupBy("feature").agg(F.collect_list("doc_id").alias("doc_ids")).where(
-        F.size("doc_ids") >= _LEAST_DOCUMENTS
-    )
+    witnessed = distinct.groupBy("feature").agg(F.count("*").alias("uses"), F.collect_set("doc_id").alias("doc_ids"))
+    return witnessed.where(F.size("doc_ids") > 1)
