@@ -32,7 +32,7 @@ class Policy:
 
     kinds: Sequence[Kind] = KINDS
     disclosure_limit: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
 
     def __post_init__(self):
         if not 0 < self.disclosure_limit <= 1 or self.min_texts < 1 or not self.kinds:
@@ -147,7 +147,7 @@ def _risky_terms(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFr
     # A term is paired with entities only if it would disclose the rarest possible one, were all its uses with that.
     could_disclose = discloses(F.col("n_both"), F.lit(policy.min_texts))
     suspects = supported(uses, "term").join(frequencies, "term").where(could_disclose)
-    suspect_uses = join_lookup(uses, suspects.drop("n_both"), ["term"])
+    suspect_uses = stage(join_lookup(uses, suspects.drop("n_both"), ["term"]), "suspect-terms")
     pairs = suspect_uses.select("text_key", "copies", "term", "n_docs", F.explode("entities").alias("entity"))
     risky = supported(pairs, "entity", "term", "n_docs").where(discloses(F.col("n_both"), F.col("entity.n_docs")))
     return join_lookup(pairs, risky, ["entity", "term"], "semi").select("text_key", "term").distinct()
