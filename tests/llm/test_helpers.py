@@ -62,5 +62,5 @@ def test_broken_bytes_are_replaced():
 
 def test_batches_are_bounded_by_their_bytes():
     batch = pa.record_batch({"text": ["x" * (1 << 20)] * 20 + [None]})
-    sizes = [len(part) for part in bounded_batches([batch.slice(0, 0), batch])]
+    sizes = [len(part) for part in bounded_batches([batch.slice(0, 0), batch], 4 << 20)]
     assert sum(sizes) == 21 and max(sizes) <= 4

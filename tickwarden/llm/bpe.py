@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickwarden.llm.corpus import texts_of
 from tickwarden.llm.text_bytes import bounded_batches, offsets_of
-from tickwarden.llm.tokenizer import BulkTokenizer, broadcast_tokenizer
+from tickwarden.llm.tokenizer import ENCODING_BATCH_BYTES, BulkTokenizer, broadcast_tokenizer
 from tickwarden.storage.scratch import stage
 
 _NODE_SCHEMA = "doc_id bigint, serial bigint, node int, ids array<int>"
@@ -48,11 +48,11 @@ def encode_documents(
         return pa.record_batch({"doc_id": doc_ids, "ids": ids, **more})
 
     def encode_whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
+        for batch in bounded_batches(batches, ENCODING_BATCH_BYTES):
             yield finished(batch["doc_id"], tokenizer.value.encode(batch["text"]))
 
     def encode_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
+        for batch in bounded_batches(batches, ENCODING_BATCH_BYTES):
             yield batch.drop_columns("text").append_column("ids", tokenizer.value.encode(batch["text"]))
 
     def join_halves(halves: pa.Table) -> pa.Table:

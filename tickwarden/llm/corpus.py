@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.operators.lookup import join_lookup
-from tickwarden.settings import build_session
+from tickwarden.settings import build_session, left_unset
 from tickwarden.sources.tables import table_path
 
 SCHEMAS = {
@@ -14,11 +14,19 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 DOC_KEY_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
+# Spark copies each batch for Python several times outside the heap, and by default fills one with up to 64 MB.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
 def build_corpus_session(app_name: str) -> SparkSession:
     """A session for corpus work. Unlike ticks, texts can be of any size, so Arrow batches are bounded in bytes."""
-    return build_session(app_name, {"spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20)})
+    return build_session(app_name, SMALL_ARROW_BATCHES)
+
+
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Give a session the `SMALL_ARROW_BATCHES` for good, unless it has its own bound. Only entry points call this."""
+    for name, value in left_unset(spark, SMALL_ARROW_BATCHES).items():
+        spark.conf.set(name, value)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

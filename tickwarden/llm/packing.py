@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickwarden.llm.corpus import texts_of
 from tickwarden.llm.packing_plan import Pattern, plan_sequences
 from tickwarden.llm.text_bytes import bounded_batches, cut_bytes, offsets_of, ranges
-from tickwarden.llm.tokenizer import broadcast_tokenizer
+from tickwarden.llm.tokenizer import ENCODING_BATCH_BYTES, broadcast_tokenizer
 from tickwarden.storage.scratch import stage
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -33,7 +33,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
+        for batch in bounded_batches(batches, ENCODING_BATCH_BYTES):
             encoded = tokenizer.value.encode(batch["text"])
             offsets = encoded.offsets.to_numpy().astype(np.int64)
             ids, sizes = np.insert(encoded.values.to_numpy(), offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1

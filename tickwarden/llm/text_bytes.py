@@ -7,18 +7,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Working arrays take some twenty times the bytes of their text.
-_BYTES_AT_ONCE = 4 << 20
+# Working arrays take up to fifty times the bytes of their text.
+_BYTES_AT_ONCE = 1 << 20
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold a few megabytes of `text` besides their first document. None is empty."""
+def bounded_batches(batches: Iterable[pa.RecordBatch], text_bytes: int = _BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most so many bytes of `text` besides their last document. None is empty."""
     for batch in filter(len, batches):
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
-        for begin, end in pairwise([0, *(np.flatnonzero(np.diff(ends // _BYTES_AT_ONCE)) + 1), len(batch)]):
+        starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
+        for begin, end in pairwise([0, *(np.flatnonzero(np.diff(starts // text_bytes)) + 1), len(batch)]):
             yield batch.slice(begin, end - begin)
+    # The worker outlives its task, and would hold on to the freed memory while it idles.
+    pa.default_memory_pool().release_unused()
 
 
 def valid_utf8(texts: pa.Array) -> pa.Array:

@@ -21,6 +21,9 @@ from tokenizers import Tokenizer
 from tickwarden.llm.text_bytes import cut_bytes, flat_bytes, offsets_of, ranges, valid_utf8
 from tickwarden.storage.files import Location
 
+# The more text is encoded at once, the fewer of its words are new. This much takes about 100 MB.
+ENCODING_BATCH_BYTES = 4 << 20
+
 # Latin-1 and basic Cyrillic letters, which no version of Unicode classes, composes or lower-cases differently.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿА-я]{1,60}$"
 _POSITION_BITS = 7
