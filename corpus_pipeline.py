@@ -14,17 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickwarden.llm import queries
-from tickwarden.llm.corpus import SCHEMAS, build_corpus_session, read_corpus_table
+from tickwarden.llm import corpus, queries
 from tickwarden.llm.exact_dedup import drop_exact_duplicates
 from tickwarden.llm.jaccard_join import drop_near_duplicates
 from tickwarden.llm.sanitisation import sanitise
 from tickwarden.llm.toxicity import drop_toxic
+from tickwarden.settings import configured, left_unset
 from tickwarden.storage.scratch import scratch_folder, scratch_scope
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model, fitted to the folder's labelled documents, scores 0.3 or more."""
+    corpus.prepare_for_texts(spark)
     return drop_toxic(_document_columns(docs), queries.toxicity_model(spark, sf_dir))
 
 
@@ -35,6 +36,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by a Jaccard similarity of 0.8 on five-word shingles, keep the one with the smallest id."""
+    corpus.prepare_for_texts(spark)
     return drop_near_duplicates(_document_columns(docs))
 
 
@@ -47,6 +49,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in sequences of 2048 tokens."""
+    corpus.prepare_for_texts(spark)
     return queries.packing_manifest(docs)
 
 
@@ -64,17 +67,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each result is written and read back: as `<output>/<stage>`, or else in the application's shared scratch folder.
     """
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = corpus.read_corpus_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         path = f"{output}/{name}" if output else scratch_folder(spark, name)
-        with scratch_scope(spark):
+        with scratch_scope(spark), configured(spark, left_unset(spark, corpus.SMALL_ARROW_BATCHES)):
             apply(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
 
 
 def _document_columns(docs: DataFrame) -> DataFrame:
-    return docs.to(StructType.fromDDL(SCHEMAS["documents"]))
+    return docs.to(StructType.fromDDL(corpus.SCHEMAS["documents"]))
 
 
 if __name__ == "__main__":
@@ -82,4 +85,4 @@ if __name__ == "__main__":
     parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the result of each stage")
     arguments = parser.parse_args()
-    run(build_corpus_session("corpus-pipeline"), arguments.data, arguments.output)
+    run(corpus.build_corpus_session("corpus-pipeline"), arguments.data, arguments.output)
