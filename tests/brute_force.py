@@ -395,6 +395,29 @@ def feed_to_alerts_job(data_dir: str) -> list[dict]:
     return alerts_of(review_all(ticks), "frame_id code trade_price trade_volume raw_timestamp tick_ts")
 
 
+def live_run_report(data_dir: str) -> Iterator[dict]:
+    listed, ids = _listed(data_dir), defaultdict(list)
+
+    def verdicts(message: object) -> dict[str, str]:
+        if member(message, "code", str) is None:
+            return {"raw_tickers": "rejected"}
+        if message.get("stream_type") == "SNAPSHOT":
+            return {"raw_tickers": "skipped"}
+        landed, trade = {"raw_tickers": "passed", "landing": "passed"}, trade_of(message, "timestamp")
+        is_complete = {"trade_price", "trade_volume"} <= message.keys() and trade["raw_timestamp"] is not None
+        if trade["code"] not in listed or not is_complete:
+            return landed | {"anomaly_tickers": "rejected"}
+        return landed | {"anomaly_tickers": "passed", "detector": "passed" if is_tick(trade) else "rejected"}
+
+    for frame in table(data_dir, "feed_frames"):
+        for verdict in verdicts(parse(frame["payload"])).items():
+            ids[verdict].append(frame["frame_id"])
+    for stage in ("raw_tickers", "anomaly_tickers", "landing", "detector"):
+        counts = {verdict: len(ids[stage, verdict]) for verdict in ("passed", "skipped", "rejected")}
+        last_ids = {f"last_{verdict}_id": max(ids[stage, verdict], default=None) for verdict in ("passed", "rejected")}
+        yield {"stage": stage, "received": sum(counts.values())} | counts | last_ids
+
+
 def raw_landing_job(data_dir: str) -> Iterator[dict]:
     for record in table(data_dir, "raw_topic"):
         if (document := parse(record["record_value"])) is not NOT_JSON:

@@ -22,7 +22,8 @@ from tickwarden.sources.tables import SCHEMAS, read_table, table_path
 from tickwarden.sources.topics import ISO_ALERT_TOPIC, NARROW_TOPIC, RAW_TOPIC, FolderTopics
 from tickwarden.storage.tables import VersionedTable
 from tickwarden.streaming.alert_store import read_alert_store
-from tickwarden.streaming.fanout import delivered_per_topic
+from tickwarden.streaming.detection import read_run_report
+from tickwarden.streaming.ledger import read_totals
 
 REPLAY = "--replay --progress {own}/progress --output {own} --source"
 
@@ -68,24 +69,29 @@ def assert_alerts_of_the_feed(spark, folder: str, data_dir: str) -> None:
     assert_same_rows(rows_of(published), brute_force.feed_to_alerts_job(data_dir))
 
 
+def assert_report_of_the_feed(spark, output: str, data_dir: str) -> None:
+    assert_same_rows(rows_of(read_run_report(spark, output)), list(brute_force.live_run_report(data_dir)))
+
+
 def test_separate_jobs_work_off_a_growing_feed(spark, awkward_dir, tmp_path):
     def own(job: str) -> str:
-        return f"--output {tmp_path}/{job} --progress {tmp_path}/{job}/progress"
+        return f"--output {tmp_path}/out/{job} --progress {tmp_path}/progress/{job}"
 
     frames, markets = brute_force.table(awkward_dir, "feed_frames"), table_path(awkward_dir, "markets")
     for number, part in enumerate([frames[:900], frames[900:]]):
         deliver_frames(tmp_path, number, part)
-        run(spark, f"fan-out --source {tmp_path}/feed --markets {markets} --topics {tmp_path}/ticks {own('fanout')}")
+        run(spark, f"fan-out --source {tmp_path}/feed --markets {markets} --topics {tmp_path}/ticks {own('feed')}")
         run(spark, f"detect --source {tmp_path}/ticks --topics {tmp_path}/alerts {own('detector')}")
         run(spark, f"land --source {tmp_path}/ticks {own('landing')}")
     run(spark, f"store-alerts --source {tmp_path}/alerts {own('store')}")
 
     records = brute_force.grouped(brute_force.feed_fanout_job(awkward_dir), lambda record: record["topic"])
-    delivered = delivered_per_topic(spark, f"{tmp_path}/fanout").select("topic", "records")
+    delivered = read_totals(spark, f"{tmp_path}/out/feed", RAW_TOPIC, NARROW_TOPIC).select("stage", "passed")
     assert dict(delivered.collect()) == {topic: len(records[topic]) for topic in (RAW_TOPIC, NARROW_TOPIC)}
-    assert read_landed(spark, f"{tmp_path}/landing/lines").count() == len(records[RAW_TOPIC])
+    assert_report_of_the_feed(spark, f"{tmp_path}/out", awkward_dir)
+    assert read_landed(spark, f"{tmp_path}/out/landing/lines").count() == len(records[RAW_TOPIC])
     assert_alerts_of_the_feed(spark, f"{tmp_path}/alerts", awkward_dir)
-    stored = rows_of(read_alert_store(spark, f"{tmp_path}/store"))
+    stored = rows_of(read_alert_store(spark, f"{tmp_path}/out/store"))
     assert sum(alert["records"] for alert in stored) == len(brute_force.feed_to_alerts_job(awkward_dir))
 
 
@@ -116,6 +122,7 @@ def test_the_live_system_notifies_while_running_and_flushes_when_stopped(spark,
 
     assert notified.is_set() and not spark.streams.active
     assert_alerts_of_the_feed(spark, f"{tmp_path}/alerts", awkward_dir)
+    assert_report_of_the_feed(spark, f"{tmp_path}/out", awkward_dir)
     raw_records = FolderTopics(spark, f"{tmp_path}/ticks").read(RAW_TOPIC)
     assert read_landed(spark, f"{tmp_path}/out/landing/lines").count() == raw_records.count()
 
@@ -123,14 +130,14 @@ def test_the_live_system_notifies_while_running_and_flushes_when_stopped(spark,
 def test_landing_keeps_every_record_and_writes_no_file_without_any(spark, awkward_dir, tmp_path):
     command = "land " + REPLAY.format(own=tmp_path) + f" {table_path(awkward_dir, 'raw_topic')}"
     run(spark, command)
-    files = sorted(tmp_path.glob("lines/*/part-*"))
+    files = sorted(tmp_path.glob("lines/*/*/part-*"))
     lines = [line for file in files for line in file.read_bytes().split(b"\n")[:-1]]
     quarantined = spark.read.parquet(f"{tmp_path}/quarantine").count()
     assert all(re.fullmatch(r"landed_at=\d{8}_\d{6}", file.parent.name) and file.stat().st_size for file in files)
     assert len(list(map(json.loads, lines))) + quarantined == len(brute_force.table(awkward_dir, "raw_topic"))
     assert any("점검".encode() in line for line in lines) and not any(b"\\uc810" in line for line in lines)
     run(spark, command)
-    assert sorted(tmp_path.glob("lines/*/part-*")) == files
+    assert sorted(tmp_path.glob("lines/*/*/part-*")) == files
 
 
 def test_a_rerun_with_other_limits_replaces_the_alert_table(spark, awkward_dir, tmp_path):

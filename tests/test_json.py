@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.support import rows_of
 from tickwarden.functions.json_values import ANY, INTEGER, NUMBER, STRING, json_text, single_line
 from tickwarden.operators.json_payloads import with_document, with_members
-from tickwarden.sources.ticks import decode_narrow, doubtful_narrow, rejected
+from tickwarden.sources.ticks import decode_narrow, doubtful_narrow, rejected, screen_narrow
 
 VALUES = [
     *('"KRW-A"', '""', '"12.5"', '"true"', '"NaN"', '"-Infinity"', '"[1]"', '"\\uc6d0 \\"x\\"\\n"', '"원화"'),
@@ -77,8 +77,8 @@ def test_the_quick_look_passes_no_record_that_decoding_rejects(spark):
     ]
     everything = records(spark, [plain, *damaged, *PAYLOADS])
 
-    def quarantined(rows):
-        return sorted(map(str, rows_of(rejected(decode_narrow(rows), "record_value", "reason"))))
+    def quarantined(rows, judge=decode_narrow):
+        return sorted(map(str, rows_of(rejected(judge(rows), "record_value", "reason"))))
 
-    assert quarantined(doubtful_narrow(everything)) == quarantined(everything)
+    assert quarantined(doubtful_narrow(everything)) == quarantined(everything) == quarantined(everything, screen_narrow)
     assert doubtful_narrow(records(spark, [plain])).isEmpty()

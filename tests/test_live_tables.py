@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests import brute_force
@@ -17,9 +18,20 @@ from tests.awkward_tables import at, write_table
 from tests.support import assert_same_rows, rows_of, run_sql
 from tickwarden.plans.statements import statement
 from tickwarden.sources.landed import read_landed
-from tickwarden.sources.tables import SCHEMAS, read_table, table_path
-from tickwarden.sources.topics import NARROW_TOPIC, FolderTopics
-from tickwarden.streaming import alert_store, confirmation, dedup, episodes, fanout, landing, live_table, market_tables
+from tickwarden.sources.tables import SCHEMAS, read_table, stream_table, table_path
+from tickwarden.sources.topics import NARROW_TOPIC, RAW_TOPIC, FolderTopics
+from tickwarden.streaming import (
+    alert_store,
+    confirmation,
+    dedup,
+    detection,
+    episodes,
+    fanout,
+    landing,
+    live_table,
+    market_tables,
+)
+from tickwarden.streaming.ledger import read_totals
 from tickwarden.streaming.new_alerts import overtaken_alerts
 
 # By plan: its table, its job, and the reader of its result.
@@ -144,7 +156,7 @@ def test_live_landing_flushes_every_minute_and_once_more_at_the_end(spark, tmp_p
     stop.set()
     records = spark.readStream.schema(SCHEMAS["raw_topic"]).parquet(f"{tmp_path}/source")
     landing.landing_job(records, f"{tmp_path}/output").run_live(f"{tmp_path}/progress", stop)
-    assert triggers == [{"processingTime": "60 seconds"}] * 2 + [{"availableNow": True}] * 2
+    assert triggers == [{"processingTime": "60 seconds"}, {"availableNow": True}]
 
 
 def test_the_fan_out_keeps_and_reports_what_it_refuses(spark, awkward_dir, tmp_path, caplog):
@@ -161,7 +173,34 @@ def test_the_fan_out_keeps_and_reports_what_it_refuses(spark, awkward_dir, tmp_p
     refused = spark.read.parquet(f"{tmp_path}/output/quarantine").orderBy("frame_id").select("payload", "reason")
     assert refused.collect() == list(zip(payloads[1:], ["malformed", "no_value", "bad_code", "unlisted", "incomplete"]))
     assert len(list(tmp_path.glob("output/quarantine/batch=*"))) == 1
-    assert "batch 0: 5 records quarantined" in caplog.text and f"'{NARROW_TOPIC}': 2" in caplog.messages[-1]
+    assert f"{RAW_TOPIC}, batch 0: 3 records quarantined, such as '{{}}' at 3 (bad_code)" in caplog.messages
+    assert f"{NARROW_TOPIC}, batch 0: 2 records quarantined, such as {payloads[5]!r} at 5 (incomplete)" in caplog.text
+    assert caplog.messages[-2] == f"{RAW_TOPIC}, batch 1: 4 delivered so far, the latest {payloads[0]!r}"
+    assert caplog.messages[-1].startswith(f"{NARROW_TOPIC}, batch 1: 2 delivered so far")
+
+
+@pytest.mark.parametrize("stage", [RAW_TOPIC, detection.DETECTOR])
+def test_a_failed_delivery_is_warned_of_and_counts_only_once_it_succeeds(spark, awkward_dir, tmp_path, caplog, stage):
+    markets, topics = read_table(spark, awkward_dir, "markets"), FolderTopics(spark, f"{tmp_path}/topics")
+    tick = json.dumps({"code": markets.first().code, "trade_price": 1, "trade_volume": 1, "timestamp": 1})
+    write_table(tmp_path, "feed_frames", [{"frame_id": 7, "payload": tick}])
+    write_table(tmp_path, "narrow_topic", [{"record_offset": 7, "partition_no": 0, "record_value": tick.encode()}])
+    frames, records = (stream_table(spark, str(tmp_path), table) for table in ("feed_frames", "narrow_topic"))
+    jobs = {
+        RAW_TOPIC: fanout.fanout_job(frames, markets, topics, f"{tmp_path}/output"),
+        detection.DETECTOR: detection.detector_job(records, topics, f"{tmp_path}/output"),
+    }
+
+    def unreachable(*arguments, **options):
+        raise ConnectionError("the broker is away")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="the broker is away"):
+        patch.setattr(FolderTopics, "publish", unreachable)
+        jobs[stage].catch_up(f"{tmp_path}/progress")
+    assert f"{stage}, batch 0: delivery of 1 records failed" in caplog.messages
+    assert read_totals(spark, f"{tmp_path}/output", stage).collect() == [(stage, 0, 0, 0, 0, None, None)]
+    jobs[stage].catch_up(f"{tmp_path}/progress")
+    assert read_totals(spark, f"{tmp_path}/output", stage).collect() == [(stage, 1, 1, 0, 0, 7, None)]
 
 
 def test_alerts_of_a_late_file_are_set_aside_with_a_warning(spark, tmp_path, caplog):

@@ -41,7 +41,7 @@ def test_on_awkward_rows_as_if_they_were_huge(side_by_side, awkward_dir, name):
 @pytest.mark.parametrize("name", PLANS)
 def test_on_empty_tables(side_by_side, empty_dir, name):
     rows = side_by_side(lambda spark, name: rows_of(PLANS[name](spark, empty_dir)))
-    assert len(rows) == (12 if name == "price_threshold_sweep" else 0)
+    assert len(rows) == {"price_threshold_sweep": 12, "live_run_report": 4}.get(name, 0)
 
 
 @pytest.mark.parametrize("name", PLANS)

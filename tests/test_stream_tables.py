@@ -19,7 +19,7 @@ def replayed(spark, data_dir: str, table: str, folder):
 def test_the_detector_quarantines_bad_records_and_keeps_only_its_buffers(spark, awkward_dir, tmp_path):
     records, topics = replayed(spark, awkward_dir, "narrow_topic", tmp_path), FolderTopics(spark, f"{tmp_path}/topics")
     detection.detector_job(records, topics, str(tmp_path), Limits(buffer_size=12)).catch_up(f"{tmp_path}/progress")
-    quarantined = rows_of(spark.read.parquet(f"{tmp_path}/quarantine"))
+    quarantined = rows_of(spark.read.parquet(f"{tmp_path}/quarantine").drop("batch"))
     assert_same_rows(quarantined, run_sql(awkward_dir, statement("tick_quarantine")))
 
     state = spark.read.format("statestore").load(f"{tmp_path}/progress/detector").select("value.groupState.*")

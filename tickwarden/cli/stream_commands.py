@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tickwarden.cli.options import CHAT, LIMITS, MARKETS, STREAM, TOPICS, Invocation, optional, required
+from tickwarden.cli.options import CHAT, LIMITS, MARKETS, OUTPUT, STREAM, TOPICS, Invocation, optional, required
 from tickwarden.sources.topics import ALERT_TOPICS, NARROW_TOPIC, RAW_TOPIC, KafkaTopics
 from tickwarden.streaming import (
     alert_store,
@@ -17,6 +17,7 @@ from tickwarden.streaming import (
     fanout,
     idle_reset,
     landing,
+    ledger,
     market_tables,
     notifications,
     silence,
@@ -30,13 +31,19 @@ def run_all(call: Invocation) -> None:
     call.run(
         detection.feed_to_alerts_job(frames, markets, tick_topics, alert_topics, output, call.courier(), call.limits())
     )
+    report_run(call)
+
+
+def report_run(call: Invocation) -> None:
+    """Show what each stage of `run-all` has passed, skipped and rejected so far."""
+    detection.read_run_report(call.spark, call.args.output).show(truncate=False)
 
 
 def fan_out(call: Invocation) -> None:
     """Publish the feed's frames to the raw and the narrow topic."""
     frames, topics = call.stream("feed_frames"), call.topics(call.args.topics)
     call.run(fanout.fanout_job(frames, call.markets(), topics, call.args.output))
-    fanout.delivered_per_topic(call.spark, call.args.output).show(truncate=False)
+    ledger.read_totals(call.spark, call.args.output, RAW_TOPIC, NARROW_TOPIC).show(truncate=False)
 
 
 def land(call: Invocation) -> None:
@@ -139,6 +146,7 @@ _DETECTOR = STREAM | TOPICS | LIMITS
 
 COMMANDS = {
     run_all: _DETECTOR | MARKETS | CHAT | required("--alert-topics", "like --topics, for the alerts"),
+    report_run: OUTPUT,
     fan_out: STREAM | TOPICS | MARKETS,
     land: STREAM,
     detect: _DETECTOR | optional("--warm-start", "tick archive from which to build the starting buffers"),

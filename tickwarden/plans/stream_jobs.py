@@ -118,12 +118,23 @@ def notifying_detector_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_to_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the whole system publishes for the recorded feed."""
+    alerts = decode_published_alerts(_run_whole_system(_Run(spark, data_dir)).read(EPOCH_ALERT_TOPIC))
+    return alerts.select(F.col("record_offset").alias("frame_id"), *ALERT_COLUMNS)
+
+
+def live_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stage of the whole system has passed, skipped and rejected of the recorded feed."""
     run = _Run(spark, data_dir)
-    frames, alert_topics = run.in_arrival_order("feed_frames"), FolderTopics(spark, f"{run.folder}/alert_topics")
+    _run_whole_system(run)
+    return detection.read_run_report(spark, run.output)
+
+
+def _run_whole_system(run: _Run) -> FolderTopics:
+    """Take the recorded feed through every stage, and return the alert topics."""
+    frames, alert_topics = run.in_arrival_order("feed_frames"), FolderTopics(run.spark, f"{run.folder}/alert_topics")
     job = detection.feed_to_alerts_job(frames, run.table("markets"), run.topics, alert_topics, run.output, _DRY_RUN)
     job.catch_up(run.progress)
-    alerts = decode_published_alerts(alert_topics.read(EPOCH_ALERT_TOPIC))
-    return alerts.select(F.col("record_offset").alias("frame_id"), *ALERT_COLUMNS)
+    return alert_topics
 
 
 def live_backlog_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

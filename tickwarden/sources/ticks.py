@@ -92,14 +92,31 @@ def decode_narrow(records: DataFrame) -> DataFrame:
     return decode_trades(records, "record_value", raw_timestamp=INTEGER, timestamp=INTEGER)
 
 
-def doubtful_narrow(records: DataFrame, markets: DataFrame | None = None) -> DataFrame:
-    """The narrow records that a quarantine has to decode: all but the plainly good ones, of listed codes if given."""
-    text = F.coalesce(F.col("record_value").cast("string"), F.lit(""))
-    code = F.regexp_extract(text, _PLAIN_NARROW_RECORD, 1)
-    if markets is None:
-        return records.where(code == "")
-    listed = with_listing(records.withColumn("code", code), markets.where(F.col("code") != ""))
-    return listed.where(~F.col("is_listed")).select(*records.columns)
+def doubtful_narrow(records: DataFrame) -> DataFrame:
+    """The narrow records that a quarantine has to decode: all but the plainly good ones."""
+    return records.where(_plain_code() == "")
+
+
+def screen_narrow(records: DataFrame, markets: DataFrame | None = None) -> DataFrame:
+    """Add just the `reason` to narrow records, without decoding the plainly good ones.
+
+    With `markets`, a record must also have a listed code and a time.
+    """
+    marked = records.withColumn("plain_code", _plain_code())
+    is_plain = F.col("plain_code") != ""
+    doubtful = marked.withColumn("doubtful_value", F.when(~is_plain, F.col("record_value")))
+    decoded = decode_trades(doubtful, "doubtful_value", timestamp=INTEGER).withColumns(
+        {"code": F.coalesce("code", "plain_code"), "reason": F.when(~is_plain, F.col("reason"))}
+    )
+    if markets is not None:
+        has_time = is_plain | F.isnotnull("timestamp")
+        decoded = also_require(with_listing(decoded, markets), unlisted=F.col("is_listed"), bad_time=has_time)
+    return decoded.select(*records.columns, "reason")
+
+
+def _plain_code() -> Column:
+    """The code of a plainly good narrow record; empty for any other."""
+    return F.regexp_extract(F.coalesce(F.col("record_value").cast("string"), F.lit("")), _PLAIN_NARROW_RECORD, 1)
 
 
 def decode_messages(rows: DataFrame, payload: str, **more_members: Kind) -> DataFrame:

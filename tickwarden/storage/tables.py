@@ -50,10 +50,11 @@ class _NumberedFolders:
 
     label: str
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, file_format: str = "parquet"):
         self.spark = spark
         self.root = Location(spark, path)
         self.partition_by = partition_by
+        self.file_format = file_format
         self._committed: int | None = None
 
     def latest(self) -> int:
@@ -89,7 +90,7 @@ class _NumberedFolders:
     def _write_hidden(self, rows: DataFrame) -> Location:
         hidden = self.root / f"_writing-{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(hidden.path, partitionBy=self.partition_by)
+        writer.save(hidden.path, self.file_format, partitionBy=self.partition_by)
         return hidden
 
     def _commit(self, hidden: Location, number: int, schema: StructType, **entries) -> None:
@@ -104,11 +105,11 @@ class _NumberedFolders:
         if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.root.path)
-        return reader.parquet(*(f"{self.root.path}/{folder}" for folder in folders)).select(*schema.names)
+        return reader.load([f"{self.root.path}/{folder}" for folder in folders], self.file_format).select(*schema.names)
 
 
 class AppendTable(_NumberedFolders):
-    """A table that grows by numbered batches. Any Parquet reader can read its folder."""
+    """A table that grows by numbered batches. Any reader of its file format can read its folder."""
 
     label = "batch"
 

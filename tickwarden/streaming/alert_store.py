@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickwarden.sources.alerts import ALERT_IDENTITY, decode_identified_alerts
 from tickwarden.sources.ticks import accepted, rejected
-from tickwarden.storage.tables import cached
-from tickwarden.streaming.job import EVERY_MINUTE, Quarantine, Stage, StreamJob
+from tickwarden.streaming.job import EVERY_MINUTE, Stage, StreamJob
+from tickwarden.streaming.ledger import Ledger, tally
 from tickwarden.streaming.live_table import LiveTable
 
 
@@ -41,17 +41,17 @@ _ALERTS = LiveTable(
 
 def alert_store_job(records: DataFrame, output: str) -> StreamJob:
     """Upsert the alerts of a stream of alert records, and quarantine the records that are none."""
-    spark = records.sparkSession
-    upsert, quarantine = _ALERTS.upserter(spark, output), Quarantine(spark, "alerts", output)
+    spark, is_alert = records.sparkSession, F.isnull("reason")
+    kept = "topic", "partition_no", "record_offset", "record_ts", "reason", "record_value"
+    verdicts = tally(_ALERTS.name, "record_offset", "record_value", passed=is_alert, rejected=~is_alert)
+    ledger = Ledger(spark, output, [verdicts], lambda decoded: rejected(decoded, *kept))
+    upsert = _ALERTS.upserter(spark, output)
 
     def store(decoded: DataFrame, batch_id: int) -> None:
-        with cached(decoded):
-            refused = rejected(decoded, "topic", "partition_no", "record_offset", "record_ts", "reason", "record_value")
-            quarantine.keep(refused, refused.count(), batch_id)
+        with ledger.booking(decoded, batch_id):
             upsert(accepted(decoded), batch_id)
 
-    bytes_if_refused = F.when(F.isnotnull("reason"), F.col("record_value"))
-    writer = decode_identified_alerts(records).withColumn("record_value", bytes_if_refused).writeStream
+    writer = decode_identified_alerts(records).writeStream
     return StreamJob(spark, [Stage(_ALERTS.name, writer.foreachBatch(store), EVERY_MINUTE)])
 
 

@@ -199,5 +199,5 @@ def monitored_detector_job(
     """`detector_job`, with the monitor watching its detector stage."""
     newest = F.max(F.struct(*RECORD_ORDER))
     observed = records.observe(_POSITION, *(newest[name].alias(name) for name in RECORD_ORDER))
-    [[detector, *others]] = detector_job(observed, topics, output, limits).waves
-    return StreamJob(records.sparkSession, [replace(detector, watch=monitor.check), *others])
+    [[detector]] = detector_job(observed, topics, output, limits).waves
+    return StreamJob(records.sparkSession, [replace(detector, watch=monitor.check)])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwarden.detector.batch import BUFFER_FIELDS, final_buffers
@@ -10,15 +10,7 @@ from tickwarden.detector.records import alert_records
 from tickwarden.detector.rules import Limits
 from tickwarden.detector.stream import detect_in_stream
 from tickwarden.functions.times import from_epoch_seconds
-from tickwarden.sources.ticks import (
-    TICK_IDENTITY,
-    accepted,
-    also_require,
-    decode_narrow,
-    doubtful_narrow,
-    rejected_records,
-    with_listing,
-)
+from tickwarden.sources.ticks import TICK_IDENTITY, accepted, decode_narrow, rejected_records, screen_narrow
 from tickwarden.sources.topics import (
     ALERT_TOPICS,
     EPOCH_ALERT_TOPIC,
@@ -30,12 +22,15 @@ from tickwarden.sources.topics import (
 )
 from tickwarden.storage.tables import AppendTable
 from tickwarden.streaming.fanout import fanout_stage
-from tickwarden.streaming.job import Stage, StreamJob, quarantine_stage
-from tickwarden.streaming.landing import landing_stages
+from tickwarden.streaming.job import Stage, StreamJob
+from tickwarden.streaming.landing import LANDING, landing_stage
+from tickwarden.streaming.ledger import Ledger, read_totals, tally
 from tickwarden.streaming.notifications import Courier, notifier_stage
 
+DETECTOR = "detector"
+
 
-def detector_stages(
+def detector_stage(
     records: DataFrame,
     topics: Topics,
     alert_topics: Sequence[str],
@@ -44,8 +39,8 @@ def detector_stages(
     *,
     markets: DataFrame | None = None,
     starting_buffers: DataFrame | None = None,
-) -> list[Stage]:
-    """The detector, which publishes the narrow topic's alerts to the named topics, and its quarantine.
+) -> Stage:
+    """The detector, which publishes the narrow topic's alerts to the named topics, with a `Ledger` under `output`.
 
     With `markets`, only ticks that can be announced are judged: those of listed codes that have a time.
     """
@@ -54,24 +49,24 @@ def detector_stages(
         ticks = accepted(decode_narrow(rows)).select(*RECORD_ORDER, *TICK_IDENTITY, "timestamp")
         return ticks if markets is None else ticks.dropna(subset="timestamp")
 
-    def with_reasons(rows: DataFrame) -> DataFrame:
-        if markets is None:
-            return decode_narrow(rows)
-        listed = with_listing(decode_narrow(rows), markets)
-        return also_require(listed, unlisted=F.col("is_listed"), bad_time=F.isnotnull("timestamp"))
+    is_input, is_refused = F.isnull("topic"), F.isnotnull("reason")
+    tallies = [
+        tally(DETECTOR, "record_offset", "record_value", is_input & ~is_refused, is_refused),
+        *(tally(topic, "record_offset", "record_value", F.col("topic") == topic) for topic in alert_topics),
+    ]
+    ledger = Ledger(records.sparkSession, output, tallies, rejected_records)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if not topics.publish(batch, batch_id, keys_together=True):
-            # The batch went out just before a stop, but the buffers must still take it in.
-            batch.write.format("noop").mode("append").save()
+        with ledger.booking(batch, batch_id) as is_new:
+            if is_new:
+                topics.publish(batch.where(~is_input), batch_id, keys_together=True)
 
     alerts = detect_in_stream(records, RECORD_ORDER, limits, starting_buffers, decode=ticks_of, markets=markets)
     published = alert_records(alerts.withColumn("tick_ts", from_epoch_seconds("timestamp")), alert_topics)
-    refused = rejected_records(with_reasons(doubtful_narrow(records, markets)))
-    return [
-        Stage("detector", published.writeStream.foreachBatch(publish), topics.interval),
-        quarantine_stage("detector", refused, output),
-    ]
+    published = published.withColumns({name: F.col(name).cast("binary") for name in ("record_key", "record_value")})
+    # The verdicts on the input share a micro-batch with its alerts, so they are booked only once those are out.
+    both = published.unionByName(screen_narrow(records, markets).drop("topic"), allowMissingColumns=True)
+    return Stage(DETECTOR, both.writeStream.foreachBatch(publish), topics.interval)
 
 
 def detector_job(
@@ -83,8 +78,8 @@ def detector_job(
     warm-up. Those buffers are built once; after a stop the job resumes from its own.
     """
     buffers = None if archive is None else _starting_buffers(archive, f"{output}/starting_buffers", limits)
-    stages = detector_stages(records, topics, [ISO_ALERT_TOPIC], output, limits, starting_buffers=buffers)
-    return StreamJob(records.sparkSession, stages)
+    detector = detector_stage(records, topics, [ISO_ALERT_TOPIC], output, limits, starting_buffers=buffers)
+    return StreamJob(records.sparkSession, [detector])
 
 
 def _starting_buffers(archive: DataFrame, path: str, limits: Limits) -> DataFrame:
@@ -105,7 +100,7 @@ def notifying_detector_job(
     """
     return StreamJob(
         records.sparkSession,
-        detector_stages(records, topics, [EPOCH_ALERT_TOPIC], output, limits, markets=markets),
+        [detector_stage(records, topics, [EPOCH_ALERT_TOPIC], output, limits, markets=markets)],
         [notifier_stage(topics.stream(EPOCH_ALERT_TOPIC), output, courier)],
     )
 
@@ -128,8 +123,17 @@ def feed_to_alerts_job(
         frames.sparkSession,
         [fanout_stage(frames, markets, tick_topics, f"{output}/feed")],
         [
-            *detector_stages(tick_topics.stream(NARROW_TOPIC), alert_topics, ALERT_TOPICS, detector_output, limits),
-            *landing_stages(tick_topics.stream(RAW_TOPIC), f"{output}/landing"),
+            detector_stage(tick_topics.stream(NARROW_TOPIC), alert_topics, ALERT_TOPICS, detector_output, limits),
+            landing_stage(tick_topics.stream(RAW_TOPIC), f"{output}/landing"),
         ],
         [notifier_stage(alert_topics.stream(EPOCH_ALERT_TOPIC), detector_output, courier)],
     )
+
+
+def read_run_report(spark: SparkSession, output: str) -> DataFrame:
+    """The totals of both tick topics, the landing and the detector of a `feed_to_alerts_job`, running or not."""
+    return (
+        read_totals(spark, f"{output}/feed", RAW_TOPIC, NARROW_TOPIC)
+        .union(read_totals(spark, f"{output}/landing", LANDING))
+        .union(read_totals(spark, f"{output}/detector", DETECTOR))
+    )

@@ -1,9 +1,6 @@
 """From the ticker feed to two topics: the whole message, and the five-field tick that detectors read."""
 
-import logging
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwarden.functions.json_values import ANY, INTEGER, STRING, json_text
@@ -12,30 +9,27 @@ from tickwarden.functions.times import SECOND_MS
 from tickwarden.operators.json_payloads import with_members
 from tickwarden.sources.ticks import is_snapshot, payload_fault, rejected, with_listing
 from tickwarden.sources.topics import NARROW_TOPIC, RAW_TOPIC, Topics
-from tickwarden.storage.tables import AppendTable, cached
-from tickwarden.streaming.job import Quarantine, Stage, StreamJob
-
-logger = logging.getLogger(__name__)
-
-_DELIVERED = pa.schema({"topic": pa.string(), "records": pa.int64(), "last_frame_id": pa.int64()})
+from tickwarden.streaming.job import Stage, StreamJob
+from tickwarden.streaming.ledger import Ledger, tally
 
 
 def route_frames(frames: DataFrame, markets: DataFrame) -> DataFrame:
-    """Decide where each frame goes; snapshots go nowhere and are dropped.
+    """Decide where each frame goes. Snapshots go nowhere: they get neither a `code` nor a `reason`.
 
     A frame with a `code` goes to the raw topic. It also has a `narrow_value`, unless `reason` says why not.
     Price and volume are passed on as they are: judging them is the detector's business.
     """
     members = {"code": STRING, "stream_type": STRING, "trade_price": ANY, "trade_volume": ANY, "timestamp": INTEGER}
-    decoded = with_members(frames, "payload", members).where(F.col("code").isNull() | ~is_snapshot())
+    is_wanted = F.col("code").isNull() | ~is_snapshot()
     is_incomplete = F.col("trade_price").isNull() | F.col("trade_volume").isNull() | F.col("timestamp").isNull()
     refusal = (
         F.when(F.isnull("code"), "bad_code").when(~F.col("is_listed"), "unlisted").when(is_incomplete, "incomplete")
     )
     return (
-        with_listing(decoded, markets)
-        .withColumn("reason", F.coalesce(payload_fault("payload"), refusal))
-        .withColumn("narrow_value", F.when(F.col("reason").isNull(), _narrow_json()))
+        with_listing(with_members(frames, "payload", members), markets)
+        .withColumn("reason", F.when(is_wanted, F.coalesce(payload_fault("payload"), refusal)))
+        .withColumn("code", F.when(is_wanted, F.col("code")))
+        .withColumn("narrow_value", F.when(F.isnotnull("code") & F.isnull("reason"), _narrow_json()))
         .select(*frames.columns, "code", "listed_partition", "reason", "narrow_value")
     )
 
@@ -74,30 +68,19 @@ def feed_records(routed: DataFrame) -> DataFrame:
 
 
 def fanout_stage(frames: DataFrame, markets: DataFrame, topics: Topics, output: str) -> Stage:
-    """Publish both topics; keep refused frames in `<output>/quarantine` and counts in `<output>/delivered`.
-
-    Every micro-batch logs the totals delivered so far, and warns of the frames that it refused.
-    """
-    spark = frames.sparkSession
-    quarantine, delivered = Quarantine(spark, "fan-out", output), AppendTable(spark, f"{output}/delivered")
-
-    def counted(topic: str, value: str) -> Column:
-        frame_id = F.when(F.isnotnull(value), F.col("frame_id"))
-        return F.struct(F.lit(topic), F.count(frame_id), F.max(frame_id))
+    """Publish both topics, with a `Ledger` under `output`. The narrow topic receives what the raw topic passes."""
+    has_code, is_refused = F.isnotnull("code"), F.isnotnull("reason")
+    narrow_record = F.coalesce("narrow_value", "payload")
+    tallies = [
+        tally(RAW_TOPIC, "frame_id", "payload", has_code, ~has_code & is_refused, skipped=~has_code & ~is_refused),
+        tally(NARROW_TOPIC, "frame_id", narrow_record, has_code & ~is_refused, has_code & is_refused),
+    ]
+    ledger = Ledger(frames.sparkSession, output, tallies, lambda routed: rejected(routed, *frames.columns, "reason"))
 
     def publish(routed: DataFrame, batch_id: int) -> None:
-        if delivered.has(batch_id):
-            return
-        with cached(routed):
-            topics.publish(feed_records(routed), batch_id)
-            tallies = F.count("reason"), counted(RAW_TOPIC, "code"), counted(NARROW_TOPIC, "narrow_value")
-            refused, *counts = routed.agg(*tallies).first()
-            quarantine.keep(rejected(routed, *frames.columns, "reason"), refused, batch_id)
-        before = delivered.notes()
-        totals = {topic: before.get(topic, 0) + records for topic, records, _ in counts}
-        rows = pa.Table.from_pylist([dict(zip(_DELIVERED.names, count)) for count in counts if count[1]], _DELIVERED)
-        delivered.append(spark.createDataFrame(rows).coalesce(1), batch_id, notes=totals)
-        logger.info("fan-out, batch %d: delivered so far %s", batch_id, totals)
+        with ledger.booking(routed, batch_id) as is_new:
+            if is_new:
+                topics.publish(feed_records(routed), batch_id)
 
     return Stage("fanout", route_frames(frames, markets).writeStream.foreachBatch(publish), topics.interval)
 
@@ -105,9 +88,3 @@ def fanout_stage(frames: DataFrame, markets: DataFrame, topics: Topics, output:
 def fanout_job(frames: DataFrame, markets: DataFrame, topics: Topics, output: str) -> StreamJob:
     """The fan-out as a job of its own; see `fanout_stage`."""
     return StreamJob(frames.sparkSession, [fanout_stage(frames, markets, topics, output)])
-
-
-def delivered_per_topic(spark: SparkSession, output: str) -> DataFrame:
-    """How many records the fan-out has delivered to each topic so far, and the last frame among them."""
-    counts = AppendTable(spark, f"{output}/delivered").read(if_new="topic string, records bigint, last_frame_id bigint")
-    return counts.groupBy("topic").agg(F.sum("records").alias("records"), F.max("last_frame_id").alias("last_frame_id"))

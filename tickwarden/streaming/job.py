@@ -1,25 +1,19 @@
 """Starting, awaiting and stopping the streaming queries that make up a job."""
 
-import logging
 import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tickwarden import settings
 from tickwarden.storage.files import Location
-from tickwarden.storage.tables import AppendTable
-
-logger = logging.getLogger(__name__)
 
 AT_ONCE = "0 seconds"
 EVERY_MINUTE = "60 seconds"
 _POLL_SECONDS = 1
-_QUARANTINED = "%s, batch %d: %d records quarantined"
 _ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PLAIN_CHECKPOINT_WRITER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 
@@ -118,31 +112,3 @@ class NewReports:
 def to_parquet(stream: DataFrame, path: str) -> DataStreamWriter:
     """Append the stream to a folder through Spark's file sink, each row exactly once."""
     return stream.writeStream.format("parquet").option("path", path)
-
-
-class Quarantine:
-    """The table `<output>/quarantine` of a stage that sorts out its micro-batches itself."""
-
-    def __init__(self, spark: SparkSession, name: str, output: str):
-        self._name, self._table = name, AppendTable(spark, f"{output}/quarantine")
-
-    def keep(self, rejected: DataFrame, count: int, batch_id: int) -> None:
-        """Store a batch's `count` rejected rows and warn of them. After the first, a clean batch adds no folder."""
-        if count or batch_id == 0:
-            self._table.append(rejected, batch_id)
-        if count:
-            logger.warning(_QUARANTINED, self._name, batch_id, count)
-
-
-def quarantine_stage(name: str, rejected: DataFrame, output: str) -> Stage:
-    """A stage that keeps the rejected rows in `<output>/quarantine` and warns of them, never in the job's way."""
-    new_reports = NewReports()
-
-    def warn(query: StreamingQuery) -> None:
-        for report in new_reports(query):
-            observed = report.observedMetrics.get("rejected")
-            if observed and observed["rows"]:
-                logger.warning(_QUARANTINED, name, report.batchId, observed["rows"])
-
-    counted = rejected.observe("rejected", F.count("*").alias("rows"))
-    return Stage(f"{name}-quarantine", to_parquet(counted, f"{output}/quarantine"), EVERY_MINUTE, warn)

@@ -7,7 +7,11 @@ from tickwarden.functions.json_values import single_line
 from tickwarden.functions.times import file_stamp
 from tickwarden.operators.json_payloads import with_members
 from tickwarden.sources.ticks import accepted, payload_fault, rejected_records
-from tickwarden.streaming.job import EVERY_MINUTE, Stage, StreamJob, quarantine_stage
+from tickwarden.storage.tables import AppendTable
+from tickwarden.streaming.job import EVERY_MINUTE, Stage, StreamJob
+from tickwarden.streaming.ledger import Ledger, tally
+
+LANDING = "landing"
 
 
 def landed_folder(output: str) -> str:
@@ -15,21 +19,28 @@ def landed_folder(output: str) -> str:
     return f"{output}/lines"
 
 
-def landing_stages(records: DataFrame, output: str) -> list[Stage]:
+def landing_stage(records: DataFrame, output: str) -> Stage:
     """Write each record that is JSON as one line, once a minute, and quarantine the others.
 
-    Files lie under `landed_at=<yyyyMMdd_HHmmss>`, the UTC time of their micro-batch. Spark's file
-    sink gives them unique names, writes none for an empty interval, and lands each line exactly once.
+    Files lie under `batch=<number>/landed_at=<yyyyMMdd_HHmmss>`, with the UTC time of their micro-batch. They have
+    unique names, an empty interval gets none, and each record is parsed once and landed exactly once.
     """
-    checked = with_members(records, "record_value", {}).withColumn("reason", payload_fault("record_value", "is_json"))
-    lines = accepted(checked).select(
-        single_line(F.col("record_value").cast("string")).alias("line_text"),
-        file_stamp(F.current_timestamp()).alias("landed_at"),
+    spark, is_json = records.sparkSession, F.isnull("reason")
+    files = AppendTable(spark, landed_folder(output), partition_by="landed_at", file_format="text")
+    verdicts = tally(LANDING, "record_offset", "record_value", passed=is_json, rejected=~is_json)
+    ledger = Ledger(spark, output, [verdicts], rejected_records)
+    line_text = single_line(F.col("record_value").cast("string")).alias("line_text")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        with ledger.booking(batch, batch_id):
+            files.append(accepted(batch).select(line_text, "landed_at"), batch_id)
+
+    checked = with_members(records, "record_value", {}).withColumns(
+        {"reason": payload_fault("record_value", "is_json"), "landed_at": file_stamp(F.current_timestamp())}
     )
-    writer = lines.writeStream.format("text").partitionBy("landed_at").option("path", landed_folder(output))
-    return [Stage("landing", writer, EVERY_MINUTE), quarantine_stage("landing", rejected_records(checked), output)]
+    return Stage(LANDING, checked.writeStream.foreachBatch(land), EVERY_MINUTE)
 
 
 def landing_job(records: DataFrame, output: str) -> StreamJob:
-    """The landing as a job of its own; see `landing_stages`."""
-    return StreamJob(records.sparkSession, landing_stages(records, output))
+    """The landing as a job of its own; see `landing_stage`."""
+    return StreamJob(records.sparkSession, [landing_stage(records, output)])
