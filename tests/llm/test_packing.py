@@ -5,10 +5,11 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
 from tests.llm.support import documents, frame, in_order, prose, tuples
-from tickwarden.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from tickwarden.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, restore_ids, with_checksums
 from tickwarden.llm.packing_plan import fit_repeats, full_patterns, pack_by_best_fit, plan_sequences
 from tickwarden.llm.queries import WORD_TOKENIZER
 from tickwarden.llm.tokenizer import tokenizer_file
@@ -83,6 +84,18 @@ def test_every_token_of_odd_documents_is_packed_once(cramped):
     assert sum(map(len, sequences.values())) == sum(len(piece[3]) for piece in expected)
 
 
+def test_a_manifest_gets_back_exactly_the_ids_that_it_was_made_from(cramped):
+    rows = [(1, 0, 1, b"aaaa"), (1, 0, 1, b"aaaa"), (1, 0, 1, b"bbbb"), (None, 0, 1, b"cccc"), (2, 0, 1, b"dddd")]
+    pieces, changed, none = (
+        frame(cramped, some, f"{PIECE_SCHEMA}, ids binary") for some in (rows, [*rows[:-1], (2, 0, 1, b"eeee")], [])
+    )
+    manifest = with_checksums(pieces).drop("ids")
+    assert tuples(restore_ids(manifest, pieces), "doc_id", "piece", "length", "ids") == in_order(rows)
+    assert restore_ids(with_checksums(none), none).collect() == []
+    with pytest.raises(SparkRuntimeException, match="document 2 is not as it was packed"):
+        restore_ids(manifest, changed).collect()
+
+
 def test_other_columns_are_carried_and_old_places_replaced(spark):
     pieces = frame(spark, [(i, 0, 3 + i % 5, -1) for i in range(40)], f"{PIECE_SCHEMA}, offset int")
     placed = pack_pieces(pieces, capacity=10)

@@ -15,6 +15,7 @@ from tickwarden.llm.corpus import texts_of
 from tickwarden.llm.packing_plan import Pattern, plan_sequences
 from tickwarden.llm.text_bytes import bounded_batches, cut_bytes, offsets_of, ranges
 from tickwarden.llm.tokenizer import ENCODING_BATCH_BYTES, broadcast_tokenizer
+from tickwarden.operators.lookup import join_lookup
 from tickwarden.storage.scratch import stage
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -80,6 +81,24 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     )
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Add `ids_crc32`, which can stand in for a piece's `ids` while it is packed."""
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def restore_ids(manifest: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Give each row of a manifest, packed with `ids_crc32` in their stead, the `ids` of its piece again.
+
+    Rows with a null id and repeated rows find theirs too, and other columns of the manifest are carried along.
+    Reading the ids is an error if a row's piece is missing or has changed.
+    """
+    key = F.struct("doc_id", "piece", "length", "ids_crc32").alias("key")
+    tokens = with_checksums(pieces).select(key, "ids").dropDuplicates(["key"])
+    rows = manifest.drop("ids").select(key, F.struct("*").alias("row"))
+    ids = F.coalesce("ids", F.raise_error(F.format_string("document %s is not as it was packed", "key.doc_id")))
+    return join_lookup(rows, tokens, ["key"], "left").select("row.*", ids.alias("ids"))
+
+
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence of packed pieces: `sequence_id`, its `ids` end to end, and its `doc_ids` and `lengths`."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))

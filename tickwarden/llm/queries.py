@@ -72,7 +72,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The documents' packed pieces with a checksum instead of their ids, so that no token is shuffled."""
     pieces = packing.cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack_pieces(packing.with_checksums(pieces).drop("ids"))
+
+
+def training_sequences(docs: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The token ids of every sequence in the documents' `packing_manifest`."""
+    pieces = packing.cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER))
+    return packing.assemble_sequences(packing.restore_ids(manifest, pieces))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
