@@ -76,6 +76,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def write_sequences(spark: SparkSession, output: str) -> None:
+    """Write what a trainer reads, the token ids of a finished run's sequences, as `<output>/sequences`."""
+    docs, manifest = (spark.read.parquet(f"{output}/{name}") for name, _ in STAGES[-2:])
+    with scratch_scope(spark), configured(spark, left_unset(spark, corpus.SMALL_ARROW_BATCHES)):
+        queries.training_sequences(docs, manifest).write.parquet(f"{output}/sequences")
+
+
 def _document_columns(docs: DataFrame) -> DataFrame:
     return docs.to(StructType.fromDDL(corpus.SCHEMAS["documents"]))
 
@@ -83,6 +90,8 @@ def _document_columns(docs: DataFrame) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, sanitise and pack a corpus.")
     parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the result of each stage")
+    parser.add_argument("output", help="a new folder for the result of each stage, and for the sequences")
     arguments = parser.parse_args()
-    run(corpus.build_corpus_session("corpus-pipeline"), arguments.data, arguments.output)
+    session = corpus.build_corpus_session("corpus-pipeline")
+    run(session, arguments.data, arguments.output)
+    write_sequences(session, arguments.output)
