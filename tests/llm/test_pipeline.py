@@ -1,12 +1,15 @@
 """The address in these documents is made up for the tests."""
 
+import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.support import frame, prose, run_corpus_sql, tuples
+from tests.llm.support import documents, frame, prose, run_corpus_sql, tuples
 from tests.llm.test_packing import assert_gapless
 from tickwarden.llm import queries
 from tickwarden.llm.corpus import SCHEMAS
+from tickwarden.llm.tokenizer import tokenizer_file
 
 
 def stage_results(spark, docs, data_dir, folder):
@@ -42,6 +45,22 @@ def test_each_stages_decisions_take_effect_on_odd_rows(spark, sample_dir, tmp_pa
     assert_gapless(packed, 2048)
 
 
+def test_the_written_sequences_hold_the_tokens_of_the_packed_texts(spark, tmp_path):
+    texts = {1: prose(1, 1000), 2: "write to [EMAIL]", 3: None, None: "without an id"}
+    docs = documents(spark, list(texts.items()))
+    docs.write.parquet(f"{tmp_path}/pii")
+    queries.packing_manifest(docs).write.parquet(f"{tmp_path}/packing")
+    corpus_pipeline.write_sequences(spark, str(tmp_path))
+
+    library, expected = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER)), {}
+    for piece in spark.read.parquet(f"{tmp_path}/packing").orderBy("offset").collect():
+        ids = [*library.encode(texts[piece.doc_id] or "", add_special_tokens=False).ids, 0]
+        expected.setdefault(piece.sequence_id, []).extend(ids[piece.start : piece.start + piece.length])
+    written = spark.read.parquet(f"{tmp_path}/sequences").collect()
+    assert {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in written} == expected
+    assert len(written) == len(expected) > 1
+
+
 def test_every_stage_takes_an_empty_table(spark, data_root, tmp_path):
     results = stage_results(spark, frame(spark, [], SCHEMAS["documents"]), str(data_root / "sf0.001"), tmp_path)
     assert [docs.count() for docs in results] == [0] * 5

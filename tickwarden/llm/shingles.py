@@ -1,7 +1,8 @@
 """Sets of word shingles, and an exact test for the many documents that cannot be near any other.
 
 A document can reach a Jaccard similarity of t only if that share of its shingles occurs elsewhere. Counting those
-takes one shuffle of about five bytes per shingle. Every shortcut in it can only overcount, so no link is lost.
+takes one shuffle of 7 to 34 bytes per shingle before compression: the larger the corpus, the fewer of a batch's
+shingles share a bucket's row. Every shortcut in it can only overcount, so no link is lost.
 """
 
 import hashlib
