@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 from hypothesis import given
@@ -9,12 +10,23 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents, in_order, least_reachable, prose, tuples
 from tickwarden.llm import divide_skip as search
-from tickwarden.llm.jaccard_join import drop_near_duplicates, find_near_duplicates
+from tickwarden.llm.jaccard_join import drop_near_duplicates, find_near_duplicates, find_similar_pairs
 
 
-def brute_force(rows, width=5, threshold=Fraction(4, 5)):
+def plain_sets(rows, width):
     words = [re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()) for _, text in rows]
-    sets = [{tuple(w[i : i + width]) for i in range(max(1, len(w) - width + 1)) if w} for w in words]
+    return [frozenset(tuple(w[i : i + width]) for i in range(max(1, len(w) - width + 1)) if w) for w in words]
+
+
+def plain_pairs(rows, width=5, threshold=Fraction(4, 5)):
+    sets, names = plain_sets(in_order(rows), width), {}
+    members = [(i, names.setdefault(own, i) if own else i) for (i, _), own in zip(in_order(rows), sets)]
+    similar = [(a, b) for a, b in combinations(names, 2) if len(a & b) >= threshold * len(a | b)]
+    return in_order((names[a], names[b], len(a & b), len(a & b) / len(a | b)) for a, b in similar), in_order(members)
+
+
+def brute_force(rows, width=5, threshold=Fraction(4, 5)):
+    sets = plain_sets(rows, width)
     ids = [doc_id for doc_id, _ in rows]
     least = least_reachable(ids, lambda i, j: sets[i] and len(sets[i] & sets[j]) >= threshold * len(sets[i] | sets[j]))
     return in_order(zip(ids, map(len, sets), least))
@@ -31,9 +43,9 @@ def numbered(first, count):
     return " ".join(f"n{i}" for i in range(first, first + count))
 
 
-def test_odd_rows_and_the_exact_threshold(spark):
+def odd_rows():
     long = prose(9, 120_000)
-    rows = [
+    return [
         (1, numbered(0, 14)),
         (2, numbered(0, 12)),
         (3, numbered(100, 104)),
@@ -57,17 +69,35 @@ def test_odd_rows_and_the_exact_threshold(spark):
         (23, "la la la la la"),
         *((50 - step, numbered(1000 + 5 * step, 60)) for step in range(12)),
     ]
-    found = tuples(find_near_duplicates(documents(spark, rows)), "doc_id", "n_shingles", "component_id")
-    assert found == brute_force(rows)
-    assert {(2, 8, 1), (4, 79, 4), (50, 56, 39)} <= set(found)
 
 
-def test_a_crowd_of_near_copies_in_tiny_shards_loses_no_link(cramped):
+def crowded_rows():
     draw, passage = random.Random(4), prose(77, 30)
     texts = [edited(prose(0, 90), draw.randrange(5), draw) for _ in range(90)]
     texts += [edited(prose(1 + i % 12, 60 + i % 5), draw.randrange(3), draw) for i in range(60)]
     texts += [f"{passage} {prose(100 + i, draw.randrange(1, 12))}" for i in range(50)]
-    rows = list(zip(draw.sample(range(1000), len(texts)), texts))
+    return list(zip(draw.sample(range(1000), len(texts)), texts))
+
+
+def test_odd_rows_and_the_exact_threshold(spark):
+    rows = odd_rows()
+    found = tuples(find_near_duplicates(documents(spark, rows)), "doc_id", "n_shingles", "component_id")
+    assert found == brute_force(rows)
+    assert {(2, 8, 1), (4, 79, 4), (50, 56, 39)} <= set(found)
+
+
+@pytest.mark.parametrize("session, make_rows", [("roomy", odd_rows), ("cramped", crowded_rows)])
+def test_every_pair_of_classes_is_listed_once_with_its_similarity(sessions, session, make_rows):
+    rows = make_rows()
+    pairs, members = find_similar_pairs(documents(sessions[session], rows), shard_sets=4)
+    expected_pairs, expected_members = plain_pairs(rows)
+    assert len(expected_pairs) > 10
+    assert tuples(pairs, "class_id", "other_class_id", "n_shared", "jaccard") == expected_pairs
+    assert tuples(members, "doc_id", "class_id") == expected_members
+
+
+def test_a_crowd_of_near_copies_in_tiny_shards_loses_no_link(cramped):
+    rows = crowded_rows()
     found = find_near_duplicates(documents(cramped, rows), shard_sets=4)
     assert tuples(found, "doc_id", "n_shingles", "component_id") == brute_force(rows)
 
@@ -93,6 +123,10 @@ def test_an_empty_table_gives_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_an_empty_table_has_no_pairs_and_no_members(spark):
+    assert [table.count() for table in find_similar_pairs(documents(spark, []))] == [0, 0]
+
+
 @given(st.lists(st.tuples(st.sets(st.integers(0, 30)).map(sorted), st.integers(1, 5)), max_size=12), st.integers(1, 20))
 def test_divide_skip_finds_what_counting_finds(lists, needed):
     weights = Counter(entry for entries, weight in lists for entry in entries * weight)

@@ -107,23 +107,40 @@ class Shard:
         One link into a group is enough, so the search skips its other members, and a crowd of near copies takes
         time in proportion to its size.
         """
+        required, is_wanted = self._requirements(query)
+        is_wanted &= self._groups != query.group
+        wanted, linked = np.flatnonzero(is_wanted).tolist(), []
+        for member, _ in self._search(query, required, wanted):
+            linked.append(int(self._groups[member]))
+            is_wanted &= self._groups != linked[-1]
+            wanted[:] = np.flatnonzero(is_wanted).tolist()
+        if linked:
+            self._groups[np.isin(self._groups, [query.group, *linked])] = min(query.group, *linked)
+        return linked
+
+    def partners(self, query: ShingleSet, first_group: int = 0) -> Iterator[tuple[int, int, int]]:
+        """Each set from `first_group` on that is similar enough to the query: its group, their overlap and union."""
+        required, is_wanted = self._requirements(query)
+        wanted = np.flatnonzero(is_wanted & (self._groups >= first_group)).tolist()
+        for member, overlap in self._search(query, required, wanted):
+            yield int(self._groups[member]), overlap, query.size + int(self._sizes[member]) - overlap
+
+    def _requirements(self, query: ShingleSet) -> tuple[np.ndarray, np.ndarray]:
+        """The overlap that each member needs with the query, and whether both are on enough lists for it."""
         part, whole = self._threshold.as_integer_ratio()
         required = -(-part * (query.size + self._sizes) // (part + whole))
-        is_wanted = (self._groups != query.group) & (np.minimum(self._listed, sum(query.weights)) >= required)
-        wanted, linked = np.flatnonzero(is_wanted).tolist(), []
+        return required, np.minimum(self._listed, sum(query.weights)) >= required
+
+    def _search(self, query: ShingleSet, required: np.ndarray, wanted: list[int]) -> Iterator[tuple[int, int]]:
+        """The wanted members that reach their required overlap, with it. The caller may shorten `wanted` meanwhile."""
         if not wanted:
-            return linked
+            return
 
         def next_wanted(member: int) -> int | None:
             at = bisect_left(wanted, member)
             return wanted[at] if at < len(wanted) else None
 
         lists = [(self._lists[key], weight) for key, weight in zip(query.keys, query.weights) if key in self._lists]
-        for member, overlap in divide_skip(lists, int(required[is_wanted].min()), next_wanted):
+        for member, overlap in divide_skip(lists, int(required[wanted].min()), next_wanted):
             if overlap >= required[member]:
-                linked.append(int(self._groups[member]))
-                is_wanted &= self._groups != linked[-1]
-                wanted = np.flatnonzero(is_wanted).tolist()
-        if linked:
-            self._groups[np.isin(self._groups, [query.group, *linked])] = min(query.group, *linked)
-        return linked
+                yield member, overlap

@@ -6,16 +6,21 @@
 3. Sets that meet there are put in the same bounded shard where possible, and each shard is searched by DivideSkip.
    That finds nearly all links, also within a huge group of near copies.
 4. Only where a prefix list still spans several components do the smaller ones query the other shards on it.
+
+To list the pairs themselves, every set counts as a component of its own, so that the search skips none.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
+from itertools import islice
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwarden.llm.components import LINK_SCHEMA, connected_components, with_roots
+from tickwarden.llm.components import connected_components, with_roots
 from tickwarden.llm.corpus import kept_documents
 from tickwarden.llm.divide_skip import Shard, ShingleSet
 from tickwarden.llm.shingles import shingle_sets
@@ -24,6 +29,18 @@ from tickwarden.storage.scratch import stage
 
 # A shard holds fewer sets if they are on more lists than this on average.
 _LISTS_PER_SET = 2000
+_FINDINGS_AT_ONCE = 50_000
+
+
+class SimilarPairs(NamedTuple):
+    """The result of a join, without the pairs that copies would multiply.
+
+    `pairs` has `class_id`, the greater `other_class_id`, their `n_shared` shingles and their `jaccard` similarity.
+    `members` has `doc_id` and `class_id`, in one row per input row.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
 
 
 def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, shard_sets: int = 512) -> DataFrame:
@@ -37,25 +54,16 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Repeated rows get the same result, and other rows that share an id are documents of their own. A row without
     an id links like any other, and is kept only if no row of its component has one.
     """
-    if width < 1 or shard_sets < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingles and shards cannot be empty, and the threshold lies above 0 and up to 1")
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    rows = stage(shingle_sets(docs, width, ratio).withColumn("serial", F.monotonically_increasing_id()), "shingle-sets")
-    candidates = rows.dropna(subset="digest")
-    tallies = F.min("serial").alias("set_id"), F.min("doc_key").alias("first_doc"), F.count("*").alias("n_rows")
-    classes = stage(candidates.groupBy("digest").agg(*tallies), "equal-sets")
-    sets = join_lookup(candidates.withColumnRenamed("serial", "set_id"), classes.select("set_id"), ["set_id"], "semi")
-
+    ratio = _checked_ratio(width, threshold, shard_sets)
+    rows, classes, sets = _equal_sets(docs, width, ratio)
     rooted = with_roots(classes, _components(sets, ratio, shard_sets), "set_id")
     least = rooted.groupBy("root").agg(F.min("first_doc").alias("keeper"), F.count("*").alias("n_sets"))
-    keepers = join_lookup(rooted, least, ["root"], key_rows="n_sets").select("digest", "n_rows", "keeper")
-    judged = join_lookup(candidates, keepers, ["digest"], "left", key_rows="n_rows")
-    keeper = F.coalesce("keeper", "doc_key")
-    return judged.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True).select(
+    keepers = join_lookup(rooted, least, ["root"], key_rows="n_sets")
+    return _with_keepers(rows, keepers).select(
         "doc_key.doc_id",
         F.col("size").alias("n_shingles"),
-        keeper["doc_id"].alias("component_id"),
-        (keeper == F.col("doc_key")).alias("kept"),
+        F.col("keeper.doc_id").alias("component_id"),
+        (F.col("keeper") == F.col("doc_key")).alias("kept"),
         "doc_key",
     )
 
@@ -65,28 +73,83 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return kept_documents(docs, find_near_duplicates(docs, width, threshold))
 
 
-def _components(sets: DataFrame, threshold: Fraction, shard_sets: int) -> DataFrame:
-    profiles = stage(_profiles(sets, threshold), "set-profiles")
-    load = F.greatest(F.count("*"), F.sum(F.size("keys")) / _LISTS_PER_SET)
-    homes = profiles.groupBy("home").agg(F.ceil(load / shard_sets).alias("n_shards"), F.count("*").alias("n_sets"))
-    housed = join_lookup(profiles, homes.where("n_shards > 1"), ["home"], "left", key_rows="n_sets")
+def find_similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8, shard_sets: int = 512) -> SimilarPairs:
+    """Every link behind the components of `find_near_duplicates`, with its similarity.
+
+    Documents with equal sets form a class, named by its smallest id, and links are listed between classes only.
+    Different sets that are all similar to each other still make a pair each, so to deduplicate, use the components.
+
+    Null and wordless texts are classes of their own and in no pair. Repeated rows are each a member of their class,
+    a class without any id is named null, and other columns are ignored.
+    """
+    ratio = _checked_ratio(width, threshold, shard_sets)
+    rows, classes, sets = _equal_sets(docs, width, ratio)
+    residents = stage(_residents(sets, ratio, shard_sets), "shards")
+    visitors = _visitors(residents, stage(_visits(residents), "visits"))
+    found = stage(_overlaps(residents, visitors, ratio), "overlaps")
+    for end in ("node", "other"):
+        found = join_lookup(found, classes.select("set_id", "first_doc").toDF(end, f"{end}_doc"), [end])
+    pairs = found.select(
+        F.least("node_doc", "other_doc")["doc_id"].alias("class_id"),
+        F.greatest("node_doc", "other_doc")["doc_id"].alias("other_class_id"),
+        "n_shared",
+        (F.col("n_shared") / F.col("n_union")).alias("jaccard"),
+    )
+    members = _with_keepers(rows, classes.withColumnRenamed("first_doc", "keeper"))
+    return SimilarPairs(pairs, members.select("doc_key.doc_id", F.col("keeper.doc_id").alias("class_id")))
 
-    def shard(seed: int) -> Column:
-        return F.array("home", F.pmod(F.xxhash64("set_id", F.lit(seed)), F.coalesce("n_shards", F.lit(1))))
 
+def _checked_ratio(width: int, threshold: float, shard_sets: int) -> Fraction:
+    if width < 1 or shard_sets < 1 or not 0 < threshold <= 1:
+        raise ValueError("shingles and shards cannot be empty, and the threshold lies above 0 and up to 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _equal_sets(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every document's set; the classes of equal sets that may have a partner; and one set of each such class."""
+    rows = shingle_sets(docs, width, threshold).withColumn("serial", F.monotonically_increasing_id())
+    rows = stage(rows, "shingle-sets")
+    candidates = rows.dropna(subset="digest")
+    tallies = F.min("serial").alias("set_id"), F.min("doc_key").alias("first_doc"), F.count("*").alias("n_rows")
+    classes = stage(candidates.groupBy("digest").agg(*tallies), "equal-sets")
+    sets = join_lookup(candidates.withColumnRenamed("serial", "set_id"), classes.select("set_id"), ["set_id"], "semi")
+    return rows, classes, sets
+
+
+def _with_keepers(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add the `keeper` of each row's class. A row that can have no partner is its own."""
+    keepers = classes.select("digest", "n_rows", "keeper")
+    judged = join_lookup(rows.dropna(subset="digest"), keepers, ["digest"], "left", key_rows="n_rows")
+    judged = judged.unionByName(rows.where("digest IS NULL"), allowMissingColumns=True)
+    return judged.withColumn("keeper", F.coalesce("keeper", "doc_key"))
+
+
+def _components(sets: DataFrame, threshold: Fraction, shard_sets: int) -> DataFrame:
+    residents = _residents(sets, threshold, shard_sets)
     # Where a home has several shards, each set also queries one at random, which ties the shards together.
-    residents = housed.withColumns({"shard": shard(0), "root": F.col("set_id")})
-    scouts = residents.where(shard(1) != shard(0)).withColumn("shard", shard(1))
+    scouts = residents.where(_shard(1) != _shard(0)).withColumn("shard", _shard(1))
     near = connected_components(_search(residents, scouts, threshold, among_residents=True))
 
     residents = stage(with_roots(residents.drop("root"), near, "set_id"), "shards")
     visits = stage(_visits(residents), "visits")
-    visitors = join_lookup(visits, residents.drop("shard").join(visits, "set_id", "semi"), ["set_id"])
     hosts = residents.join(visits.select("shard").distinct(), "shard", "semi")
-    far = _search(hosts, visitors, threshold, among_residents=False)
+    far = _search(hosts, _visitors(residents, visits), threshold, among_residents=False)
     return connected_components(far.union(near))
 
 
+def _residents(sets: DataFrame, threshold: Fraction, shard_sets: int) -> DataFrame:
+    """The sets' profiles, each with the `shard` that indexes it, and with itself as its `root`."""
+    profiles = stage(_profiles(sets, threshold), "set-profiles")
+    load = F.greatest(F.count("*"), F.sum(F.size("keys")) / _LISTS_PER_SET)
+    homes = profiles.groupBy("home").agg(F.ceil(load / shard_sets).alias("n_shards"), F.count("*").alias("n_sets"))
+    housed = join_lookup(profiles, homes.where("n_shards > 1"), ["home"], "left", key_rows="n_sets")
+    return housed.withColumns({"shard": _shard(0), "root": F.col("set_id")})
+
+
+def _shard(seed: int) -> Column:
+    return F.array("home", F.pmod(F.xxhash64("set_id", F.lit(seed)), F.coalesce("n_shards", F.lit(1))))
+
+
 def _profiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The `keys` and `weights` of each set's inverted lists, its `prefix`, and its `home`: the longest list in that.
 
@@ -134,25 +197,60 @@ def _visits(residents: DataFrame) -> DataFrame:
     return routes.select("set_id", F.col("host").alias("shard")).distinct()
 
 
+def _visitors(residents: DataFrame, visits: DataFrame) -> DataFrame:
+    """A set's profile once for each `shard` that it visits."""
+    return join_lookup(visits, residents.drop("shard").join(visits, "set_id", "semi"), ["set_id"])
+
+
 def _search(residents: DataFrame, visitors: DataFrame, threshold: Fraction, among_residents: bool) -> DataFrame:
     """Links between the roots of sets. A shard's residents are indexed, and its visitors stream past them."""
+
+    def meet(index: Shard, query: ShingleSet, is_visitor: bool) -> list[tuple]:
+        linked = index.link(query) if is_visitor or among_residents else []
+        if not is_visitor:
+            index.add(query._replace(group=min([query.group, *linked])))
+        return [(query.group, other) for other in linked]
+
+    return _per_shard(residents, visitors, threshold, meet, ["node", "other"])
+
+
+def _overlaps(residents: DataFrame, visitors: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pair of similar sets once: found by the later of two residents, or else by the visit of the earlier set."""
+
+    def meet(index: Shard, query: ShingleSet, is_visitor: bool) -> list[tuple]:
+        found = [(query.group, *partner) for partner in index.partners(query, query.group if is_visitor else 0)]
+        if not is_visitor:
+            index.add(query)
+        return found
+
+    return _per_shard(residents, visitors, threshold, meet, ["node", "other", "n_shared", "n_union"])
+
+
+def _per_shard(
+    residents: DataFrame,
+    visitors: DataFrame,
+    threshold: Fraction,
+    meet: Callable[[Shard, ShingleSet, bool], list[tuple]],
+    names: list[str],
+) -> DataFrame:
+    """The rows of integers that `meet` gives when a shard's index is shown its residents, and then its visitors."""
     columns = "shard", "root", "size", "keys", "weights"
     rows = residents.select(*columns, F.lit(False).alias("is_visitor")).union(visitors.select(*columns, F.lit(True)))
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def findings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         current, index = None, Shard(threshold)
         for batch in batches:
-            nodes, others = [], []
             plain = (batch[name].to_pylist() for name in ("shard", "root", "size", "is_visitor"))
             for shard, root, size, is_visitor, *lists in zip(*plain, batch["keys"], batch["weights"]):
                 if shard != current:
                     current, index = shard, Shard(threshold)
                 query = ShingleSet(root, size, *(each.values.to_numpy().tolist() for each in lists))
-                linked = index.link(query) if is_visitor or among_residents else []
-                nodes += [root] * len(linked)
-                others += linked
-                if not is_visitor:
-                    index.add(query._replace(group=min([root, *linked])))
-            yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "other": pa.array(others, pa.int64())})
-
-    return rows.repartition("shard").sortWithinPartitions("shard", "is_visitor", "root").mapInArrow(search, LINK_SCHEMA)
+                yield from meet(index, query, is_visitor)
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = findings(batches)
+        while some := list(islice(found, _FINDINGS_AT_ONCE)):
+            yield pa.record_batch(dict(zip(names, np.array(some, np.int64).T)))
+
+    ordered = rows.repartition("shard").sortWithinPartitions("shard", "is_visitor", "root")
+    return ordered.mapInArrow(search, ", ".join(f"{name} bigint" for name in names))
