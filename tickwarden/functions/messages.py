@@ -1,5 +1,7 @@
 """The chat message that announces an alert."""
 
+from string import Formatter
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,9 +52,11 @@ def notification_columns() -> list[Column]:
         "volume": shortest_text("trade_volume"),
         "rate": F.coalesce(shortest_text("rate"), F.lit(_OVERFLOWN_RATE)),
     }
-    template = _LINE_BREAK.join(MESSAGE_LINES).format(**{name: f"%{place}$s" for place, name in enumerate(values, 1)})
+    # The template is taken apart once, here; `format_string` would parse it again for every row.
+    fields = Formatter().parse(_LINE_BREAK.join(MESSAGE_LINES))
+    parts = [part for wording, name, *_ in fields for part in (F.lit(wording), values[name] if name else F.lit(""))]
     return [
         F.lit(USERNAME).alias("username"),
         F.when(is_price, PRICE_ICON).otherwise(VOLUME_ICON).alias("icon_emoji"),
-        F.format_string(template, *values.values()).alias("message"),
+        F.concat_ws("", *parts).alias("message"),
     ]
